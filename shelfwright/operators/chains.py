@@ -134,4 +134,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = roots.select("node", "next as component")
         labels = contracted(labels, "component", roots).unionByName(roots.frame)
         remaining = measure(simplified(contracted(contracted(remaining.frame, "a", roots), "b", roots)), spill)
-    return labels.unionByName(labels.selectExpr("component as node", "component").distinct())
+    return labels.selectExpr("component as node", "component").distinct().unionByName(labels)

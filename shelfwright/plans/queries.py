@@ -88,6 +88,15 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CATALOG, exchange.upsert_records(tables["product_json"], store))
 
 
+def catalog_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that today's refresh adds or changes in any field, so that only they need to be sent on."""
+    tables = Tables(spark, data_dir)
+    store = _adopting_store(tables)
+    before = store.latest()
+    after = refresh(tables["product_feed"], tables["category_feed"], store, safeguards=LENIENT)
+    return exchange.changes_between(store, before, after)
+
+
 def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored products as read back from their export to JSON lines."""
     location = f"{scratch_folder(spark, 'export')}/catalog"

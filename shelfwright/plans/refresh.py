@@ -65,9 +65,14 @@ def refresh_from_files(
 
     Among repeated products and categories the first record wins, taking files in the order of their paths.
     """
-    feed = in_source_order(read_csv(spark, products, options.cells, require_all=True))
-    tree = in_source_order(read_csv(spark, categories, CATEGORY_CELLS, require_all=True))
-    return refresh(checkpoint(feed), tree, CatalogStore(spark, catalog), options, safeguards, feed_date)
+    feed = checkpoint(in_source_order(read_csv(spark, products, options.cells, require_all=True)))
+    store = CatalogStore(spark, catalog)
+    return refresh(feed, read_categories(spark, categories), store, options, safeguards, feed_date)
+
+
+def read_categories(spark: SparkSession, location: str) -> DataFrame:
+    """The category records of CSV files, in the form that the jobs take."""
+    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, require_all=True))
 
 
 def refresh(

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from shelfwright.functions.records import department_name
 from shelfwright.functions.rules import count_each, names_that_apply
 from shelfwright.operators.catalog import stored_products
+from shelfwright.operators.lookup import lookup, measure
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.sources.json_lines import parse_products
+from shelfwright.sources.scratch import checkpoint
 
 # What consumers of the catalog accept at most, in elements or characters, and the form of a filterable key.
 LIMIT_RULES = {
@@ -53,3 +55,19 @@ def completeness(catalog: DataFrame, options: MappingOptions = DEFAULT_OPTIONS)
     )
     counts = {"products": "true", **{gap: gap for gap in CONTENT_GAPS}, "complete": f"not ({' or '.join(CONTENT_GAPS)})"}
     return products.groupBy("department_name").agg(*count_each(counts))
+
+
+def gtin_problems(catalog: DataFrame) -> DataFrame:
+    """The products whose hand-entered barcode is 'malformed', has a 'bad_check_digit', or is 'shared' with another.
+
+    A barcode has 8, 12, 13 or 14 digits. Padded with zeros to 14, they compare as one, and their digits weighted
+    3, 1, 3, ... add up to a multiple of ten.
+    """
+    padded = F.expr(r"if(gtin rlike r'\A(\d{8}|\d{12,14})\z', lpad(gtin, 14, '0'), null)")
+    coded = checkpoint(stored_products(catalog, "gtin").where("gtin is not null").withColumn("padded", padded))
+    shared = coded.groupBy("padded").count().where("count > 1")
+    total = " + ".join(f"{1 + 2 * (place % 2)} * int(substr(padded, {place}, 1))" for place in range(1, 15))
+    problem = f"""case when padded is null then 'malformed' when ({total}) % 10 != 0 then 'bad_check_digit'
+                       when count is not null then 'shared' end"""
+    checked = lookup(coded, measure(shared), "padded").selectExpr("product_key as id", "gtin", f"{problem} as problem")
+    return checked.where("problem is not null")

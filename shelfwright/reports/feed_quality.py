@@ -1,6 +1,6 @@
 """Checks on one product feed before it is loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,26 @@ from shelfwright.operators.ranking import lower_medians
 from shelfwright.schema import ATTRIBUTE_CELLS, FEED_CELLS
 from shelfwright.sources.scratch import checkpoint
 
+# Ways in which shops miswrite a number, each as a pattern for the whole cell and the SQL that rewrites it.
+# A comma before exactly three digits is a thousands mark only in a count or before a decimal point.
+_PRICE_REPAIRS = {
+    "currency_sign": (r"\$ *[0-9]+(\.[0-9]+)?", "trim(substr(cell, 2))"),
+    "decimal_comma": ("[0-9]+,[0-9]{1,2}", "replace(cell, ',', '.')"),
+    "thousands_mark": (r"[0-9]{1,3}(,[0-9]{3})++\.[0-9]+", "replace(cell, ',', '')"),
+}
+_COUNT_REPAIRS = {
+    "thousands_mark": ("[0-9]{1,3}(,[0-9]{3})++", "replace(cell, ',', '')"),
+    "zero_fraction": (r"[0-9]+\.0*", "substring_index(cell, '.', 1)"),
+    "lower_bound": (r"[0-9]+\+", "replace(cell, '+', '')"),
+}
+
+# Forms of a publication date, each as a pattern for the whole cell and the SQL that turns it into a zoned time.
+_DATE_FORMS = {
+    "zoned_time": (r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)", "cell"),
+    "date_only": (r"\d{4}-\d\d-\d\d", "cell || 'T00:00:00Z'"),
+    "day_first": (r"\d\d/\d\d/\d{4}", "array_join(reverse(split(cell, '/')), '-') || 'T00:00:00Z'"),
+}
+
 
 def feed_problems(checked: DataFrame) -> DataFrame:
     """One row per row of a checked feed and reason why it would fail the load (``fatal``) or lose its sizes."""
@@ -75,3 +95,48 @@ def price_outliers(feed: DataFrame, factor: int = 8, min_prices: int = 5) -> Dat
         .selectExpr("id", "code", "price", "median as median_price", f"{direction} as direction")
         .where("direction is not null")
     )
+
+
+def repairable_cells(feed: DataFrame) -> DataFrame:
+    """Unreadable prices and inventories whose meaning is plain, such as '49,90', with the text to write instead."""
+    repair = f"if(column_name = 'inventory', {_first_form(_COUNT_REPAIRS)}, {_first_form(_PRICE_REPAIRS)})"
+    return (
+        feed.select("line_no", cells.cell_rows(("salePrice", "listPrice", "inventory"), "written"))
+        .withColumn("cell", F.trim("written"))
+        .withColumn("repair", F.expr(repair))
+        .where("repair is not null")
+        .selectExpr("line_no", "column_name", "written", "repair.form as mistake", "repair.text as proposed")
+    )
+
+
+def publication_times(feed: DataFrame) -> DataFrame:
+    """Each product's ``date_published`` as a point in time, and the ``form`` in which it was written.
+
+    The mapping copies this cell unparsed, so this shows what switching that on would publish. A date without a
+    time means midnight UTC. The forms 'blank', 'unknown' and 'impossible' have no time.
+    """
+    form = """case when cell = '' then 'blank' when read is null then 'unknown'
+                   when published_at is null then 'impossible' else read.form end"""
+    return (
+        first_listings(feed, cell=F.col("date_published"))
+        .withColumn("read", F.expr(_first_form(_DATE_FORMS)))
+        .withColumn("published_at", F.expr("try_cast(read.text as timestamp_ltz)"))
+        .selectExpr("id", "cell as date_published", f"{form} as form", "published_at")
+    )
+
+
+def _first_form(forms: Mapping[str, tuple[str, str]]) -> str:
+    """SQL for the name of the first ``form`` that the column ``cell`` has and its rewritten ``text``, or null."""
+    branches = [
+        rf"when cell rlike r'\A(?:{pattern})\z' then named_struct('form', '{form}', 'text', {rewrite})"
+        for form, (pattern, rewrite) in forms.items()
+    ]
+    return f"case {' '.join(branches)} end"
+
+
+def repeated_deliveries(files: DataFrame) -> DataFrame:
+    """The archived files whose content an earlier file of their kind already had. Only digests are shuffled."""
+    digests = checkpoint(files.selectExpr("file_id", "file_name", "kind", "sha2(content, 256) as digest"))
+    originals = digests.groupBy("kind", "digest").agg(F.expr("min(file_id) as first_file_id"))
+    repeats = lookup(digests, measure(originals), ["kind", "digest"]).where("file_id > first_file_id")
+    return repeats.select("file_id", "file_name", "kind", "first_file_id")

@@ -135,3 +135,17 @@ def out_of_stock_spells(history: DataFrame) -> DataFrame:
             F.expr("back - start - sold_out_feeds as delisted_feeds"),
         )
     )
+
+
+def retirement_candidates(history: DataFrame, min_missed: int = 3) -> DataFrame:
+    """The products that none of the latest ``min_missed`` feeds mentions. The catalog would keep them forever."""
+    calendar = FeedCalendar.of(history)
+    return (
+        history.select(cells.as_integer("productCode").alias("id"), "feed_date")
+        .where("id is not null")
+        .groupBy("id")
+        .agg(F.expr("min(feed_date) as first_listed"), F.expr("max(feed_date) as feed_date"))
+        .withColumn("missed_feeds", len(calendar) - calendar.feed_no())
+        .where(f"missed_feeds >= {min_missed:d}")
+        .withColumnRenamed("feed_date", "last_listed")
+    )

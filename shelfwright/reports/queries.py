@@ -42,6 +42,26 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.price_outliers(Tables(spark, data_dir)["product_feed"])
 
 
+def repairable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable prices and inventories whose meaning is plain, with the text that would load."""
+    return feed_quality.repairable_cells(Tables(spark, data_dir)["product_feed"])
+
+
+def publication_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's publication date as a point in time, with the form in which the feed wrote it."""
+    return feed_quality.publication_times(Tables(spark, data_dir)["product_feed"])
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat an earlier file."""
+    return feed_quality.repeated_deliveries(Tables(spark, data_dir)["feed_files"])
+
+
+def gtin_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products whose barcode is malformed, fails its check digit or belongs to another product too."""
+    return catalog_quality.gtin_problems(Tables(spark, data_dir)["stored_catalog"])
+
+
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that are malformed or lack an id, a title or an image address."""
     return catalog_quality.check_required(Tables(spark, data_dir)["product_json"])
@@ -138,6 +158,11 @@ def out_of_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.out_of_stock_spells(Tables(spark, data_dir)["feed_history"])
 
 
+def retirement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that the three latest feeds all lack."""
+    return history.retirement_candidates(Tables(spark, data_dir)["feed_history"])
+
+
 def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each column of each archived feed."""
     return estimates.column_cardinality(Tables(spark, data_dir)["feed_history"])

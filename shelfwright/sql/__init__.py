@@ -10,6 +10,10 @@ from importlib.resources import files
 
 def statement(package: str, name: str) -> str:
     """The self-contained SQL for a query of a subpackage, such as ``statement("reports", "feed_drift")``."""
+    return with_terms((files(f"shelfwright.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_terms(query: str) -> str:
+    """An SQL query preceded by the definitions of the shared terms."""
     terms = (files(__name__) / "terms.sql").read_text(encoding="utf-8")
-    body = (files(f"shelfwright.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{body})"
+    return f"{terms}SELECT * FROM (\n{query})"

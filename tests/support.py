@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfwright.sources.catalog_store import CatalogStore
+from shelfwright.sources.store import Store, Version
 from shelfwright.sources.tables import TABLE_SCHEMAS
 
 Record = dict[str, Any]
@@ -83,6 +86,30 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> Path:
     return folder
 
 
+def adopting_store(spark: SparkSession, folder: Path, stored: Iterable[Record]) -> CatalogStore:
+    """A store, in the subfolder ``store``, whose first version holds the given rows."""
+    pq.write_table(arrow_table("stored_catalog", stored), folder / "stored.parquet")
+    store = CatalogStore(spark, str(folder / "store"))
+    store.adopt(str(folder / "stored.parquet"))
+    return store
+
+
+@contextmanager
+def failing_commit(store: Store, version: int, after: bool = False) -> Iterator[None]:
+    """Raise ConnectionError just before, or just after, the store commits the version with this number."""
+    commit = store.commit
+
+    def unreliable(draft: Version) -> Version:
+        if draft.number != version:
+            return commit(draft)
+        if after:
+            commit(draft)
+        raise ConnectionError("made-up outage")
+
+    with mock.patch.object(store, "commit", unreliable):
+        yield
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB with a view for each input table in the folder."""
     with duckdb.connect() as database:
