@@ -1,13 +1,12 @@
-"""Building the nested fields of a product from the flat cells of a feed row."""
+"""Building the nested fields of a product from the flat cells of a feed row, in which null has been made blank."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwright.functions.quoting import literal, quote
+from shelfwright.functions.quoting import literal, quote, quote_all
 from shelfwright.options import MappingOptions
-from shelfwright.schema import CATALOG_SCHEMA
 
 # A size list holding this text anywhere describes a product that has no sizes.
 _ONE_SIZE = "One Size"
@@ -21,32 +20,36 @@ _SIZES_STATUS = rf"""
 MALFORMED_SIZES = f"{_SIZES_STATUS} = 'malformed'"
 
 
-def _per_filled_cell(field: str, entries: Sequence[tuple[str, str]]) -> Column:
-    """A list of the catalog field's type that holds each (column, entry) whose cell is not empty."""
-    empty = f"cast(array() as {CATALOG_SCHEMA[field].dataType.simpleString()})"
-    parts = [f"if({quote(column)} != '', array({entry}), {empty})" for column, entry in entries]
-    return F.expr(f"concat({', '.join(parts)})" if parts else empty)
+def _filled_cells(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_remove(cast(array({quote_all(columns)}) as array<string>), '')")
 
 
 def tags(options: MappingOptions) -> Column:
     """The non-empty cells of the tag columns. Cells are never split or trimmed, so ' ' is a tag."""
-    return _per_filled_cell("tags", [(column, quote(column)) for column in options.tags])
+    return _filled_cells(options.tags)
 
 
 def materials(options: MappingOptions) -> Column:
     """The non-empty cells of the material columns."""
-    return _per_filled_cell("materials", [(column, quote(column)) for column in options.materials])
+    return _filled_cells(options.materials)
 
 
 def attributes(options: MappingOptions) -> Column:
-    """One key/value entry per non-empty attribute cell, in configured order, with its two flags."""
-
-    def entry(column: str) -> str:
-        return f"""named_struct('key', {literal(column)}, 'value', named_struct(
-            'text', array({quote(column)}), 'numbers', cast(array() as array<double>),
-            'searchable', {column in options.searchable}, 'indexable', {column in options.indexable}))"""
-
-    return _per_filled_cell("attributes", [(column, entry(column)) for column in options.attributes])
+    """One key/value entry per non-empty attribute cell, in configured order, with its two flags.
+
+    The entries are nested in a lambda. Spelled out per column, they would make Spark generate one method too
+    large for the JVM to compile, which triples the cost of the whole mapping.
+    """
+    flat = ", ".join(
+        f"struct({literal(column)} as key, {quote(column)} as text,"
+        f" {column in options.searchable} as searchable, {column in options.indexable} as indexable)"
+        for column in options.attributes
+    )
+    entries = f"cast(array({flat}) as array<struct<key:string, text:string, searchable:boolean, indexable:boolean>>)"
+    return F.expr(f"""transform(filter({entries}, a -> a.text != ''), a -> named_struct(
+        'key', a.key,
+        'value', named_struct('text', array(a.text), 'numbers', cast(array() as array<double>),
+                              'searchable', a.searchable, 'indexable', a.indexable)))""")
 
 
 def sizes_status() -> Column:

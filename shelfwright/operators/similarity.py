@@ -186,7 +186,7 @@ def _overlaps_of_wide_sets(sets: DataFrame) -> DataFrame:
     """The overlap of every pair that shares a token and in which at least one set is wide."""
     postings = sets.selectExpr("is_left", "id", "size", "wide", "inline(tokens)")
     left, right = _sides(postings, "id", "size", "wide", shared=("token", "weight"))
-    wide_left = left.where("left_wide").join(right, ["token", "weight"])
-    wide_right = left.where("not left_wide").join(right.where("right_wide"), ["token", "weight"])
+    wide_left = lookup(right, measure(left.where("left_wide")), ["token", "weight"], "inner")
+    wide_right = lookup(left.where("not left_wide"), measure(right.where("right_wide")), ["token", "weight"], "inner")
     pair = ("left_id", "left_size", "right_id", "right_size")
     return wide_left.unionByName(wide_right).groupBy(*pair).agg(F.expr("sum(weight) as shared"))

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.plans import exchange
 from shelfwright.plans.backfill import backfill, roll_back, run_report
 from shelfwright.plans.refresh import LENIENT, prepare_refresh, refresh, refresh_from_files
@@ -49,8 +50,9 @@ def refresh_catalog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     store = _adopting_store(tables)
-    prepare_refresh(tables["product_feed"], tables["category_feed"], store, safeguards=LENIENT)
-    refresh(tables["product_feed"], tables["category_feed"], store, safeguards=LENIENT)
+    tree = resolve_tree(tables["category_feed"])
+    prepare_refresh(tables["product_feed"], tree, store, safeguards=LENIENT)
+    store.commit(prepare_refresh(tables["product_feed"], tree, store, safeguards=LENIENT))
     return store.overview("action")
 
 

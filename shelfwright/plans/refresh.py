@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from shelfwright.errors import FeedRefused, MassDelisting
 from shelfwright.functions.rules import count_each
 from shelfwright.operators.feed import FATAL_RULES, bad_rows, check_feed
+from shelfwright.operators.lookup import Measured
 from shelfwright.operators.mapping import require_cells
 from shelfwright.operators.merge import merge_feed
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.tidy import set_aside_keyless
 from shelfwright.schema import CATEGORY_CELLS, IN_STOCK
+from shelfwright.session import side_by_side
 from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
 from shelfwright.sources.csv_files import in_source_order, read_csv
 from shelfwright.sources.scratch import checkpoint
@@ -65,9 +67,13 @@ def refresh_from_files(
 
     Among repeated products and categories the first record wins, taking files in the order of their paths.
     """
-    feed = checkpoint(in_source_order(read_csv(spark, products, options.cells, require_all=True)))
+    feed, tree = side_by_side(
+        spark,
+        lambda: checkpoint(in_source_order(read_csv(spark, products, options.cells, require_all=True))),
+        lambda: resolve_tree(read_categories(spark, categories), options),
+    )
     store = CatalogStore(spark, catalog)
-    return refresh(feed, read_categories(spark, categories), store, options, safeguards, feed_date)
+    return store.commit(prepare_refresh(feed, tree, store, options, safeguards, feed_date))
 
 
 def read_categories(spark: SparkSession, location: str) -> DataFrame:
@@ -87,12 +93,12 @@ def refresh(
 
     ``feed_date`` is only noted, so that the version can later be found by date.
     """
-    return store.commit(prepare_refresh(feed, categories, store, options, safeguards, feed_date))
+    return store.commit(prepare_refresh(feed, resolve_tree(categories, options), store, options, safeguards, feed_date))
 
 
 def prepare_refresh(
     feed: DataFrame,
-    categories: DataFrame,
+    tree: Measured,
     store: CatalogStore,
     options: MappingOptions = DEFAULT_OPTIONS,
     safeguards: Safeguards = STRICT,
@@ -101,7 +107,7 @@ def prepare_refresh(
     """Do all of a refresh except the commit. The result can be read and inspected, but nobody else sees it."""
     require_cells(feed, options)
     base = store.latest()
-    checked = check_feed(feed, resolve_tree(categories, options))
+    checked = check_feed(feed, tree)
     quarantine, set_aside = _quarantine(checked, store, safeguards)
 
     tally = Observation()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.feed import check_feed
+from shelfwright.operators.lookup import Measured
 from shelfwright.operators.taxonomy import resolve_departments, resolve_tree
 from shelfwright.reports import (
     catalog_quality,
@@ -14,6 +15,7 @@ from shelfwright.reports import (
     storefront,
     taxonomy,
 )
+from shelfwright.session import side_by_side
 from shelfwright.sources.store import Store
 from shelfwright.sources.tables import Tables
 
@@ -22,6 +24,11 @@ def _checked_feed(tables: Tables) -> DataFrame:
     return check_feed(tables["product_feed"], resolve_tree(tables["category_feed"]))
 
 
+def _old_and_new_tree(tables: Tables) -> list[Measured]:
+    old, new = tables["prior_categories"], tables["category_feed"]
+    return side_by_side(tables.spark, lambda: resolve_tree(old), lambda: resolve_tree(new))
+
+
 def feed_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reason why a row of today's feed would fail the load or lose its sizes."""
     return feed_quality.feed_problems(_checked_feed(Tables(spark, data_dir)))
@@ -119,15 +126,13 @@ def ambiguous_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories added, removed, moved, renamed or otherwise affected since the prior tree."""
-    tables = Tables(spark, data_dir)
-    return taxonomy.taxonomy_changes(resolve_tree(tables["prior_categories"]), resolve_tree(tables["category_feed"]))
+    return taxonomy.taxonomy_changes(*_old_and_new_tree(Tables(spark, data_dir)))
 
 
 def taxonomy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that get other breadcrumbs, or stop or start loading, under today's tree."""
     tables = Tables(spark, data_dir)
-    old_tree, new_tree = resolve_tree(tables["prior_categories"]), resolve_tree(tables["category_feed"])
-    return taxonomy.taxonomy_change_impact(tables["product_feed"], old_tree, new_tree)
+    return taxonomy.taxonomy_change_impact(tables["product_feed"], *_old_and_new_tree(tables))
 
 
 def stale_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:

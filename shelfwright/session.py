@@ -1,5 +1,10 @@
 """Spark sessions, and the library's own session settings."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shelfwright.broadcastBytes"
@@ -15,6 +20,17 @@ _DEFAULTS = {
     BYTES_PER_TRIGGER: 256 << 30,
 }
 
+# Spark settings that suit wide, nested rows. No result depends on them.
+RECOMMENDED_CONFIG = {
+    # The JVM interprets methods above this size, so Spark should split them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One refresh generates more classes than the default cache holds, and a stream repeats them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the settings above, or its default."""
@@ -26,4 +42,14 @@ def build_session(app_name: str, master: str | None = None, config: dict[str, st
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(config or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If a step fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

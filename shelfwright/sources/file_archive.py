@@ -1,6 +1,6 @@
 """Deliveries that were archived in a table, one row per file, turned back into files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.sources.scratch import scratch_folder
@@ -9,20 +9,21 @@ from shelfwright.sources.scratch import scratch_folder
 _SHIFT = 2**63
 
 
-def unpack(archive: DataFrame, kind: str, folder: str | None = None) -> str:
+def unpack(archive: DataFrame, kind: str) -> str:
     """Write the ``content`` of each row of this ``kind`` as a file, so that the paths sort by ``file_id``.
 
-    The executors do the writing. Returns the folder, which is a scratch folder unless one is given.
+    The executors do the writing. Returns the scratch folder that holds the files.
     """
-    folder = folder or scratch_folder(archive.sparkSession, kind)
+    folder = f"{scratch_folder(archive.sparkSession, 'delivery')}/files"
     name = f"lpad(string(cast(file_id as decimal(20, 0)) + {_SHIFT}), 20, '0') as delivery"
     files = archive.where(F.col("kind") == kind).selectExpr(name, "content")
     tasks = archive.sparkSession.sparkContext.defaultParallelism
-    files.repartition(tasks, "delivery").write.partitionBy("delivery").mode("append").text(folder)
+    files.repartition(tasks, "delivery").write.partitionBy("delivery").text(folder)
     return folder
 
 
-def archived_file_id(path: str = "file") -> Column:
-    """The ``file_id`` of the archive row from which the file at this path was unpacked."""
-    digits = f"regexp_extract({path}, r'/delivery=([0-9]+)/[^/]*$', 1)"
-    return F.expr(f"bigint(cast({digits} as decimal(20, 0)) - {_SHIFT})")
+def by_file_id(rows: DataFrame) -> DataFrame:
+    """Replace the path in ``file`` by the ``file_id`` of the archive row from which that file was unpacked."""
+    digits = "regexp_extract(file, r'/delivery=([0-9]+)/[^/]*$', 1)"
+    file_id = F.expr(f"bigint(cast({digits} as decimal(20, 0)) - {_SHIFT})")
+    return rows.withColumn("file", file_id).withColumnRenamed("file", "file_id")

@@ -9,7 +9,7 @@ from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.schema import CATEGORY_CELLS, FEED_CELLS
 from shelfwright.sources.catalog_store import CatalogStore
 from shelfwright.sources.csv_files import in_source_order, read_csv
-from shelfwright.sources.file_archive import archived_file_id, unpack
+from shelfwright.sources.file_archive import by_file_id, unpack
 from shelfwright.sources.scratch import checkpoint
 from shelfwright.sources.store import Store
 from shelfwright.sources.tables import Tables
@@ -20,8 +20,7 @@ def _delivered(spark: SparkSession, data_dir: str, kind: str, cells: Sequence[st
 
 
 def _as_table(records: DataFrame) -> DataFrame:
-    by_id = records.withColumn("file", archived_file_id()).withColumnRenamed("file", "file_id")
-    return Store.temporary(records.sparkSession, "records").publish("records", by_id)
+    return Store.temporary(records.sparkSession, "records").publish("records", by_file_id(records))
 
 
 def scan_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.errors import ConcurrentCommit, NoSuchVersion
+from shelfwright.session import side_by_side
 from shelfwright.sources.files import Folder
 from shelfwright.sources.scratch import scratch_folder
 
@@ -106,6 +108,11 @@ class Store:
         frame.write.parquet(f"{self.location}/{folder}")
         return Table(frame.schema.jsonValue(), [folder])
 
+    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
+        """:meth:`write` several frames at the same time."""
+        written = side_by_side(self.spark, *[partial(self.write, name, frame) for name, frame in frames.items()])
+        return dict(zip(frames, written))
+
     def write_parts(self, name: str, frame: DataFrame, part: str, parts: int) -> list[Table]:
         """Write several tables in one pass. The column ``part`` says to which a row belongs, from 1 to ``parts``."""
         folder = _fresh_folder(name)

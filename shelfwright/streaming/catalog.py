@@ -10,16 +10,18 @@ from shelfwright.operators.feed import TYPED_COLUMNS, TYPING_RULES, type_cells
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.replay import absorb
-from shelfwright.schema import FEED_CELLS
+from shelfwright.schema import FEED_CELLS, INTEGER, TEXT, record
 from shelfwright.sources.catalog_store import QUARANTINE, CatalogStore
 from shelfwright.sources.csv_files import parse_lines, text_lines
 from shelfwright.sources.scratch import checkpoint
-from shelfwright.sources.store import Store, Version
+from shelfwright.sources.store import Store, Version, empty_frame
 from shelfwright.streaming.sinks import commit_increments
 
 STAGED = "staged"
 FILES = "files"
 
+_ACCOUNT = record(file=TEXT, records=INTEGER, staged=INTEGER, rejected=INTEGER, products=INTEGER, in_stock=INTEGER)
+
 
 def keep_catalog_current(
     rows: DataFrame,
@@ -56,13 +58,18 @@ def ingest_csv(folder: str, store: Store, every: str | None = None) -> Streaming
             QUARANTINE: records.where("size(reasons) > 0").drop(*TYPED_COLUMNS),
             FILES: _file_accounts(lines.select("file").distinct(), records),
         }
-        return base.successor(
-            {name: store.write(name, rows).appended_to(base.tables.get(name)) for name, rows in additions.items()}
-        )
+        written = store.write_all(additions)
+        return base.successor({name: table.appended_to(base.tables.get(name)) for name, table in written.items()})
 
     return commit_increments(text_lines(store.spark.readStream, folder), store, prepare, every)
 
 
+def ingested_files(store: Store) -> DataFrame:
+    """The table ``files`` of :func:`ingest_csv`, which is empty until the first file has landed."""
+    current = store.latest()
+    return store.read(FILES, current) if FILES in current.tables else empty_frame(store.spark, _ACCOUNT)
+
+
 def _file_accounts(files: DataFrame, records: DataFrame) -> DataFrame:
     """What became of the records of each file, including files that have none."""
     staged = "size(reasons) = 0"

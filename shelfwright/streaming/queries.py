@@ -7,7 +7,7 @@ resumes where the last call stopped and takes up only new files. By default the
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.sources.catalog_store import CatalogStore
-from shelfwright.sources.file_archive import archived_file_id, unpack
+from shelfwright.sources.file_archive import by_file_id, unpack
 from shelfwright.sources.scratch import scratch_folder
 from shelfwright.sources.store import Store
 from shelfwright.sources.tables import Tables
@@ -25,7 +25,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered product file, how many of its records were staged and how many rejected."""
     store = Store.temporary(spark, "staging")
     catalog.ingest_csv(unpack(Tables(spark, data_dir)["feed_files"], "products"), store).awaitTermination()
-    return store.read(catalog.FILES).withColumn("file", archived_file_id()).withColumnRenamed("file", "file_id")
+    return by_file_id(catalog.ingested_files(store))
 
 
 def stream_feed_problems(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -3,10 +3,19 @@
 import pytest
 
 from shelfwright.errors import FeedRefused, IncompleteProducts, MassDelisting
-from shelfwright.plans.refresh import LENIENT, Safeguards, prepare_refresh, refresh
+from shelfwright.plans.refresh import LENIENT, Safeguards, refresh
 from shelfwright.schema import CATALOG_SCHEMA
 from shelfwright.sources.catalog_store import CATALOG, KEYLESS, QUARANTINE, CatalogStore
-from tests.support import adopting_store, assert_same_rows, feed_row, frame, stored_row, tree_frame, tuples
+from tests.support import (
+    adopting_store,
+    assert_same_rows,
+    failing_commit,
+    feed_row,
+    frame,
+    stored_row,
+    tree_frame,
+    tuples,
+)
 
 
 def feed(spark, *rows):
@@ -100,7 +109,8 @@ def test_a_catalog_without_required_fields_is_never_committed(spark, tmp_path):
 def test_a_restart_ignores_what_a_stopped_attempt_left(spark, tmp_path):
     store = adopting_store(spark, tmp_path, [stored_row(1)])
     inputs = feed(spark, feed_row(2), feed_row("x"))
-    prepare_refresh(*inputs, store, safeguards=LENIENT)
+    with failing_commit(store, version=2), pytest.raises(ConnectionError):
+        refresh(*inputs, store, safeguards=LENIENT)
     leftovers = list(tmp_path.glob("store/data/*/*.parquet"))
     for part in leftovers:
         # Cut short on purpose, as if the job had died while writing.
