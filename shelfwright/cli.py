@@ -22,7 +22,7 @@ from shelfwright.session import build_session
 from shelfwright.sources.catalog_store import CatalogStore
 from shelfwright.sources.files import Folder
 from shelfwright.sources.json_lines import read_payloads
-from shelfwright.sources.store import Version
+from shelfwright.sources.store import Store, Version
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -83,6 +83,14 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(roll_back(store, args.feed_date) if args.feed_date else store.restore(store.version(args.version)))
 
 
+def _housekeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact a store, and list the folders that its newest versions do not need. Deletes nothing."""
+    store = Store(spark, args.catalog)
+    store.compact()
+    for folder in store.unneeded_folders(args.keep_versions):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -130,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_export, catalog=catalog, output="folder to create")
     add(_adopt, table="existing Parquet catalog", catalog=catalog)
     add(_versions, catalog=catalog)
+    add(_housekeep, catalog=catalog).add_argument("--keep-versions", type=int, default=7, help="7 by default")
     target = add(_rollback, catalog=catalog).add_mutually_exclusive_group(required=True)
     target.add_argument("--version", type=int, help="number of the version to restore")
     target.add_argument("--feed-date", type=date.fromisoformat, help="last feed whose effect is kept")

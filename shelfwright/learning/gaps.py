@@ -69,8 +69,8 @@ def estimate_list_price(feed: DataFrame) -> Scored:
     """
     products = first_listings(feed, *_TEXT_CELLS, *_DESCRIPTIVE_CELLS, list_price=cells.as_number("listPrice"))
     products = products.withColumn("list_price", F.expr("if(list_price > 0, list_price, null)"))
-    products = examples(products, "list_price", product_tokens(_DESCRIPTIVE_CELLS)).withColumn("label", F.ln("list_price"))
-    training = products.where("label is not null and not held_out")
+    products = examples(products, "list_price", product_tokens(_DESCRIPTIVE_CELLS))
+    training = products.where("list_price is not null and not held_out").withColumn("label", F.ln("list_price"))
     count, lowest, median, highest = training.selectExpr(
         "count(*)", "min(list_price)", "percentile_approx(list_price, 0.5)", "max(list_price)"
     ).first()

@@ -60,6 +60,8 @@ def _fit(training: DataFrame) -> str:
 def _cases(history: DataFrame, calendar: FeedCalendar) -> DataFrame:
     """One row per product and feed in which it is in stock, with its ``features`` and its outcome, if known."""
     by_feed = "over (partition by id order by feed_no)"
+    # Units sold per feed. They are unknown after a restock, and when there was nothing to sell.
+    sales = "if(earlier > 0 and earlier >= quantity, (double(earlier) - quantity) / feeds_between, null)"
     return (
         first_listings(history, per=["feed_date"], quantity=cells.as_integer("inventory"))
         .withColumn("feed_no", calendar.feed_no())
@@ -69,7 +71,7 @@ def _cases(history: DataFrame, calendar: FeedCalendar) -> DataFrame:
             f"feed_no - lag(feed_no) {by_feed} as feeds_between",
             f"if(lead(feed_no) {by_feed} = feed_no + 1, lead(quantity) {by_feed} <= 0, null) as sold_out",
         )
-        .withColumn("sales", F.expr("if(earlier > 0 and earlier >= quantity, (double(earlier) - quantity) / feeds_between, null)"))
+        .withColumn("sales", F.expr(sales))
         .selectExpr("*", f"avg(sales) {by_feed} as usual_sales", f"avg(int(quantity <= 0)) {by_feed} as sold_out_share")
         .where("quantity > 0")
         .selectExpr("id", "feed_date", "feed_no", "quantity", "sold_out", f"array({', '.join(_FEATURES)}) as features")

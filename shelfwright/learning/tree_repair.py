@@ -5,6 +5,8 @@ top orphan, or of one category on its cycle. Every proposed parent resolves toda
 applied every category resolves.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from shelfwright.operators.lookup import Measured, lookup, measure
 from shelfwright.operators.ranking import top_rows
 from shelfwright.operators.taxonomy import ancestor_pairs, diagnose_tree, resolve_ancestry, resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
+from shelfwright.session import side_by_side
 from shelfwright.sources.scratch import checkpoint
 
 _CLUE_CELLS = ("prod_categ", "sap_silhouette")
+# The power to which a clue's concentration in one department is raised to give the weight of its vote.
+_SHARPNESS = 4
 
 
 def propose_parents(
@@ -32,9 +37,14 @@ def propose_parents(
     - 'similar_content': the category whose branch has the most alike names, titles and product types.
     - 'none': the root, which turns the branch into a department of its own.
     """
-    tree = resolve_tree(categories, options)
+    tree, diagnosis, ancestry = side_by_side(
+        feed.sparkSession,
+        lambda: resolve_tree(categories, options),
+        lambda: diagnose_tree(categories, options),
+        lambda: resolve_ancestry(prior_categories, options),
+    )
     sound = tree.where("path is not null")
-    faults = diagnose_tree(categories, options).where("reason is not null").where(F.col("code") != options.root_code)
+    faults = diagnosis.where("reason is not null").where(F.col("code") != options.root_code)
     broken = measure(faults.withColumnRenamed("break_code", "branch"))
     contents = checkpoint(_contents(tree, feed))
 
@@ -43,12 +53,17 @@ def propose_parents(
         .groupBy("branch")
         .agg(F.expr("count_if(not is_product) as categories"), F.expr("count_if(is_product) as placements"))
     )
-    last_resort = sizes.selectExpr("branch", "branch as code", f"{literal(options.root_code)} as parent", "0d as score")
-    proposals = (
-        _from_prior_tree(prior_categories, broken, sound, options).selectExpr("*", "1 as priority", "'prior_tree' as evidence")
-        .unionByName(_from_content(contents, broken, sound).selectExpr("*", "2 as priority", "'similar_content' as evidence"))
-        .unionByName(last_resort.selectExpr("*", "3 as priority", "'none' as evidence"))
-    )
+    root = literal(options.root_code)
+    sources = {
+        "prior_tree": _from_prior_tree(ancestry, broken, sound),
+        "similar_content": _from_content(contents, broken, sound),
+        "none": sizes.selectExpr("branch", "branch as code", f"{root} as parent", "0d as score"),
+    }
+    ranked = [
+        source.selectExpr("*", f"{priority} as priority", f"'{evidence}' as evidence")
+        for priority, (evidence, source) in enumerate(sources.items())
+    ]
+    proposals = reduce(DataFrame.unionByName, ranked)
     best = checkpoint(top_rows(proposals, ["branch"], "priority, score desc, code, parent", 1).join(sizes, "branch"))
     described = lookup(best, broken.select("code", "name", "reason", "super_category"), "code")
     return lookup(described, sound.select("code as parent", "path as parent_path"), "parent").selectExpr(
@@ -68,7 +83,8 @@ def propose_parents(
 def apply_proposals(categories: DataFrame, proposals: DataFrame) -> DataFrame:
     """The category rows with the proposed parents filled in."""
     changed = lookup(categories.fillna("", "code"), measure(proposals.select("code", "proposed_parent")), "code")
-    return changed.withColumn("super_category", F.coalesce("proposed_parent", "super_category")).select(categories.columns)
+    parent = F.coalesce("proposed_parent", "super_category")
+    return changed.withColumn("super_category", parent).select(categories.columns)
 
 
 def _contents(tree: Measured, feed: DataFrame) -> DataFrame:
@@ -79,10 +95,10 @@ def _contents(tree: Measured, feed: DataFrame) -> DataFrame:
     return products.selectExpr("explode(array_distinct(codes)) as code", "clues", "true as is_product").union(names)
 
 
-def _from_prior_tree(prior: DataFrame, broken: Measured, sound: Measured, options: MappingOptions) -> DataFrame:
+def _from_prior_tree(ancestry: Measured, broken: Measured, sound: Measured) -> DataFrame:
     """The former ancestors, where they still resolve, of each category whose move would mend its branch."""
     movable = broken.where("code = branch or reason = 'cycle'").select("code", "branch")
-    former = lookup(ancestor_pairs(resolve_ancestry(prior, options)), movable, "code", "inner")
+    former = lookup(ancestor_pairs(ancestry), movable, "code", "inner")
     still_sound = lookup(former, sound.select("code as ancestor"), "ancestor", "left_semi")
     return still_sound.selectExpr("branch", "code", "ancestor as parent", "1 / distance as score")
 
@@ -102,8 +118,11 @@ def _from_content(contents: DataFrame, broken: Measured, sound: Measured) -> Dat
         .groupBy("clue", "department")
         .agg(F.expr("min(struct(-count, parent)).parent as parent"), F.expr("sum(count) as count"))
         .groupBy("clue")
-        .agg(F.expr("min(struct(-count, department, parent)) as home"), F.expr("max(count) / (sum(count) + 1) as share"))
-        .selectExpr("clue", "home.department", "home.parent", "pow(share, 4) as weight")
+        .agg(
+            F.expr("min(struct(-count, department, parent)) as home"),
+            F.expr(f"pow(max(count) / (sum(count) + 1), {_SHARPNESS}) as weight"),
+        )
+        .selectExpr("clue", "home.department", "home.parent", "weight")
     )
     votes = lookup(lookup(mentions, broken.select("code", "branch"), "code", "inner"), measure(homes), "clue", "inner")
     return (

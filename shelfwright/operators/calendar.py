@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ class FeedCalendar:
     def __or__(self, other: FeedCalendar) -> FeedCalendar:
         return FeedCalendar(tuple(sorted({*self.dates, *other.dates})))
 
+    def __sub__(self, other: FeedCalendar) -> FeedCalendar:
+        return FeedCalendar(tuple(sorted({*self.dates} - {*other.dates})))
+
+    def in_groups_of(self, size: int) -> list[FeedCalendar]:
+        """Consecutive stretches of at most ``size`` feeds."""
+        return [FeedCalendar(dates) for dates in batched(self.dates, size)]
+
     @property
     def sql(self) -> str:
         """The dates as an SQL array."""

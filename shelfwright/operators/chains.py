@@ -115,14 +115,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of a graph with the smallest node of its ``component``.
 
     ``edges`` has the columns ``a`` and ``b``; edges from a node to itself are ignored. In each pass every
-    node attaches to its smallest neighbour and the resulting trees contract to their roots. That at least
+    node attaches to its smallest neighbour and the resulting trees collapse to their roots. That at least
     halves the graph every two passes, whatever its shape.
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
         return pairs.where("a != b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct()
 
-    def contracted(frame: DataFrame, column: str, roots: Measured) -> DataFrame:
+    def collapsed(frame: DataFrame, column: str, roots: Measured) -> DataFrame:
         found = lookup(frame, roots.select(f"node as {column}", "component as _root"), column)
         return found.withColumn(column, F.expr(f"coalesce(_root, {column})")).drop("_root")
 
@@ -132,6 +132,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = remaining.frame.groupBy("a").agg(F.expr("min(b) as next"))
         roots = follow_chains(links.selectExpr("a as node", "next", "true as open"), {})
         roots = roots.select("node", "next as component")
-        labels = contracted(labels, "component", roots).unionByName(roots.frame)
-        remaining = measure(simplified(contracted(contracted(remaining.frame, "a", roots), "b", roots)), spill)
+        labels = collapsed(labels, "component", roots).unionByName(roots.frame)
+        remaining = measure(simplified(collapsed(collapsed(remaining.frame, "a", roots), "b", roots)), spill)
     return labels.selectExpr("component as node", "component").distinct().unionByName(labels)

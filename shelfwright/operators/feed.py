@@ -20,6 +20,9 @@ from shelfwright.operators.ranking import first_rows
 from shelfwright.operators.taxonomy import with_breadcrumbs
 from shelfwright.schema import FEED_CELLS
 
+# In an archive of feeds, rows that agree in these columns are copies.
+ROW_IDENTITY = ("feed_date", "line_no")
+
 TYPED_COLUMNS = ("product_key", "sale_price", "list_price", "quantity")
 _ADDED_BY_CHECK = (*TYPED_COLUMNS, "breadcrumbs", "good")
 
@@ -31,6 +34,8 @@ TYPING_RULES = {
 FATAL_RULES = {**TYPING_RULES, "unresolved_category": "breadcrumbs is null"}
 # A product with such a problem still loads, but without its sizes.
 WARNING_RULES = {"bad_sizes": MALFORMED_SIZES}
+# The fatal rules again, for rows that have been set aside with their reasons.
+HAS_REASON = {reason: f"array_contains(reasons, '{reason}')" for reason in FATAL_RULES}
 
 
 def type_cells(feed: DataFrame) -> DataFrame:

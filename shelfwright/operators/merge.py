@@ -57,7 +57,7 @@ def align(catalog: DataFrame, stored: Column, rows: DataFrame, incoming: Sequenc
 
 
 def winning_products(aligned: DataFrame, options: MappingOptions, *kept: str) -> DataFrame:
-    """The ``product`` built from ``incoming`` if there is one, else the ``stored`` one, and the SQL columns ``kept``."""
+    """The ``product`` built from ``incoming``, or else the ``stored`` one, and the SQL columns ``kept``."""
     sides = aligned.selectExpr("incoming.*", "stored as _stored", f"struct({', '.join(kept)}) as _kept")
     winner = F.when(F.expr("product_key is null"), records.normalized("_stored")).otherwise(mapping.product(options))
     return sides.select(winner.alias("product"), "_kept.*")

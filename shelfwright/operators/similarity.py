@@ -58,7 +58,8 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
     )
     left, right = _sides(members, "id", "elements")
-    pairs = matches.join(left, "left_elements").join(right, "right_elements")
+    with_left_ids = lookup(left, measure(matches), "left_elements", "inner").drop("left_elements")
+    pairs = lookup(right, measure(with_left_ids), "right_elements", "inner")
     return pairs.selectExpr("left_id", "right_id", "shared / either as similarity")
 
 

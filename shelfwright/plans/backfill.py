@@ -1,17 +1,17 @@
 """Catching up on many daily feeds at once, with one catalog version per feed, and going back to one of them.
 
-The versions are those that one refresh per feed would commit. But the feeds are checked together, and all
-the catalogs come out of a single pass, so the number of Spark jobs does not grow with the number of feeds.
+The versions are those that one refresh per feed would commit. But a whole month of feeds is checked together
+and its catalogs come out of a single pass, so no catalog is read back just to make the next one.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.errors import NoSuchVersion
@@ -20,7 +20,7 @@ from shelfwright.functions.quoting import quote_all
 from shelfwright.functions.rules import count_each
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.catalog import stored_products, whole_product
-from shelfwright.operators.feed import FATAL_RULES, bad_rows, check_feed
+from shelfwright.operators.feed import HAS_REASON, ROW_IDENTITY, bad_rows, check_feed
 from shelfwright.operators.mapping import mapping_inputs, require_cells
 from shelfwright.operators.merge import winning_products
 from shelfwright.operators.ranking import first_rows
@@ -29,7 +29,7 @@ from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.tidy import set_aside_keyless
 from shelfwright.schema import CATALOG_SCHEMA, IN_STOCK
 from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
-from shelfwright.sources.store import Table, Version
+from shelfwright.sources.store import NOTHING_YET, Table, Version
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ class FeedRun:
     bad_rows: int
     reasons: Mapping[str, int]
     quarantine: Table
-    committed: bool
-    version: Version
+    accepted: bool
+    version: Version = NOTHING_YET
 
 
 def backfill(
@@ -55,6 +55,7 @@ def backfill(
     store: CatalogStore,
     options: MappingOptions = DEFAULT_OPTIONS,
     allow_bad_rows: bool = False,
+    feeds_per_pass: int = 31,
 ) -> list[FeedRun]:
     """Refresh the catalog with each feed of an archive in turn, starting after the feed that it last saw.
 
@@ -62,49 +63,34 @@ def backfill(
     a feed that has any is refused: it gets no version, and its reasons are logged and returned.
     """
     require_cells(history, options)
-    current = store.latest()
-    if current.notes.get("feed_date"):
-        history = history.where(F.col("feed_date") > date.fromisoformat(current.notes["feed_date"]))
-    calendar = FeedCalendar.of(history)
-    if not calendar:
-        return []
-
-    checked = check_feed(history, resolve_tree(categories, options))
-    set_aside = first_rows(bad_rows(checked), ["feed_date", "line_no"], "line_no")
-    quarantines = store.write_parts(QUARANTINE, set_aside.withColumn("feed", calendar.feed_no()), "feed", len(calendar))
-    tallies = _tally_feeds(history, store.rows(reduce(Table.appended_to, quarantines)))
-
-    accepted = FeedCalendar(tuple(day for day in calendar.dates if allow_bad_rows or not tallies[day]["bad_rows"]))
-    catalogs, keyless = {}, {}
-    if accepted:
-        states = _catalog_after_each_feed(store.stored_rows(current), checked, accepted, options)
-        catalogs = dict(zip(accepted.dates, store.write_catalogs(states, "feed", len(accepted))))
-        keyless = set_aside_keyless(store, current)
-
+    if last_seen := store.latest().notes.get("feed_date"):
+        history = history.where(F.col("feed_date") > date.fromisoformat(last_seen))
+    tree = resolve_tree(categories, options)
     runs = []
-    for day, quarantine in zip(calendar.dates, quarantines):
-        tally = tallies[day]
-        reasons = {reason: tally[reason] for reason in FATAL_RULES if tally[reason]}
-        if day in catalogs:
-            tables = {CATALOG: catalogs[day], QUARANTINE: quarantine, **keyless}
-            notes = {"job": "backfill", "feed_date": day.isoformat(), "bad_rows": tally["bad_rows"]}
-            current = store.commit(current.successor(tables, **notes))
-        else:
-            log.warning("the feed of %s is refused: %s; see %s", day, reasons, store.addresses(quarantine)[0])
-        runs.append(FeedRun(day, tally["feed_rows"], tally["bad_rows"], reasons, quarantine, day in catalogs, current))
+    for feeds in FeedCalendar.of(history).in_groups_of(feeds_per_pass):
+        checked = check_feed(history.where(feeds.holds_feed()), tree)
+        verdicts = _validate(history, checked, feeds, store, allow_bad_rows)
+        runs += _load(checked, verdicts, store, options)
     return runs
 
 
 def run_report(runs: Sequence[FeedRun], store: CatalogStore) -> DataFrame:
     """One row per run, with the size of the catalog after it, counted from the written catalog."""
-    layout = {"feed_date": pa.date32(), "feed_rows": pa.int64(), "bad_rows": pa.int64(), "committed": pa.bool_()}
-    columns = {name: pa.array([getattr(run, name) for run in runs], kind) for name, kind in layout.items()}
-    columns["version"] = pa.array([run.version.number for run in runs], pa.int32())
-    versions = {version.number: version for version in (_EMPTY_CATALOG, *(run.version for run in runs))}
-    catalogs = [store.stored_rows(version).selectExpr(f"{n} as version", "availability") for n, version in versions.items()]
+    outcomes = {
+        "feed_date": pa.array([run.feed_date for run in runs], pa.date32()),
+        "feed_rows": pa.array([run.feed_rows for run in runs], pa.int64()),
+        "bad_rows": pa.array([run.bad_rows for run in runs], pa.int64()),
+        "committed": pa.array([run.accepted for run in runs], pa.bool_()),
+        "version": pa.array([run.version.number for run in runs], pa.int32()),
+    }
+    versions = {run.version.number: run.version for run in runs} or {0: NOTHING_YET}
+    catalogs = [
+        store.stored_rows(version).selectExpr(f"{number} as version", "availability")
+        for number, version in versions.items()
+    ]
     counts = count_each({"catalog_rows": "true", "in_stock_rows": f"availability = '{IN_STOCK}'"})
     sizes = reduce(DataFrame.union, catalogs).groupBy("version").agg(*counts)
-    return store.spark.createDataFrame(pa.table(columns)).join(sizes, "version", "left").drop("version").fillna(0)
+    return store.spark.createDataFrame(pa.table(outcomes)).join(sizes, "version", "left").drop("version").fillna(0)
 
 
 def roll_back(store: CatalogStore, feed_date: date) -> Version:
@@ -123,16 +109,49 @@ def roll_back(store: CatalogStore, feed_date: date) -> Version:
     return store.restore(earlier[0] if earlier else _EMPTY_CATALOG)
 
 
-def _tally_feeds(history: DataFrame, quarantined: DataFrame) -> dict[date, Row]:
-    """For each feed, its distinct rows, its bad rows and the rows with each reason."""
-    lines = history.select("feed_date", "line_no").distinct().drop("line_no")
-    rules = {
-        "feed_rows": "reasons is null",
-        "bad_rows": "reasons is not null",
-        **{reason: f"array_contains(reasons, '{reason}')" for reason in FATAL_RULES},
-    }
-    both = lines.unionByName(quarantined.select("feed_date", "reasons"), allowMissingColumns=True)
-    return {row["feed_date"]: row for row in both.groupBy("feed_date").agg(*count_each(rules)).collect()}
+def _validate(
+    history: DataFrame, checked: DataFrame, feeds: FeedCalendar, store: CatalogStore, allow_bad_rows: bool
+) -> list[FeedRun]:
+    """Set aside and count the bad rows of each feed, and decide whether it is accepted."""
+    set_aside = first_rows(bad_rows(checked), ROW_IDENTITY, "line_no").withColumn("feed", feeds.feed_no())
+    quarantines = store.write_parts(QUARANTINE, set_aside, "feed", len(feeds))
+    lines = history.where(feeds.holds_feed()).select(*ROW_IDENTITY).distinct()
+    problems = store.rows(reduce(Table.appended_to, quarantines)).select("feed_date", "reasons")
+    counts = count_each({"feed_rows": "reasons is null", "bad_rows": "reasons is not null", **HAS_REASON})
+    totals = lines.unionByName(problems, allowMissingColumns=True).groupBy("feed_date").agg(*counts)
+    return [
+        FeedRun(
+            feed_date=total.feed_date,
+            feed_rows=total.feed_rows,
+            bad_rows=total.bad_rows,
+            reasons={reason: total[reason] for reason in HAS_REASON if total[reason]},
+            quarantine=quarantine,
+            accepted=allow_bad_rows or not total.bad_rows,
+        )
+        for total, quarantine in zip(sorted(totals.collect()), quarantines, strict=True)
+    ]
+
+
+def _load(checked: DataFrame, runs: Sequence[FeedRun], store: CatalogStore, options: MappingOptions) -> list[FeedRun]:
+    """Write the catalog after each accepted feed, and commit them in order."""
+    current = store.latest()
+    accepted = FeedCalendar(tuple(run.feed_date for run in runs if run.accepted))
+    catalogs, keyless = {}, {}
+    if accepted:
+        states = _catalog_after_each_feed(store.stored_rows(current), checked, accepted, options)
+        catalogs = dict(zip(accepted.dates, store.write_catalogs(states, "feed", len(accepted))))
+        keyless = set_aside_keyless(store, current)
+
+    finished = []
+    for run in runs:
+        if run.accepted:
+            tables = {CATALOG: catalogs[run.feed_date], QUARANTINE: run.quarantine, **keyless}
+            notes = {"job": "backfill", "feed_date": run.feed_date.isoformat(), "bad_rows": run.bad_rows}
+            current = store.commit(current.successor(tables, **notes))
+        else:
+            log.warning("feed %s is refused: %s; see %s", run.feed_date, run.reasons, *store.addresses(run.quarantine))
+        finished.append(replace(run, version=current))
+    return finished
 
 
 def _catalog_after_each_feed(
@@ -141,7 +160,8 @@ def _catalog_after_each_feed(
     """Every ``product`` as it stands after each ``feed`` of the calendar. The stored catalog acts as feed 0.
 
     A product is its latest good row, delisted if any feed since then has not mentioned it. A key is first
-    reduced to one row per feed, so the windows hold at most one row per feed date.
+    reduced to one row per feed, so the windows hold at most one row per feed date. The feed number then
+    outruns the row number exactly where the key was absent.
     """
     stored = stored_products(catalog, stored=whole_product()).withColumn("feed_no", F.lit(0))
     first_good = f"min_by(struct({quote_all(mapping_inputs(options))}), if(good, line_no, null)) as incoming"
@@ -162,7 +182,7 @@ def _catalog_after_each_feed(
         )
         .selectExpr(f"last({source}, true) over ({in_order}) as source", "absences", "feed_no", "next_mention")
         .where("source is not null")
-        .selectExpr("source.stored", "source.incoming", "absences > source.absences as missed", "feed_no", "next_mention")
+        .selectExpr("*", "source.stored", "source.incoming", "absences > source.absences as missed")
     )
     return (
         winning_products(carried_forward, options, "missed", "feed_no", "next_mention")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shelfwright.errors import FeedRefused, MassDelisting
 from shelfwright.functions.rules import count_each
-from shelfwright.operators.feed import FATAL_RULES, bad_rows, check_feed
+from shelfwright.operators.feed import HAS_REASON, bad_rows, check_feed
 from shelfwright.operators.lookup import Measured
 from shelfwright.operators.mapping import require_cells
 from shelfwright.operators.merge import merge_feed
@@ -66,10 +66,12 @@ def refresh_from_files(
     """Refresh the catalog store at ``catalog`` from the CSV files at ``products`` and ``categories``.
 
     Among repeated products and categories the first record wins, taking files in the order of their paths.
+    A product file that lacks a column fails the run; if bad rows are allowed, only when all files lack it.
     """
+    required = "in some file" if safeguards.allow_bad_rows else "in every file"
     feed, tree = side_by_side(
         spark,
-        lambda: checkpoint(in_source_order(read_csv(spark, products, options.cells, require_all=True))),
+        lambda: checkpoint(in_source_order(read_csv(spark, products, options.cells, required))),
         lambda: resolve_tree(read_categories(spark, categories), options),
     )
     store = CatalogStore(spark, catalog)
@@ -78,7 +80,7 @@ def refresh_from_files(
 
 def read_categories(spark: SparkSession, location: str) -> DataFrame:
     """The category records of CSV files, in the form that the jobs take."""
-    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, require_all=True))
+    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, required="in some file"))
 
 
 def refresh(
@@ -126,10 +128,9 @@ def prepare_refresh(
 def _quarantine(checked: DataFrame, store: CatalogStore, safeguards: Safeguards) -> tuple[Table, int]:
     """Write the bad rows with their reasons and count them. Raises if there are any and none are allowed."""
     tally = Observation()
-    rules = {"rows": "true", **{reason: f"array_contains(reasons, '{reason}')" for reason in FATAL_RULES}}
-    table = store.write(QUARANTINE, bad_rows(checked).observe(tally, *count_each(rules)))
+    table = store.write(QUARANTINE, bad_rows(checked).observe(tally, *count_each({"rows": "true", **HAS_REASON})))
     counts = tally.get
     if counts["rows"] and not safeguards.allow_bad_rows:
-        reasons = {reason: counts[reason] for reason in FATAL_RULES if counts[reason]}
+        reasons = {reason: counts[reason] for reason in HAS_REASON if counts[reason]}
         raise FeedRefused(counts["rows"], reasons, store.addresses(table)[0])
     return table, counts["rows"]

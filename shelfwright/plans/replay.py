@@ -14,7 +14,7 @@ from shelfwright.functions import cells
 from shelfwright.functions.quoting import quote_all
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.catalog import whole_product
-from shelfwright.operators.feed import bad_rows, check_feed
+from shelfwright.operators.feed import ROW_IDENTITY, bad_rows, check_feed
 from shelfwright.operators.lookup import Measured
 from shelfwright.operators.mapping import mapping_inputs, require_cells
 from shelfwright.operators.merge import winning_products
@@ -25,8 +25,6 @@ from shelfwright.schema import CATALOG_SCHEMA, INTEGER, record
 from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
 from shelfwright.sources.store import Table, Version, empty_frame
 
-_ROW_IDENTITY = ["feed_date", "line_no"]
-
 # Remarks kept beside each product: the first and last feed with a good row for it, and the line and
 # quantity of the row that it was built from. The quantity lets a late row undo a delisting.
 _ORIGIN = record(first_feed=DateType(), last_feed=DateType(), line_no=INTEGER, feed_quantity=INTEGER)
@@ -37,20 +35,19 @@ def replay(
     categories: DataFrame,
     store: CatalogStore,
     options: MappingOptions = DEFAULT_OPTIONS,
-    feeds_per_commit: int = 30,
+    feeds_per_commit: int = 31,
 ) -> Version:
     """Rebuild the catalog from an archive of feeds, setting bad rows aside, and return the final version.
 
     Feeds that the store already holds are skipped, so a replay that was stopped resumes at its last commit.
     """
     current = store.latest()
-    loaded = set(_loaded_feeds(current).dates)
-    pending = tuple(day for day in FeedCalendar.of(history).dates if day not in loaded)
-    if current.number and not pending:
-        return current
+    steps = (FeedCalendar.of(history) - _loaded_feeds(current)).in_groups_of(feeds_per_commit)
+    if not steps and not current.number:
+        # An empty archive still creates the catalog.
+        steps = [FeedCalendar(())]
     tree = resolve_tree(categories, options)
-    for start in range(0, max(len(pending), 1), feeds_per_commit):
-        feeds = FeedCalendar(pending[start : start + feeds_per_commit])
+    for feeds in steps:
         current = store.commit(absorb(history.where(feeds.holds_feed()), feeds, tree, store, current, options))
     return current
 
@@ -81,10 +78,10 @@ def _loaded_feeds(version: Version) -> FeedCalendar:
 
 def _extend_quarantine(checked: DataFrame, store: CatalogStore, base: Version) -> Table:
     """The quarantine of ``base`` with the bad rows that it does not hold yet."""
-    fresh = first_rows(bad_rows(checked), _ROW_IDENTITY, "line_no")
+    fresh = first_rows(bad_rows(checked), ROW_IDENTITY, "line_no")
     earlier = base.tables.get(QUARANTINE)
     if earlier:
-        fresh = fresh.join(store.rows(earlier), _ROW_IDENTITY, "left_anti")
+        fresh = fresh.join(store.rows(earlier), list(ROW_IDENTITY), "left_anti")
     return store.write(QUARANTINE, fresh).appended_to(earlier)
 
 

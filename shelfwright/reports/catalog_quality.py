@@ -53,7 +53,8 @@ def completeness(catalog: DataFrame, options: MappingOptions = DEFAULT_OPTIONS)
         department_name=department_name("categories", options.separator),
         **{gap: F.expr(condition) for gap, condition in CONTENT_GAPS.items()},
     )
-    counts = {"products": "true", **{gap: gap for gap in CONTENT_GAPS}, "complete": f"not ({' or '.join(CONTENT_GAPS)})"}
+    complete = f"not ({' or '.join(CONTENT_GAPS)})"
+    counts = {"products": "true", **{gap: gap for gap in CONTENT_GAPS}, "complete": complete}
     return products.groupBy("department_name").agg(*count_each(counts))
 
 

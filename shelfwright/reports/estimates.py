@@ -19,9 +19,10 @@ _QUANTILE_ACCURACY = 2000
 
 def column_cardinality(history: DataFrame, columns: Sequence[str] = FEED_CELLS) -> DataFrame:
     """The estimated number of distinct non-empty texts in each column of each feed."""
+    sketch = "hll_sketch_agg(if({cell} != '', xxhash64({cell}), null), {bits})"
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(if({cell} != '', xxhash64({cell}), null), {_REGISTER_BITS})) as {cell}")
-        for cell in map(quote, columns)
+        F.hll_sketch_estimate(F.expr(sketch.format(cell=quote(column), bits=_REGISTER_BITS))).alias(column)
+        for column in columns
     ]
     return history.groupBy("feed_date").agg(*estimates).unpivot("feed_date", None, "column_name", "distinct_values")
 
@@ -57,7 +58,10 @@ def heavy_categories(history: DataFrame, min_percent: int = 1) -> DataFrame:
 
 
 def catalog_growth(history: DataFrame) -> DataFrame:
-    """Per feed, the estimated products that it lists, that the catalog holds by then, and that are delisted."""
+    """Per feed, the estimated products that it lists, that the catalog holds by then, and that are delisted.
+
+    The catalog's size is a running union over one sketch per feed, so the keys themselves are never shuffled.
+    """
     keys = history.select("feed_date", cells.as_integer("productCode").alias("id"))
     sketches = keys.groupBy("feed_date").agg(F.expr(f"hll_sketch_agg(id, {_REGISTER_BITS}) as sketch"))
     sizes = sketches.selectExpr(

@@ -82,7 +82,11 @@ def product_versions(history: DataFrame) -> DataFrame:
     """
     calendar = FeedCalendar.of(history)
     listings = first_listings(
-        history, per=["feed_date"], title=F.col("summary"), price=cells.as_number("salePrice"), in_stock=cells.has_stock()
+        history,
+        per=["feed_date"],
+        title=F.col("summary"),
+        price=cells.as_number("salePrice"),
+        in_stock=cells.has_stock(),
     )
     state = "struct(listed, title, price, in_stock)"
     return (

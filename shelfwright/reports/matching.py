@@ -40,7 +40,8 @@ def relisted_products(catalog: DataFrame, feed: DataFrame, threshold: Fraction =
     titles = (
         align(catalog, F.struct("title"), rows, ["summary"])
         .where("action != 'replaced'")
-        .selectExpr("product_key as id", "incoming is null as is_left", "coalesce(stored.title, incoming.summary) as title")
+        .withColumn("title", F.coalesce("stored.title", "incoming.summary"))
+        .selectExpr("product_key as id", "incoming is null as is_left", "title")
     )
     pairs = similar_pairs(titles.select("id", "is_left", cells.words("title").alias("elements")), threshold)
     return pairs.toDF("old_id", "new_id", "similarity")
@@ -51,8 +52,9 @@ def substitutes(catalog: DataFrame, count: int = 5) -> DataFrame:
 
     The breadcrumb is hashed into every (key, text) feature, so products under different ones share nothing.
     """
-    features = """array_distinct(flatten(transform(filter(attributes, a -> a.key is not null), a ->
-        transform(array_compact(coalesce(a.value.text, array())), text -> xxhash64(get(categories, 0), a.key, text)))))"""
+    of_attribute = "transform(array_compact(a.value.text), text -> xxhash64(get(categories, 0), a.key, text))"
+    with_texts = "filter(attributes, a -> a.key is not null and a.value.text is not null)"
+    features = f"array_distinct(flatten(transform({with_texts}, a -> {of_attribute})))"
     products = stored_products(
         catalog, "availability", placed=F.expr("get(categories, 0) is not null"), elements=F.expr(features)
     )

@@ -109,7 +109,9 @@ def taxonomy_change_impact(feed: DataFrame, old_tree: Measured, new_tree: Measur
         .join(new.withColumnRenamed("breadcrumbs", "new_categories"), "code_list")
         .where("not old_categories <=> new_categories")
     )
-    effect = "case when new_categories is null then 'broken' when old_categories is null then 'repaired' else 'changed' end"
+    effect = """case when new_categories is null then 'broken'
+                     when old_categories is null then 'repaired'
+                     else 'changed' end"""
     affected = lookup(first_listings(feed, code_list=cells.code_list()), measure(changed), "code_list", "inner")
     return affected.selectExpr("id", f"{effect} as effect", "old_categories", "new_categories")
 

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 BROADCAST_BYTES = "spark.shelfwright.broadcastBytes"
 ROWS_PER_TASK = "spark.shelfwright.rowsPerTask"
@@ -45,6 +46,11 @@ def build_session(app_name: str, master: str | None = None, config: dict[str, st
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files whose micro-batches are bounded, however large the backlog."""
+    return spark.readStream.option("maxBytesPerTrigger", setting(spark, BYTES_PER_TRIGGER))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that a small one does not leave the cluster idle.
 

@@ -10,7 +10,9 @@ quotes; elsewhere a quote is plain text, as a backslash always is. Records end w
 lines are skipped. Nothing is trimmed or converted.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from shelfwright.errors import UnknownColumns
 from shelfwright.functions.quoting import literal, quote
 from shelfwright.operators.lookup import Measured, lookup, measure
 
+log = logging.getLogger(__name__)
+
+Required = Literal["in no file", "in some file", "in every file"]
+
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _CELL = f'(?:"{_IN_QUOTES}"?+)?+[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z'
@@ -31,9 +37,11 @@ _CELLS = rf"""
        split(text, ','))"""
 
 
-def read_csv(spark: SparkSession, location: str, columns: Sequence[str], require_all: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, columns: Sequence[str], required: Required = "in no file"
+) -> DataFrame:
     """The records of a CSV file, or of all files in a folder or matching a pattern. See :func:`parse_lines`."""
-    return parse_lines(text_lines(spark.read, location), columns, require_all)
+    return parse_lines(text_lines(spark.read, location), columns, required)
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -42,7 +50,7 @@ def text_lines(reader: DataFrameReader | DataStreamReader, location: str) -> Dat
     return lines.selectExpr("_metadata.file_path as file", "_metadata.file_block_start as split", "value as text")
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], require_all: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: Sequence[str], required: Required = "in no file") -> DataFrame:
     """One row per data record, with ``file``, ``record_no`` from 1 and ``columns``, matched by that file's header.
 
     Blank and missing cells are ''. Other columns and surplus cells are dropped.
@@ -50,7 +58,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], require_all: bool = Fa
     Args:
         lines: The output of :func:`text_lines`, not yet shuffled.
         columns: The header names to read.
-        require_all: Raise UnknownColumns if any file lacks one of them, instead of reading it as blank.
+        required: Where each of them must be present; otherwise UnknownColumns is raised.
     """
     records = _records(_number_lines(lines))
     positions = ", ".join(f"int(array_position(cells, {literal(column)})) - 1" for column in columns)
@@ -58,9 +66,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], require_all: bool = Fa
         records.where("record_no = 0").selectExpr("file", f"array({positions}) as positions"),
         **{f"lacking_{index}": f"count_if(positions[{index}] < 0)" for index in range(len(columns))},
     )
-    lacking = [column for index, column in enumerate(columns) if headers.metrics[f"lacking_{index}"]]
-    if require_all and lacking:
-        raise UnknownColumns(lacking)
+    lacking = {column: headers.metrics[f"lacking_{index}"] for index, column in enumerate(columns)}
+    _check_headers(lacking, headers.metrics["rows"], required)
     bound = [f"coalesce(get(cells, positions[{index}]), '') as {quote(name)}" for index, name in enumerate(columns)]
     return lookup(records.where("record_no > 0"), headers, "file").selectExpr("file", "record_no", *bound)
 
@@ -70,6 +77,17 @@ def in_source_order(records: DataFrame) -> DataFrame:
     return records.withColumn("line_no", F.expr("struct(file, record_no)")).drop("file", "record_no")
 
 
+def _check_headers(lacking: Mapping[str, int], files: int, required: Required) -> None:
+    """Raise or warn, given for each column how many of the files lack it."""
+    gaps = {column: count for column, count in lacking.items() if count}
+    if required == "in every file" and (gaps or not files):
+        raise UnknownColumns(gaps or lacking)
+    if required == "in some file" and files in gaps.values():
+        raise UnknownColumns(column for column, count in gaps.items() if count == files)
+    if gaps:
+        log.warning("of %d files, some lack columns, which are read as blank: %s", files, gaps)
+
+
 def _track_quotes(pieces: DataFrame, window: str) -> DataFrame:
     """Add ``starts_open``: whether each of the consecutive pieces of text begins inside a quoted cell.
 

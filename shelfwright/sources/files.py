@@ -1,6 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +26,12 @@ class Folder:
         return self._system.exists(self._new_path(self._path, name))
 
     def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern; 0 if the folder does not exist."""
-        if not self._system.exists(self._path):
-            return 0
-        if not self._system.getFileStatus(self._path).isDirectory():
-            raise NotADirectoryError(self.address)
-        return len(self._system.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+        """The number of entries that match a glob pattern."""
+        return len(self._entries(pattern))
+
+    def names(self) -> list[str]:
+        """The names of all entries."""
+        return sorted(entry.getPath().getName() for entry in self._entries("*"))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -56,3 +58,10 @@ class Folder:
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
         return made.toString()
+
+    def _entries(self, pattern: str) -> Sequence[Any]:
+        if not self._system.exists(self._path):
+            return []
+        if not self._system.getFileStatus(self._path).isDirectory():
+            raise NotADirectoryError(self.address)
+        return self._system.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))

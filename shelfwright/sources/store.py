@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import islice
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,6 +140,23 @@ class Store:
         notes = {**earlier.notes, "restored_from": earlier.number}
         return self.commit(Version(self.latest().number + 1, earlier.tables, notes))
 
+    def compact(self) -> Version:
+        """Rewrite each table that has grown by appending into a single folder. Rows and notes stay the same."""
+        base = self.latest()
+        scattered = [name for name, table in base.tables.items() if len(table.folders) > 1]
+        tables = {name: self.write(name, self.read(name, base)) for name in scattered}
+        return self.commit(base.successor(tables, **base.notes)) if tables else base
+
+    def unneeded_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the newest versions uses, for the owner to delete while no job is running."""
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        kept = islice(self.history(), keep_versions)
+        used = {folder for version in kept for table in version.tables.values() for folder in table.folders}
+        names = {folder.split("/")[1] for folder in used if folder.startswith("data/")}
+        data = f"{self.location}/data"
+        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in names]
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""

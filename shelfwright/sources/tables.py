@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, StructType, TimestampType
 
 from shelfwright.options import LIST_SETTINGS
 from shelfwright.schema import CATALOG_SCHEMA, CATEGORY_CELLS, FEED_CELLS, INTEGER, TEXT, record
-from shelfwright.session import BYTES_PER_TRIGGER, setting
+from shelfwright.session import stream_reader
 
 _CATEGORIES = record(line_no=INTEGER, **dict.fromkeys(CATEGORY_CELLS, TEXT))
 
@@ -42,7 +42,5 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, which takes up files as they are added to it."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        reader = reader.option("maxBytesPerTrigger", setting(self.spark, BYTES_PER_TRIGGER))
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return stream_reader(self.spark).schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")

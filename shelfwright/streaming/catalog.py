@@ -11,6 +11,7 @@ from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.replay import absorb
 from shelfwright.schema import FEED_CELLS, INTEGER, TEXT, record
+from shelfwright.session import stream_reader
 from shelfwright.sources.catalog_store import QUARANTINE, CatalogStore
 from shelfwright.sources.csv_files import parse_lines, text_lines
 from shelfwright.sources.scratch import checkpoint
@@ -61,7 +62,7 @@ def ingest_csv(folder: str, store: Store, every: str | None = None) -> Streaming
         written = store.write_all(additions)
         return base.successor({name: table.appended_to(base.tables.get(name)) for name, table in written.items()})
 
-    return commit_increments(text_lines(store.spark.readStream, folder), store, prepare, every)
+    return commit_increments(text_lines(stream_reader(store.spark), folder), store, prepare, every)
 
 
 def ingested_files(store: Store) -> DataFrame:

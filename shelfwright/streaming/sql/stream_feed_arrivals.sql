@@ -10,5 +10,6 @@ deliveries AS (
           FROM gaps)
     GROUP BY feed_date, delivery
 )
-SELECT *, EXISTS (SELECT 1 FROM archive a WHERE a.feed_date > d.feed_date AND a.received_at < first_received) AS overtaken
+SELECT *,
+       EXISTS (SELECT 1 FROM archive a WHERE a.feed_date > d.feed_date AND a.received_at < first_received) AS overtaken
 FROM deliveries d

@@ -50,11 +50,12 @@ def store(spark, tmp_path):
     return CatalogStore(spark, str(tmp_path))
 
 
-def test_a_stopped_backfill_resumes_and_every_date_can_be_restored(spark, history, daily, store):
+@pytest.mark.parametrize("feeds_per_pass", [2, 31])
+def test_a_stopped_backfill_resumes_and_every_date_can_be_restored(spark, history, daily, store, feeds_per_pass):
     with failing_commit(store, version=2), pytest.raises(ConnectionError):
         backfill(history, tree_frame(spark), store, allow_bad_rows=True)
 
-    runs = backfill(history, tree_frame(spark), store, allow_bad_rows=True)
+    runs = backfill(history, tree_frame(spark), store, allow_bad_rows=True, feeds_per_pass=feeds_per_pass)
 
     assert [(run.feed_date.day, run.feed_rows, run.bad_rows) for run in runs] == [(n, 54, 27) for n in DAYS[1:]]
     assert backfill(history, tree_frame(spark), store) == []

@@ -27,10 +27,12 @@ def test_a_catalogs_life(spark, tmp_path, capsys):
         located = [f"--{name}={tmp_path / path}" for name, path in paths.items()]
         return main([command, f"--catalog={store.location}", *flags, *located])
 
+    configured = {"categories": "tree.csv", "config": "mapping.ini"}
     assert run("adopt", table="old.parquet") == 0
-    assert run("refresh", products="bad.csv", categories="tree.csv", config="mapping.ini") == 1
-    assert "unresolved_category: 1" in capsys.readouterr().err
-    assert run("refresh", "--feed-date=2025-03-03", products="good.csv", categories="tree.csv", config="mapping.ini") == 0
+    assert run("refresh", products="bad.csv", **configured) == 1
+    refusal = capsys.readouterr().err
+    assert "unresolved_category: 1" in refusal
+    assert run("refresh", "--feed-date=2025-03-03", products="good.csv", **configured) == 0
     assert run("upsert", records="edits.json") == 0
     assert run("backfill", history="history.parquet", categories="tree.csv") == 0
     assert tuples(store.catalog().where("availableQuantity > 0"), "id") == [("9",)]
@@ -45,6 +47,10 @@ def test_a_catalogs_life(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("versions") == 0
     assert [json.loads(line)["version"] for line in capsys.readouterr().out.splitlines()] == [5, 4, 3, 2, 1]
+    assert run("housekeep") == 0
+    unneeded = capsys.readouterr().out
+    assert refusal.split()[-1] in unneeded.splitlines()
+    assert "/data/catalog-" not in unneeded
 
 
 def test_a_named_query_writes_its_result(spark, tmp_path):

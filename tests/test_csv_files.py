@@ -28,7 +28,8 @@ def random_file(dice, records):
 
 def parsed_by_python(text):
     header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    return [(number, *(dict(zip(header, cells)).get(name, "") for name in COLUMNS)) for number, cells in enumerate(records, 1)]
+    named = [dict(zip(header, cells)) for cells in records]
+    return [(number, *(cells.get(name, "") for name in COLUMNS)) for number, cells in enumerate(named, 1)]
 
 
 @pytest.mark.parametrize("split_bytes", [128 << 20, 97], ids=["whole files", "tiny splits"])
@@ -60,7 +61,16 @@ def test_cells_stay_as_written(spark, tmp_path):
 
 def test_a_missing_column_is_blank_unless_required(spark, tmp_path):
     (tmp_path / "one.csv").write_text("c,A,b\n1,2,3\n")
-
     assert tuples(read_csv(spark, str(tmp_path), COLUMNS), *COLUMNS) == [("", "3", "1")]
     with pytest.raises(UnknownColumns, match="'a'"):
-        read_csv(spark, str(tmp_path), COLUMNS, require_all=True)
+        read_csv(spark, str(tmp_path), COLUMNS, required="in some file")
+
+    (tmp_path / "two.csv").write_text("a,b,c\n")
+    assert read_csv(spark, str(tmp_path), COLUMNS, required="in some file").count() == 1
+    with pytest.raises(UnknownColumns, match="'a'"):
+        read_csv(spark, str(tmp_path), COLUMNS, required="in every file")
+
+
+def test_an_empty_folder_does_not_pass_for_an_empty_feed(spark, tmp_path):
+    with pytest.raises(UnknownColumns):
+        read_csv(spark, str(tmp_path), COLUMNS, required="in every file")

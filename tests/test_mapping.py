@@ -175,7 +175,7 @@ def test_profiles_with_unknown_columns_are_refused_and_reported(spark, caplog):
 
 
 def test_conform_fills_in_what_a_frame_lacks(spark):
-    partial = spark.sql("select 'x' as surplus, 'a' as title, '1' as id, named_struct('genders', array('f')) as audience")
+    partial = spark.sql("select 'x' surplus, 'a' title, '1' id, named_struct('genders', array('f')) audience")
 
     conformed = conform(partial)
 

@@ -35,9 +35,8 @@ def jaccard(one, other):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(1)], ids=str)
 def test_similar_pairs_finds_every_pair_and_no_other(spark, threshold):
     left, right = families_of_sets(1, [*range(15), *range(8, 14), 25, 60, 150], vocabulary=200)
-    expected = [
-        (a, b, float(jaccard(left[a], right[b]))) for a in left for b in right if jaccard(left[a], right[b]) >= threshold
-    ]
+    scores = {(a, b): jaccard(left[a], right[b]) for a in left for b in right}
+    expected = [(*pair, float(score)) for pair, score in scores.items() if score >= threshold]
     assert tuples(similar_pairs(as_frame(spark, left, right), threshold)) == expected
 
 

@@ -59,7 +59,8 @@ def test_medians_are_exact_beyond_the_accuracy_of_the_sketch(spark):
     dice = random.Random(1)
     groups = {f"of {size}": [dice.random() for _ in range(size)] for size in (1, 2, 5, 6, 4999, 200_000)}
     groups["ties"] = [1.0] * 30_000 + [2.0] * 30_000
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k string, v double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "k string, v double")
 
     expected = sorted((key, statistics.median_low(values), len(values)) for key, values in groups.items())
     assert tuples(lower_medians(rows, "k", "v")) == expected

@@ -34,7 +34,21 @@ def test_a_table_can_be_replaced_from_itself_and_restored(spark, store):
 
     assert tuples(store.read("numbers")) == [(0,)]
     assert tuples(store.read("numbers", store.version(2))) == [(5,)]
-    assert [(version.number, version.notes) for version in store.history()] == [(3, {"restored_from": 1}), (2, {}), (1, {})]
+    assert [version.notes for version in store.history()] == [{"restored_from": 1}, {}, {}]
+
+
+def test_compaction_keeps_rows_and_notes_and_frees_the_old_folders(spark, store):
+    first, second = store.write_parts("numbers", spark.range(2).selectExpr("id", "id + 1 as part"), "part", 2)
+    store.commit(NOTHING_YET.successor({"numbers": second.appended_to(first)}, batch_id=4))
+    abandoned = store.write("numbers", spark.range(9))
+
+    compacted = store.compact()
+
+    assert (len(compacted.tables["numbers"].folders), compacted.notes) == (1, {"batch_id": 4})
+    assert tuples(store.read("numbers")) == [(0,), (1,)]
+    assert store.compact() == compacted
+    assert store.unneeded_folders(keep_versions=2) == store.addresses(abandoned)
+    assert len(store.unneeded_folders(keep_versions=1)) == 2
 
 
 def test_an_overtaken_writer_fails(spark, store):

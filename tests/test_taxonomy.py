@@ -40,7 +40,8 @@ def test_paths_skip_blank_names_and_stop_below_the_root(spark, either_join):
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"], ids=["few lists", "too many lists"])
 def test_rows_get_one_breadcrumb_per_code(spark, broadcast_bytes):
     tree = resolve_tree(tree_frame(spark))
-    feed = frame(spark, "product_feed", [{"category": main, "categoryGallery": other} for main, other, _ in BREADCRUMBS])
+    rows = [{"category": main, "categoryGallery": gallery} for main, gallery, _ in BREADCRUMBS]
+    feed = frame(spark, "product_feed", rows)
 
     with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
         found = tuples(with_breadcrumbs(feed, tree), "line_no", "breadcrumbs")
