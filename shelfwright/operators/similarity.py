@@ -32,8 +32,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Returns:
         ``left_id``, ``right_id`` and ``similarity``.
     """
-    members = sets.withColumn("elements", F.expr("sort_array(array_distinct(elements))")).where("size(elements) > 0")
-    members = checkpoint(members)
+    members = checkpoint(_sorted_sets(sets))
     # Equal sets are matched once, under their smallest id.
     distinct = measure(
         members.groupBy("is_left", "elements").agg(F.expr("min(id) as id"), F.expr("size(elements) as size")),
@@ -63,6 +62,13 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.selectExpr("left_id", "right_id", "shared / either as similarity")
 
 
+def _sorted_sets(sets: DataFrame) -> DataFrame:
+    """The sets that are not empty, written so that equal sets are equal arrays."""
+    # The generator keeps the filter from being pushed down, where it would compute the elements a second time.
+    in_order = F.expr("explode(array(sort_array(array_distinct(elements))))")
+    return sets.withColumn("elements", in_order).where("size(elements) > 0")
+
+
 def _sides(frame: DataFrame, *columns: str, shared: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The left and the right rows, with the ``shared`` columns and with ``columns`` prefixed by their side."""
     return (
@@ -133,21 +139,28 @@ def most_similar(sets: DataFrame, count: int) -> DataFrame:
     is outranked by those that were kept. Sets too large to list their subsets are matched element by element.
 
     Args:
-        sets: ``id``, ``is_left`` and the array ``elements``, without repeats.
+        sets: ``id``, ``is_left`` and the array ``elements``.
         count: The number of matches per left set. Ties go to the smallest id.
 
     Returns:
         ``left_id``, ``right_id``, ``similarity`` and ``rank``.
     """
-    tokenized = measure(_as_weighted_tokens(sets), widest="coalesce(max(size(tokens)), 0)")
+    members = checkpoint(_sorted_sets(sets))
+    # Equal left sets are matched once, and of equal right sets only the first few can ever be picked.
+    needed = checkpoint(top_rows(members, ["is_left", "elements"], "id", count).where("rank = 1 or not is_left"))
+    tokenized = measure(_as_weighted_tokens(needed), widest="coalesce(max(size(tokens)), 0)")
     marked = tokenized.frame.withColumn("wide", F.expr(f"size(tokens) > {_MAX_TOKENS_FOR_SUBSETS}"))
     overlaps = _overlaps_by_subset(marked.where("not wide"), count)
     if tokenized.metrics["widest"] > _MAX_TOKENS_FOR_SUBSETS:
         overlaps = overlaps.unionByName(_overlaps_of_wide_sets(marked))
+
     scored = overlaps.groupBy("left_id", "right_id").agg(
         F.expr("max(shared / (left_size + right_size - shared)) as similarity")
     )
-    return top_rows(scored, ["left_id"], "similarity desc, right_id", count)
+    stand_ins, _ = _sides(needed, "id", shared=("elements",))
+    best = top_rows(scored, ["left_id"], "similarity desc, right_id", count).join(stand_ins, "left_id").drop("left_id")
+    left, _ = _sides(members, "id", shared=("elements",))
+    return lookup(left, measure(best), "elements", "inner").drop("elements")
 
 
 def _as_weighted_tokens(sets: DataFrame) -> DataFrame:
@@ -156,7 +169,7 @@ def _as_weighted_tokens(sets: DataFrame) -> DataFrame:
     Elements that only one side has are left out. Elements that occur in exactly the same sets, such as the rows
     of a pasted specification sheet, become one token whose weight is their number.
     """
-    postings = checkpoint(sets).selectExpr("is_left", "id", "size(elements) as size", "explode(elements) as element")
+    postings = sets.selectExpr("is_left", "id", "size(elements) as size", "explode(elements) as element")
     tokens = (
         postings.groupBy("element")
         .agg(F.expr("bit_xor(xxhash64(is_left, id)) as token"), F.expr("min(is_left) != max(is_left) as on_both_sides"))

@@ -113,10 +113,10 @@ def _validate(
     history: DataFrame, checked: DataFrame, feeds: FeedCalendar, store: CatalogStore, allow_bad_rows: bool
 ) -> list[FeedRun]:
     """Set aside and count the bad rows of each feed, and decide whether it is accepted."""
-    set_aside = first_rows(bad_rows(checked), ROW_IDENTITY, "line_no").withColumn("feed", feeds.feed_no())
-    quarantines = store.write_parts(QUARANTINE, set_aside, "feed", len(feeds))
+    set_aside = first_rows(bad_rows(checked), ROW_IDENTITY, "line_no")
+    quarantines = store.write_by(QUARANTINE, set_aside.withColumn("feed", F.col("feed_date")), "feed")
     lines = history.where(feeds.holds_feed()).select(*ROW_IDENTITY).distinct()
-    problems = store.rows(reduce(Table.appended_to, quarantines)).select("feed_date", "reasons")
+    problems = store.rows(quarantines).select("feed_date", "reasons")
     counts = count_each({"feed_rows": "reasons is null", "bad_rows": "reasons is not null", **HAS_REASON})
     totals = lines.unionByName(problems, allowMissingColumns=True).groupBy("feed_date").agg(*counts)
     return [
@@ -125,10 +125,10 @@ def _validate(
             feed_rows=total.feed_rows,
             bad_rows=total.bad_rows,
             reasons={reason: total[reason] for reason in HAS_REASON if total[reason]},
-            quarantine=quarantine,
+            quarantine=quarantines.part(total.feed_date),
             accepted=allow_bad_rows or not total.bad_rows,
         )
-        for total, quarantine in zip(sorted(totals.collect()), quarantines, strict=True)
+        for total in sorted(totals.collect())
     ]
 
 
@@ -136,16 +136,14 @@ def _load(checked: DataFrame, runs: Sequence[FeedRun], store: CatalogStore, opti
     """Write the catalog after each accepted feed, and commit them in order."""
     current = store.latest()
     accepted = FeedCalendar(tuple(run.feed_date for run in runs if run.accepted))
-    catalogs, keyless = {}, {}
-    if accepted:
-        states = _catalog_after_each_feed(store.stored_rows(current), checked, accepted, options)
-        catalogs = dict(zip(accepted.dates, store.write_catalogs(states, "feed", len(accepted))))
-        keyless = set_aside_keyless(store, current)
+    states = _catalog_after_each_feed(store.stored_rows(current), checked, accepted, options)
+    catalogs = store.write_catalog(states, by="feed")
+    keyless = set_aside_keyless(store, current)
 
     finished = []
     for run in runs:
         if run.accepted:
-            tables = {CATALOG: catalogs[run.feed_date], QUARANTINE: run.quarantine, **keyless}
+            tables = {CATALOG: catalogs.part(run.feed_date), QUARANTINE: run.quarantine, **keyless}
             notes = {"job": "backfill", "feed_date": run.feed_date.isoformat(), "bad_rows": run.bad_rows}
             current = store.commit(current.successor(tables, **notes))
         else:
@@ -157,7 +155,7 @@ def _load(checked: DataFrame, runs: Sequence[FeedRun], store: CatalogStore, opti
 def _catalog_after_each_feed(
     catalog: DataFrame, checked: DataFrame, calendar: FeedCalendar, options: MappingOptions
 ) -> DataFrame:
-    """Every ``product`` as it stands after each ``feed`` of the calendar. The stored catalog acts as feed 0.
+    """Every ``product`` as it stands after each ``feed`` date of the calendar. The stored catalog acts as feed 0.
 
     A product is its latest good row, delisted if any feed since then has not mentioned it. A key is first
     reduced to one row per feed, so the windows hold at most one row per feed date. The feed number then
@@ -189,4 +187,5 @@ def _catalog_after_each_feed(
         .withColumn("feed", F.expr("explode(sequence(feed_no, next_mention - 1))"))
         .where("feed > 0")
         .select(records.delisted("product", when="missed or feed > feed_no").alias("product"), "feed")
+        .withColumn("feed", calendar.date_of("feed"))
     )

@@ -54,7 +54,7 @@ def substitutes(catalog: DataFrame, count: int = 5) -> DataFrame:
     """
     of_attribute = "transform(array_compact(a.value.text), text -> xxhash64(get(categories, 0), a.key, text))"
     with_texts = "filter(attributes, a -> a.key is not null and a.value.text is not null)"
-    features = f"array_distinct(flatten(transform({with_texts}, a -> {of_attribute})))"
+    features = f"flatten(transform({with_texts}, a -> {of_attribute}))"
     products = stored_products(
         catalog, "availability", placed=F.expr("get(categories, 0) is not null"), elements=F.expr(features)
     )

@@ -1,7 +1,5 @@
 """The store that holds a catalog, together with the rows that were kept out of it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -54,33 +52,21 @@ class CatalogStore(Store):
         order = "coalesce(row_no, xxhash64(*))" if is_adopted(version) else "0L"
         return self.read(CATALOG, version).withColumn("row_no", F.expr(order))
 
-    def write_catalog(self, products: DataFrame) -> Table:
-        """Write the struct column ``product`` and any remarks. Raises if a product lacks a required field."""
-        rows, audit = _audited(products)
-        table = self.write(CATALOG, rows)
-        _require_complete(audit.get)
-        return table
+    def write_catalog(self, products: DataFrame, by: str | None = None) -> Table:
+        """Write the struct column ``product`` and any remarks. A label column ``by`` splits them into several catalogs.
 
-    def write_catalogs(self, products: DataFrame, part: str, parts: int) -> list[Table]:
-        """As :meth:`write_catalog`, for several catalogs in one pass. See :meth:`Store.write_parts`."""
-        rows, audit = _audited(products)
-        tables = self.write_parts(CATALOG, rows, part, parts)
-        _require_complete(audit.get)
-        return tables
+        Missing required fields are counted during the write itself. If there are any, IncompleteProducts is raised,
+        so the rows can never be committed.
+        """
+        audit = Observation()
+        watched = products.observe(audit, *count_each(required_field_rules("product")))
+        rows = watched.selectExpr("product.*", "* except (product)")
+        table = self.write_by(CATALOG, rows, by) if by else self.write(CATALOG, rows)
+        if problems := {problem: count for problem, count in audit.get.items() if count}:
+            raise IncompleteProducts(problems)
+        return table
 
 
 def is_adopted(version: Version) -> bool:
     """Whether the version's catalog was written by something other than this library."""
     return CATALOG in version.tables and version.tables[CATALOG].schema == _EXPORT_SCHEMA.jsonValue()
-
-
-def _audited(products: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows to write, and the missing required fields, which are counted during the write itself."""
-    audit = Observation()
-    watched = products.observe(audit, *count_each(required_field_rules("product")))
-    return watched.selectExpr("product.*", "* except (product)"), audit
-
-
-def _require_complete(counts: Mapping[str, int]) -> None:
-    if any(counts.values()):
-        raise IncompleteProducts({problem: rows for problem, rows in counts.items() if rows})

@@ -29,9 +29,9 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._entries(pattern))
 
-    def names(self) -> list[str]:
-        """The names of all entries."""
-        return sorted(entry.getPath().getName() for entry in self._entries("*"))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice
@@ -40,6 +40,14 @@ class Table:
         """The rows of ``earlier``, if any, together with these. No data moves."""
         return Table(self.schema, [*earlier.folders, *self.folders]) if earlier else self
 
+    def parts(self, wanted: Callable[[str], bool]) -> Table:
+        """Of a table from :meth:`Store.write_by`, the rows whose label, as text, is wanted. No data moves."""
+        return Table(self.schema, [folder for folder in self.folders if wanted(folder.rpartition("=")[2])])
+
+    def part(self, label: object) -> Table:
+        """As :meth:`parts`, for a single label."""
+        return self.parts(lambda found: found == str(label))
+
 
 @dataclass(frozen=True)
 class Version:
@@ -114,14 +122,12 @@ class Store:
         written = side_by_side(self.spark, *[partial(self.write, name, frame) for name, frame in frames.items()])
         return dict(zip(frames, written))
 
-    def write_parts(self, name: str, frame: DataFrame, part: str, parts: int) -> list[Table]:
-        """Write several tables in one pass. The column ``part`` says to which a row belongs, from 1 to ``parts``."""
+    def write_by(self, name: str, frame: DataFrame, label: str) -> Table:
+        """:meth:`write` with one folder per value of the column ``label``, which is not kept in the rows."""
         folder = _fresh_folder(name)
-        frame.write.partitionBy(part).parquet(f"{self.location}/{folder}")
-        written = Folder(self.spark, f"{self.location}/{folder}")
-        schema = frame.drop(part).schema.jsonValue()
-        names = [f"{part}={number}" for number in range(1, parts + 1)]
-        return [Table(schema, [f"{folder}/{name}"] if written.has(name) else []) for name in names]
+        frame.write.partitionBy(label).parquet(f"{self.location}/{folder}")
+        parts = Folder(self.spark, f"{self.location}/{folder}").names(f"{label}=*")
+        return Table(frame.drop(label).schema.jsonValue(), [f"{folder}/{part}" for part in parts])
 
     def commit(self, version: Version) -> Version:
         """Make a version current. It must succeed the one that is current now."""

@@ -5,7 +5,7 @@ out wrong. These streams therefore append a few columns per product and feed to
 recompute from it just the part of their result that a micro-batch touches.
 """
 
-from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.functions import cells
 from shelfwright.operators.feed import first_listings
-from shelfwright.operators.lookup import lookup, measure
+from shelfwright.operators.lookup import Measured, lookup, measure
 from shelfwright.operators.ranking import first_rows
 from shelfwright.operators.taxonomy import resolve_departments
+from shelfwright.sources.scratch import checkpoint
 from shelfwright.sources.store import Store, Table, Version
 from shelfwright.streaming.sinks import commit_increments
 
@@ -23,7 +24,8 @@ LISTINGS = "listings"
 WEEKLY_STOCK = "weekly_stock"
 CHANGE_EVENTS = "change_events"
 
-Transform = Callable[[DataFrame], DataFrame]
+# How far back a product's previous listing is looked for first. It affects only the cost, never the result.
+_USUAL_GAP = timedelta(days=4)
 
 
 def track_department_stock(
@@ -31,26 +33,25 @@ def track_department_stock(
 ) -> StreamingQuery:
     """Keep ``weekly_stock``: per week and department, the listings, the sold-out ones and the distinct products.
 
-    A listing is a product's row in one feed, if its inventory is an integer and its first code resolves.
+    A listing is a product's row in one feed, if its inventory is an integer and its first code resolves. A
+    micro-batch recomputes only the weeks that it has rows of.
     """
     departments = resolve_departments(categories)
 
     def prepare(batch: DataFrame, base: Version) -> Version:
-        listings = first_listings(
+        firsts = first_listings(
             batch, per=["feed_date"], code=cells.first_code(), quantity=cells.as_integer("inventory")
         )
-        placed = lookup(listings, departments, "code").drop("code")
+        placed = lookup(firsts, departments, "code").drop("code")
         fresh = store.write(LISTINGS, placed.withColumn("week_start", F.trunc("feed_date", "week")))
-        weeks = [row["week_start"] for row in store.rows(fresh).select("week_start").distinct().collect()]
-        touched = F.col("week_start").isin(weeks)
-        return _revise(
-            store,
-            base,
-            fresh,
-            WEEKLY_STOCK,
-            recompute=lambda listings: _weekly_stock(listings.where(touched)),
-            untouched=lambda figures: figures.where(~touched),
-        )
+        listings = fresh.appended_to(base.tables.get(LISTINGS))
+
+        weeks = store.rows(fresh).select("week_start").distinct().collect()
+        touched = F.col("week_start").isin([week["week_start"] for week in weeks])
+        figures = _weekly_stock(store.rows(listings).where(touched))
+        if base.number:
+            figures = figures.unionByName(store.read(WEEKLY_STOCK, base).where(~touched))
+        return base.successor({LISTINGS: listings, WEEKLY_STOCK: store.write(WEEKLY_STOCK, figures)})
 
     needed = rows.select("feed_date", "line_no", "productCode", "category", "categoryGallery", "inventory")
     return commit_increments(needed, store, prepare, every)
@@ -59,40 +60,28 @@ def track_department_stock(
 def track_product_changes(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``change_events``: each time a product's price or availability differs from when it was last seen.
 
-    Rows with an unreadable price or inventory are passed over, and so is absence from a feed. Events that a
-    late row proves wrong are corrected or withdrawn.
+    Rows with an unreadable price or inventory are passed over, and so is absence from a feed. A row can only
+    affect events of its own product, from its own date on. Those are recomputed, so that events which a late
+    row proves wrong are corrected or withdrawn. The events are stored by week, and earlier weeks stay in place.
     """
 
     def prepare(batch: DataFrame, base: Version) -> Version:
-        listings = first_listings(
+        firsts = first_listings(
             batch, per=["feed_date"], price=cells.as_number("salePrice"), quantity=cells.as_integer("inventory")
         )
-        fresh = store.write(LISTINGS, listings)
-        touched = measure(store.rows(fresh).select("id").distinct())
-        return _revise(
-            store,
-            base,
-            fresh,
-            CHANGE_EVENTS,
-            recompute=lambda listings: _change_events(lookup(listings, touched, "id", "left_semi")),
-            untouched=lambda events: lookup(events, touched, "id", "left_anti"),
-        )
+        fresh = store.write(LISTINGS, firsts)
+        listings = fresh.appended_to(base.tables.get(LISTINGS))
+        if base.number:
+            events, settled = _revised_events(store, base.tables[CHANGE_EVENTS], listings, fresh)
+        else:
+            events, settled = _change_events(_observations(store.rows(listings))), None
+        by_week = store.write_by(CHANGE_EVENTS, events.withColumn("week", F.trunc("feed_date", "week")), "week")
+        return base.successor({LISTINGS: listings, CHANGE_EVENTS: by_week.appended_to(settled)})
 
     needed = rows.select("feed_date", "line_no", "productCode", "salePrice", "inventory")
     return commit_increments(needed, store, prepare, every)
 
 
-def _revise(
-    store: Store, base: Version, fresh: Table, name: str, recompute: Transform, untouched: Transform
-) -> Version:
-    """Append the ``fresh`` listings, and replace the touched part of the result table by its recomputation."""
-    listings = fresh.appended_to(base.tables.get(LISTINGS))
-    result = recompute(store.rows(listings))
-    if name in base.tables:
-        result = result.unionByName(untouched(store.read(name, base)))
-    return base.successor({LISTINGS: listings, name: store.write(name, result)})
-
-
 def _weekly_stock(listings: DataFrame) -> DataFrame:
     return (
         first_rows(listings, ["feed_date", "id"], "line_no")
@@ -106,13 +95,40 @@ def _weekly_stock(listings: DataFrame) -> DataFrame:
     )
 
 
-def _change_events(listings: DataFrame) -> DataFrame:
+def _revised_events(store: Store, events: Table, listings: Table, fresh: Table) -> tuple[DataFrame, Table]:
+    """All events of the weeks that the ``fresh`` listings can affect, and the stored weeks that they cannot."""
+    arrivals = store.rows(fresh).groupBy("id").agg(F.expr("min(feed_date) as since"))
+    touched = measure(arrivals, since="min(since)").select("id")
+    since = touched.metrics["since"] or date.max
+    affected = F.col("feed_date") >= since
+    recomputed = _change_events(_observations_around(store.rows(listings), touched, since)).where(affected)
+
+    first_week = (since - timedelta(days=since.weekday())).isoformat()
+    reopened = store.rows(events.parts(lambda week: week >= first_week))
+    unaffected = reopened.where(~affected).unionByName(lookup(reopened.where(affected), touched, "id", "left_anti"))
+    return recomputed.unionByName(unaffected), events.parts(lambda week: week < first_week)
+
+
+def _observations_around(listings: DataFrame, products: Measured, since: date) -> DataFrame:
+    """The products' observations from a date on, and at least the last one before it.
+
+    Nearly all products were seen in the days just before. Only for the others is the older history gathered.
+    """
+    is_recent = F.col("feed_date") >= since - _USUAL_GAP
+    recent = checkpoint(_observations(lookup(listings.where(is_recent), products, "id", "left_semi")))
+    unseen = measure(products.frame.join(recent.where(F.col("feed_date") < since), "id", "left_anti"))
+    return recent.unionByName(_observations(lookup(listings.where(~is_recent), unseen, "id", "left_semi")))
+
+
+def _observations(listings: DataFrame) -> DataFrame:
+    readable = first_rows(listings, ["feed_date", "id"], "line_no").where("price is not null and quantity is not null")
+    return readable.select("id", "feed_date", "price", cells.availability("quantity").alias("availability"))
+
+
+def _change_events(observations: DataFrame) -> DataFrame:
     previous = "lag(struct(feed_date, price, availability)) over (partition by id order by feed_date)"
     return (
-        first_rows(listings, ["feed_date", "id"], "line_no")
-        .where("price is not null and quantity is not null")
-        .withColumn("availability", cells.availability("quantity"))
-        .withColumn("old", F.expr(previous))
+        observations.withColumn("old", F.expr(previous))
         .where("old.price != price or old.availability != availability")
         .selectExpr(
             "id",

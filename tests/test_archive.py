@@ -83,6 +83,13 @@ def test_a_strict_backfill_skips_feeds_with_bad_rows(spark, tmp_path):
     assert roll_back(store, day(3)).tables == store.version(1).tables
 
 
+def test_a_backfill_that_accepts_nothing_creates_nothing(spark, store):
+    runs = backfill(frame(spark, "feed_history", [dated_row(3, "x")]), tree_frame(spark), store)
+
+    assert tuples(run_report(runs, store)) == [(day(3), 1, 1, False, 0, 0)]
+    assert store.latest().number == 0
+
+
 def test_a_stopped_replay_resumes_to_the_same_catalog(spark, history, daily, store):
     with failing_commit(store, version=2), pytest.raises(ConnectionError):
         replay(history, tree_frame(spark), store, feeds_per_commit=2)

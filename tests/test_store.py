@@ -38,8 +38,8 @@ def test_a_table_can_be_replaced_from_itself_and_restored(spark, store):
 
 
 def test_compaction_keeps_rows_and_notes_and_frees_the_old_folders(spark, store):
-    first, second = store.write_parts("numbers", spark.range(2).selectExpr("id", "id + 1 as part"), "part", 2)
-    store.commit(NOTHING_YET.successor({"numbers": second.appended_to(first)}, batch_id=4))
+    written = store.write_by("numbers", spark.range(3).selectExpr("id", "id as label"), "label")
+    store.commit(NOTHING_YET.successor({"numbers": written.part(1).appended_to(written.part(0))}, batch_id=4))
     abandoned = store.write("numbers", spark.range(9))
 
     compacted = store.compact()

@@ -13,7 +13,7 @@ from shelfwright.sources.tables import Tables
 from shelfwright.sql import statement
 from shelfwright.streaming import catalog, monitors, queries, trends
 from tests.messy_shop import write_messy_shop
-from tests.support import assert_same_rows, failing_commit, run_sql, settings, tuples
+from tests.support import assert_same_rows, day, failing_commit, run_sql, settings, tuples
 
 STREAMS = {
     "stream_catalog_refresh": catalog.keep_catalog_current,
@@ -56,6 +56,24 @@ def test_shuffled_arrivals_and_crashes_do_not_change_the_result(spark, shop, tmp
         assert store.read(QUARANTINE).count() == sum(bad_rows)
 
 
+@pytest.mark.parametrize("name", ["stream_product_changes", "stream_department_stock"])
+def test_whole_feeds_that_come_late_revise_only_what_they_must(spark, shop, tmp_path, name):
+    history = pq.read_table(shop / "feed_history.parquet")
+    (tmp_path / "feed_history.parquet").mkdir()
+    (tmp_path / "category_feed.parquet").symlink_to(shop / "category_feed.parquet")
+    store = Store(spark, str(tmp_path / "store"))
+
+    for wave, days in enumerate([(3, 4, 9), (11,), (), (7,), (17,), (10,)]):
+        arriving = history.filter([feed_date.day in days for feed_date in history["feed_date"].to_pylist()])
+        pq.write_table(arriving, tmp_path / "feed_history.parquet" / f"{wave}.parquet")
+        result = getattr(queries, name)(spark, str(tmp_path), store.location)
+
+    assert_same_rows(result, run_sql(shop, statement("streaming", name)))
+    if name == "stream_product_changes":
+        first_week = [store.version(number).tables[trends.CHANGE_EVENTS].part(day(3)).folders for number in (3, 4, 6)]
+        assert first_week[0] != first_week[1] == first_week[2]
+
+
 def test_a_stream_joins_a_tree_that_is_too_large_to_broadcast(spark, shop):
     with settings(spark, {BROADCAST_BYTES: "-1"}):
         result = queries.stream_feed_problems(spark, str(shop))
