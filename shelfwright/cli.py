@@ -63,7 +63,7 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current catalog to a new folder as JSON lines."""
     store = CatalogStore(spark, args.catalog)
-    export_catalog(store.stored_rows(store.version(store.latest().number)), args.output)
+    export_catalog(store.stored_rows(store.current()), args.output)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +71,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(CatalogStore(spark, args.catalog).adopt(args.table))
 
 
+def _expose(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point an SQL view at the current catalog, for readers that do not use this library."""
+    CatalogStore(spark, args.catalog).expose_as(args.view)
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the catalog's versions, newest first."""
     for version in CatalogStore(spark, args.catalog).history():
@@ -137,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_upsert, records="file or folder of JSON lines", catalog=catalog)
     add(_export, catalog=catalog, output="folder to create")
     add(_adopt, table="existing Parquet catalog", catalog=catalog)
+    add(_expose, catalog=catalog).add_argument("--view", required=True, help="such as shop.catalog")
     add(_versions, catalog=catalog)
     add(_housekeep, catalog=catalog).add_argument("--keep-versions", type=int, default=7, help="7 by default")
     target = add(_rollback, catalog=catalog).add_mutually_exclusive_group(required=True)

@@ -19,7 +19,9 @@ _CODE_LIST = "if(category != '', category, coalesce(categoryGallery, ''))"
 def as_integer(column: str) -> Column:
     """The cell as a 64-bit integer ('007' and ' +7' give 7), or null if it is anything else."""
     cell = quote(column)
-    return F.expr(f"if({cell} rlike r'{_INTEGER}', try_cast({cell} as bigint), null)")
+    value = f"try_cast({cell} as bigint)"
+    # Nearly all cells are written plainly, which is much cheaper to see than a match of the pattern.
+    return F.expr(f"if(string({value}) = {cell} or {cell} rlike r'{_INTEGER}', {value}, null)")
 
 
 def as_number(column: str) -> Column:

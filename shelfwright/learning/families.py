@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 
 from shelfwright.learning.examples import attribute_tokens, vectorize
 from shelfwright.operators.feed import first_listings
-from shelfwright.operators.lookup import measure
+from shelfwright.operators.lookup import lookup, measure
 from shelfwright.schema import ATTRIBUTE_CELLS
-from shelfwright.sources.scratch import checkpoint
 
 _DIMENSIONS = 1 << 13
 _PRODUCTS_PER_TASK = 100_000
@@ -22,12 +21,13 @@ def cluster_products(feed: DataFrame, families: int = 20, seed: int = 1) -> Data
     """
     listings = first_listings(feed, tokens=attribute_tokens(ATTRIBUTE_CELLS))
     products = measure(listings.where("size(tokens) > 0").select("id", "tokens"))
-    if not products.metrics["rows"]:
-        return products.frame.selectExpr("id", "0 as features", "0 as cluster")
-
     tasks = min(1 + products.metrics["rows"] // _PRODUCTS_PER_TASK, _MAX_TASKS)
     distinct = products.frame.groupBy("tokens").count().repartition(tasks, "tokens").sortWithinPartitions("tokens")
-    points = checkpoint(vectorize(distinct, _DIMENSIONS).select("vector", "count"))
-    model = KMeans(featuresCol="vector", weightCol="count", k=families, maxIter=10, seed=seed).fit(points)
-    clustered = model.transform(vectorize(products.frame, _DIMENSIONS))
+    points = measure(vectorize(distinct, _DIMENSIONS))
+    if points.metrics["rows"] > families:
+        model = KMeans(featuresCol="vector", weightCol="count", k=families, maxIter=10, seed=seed).fit(points.frame)
+        clustered = model.transform(vectorize(products.frame, _DIMENSIONS))
+    else:
+        one_each = points.select("tokens", "row_number() over (order by tokens) - 1 as prediction")
+        clustered = lookup(products.frame, one_each, "tokens")
     return clustered.selectExpr("id", "size(tokens) as features", "prediction as cluster")

@@ -72,6 +72,15 @@ def lookup(rows: DataFrame, table: Measured, on: str | Sequence[str], how: str =
     return salted.drop("_splits").join(copies.drop("_splits").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(reduced: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregation whose keys ``other`` lacks.
+
+    This is an outer join, because Spark may move an anti join below the aggregation, where hot keys are still whole.
+    """
+    present = other.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return reduced.join(present, list(keys), "left").where("_present is null").drop("_present")
+
+
 def _split_counts(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``_splits`` to a frame: the number of tasks among which its key is shared."""
     if rows.isStreaming:

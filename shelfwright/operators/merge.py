@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions import cells, records
 from shelfwright.functions.quoting import quote_all
 from shelfwright.operators import mapping
-from shelfwright.operators.catalog import stored_products, whole_product, with_key
-from shelfwright.operators.feed import listed_keys
+from shelfwright.operators.catalog import whole_product, with_key
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 
 _ACTION = """case when incoming is null then if(mentions > 0, 'held', 'delisted')
@@ -85,10 +84,11 @@ def merge_records(catalog: DataFrame, rows: DataFrame) -> DataFrame:
 
 def delist_missing(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored products that no feed row mentions, marked out of stock and otherwise untouched."""
+    mentions = feed.select(cells.as_integer("productCode").alias("product_key"), "line_no", F.expr("false as good"))
     return (
-        stored_products(catalog, product=whole_product())
-        .join(listed_keys(feed), "product_key", "left_anti")
-        .withColumn("product", records.normalized("product"))
+        align(catalog, whole_product(), mentions, ["good"])
+        .where("action = 'delisted'")
+        .withColumn("product", records.normalized("stored"))
         .withColumn("product", records.delisted("product"))
         .select("product.*")
     )

@@ -15,7 +15,7 @@ from shelfwright.functions.quoting import quote_all
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.catalog import whole_product
 from shelfwright.operators.feed import ROW_IDENTITY, bad_rows, check_feed
-from shelfwright.operators.lookup import Measured
+from shelfwright.operators.lookup import Measured, without_keys
 from shelfwright.operators.mapping import mapping_inputs, require_cells
 from shelfwright.operators.merge import winning_products
 from shelfwright.operators.ranking import first_rows
@@ -59,7 +59,7 @@ def absorb(
     require_cells(rows, options)
     calendar = _loaded_feeds(base) | feeds
     checked = check_feed(rows, tree)
-    quarantine = _extend_quarantine(checked, store, base)
+    quarantine = _extend_quarantine(checked, feeds, store, base)
     if base.number:
         catalog = store.read(CATALOG, base)
     else:
@@ -76,12 +76,12 @@ def _loaded_feeds(version: Version) -> FeedCalendar:
     return FeedCalendar.parse(version.notes.get("feed_dates", []))
 
 
-def _extend_quarantine(checked: DataFrame, store: CatalogStore, base: Version) -> Table:
+def _extend_quarantine(checked: DataFrame, feeds: FeedCalendar, store: CatalogStore, base: Version) -> Table:
     """The quarantine of ``base`` with the bad rows that it does not hold yet."""
     fresh = first_rows(bad_rows(checked), ROW_IDENTITY, "line_no")
     earlier = base.tables.get(QUARANTINE)
     if earlier:
-        fresh = fresh.join(store.rows(earlier), list(ROW_IDENTITY), "left_anti")
+        fresh = without_keys(fresh, store.rows(earlier).where(feeds.holds_feed()), ROW_IDENTITY)
     return store.write(QUARANTINE, fresh).appended_to(earlier)
 
 

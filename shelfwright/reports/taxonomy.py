@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions import cells
 from shelfwright.operators.catalog import stored_products
 from shelfwright.operators.feed import first_listings, listed_keys
-from shelfwright.operators.lookup import Measured, lookup, measure
+from shelfwright.operators.lookup import Measured, lookup, measure, without_keys
 from shelfwright.operators.taxonomy import breadcrumbs_of_lists, diagnose_tree, resolve_ancestry
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 
@@ -118,11 +118,11 @@ def taxonomy_change_impact(feed: DataFrame, old_tree: Measured, new_tree: Measur
 
 def stale_breadcrumbs(catalog: DataFrame, tree: Measured, feed: DataFrame) -> DataFrame:
     """Stored breadcrumbs that the tree no longer produces. Their unlisted products would keep them forever."""
-    return (
+    carried = (
         stored_products(catalog, "categories")
         .join(listed_keys(feed).withColumn("listed", F.lit(True)), "product_key", "left")
         .selectExpr("explode(array_distinct(array_compact(categories))) as breadcrumb", "listed")
         .groupBy("breadcrumb")
         .agg(F.expr("count(*) as products"), F.expr("count_if(listed is null) as unlisted_products"))
-        .join(tree.frame.selectExpr("path as breadcrumb").distinct(), "breadcrumb", "left_anti")
     )
+    return without_keys(carried, tree.frame.selectExpr("path as breadcrumb"), ["breadcrumb"])

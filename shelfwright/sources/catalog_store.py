@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfwright.errors import IncompleteProducts
+from shelfwright.functions.quoting import quote, quote_all
 from shelfwright.functions.records import required_field_rules
 from shelfwright.functions.rules import count_each
-from shelfwright.schema import CATALOG_FIELDS
+from shelfwright.schema import CATALOG_FIELDS, CATALOG_SCHEMA
 from shelfwright.sources.files import Folder
 from shelfwright.sources.store import Store, Table, Version, empty_frame
 from shelfwright.sources.tables import TABLE_SCHEMAS
@@ -41,6 +42,13 @@ class CatalogStore(Store):
         fields = ("id", "title", "categories", "priceInfo.price", "availability", "availableQuantity")
         return self.read(CATALOG).selectExpr(*fields, *remarks)
 
+    def expose_as(self, view: str) -> None:
+        """Point a permanent SQL view, such as ``shop.catalog``, at the current version. Repeat this after a commit."""
+        folders = [Folder(self.spark, address).address for address in self.addresses(self.current().tables[CATALOG])]
+        selects = [f"select {quote_all(CATALOG_FIELDS)} from parquet.{quote(folder)}" for folder in folders]
+        query = " union all ".join(selects) or f"select inline(cast(array() as array<{CATALOG_SCHEMA.simpleString()}>))"
+        self.spark.sql(f"create or replace view {'.'.join(map(quote, view.split('.')))} as {query}")
+
     def stored_rows(self, version: Version) -> DataFrame:
         """The catalog as the input of a merge: with a ``row_no``, and empty if no catalog exists yet.
 

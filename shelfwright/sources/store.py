@@ -82,6 +82,13 @@ class Store:
         """The current version, or ``NOTHING_YET``. A fault while looking raises instead of passing for empty."""
         return next(self.history(), NOTHING_YET)
 
+    def current(self) -> Version:
+        """As :meth:`latest`, for callers that cannot do without a version."""
+        latest = self.latest()
+        if latest is NOTHING_YET:
+            raise NoSuchVersion(f"nothing has been committed to {self.location}")
+        return latest
+
     def history(self) -> Iterator[Version]:
         """All versions, newest first."""
         return (self.version(number) for number in range(self._records.count("*.json"), 0, -1))

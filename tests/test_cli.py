@@ -5,9 +5,10 @@ import json
 import pyarrow.parquet as pq
 
 from shelfwright.cli import main
-from shelfwright.schema import CORE_CELLS
-from shelfwright.sources.catalog_store import CatalogStore
-from tests.support import TREE, arrow_table, category_rows, dated_row, stored_row, tuples, write_tables
+from shelfwright.schema import CATALOG_SCHEMA, CORE_CELLS
+from shelfwright.sources.catalog_store import CATALOG, CatalogStore
+from shelfwright.sources.store import Table
+from tests.support import TREE, adopting_store, arrow_table, category_rows, dated_row, stored_row, tuples, write_tables
 
 CONFIG = "[OPTIONS]\ntags=colour\nattributes_key=\nattributes_indexable=\nattributes_searchable=\nmaterials=\n"
 
@@ -53,6 +54,18 @@ def test_a_catalogs_life(spark, tmp_path, capsys):
     assert "/data/catalog-" not in unneeded
 
 
+def test_a_view_follows_the_catalog(spark, tmp_path):
+    store = adopting_store(spark, tmp_path, [stored_row(1)])
+    expose = ["expose", f"--catalog={store.location}", "--view=default.shop_catalog"]
+
+    assert main(expose) == 0
+    assert tuples(spark.table("shop_catalog"), "id") == [("1",)]
+    store.commit(store.latest().successor({CATALOG: Table(CATALOG_SCHEMA.jsonValue(), [])}))
+    assert main(expose) == 0
+    assert (spark.table("shop_catalog").count(), spark.table("shop_catalog").columns) == (0, CATALOG_SCHEMA.names)
+    assert main(["expose", f"--catalog={tmp_path}/nowhere", "--view=nothing"]) == 1
+
+
 def test_a_named_query_writes_its_result(spark, tmp_path):
     write_tables(tmp_path, category_feed=category_rows(TREE))
 

@@ -127,6 +127,11 @@ def test_families_are_tight_and_do_not_depend_on_partitioning(tables, samples):
     assert tuples(cluster_products(tables["product_feed"].repartition(5, "summary"))) == found
 
 
+def test_a_few_distinct_products_each_form_a_family(spark):
+    rows = [feed_row(1, sap_upper="felt"), feed_row(2, sap_upper="Felt "), feed_row(3, sap_upper=" ")]
+    assert tuples(cluster_products(frame(spark, "product_feed", rows))) == [(1, 1, 0), (2, 1, 0)]
+
+
 def test_repairs_use_the_best_evidence_there_is(spark):
     today = [*TREE, ("41", "Below", "40"), ("60", "Strays", "60")]
     prior = [*TREE[:8], ("40", "Lost", "99"), ("99", "Removed", "20")]
