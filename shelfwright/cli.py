@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from shelfwright.errors import CatalogError
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
-from shelfwright.plans.backfill import backfill, roll_back, run_report
+from shelfwright.plans.backfill import backfill, run_report
 from shelfwright.plans.exchange import export_catalog, upsert_records
 from shelfwright.plans.refresh import Safeguards, read_categories, refresh_from_files
+from shelfwright.plans.rollback import roll_back
 from shelfwright.registry import all_queries
 from shelfwright.session import build_session
 from shelfwright.sources.catalog_store import CatalogStore

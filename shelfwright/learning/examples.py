@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import cells
 from shelfwright.functions.quoting import literal, quote
-from shelfwright.operators.lookup import measure
+from shelfwright.sources.scratch import keep_observed
 
 log = logging.getLogger(__name__)
 
@@ -62,5 +62,5 @@ def examples(products: DataFrame, label: str, tokens: Column) -> DataFrame:
     """
     held_out = f"{label} is not null and pmod(xxhash64(id), {_HELD_OUT_ONE_IN}) = 0 as held_out"
     vectors = vectorize(products.withColumn("tokens", tokens)).selectExpr("id", label, held_out, "vector")
-    kept = measure(vectors, training=f"count_if({label} is not null and not held_out)")
-    return kept.frame if kept.metrics["training"] else kept.frame.withColumn("held_out", F.lit(False))
+    kept, counts = keep_observed(vectors, training=f"count_if({label} is not null and not held_out)")
+    return kept if counts["training"] else kept.withColumn("held_out", F.lit(False))

@@ -7,6 +7,7 @@ from shelfwright.learning.examples import attribute_tokens, vectorize
 from shelfwright.operators.feed import first_listings
 from shelfwright.operators.lookup import lookup, measure
 from shelfwright.schema import ATTRIBUTE_CELLS
+from shelfwright.sources.scratch import keep_observed
 
 _DIMENSIONS = 1 << 13
 _PRODUCTS_PER_TASK = 100_000
@@ -20,14 +21,13 @@ def cluster_products(feed: DataFrame, families: int = 20, seed: int = 1) -> Data
     so the points are laid out by their content alone, and the same products always give the same grouping.
     """
     listings = first_listings(feed, tokens=attribute_tokens(ATTRIBUTE_CELLS))
-    products = measure(listings.where("size(tokens) > 0").select("id", "tokens"))
-    tasks = min(1 + products.metrics["rows"] // _PRODUCTS_PER_TASK, _MAX_TASKS)
-    distinct = products.frame.groupBy("tokens").count().repartition(tasks, "tokens").sortWithinPartitions("tokens")
-    points = measure(vectorize(distinct, _DIMENSIONS))
+    products, counts = keep_observed(listings.where("size(tokens) > 0").select("id", "tokens"), products="count(*)")
+    tasks = min(1 + counts["products"] // _PRODUCTS_PER_TASK, _MAX_TASKS)
+    points = measure(products.groupBy("tokens").count().repartition(tasks, "tokens").sortWithinPartitions("tokens"))
     if points.metrics["rows"] > families:
-        model = KMeans(featuresCol="vector", weightCol="count", k=families, maxIter=10, seed=seed).fit(points.frame)
-        clustered = model.transform(vectorize(products.frame, _DIMENSIONS))
+        k_means = KMeans(featuresCol="vector", weightCol="count", k=families, maxIter=10, seed=seed)
+        clustered = k_means.fit(vectorize(points.frame, _DIMENSIONS)).transform(vectorize(products, _DIMENSIONS))
     else:
         one_each = points.select("tokens", "row_number() over (order by tokens) - 1 as prediction")
-        clustered = lookup(products.frame, one_each, "tokens")
+        clustered = lookup(products, one_each, "tokens")
     return clustered.selectExpr("id", "size(tokens) as features", "prediction as cluster")

@@ -12,8 +12,9 @@ from shelfwright.functions import cells
 from shelfwright.functions.quoting import literal
 from shelfwright.learning.examples import Scored, examples, product_tokens, report
 from shelfwright.operators.feed import first_listings
-from shelfwright.operators.lookup import Measured, lookup, measure
+from shelfwright.operators.lookup import Measured, lookup
 from shelfwright.schema import ATTRIBUTE_CELLS
+from shelfwright.sources.scratch import keep_observed
 
 _TEXT_CELLS = ("summary", "description")
 _DESCRIPTIVE_CELLS = ("prod_categ", *ATTRIBUTE_CELLS)
@@ -53,12 +54,12 @@ def classify(products: DataFrame, label: str) -> Scored:
         scored = model.transform(products).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
     else:
         scored = products.selectExpr("*", "0 as prediction", f"if(size({classes}) = 1, 1d, null) as confidence")
-    result = measure(
+    predictions, metrics = keep_observed(
         scored.selectExpr("id", label, "held_out", f"get({classes}, int(prediction)) as predicted", "confidence"),
         accuracy=f"avg(if(held_out, int({label} = predicted), null))",
         baseline=f"avg(if(held_out, int({label} = get({classes}, 0)), null))",
     )
-    return report(label, result.frame, accuracy=result.metrics["accuracy"], baseline=result.metrics["baseline"])
+    return report(label, predictions, **metrics)
 
 
 def estimate_list_price(feed: DataFrame) -> Scored:
@@ -82,9 +83,9 @@ def estimate_list_price(feed: DataFrame) -> Scored:
         featuresCol="vector", solver="l-bfgs", maxIter=15, regParam=_PRIOR_PRODUCTS / count, standardization=False
     )
     predicted = f"least(greatest(exp(prediction), {lowest!r}d), {highest!r}d) as predicted"
-    result = measure(
+    predictions, metrics = keep_observed(
         regression.fit(training).transform(products).selectExpr("id", "list_price", "held_out", predicted),
         error="avg(if(held_out, abs(ln(list_price) - ln(predicted)), null))",
         baseline=f"avg(if(held_out, abs(ln(list_price) - ({math.log(median)!r}d)), null))",
     )
-    return report("list_price", result.frame, error=result.metrics["error"], baseline=result.metrics["baseline"])
+    return report("list_price", predictions, **metrics)

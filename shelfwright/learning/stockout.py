@@ -10,7 +10,7 @@ from shelfwright.functions import cells
 from shelfwright.learning.examples import Scored, report
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.feed import first_listings
-from shelfwright.operators.lookup import measure
+from shelfwright.sources.scratch import keep_observed
 
 # Each feature uses only the product's rows up to the case's own feed.
 _FEATURES = (
@@ -32,19 +32,19 @@ def predict_stockout(history: DataFrame) -> Scored:
     """
     calendar = FeedCalendar.of(history)
     past = f"feed_no <= {len(calendar) - 2}"
-    cases = measure(
+    cases, enough = keep_observed(
         _cases(history, calendar),
-        can_train=f"count_if({past} and sold_out) > 0 and count_if({past} and not sold_out) > 0",
-        can_score=f"count_if(not {past} and sold_out) > 0 and count_if(not {past} and not sold_out) > 0",
+        to_train=f"count_if({past} and sold_out) > 0 and count_if({past} and not sold_out) > 0",
+        to_score=f"count_if(not {past} and sold_out) > 0 and count_if(not {past} and not sold_out) > 0",
     )
-    labelled = cases.frame.withColumn("label", F.expr("double(sold_out)"))
+    labelled = cases.withColumn("label", F.expr("double(sold_out)"))
     probability = "1 / (1d + quantity)"
-    if cases.metrics["can_train"]:
+    if enough["to_train"]:
         probability = _fit(labelled.where(f"{past} and label is not null"))
     scored = labelled.where(f"not {past}").withColumn("probability", F.expr(probability))
 
     auc = None
-    if cases.metrics["can_score"]:
+    if enough["to_score"]:
         auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored.where("label is not null"))
     return report("stockout", scored.select("id", "feed_date", "sold_out", "probability"), auc=auc)
 

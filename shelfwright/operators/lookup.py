@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from shelfwright.functions.quoting import quote, quote_all
+from shelfwright.schema import has_fixed_width
 from shelfwright.session import BROADCAST_BYTES, ROWS_PER_TASK, setting
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import Keep, checkpoint, keep_observed
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 12
@@ -40,18 +40,16 @@ class Measured:
         return replace(self, frame=self.frame.where(condition))
 
 
-def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: str) -> Measured:
+def measure(frame: DataFrame, keep: Keep = checkpoint, **metrics: str) -> Measured:
     """Compute a frame once and observe its ``rows``, its uncompressed ``bytes`` and the given SQL aggregates."""
     sizes = [str(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(frame.schema))]
     sizes += [
         f"coalesce(octet_length(string({quote(field.name)})), 0L)"
         for field in frame.schema
-        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+        if not has_fixed_width(field.dataType)
     ]
-    aggregates = {"rows": "count(*)", "bytes": f"coalesce(sum({' + '.join(sizes)}), 0)", **metrics}
-    observation = Observation()
-    kept = keep(frame.observe(observation, *[F.expr(f"{sql} as {quote(name)}") for name, sql in aggregates.items()]))
-    observed = observation.get
+    total = f"coalesce(sum({' + '.join(sizes)}), 0)"
+    kept, observed = keep_observed(frame, keep, rows="count(*)", bytes=total, **metrics)
     return Measured(kept, observed["bytes"] <= setting(frame.sparkSession, BROADCAST_BYTES), observed)
 
 

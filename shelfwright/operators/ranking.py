@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from shelfwright.functions.quoting import quote, quote_all
 from shelfwright.operators.lookup import lookup, measure
+from shelfwright.schema import has_fixed_width
 
 _SKETCH_ACCURACY = 10_000
 _MEDIAN_MARGIN = 3 / _SKETCH_ACCURACY
@@ -22,7 +22,7 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: str, *aggregates: C
     others = [field for field in frame.schema if field.name not in keys]
     names = [field.name for field in others]
     grouped = frame.groupBy(*keys)
-    if all(isinstance(field.dataType, (NumericType, BooleanType, DateType)) for field in others):
+    if all(has_fixed_width(field.dataType) for field in others):
         # Fixed-width values can be aggregated in a hash table, which saves two sorts.
         picks = [F.expr(f"min_by({quote(name)}, {quote(order)}) as {quote(name)}") for name in names]
         return grouped.agg(*picks, *aggregates)

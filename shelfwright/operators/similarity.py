@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.lookup import lookup, measure
 from shelfwright.operators.ranking import top_rows
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import checkpoint, keep_observed
 
 _MAX_SUBSETS_PER_PARTNER_SIZE = 64
 _MAX_SHORT_PAIR = 40
@@ -34,16 +34,16 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members = checkpoint(_sorted_sets(sets))
     # Equal sets are matched once, under their smallest id.
-    distinct = measure(
+    distinct, sizes = keep_observed(
         members.groupBy("is_left", "elements").agg(F.expr("min(id) as id"), F.expr("size(elements) as size")),
         largest="coalesce(max(size), 0)",
     )
     short_pair = _longest_short_pair(threshold)
-    candidates = _sharing_a_subset(distinct.frame, threshold, short_pair)
-    if 2 * distinct.metrics["largest"] > short_pair:
-        candidates = candidates.union(_sharing_a_rare_element(distinct.frame, threshold, short_pair))
+    candidates = _sharing_a_subset(distinct, threshold, short_pair)
+    if 2 * sizes["largest"] > short_pair:
+        candidates = candidates.union(_sharing_a_rare_element(distinct, threshold, short_pair))
 
-    left, right = _sides(distinct.frame, "id", "elements")
+    left, right = _sides(distinct, "id", "elements")
     matches = (
         candidates.distinct()
         .join(left, "left_id")
@@ -148,10 +148,10 @@ def most_similar(sets: DataFrame, count: int) -> DataFrame:
     members = checkpoint(_sorted_sets(sets))
     # Equal left sets are matched once, and of equal right sets only the first few can ever be picked.
     needed = checkpoint(top_rows(members, ["is_left", "elements"], "id", count).where("rank = 1 or not is_left"))
-    tokenized = measure(_as_weighted_tokens(needed), widest="coalesce(max(size(tokens)), 0)")
-    marked = tokenized.frame.withColumn("wide", F.expr(f"size(tokens) > {_MAX_TOKENS_FOR_SUBSETS}"))
+    tokenized, sizes = keep_observed(_as_weighted_tokens(needed), widest="coalesce(max(size(tokens)), 0)")
+    marked = tokenized.withColumn("wide", F.expr(f"size(tokens) > {_MAX_TOKENS_FOR_SUBSETS}"))
     overlaps = _overlaps_by_subset(marked.where("not wide"), count)
-    if tokenized.metrics["widest"] > _MAX_TOKENS_FOR_SUBSETS:
+    if sizes["widest"] > _MAX_TOKENS_FOR_SUBSETS:
         overlaps = overlaps.unionByName(_overlaps_of_wide_sets(marked))
 
     scored = overlaps.groupBy("left_id", "right_id").agg(

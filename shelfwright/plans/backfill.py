@@ -1,4 +1,4 @@
-"""Catching up on many daily feeds at once, with one catalog version per feed, and going back to one of them.
+"""Catching up on many daily feeds at once, with one catalog version per feed.
 
 The versions are those that one refresh per feed would commit. But a whole month of feeds is checked together
 and its catalogs come out of a single pass, so no catalog is read back just to make the next one.
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.errors import NoSuchVersion
 from shelfwright.functions import records
 from shelfwright.functions.quoting import quote_all
 from shelfwright.functions.rules import count_each
@@ -27,14 +26,12 @@ from shelfwright.operators.ranking import first_rows
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.tidy import set_aside_keyless
-from shelfwright.schema import CATALOG_SCHEMA, IN_STOCK
+from shelfwright.schema import IN_STOCK
 from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
 from shelfwright.sources.store import NOTHING_YET, Table, Version
 
 log = logging.getLogger(__name__)
 
-_EMPTY_CATALOG = Version(0, {CATALOG: Table(CATALOG_SCHEMA.jsonValue(), [])}, {})
-
 
 @dataclass(frozen=True)
 class FeedRun:
@@ -93,22 +90,6 @@ def run_report(runs: Sequence[FeedRun], store: CatalogStore) -> DataFrame:
     return store.spark.createDataFrame(pa.table(outcomes)).join(sizes, "version", "left").drop("version").fillna(0)
 
 
-def roll_back(store: CatalogStore, feed_date: date) -> Version:
-    """Make the catalog current as it stood once the feeds up to and including ``feed_date`` had been loaded.
-
-    If no feed is that old, the catalog goes back to what it was before the first dated feed, or to empty.
-    """
-    versions = list(store.history())
-    dated = [version for version in versions if version.notes.get("feed_date")]
-    in_time = [version for version in dated if version.notes["feed_date"] <= feed_date.isoformat()]
-    if in_time:
-        return store.restore(max(in_time, key=lambda version: (version.notes["feed_date"], version.number)))
-    if versions and not dated:
-        raise NoSuchVersion(f"no version of {store.location} has a feed date; restore one by its number")
-    earlier = [version for version in versions if version.number < dated[-1].number]
-    return store.restore(earlier[0] if earlier else _EMPTY_CATALOG)
-
-
 def _validate(
     history: DataFrame, checked: DataFrame, feeds: FeedCalendar, store: CatalogStore, allow_bad_rows: bool
 ) -> list[FeedRun]:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.plans import exchange
-from shelfwright.plans.backfill import backfill, roll_back, run_report
+from shelfwright.plans.backfill import backfill, run_report
 from shelfwright.plans.refresh import LENIENT, prepare_refresh, refresh, refresh_from_files
 from shelfwright.plans.replay import replay
+from shelfwright.plans.rollback import roll_back
 from shelfwright.plans.tidy import tidy
+from shelfwright.session import side_by_side
 from shelfwright.sources.catalog_store import CATALOG, CatalogStore
 from shelfwright.sources.file_archive import unpack
 from shelfwright.sources.json_lines import read_json_lines
@@ -31,7 +33,8 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after a refresh from the delivered CSV files, with bad records quarantined."""
     tables = Tables(spark, data_dir)
     store = _adopting_store(tables)
-    products, categories = unpack(tables["feed_files"], "products"), unpack(tables["feed_files"], "categories")
+    files = tables["feed_files"]
+    products, categories = side_by_side(spark, lambda: unpack(files, "products"), lambda: unpack(files, "categories"))
     refresh_from_files(spark, products, categories, store.location, safeguards=LENIENT)
     return store.overview()
 

@@ -4,11 +4,14 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 IN_STOCK = "IN_STOCK"
@@ -51,6 +54,11 @@ NUMBER = DoubleType()
 FLAG = BooleanType()
 
 
+def has_fixed_width(kind: DataType) -> bool:
+    """Whether every value of the type takes the same few bytes."""
+    return isinstance(kind, (NumericType, BooleanType, DateType, TimestampType))
+
+
 def record(**fields: DataType) -> StructType:
     """A struct type of nullable fields, in the order given."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])

@@ -31,6 +31,7 @@ class CatalogStore(Store):
     def adopt(self, location: str) -> Version:
         """Make an existing Parquet catalog the current version. It is neither copied nor ever changed."""
         table = Table(_EXPORT_SCHEMA.jsonValue(), [Folder(self.spark, location).address])
+        self.require_present(table)
         return self.commit(self.latest().successor({CATALOG: table}, job="adopt"))
 
     def catalog(self, version: Version | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfwright.errors import UnknownColumns
 from shelfwright.functions.quoting import literal, quote
 from shelfwright.operators.lookup import Measured, lookup, measure
+from shelfwright.sources.scratch import keep_observed
 
 log = logging.getLogger(__name__)
 
@@ -124,11 +125,11 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     counted = _track_quotes(pieces, in_split).withColumn(
         "records", _both_ways(f"count({starts_record}) over ({in_split} rows unbounded preceding)")
     )
-    both_cases = measure(counted, lines_in_later_splits="count_if(split > 0)")
-    if both_cases.metrics["lines_in_later_splits"]:
-        settled = lookup(both_cases.frame, _split_starts(both_cases.frame), ["file", "split"])
+    both_cases, seen = keep_observed(counted, any_file_was_split="bool_or(split > 0)")
+    if seen["any_file_was_split"]:
+        settled = lookup(both_cases, _split_starts(both_cases), ["file", "split"])
     else:
-        settled = both_cases.frame.selectExpr("*", "0 as start", "0L as records_before")
+        settled = both_cases.selectExpr("*", "0 as start", "0L as records_before")
     return settled.where(r"starts_open[start] or text not in ('', '\r')").selectExpr(
         "file",
         "records_before + records[start] - 1 as record_no",

@@ -21,6 +21,10 @@ class Folder:
         """The folder's absolute address, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at this address."""
+        return self._system.exists(self._path)
+
     def has(self, name: str) -> bool:
         """Whether the folder exists and holds an entry of this name."""
         return self._system.exists(self._new_path(self._path, name))
@@ -60,7 +64,7 @@ class Folder:
         return made.toString()
 
     def _entries(self, pattern: str) -> Sequence[Any]:
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         if not self._system.getFileStatus(self._path).isDirectory():
             raise NotADirectoryError(self.address)

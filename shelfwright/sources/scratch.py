@@ -1,12 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwright.errors import CatalogError
+from shelfwright.functions.quoting import quote
 from shelfwright.sources.files import Folder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without one."""
@@ -42,3 +48,10 @@ def spill(frame: DataFrame) -> DataFrame:
     location = f"{scratch_folder(frame.sparkSession, 'spill')}/rows"
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
+def keep_observed(frame: DataFrame, keep: Keep = checkpoint, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute the frame once, and evaluate the named SQL aggregates over its rows in the same pass."""
+    observation = Observation()
+    kept = keep(frame.observe(observation, *[F.expr(f"{sql} as {quote(name)}") for name, sql in metrics.items()]))
+    return kept, observation.get

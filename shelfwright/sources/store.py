@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.errors import ConcurrentCommit, NoSuchVersion
+from shelfwright.errors import CatalogError, ConcurrentCommit, NoSuchVersion
 from shelfwright.session import side_by_side
 from shelfwright.sources.files import Folder
 from shelfwright.sources.scratch import scratch_folder
@@ -118,6 +118,12 @@ class Store:
         """Where the table's Parquet folders are, for readers that do not use this class."""
         return [f"{self.location}/{folder}" if folder.startswith("data/") else folder for folder in table.folders]
 
+    def require_present(self, table: Table) -> None:
+        """Raise if any of the table's folders does not exist."""
+        for address in self.addresses(table):
+            if not Folder(self.spark, address).exists():
+                raise CatalogError(f"{address} does not exist")
+
     def write(self, name: str, frame: DataFrame) -> Table:
         """Write rows to a fresh folder. Readers do not see them before they are committed."""
         folder = _fresh_folder(name)
@@ -150,6 +156,8 @@ class Store:
 
     def restore(self, earlier: Version) -> Version:
         """Make an earlier version current again. No data moves, and the versions in between stay restorable."""
+        for table in earlier.tables.values():
+            self.require_present(table)
         notes = {**earlier.notes, "restored_from": earlier.number}
         return self.commit(Version(self.latest().number + 1, earlier.tables, notes))
 

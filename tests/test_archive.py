@@ -5,10 +5,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.errors import CatalogError
-from shelfwright.plans.backfill import backfill, roll_back, run_report
+from shelfwright.errors import CatalogError, NoSuchVersion
+from shelfwright.plans.backfill import backfill, run_report
 from shelfwright.plans.refresh import LENIENT, refresh
 from shelfwright.plans.replay import replay
+from shelfwright.plans.rollback import roll_back
 from shelfwright.sources.catalog_store import KEYLESS, QUARANTINE, CatalogStore
 from tests.support import (
     adopting_store,
@@ -102,6 +103,8 @@ def test_a_stopped_replay_resumes_to_the_same_catalog(spark, history, daily, sto
         (day(number), ["bad_price"], 27) for number in DAYS
     ]
     assert replay(history, tree_frame(spark), store) == finished
+    with pytest.raises(NoSuchVersion, match="2025-03-07"):
+        roll_back(store, day(8))
 
 
 def test_a_replay_does_not_overwrite_a_catalog_of_unknown_age(spark, history, tmp_path):

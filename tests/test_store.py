@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from shelfwright.errors import CatalogError, ConcurrentCommit, NoSuchVersion
+from shelfwright.sources.catalog_store import CatalogStore
 from shelfwright.sources.scratch import scratch_folder
-from shelfwright.sources.store import NOTHING_YET, Store
+from shelfwright.sources.store import NOTHING_YET, Store, Table
 from tests.support import tuples
 
 
@@ -51,6 +52,16 @@ def test_compaction_keeps_rows_and_notes_and_frees_the_old_folders(spark, store)
     assert len(store.unneeded_folders(keep_versions=1)) == 2
 
 
+def test_a_version_without_its_files_is_neither_restored_nor_adopted(spark, store):
+    expired = NOTHING_YET.successor({"numbers": Table(spark.range(1).schema.jsonValue(), ["data/long-gone"])})
+
+    with pytest.raises(CatalogError, match="long-gone"):
+        store.restore(expired)
+    with pytest.raises(CatalogError, match="mistyped"):
+        CatalogStore(spark, store.location).adopt(f"{store.location}/mistyped")
+    assert store.latest() == NOTHING_YET
+
+
 def test_an_overtaken_writer_fails(spark, store):
     slow = store.latest().successor({"numbers": store.write("numbers", spark.range(1))})
     store.publish("numbers", spark.range(7, 8))
