@@ -27,14 +27,15 @@ log = logging.getLogger(__name__)
 
 Required = Literal["in no file", "in some file", "in every file"]
 
-_IN_QUOTES = '(?:[^"]++|"")*+'
-_CELL = f'(?:"{_IN_QUOTES}"?+)?+[^,]*+'
-_ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+"{_IN_QUOTES}\z'
+# A doubled quote looks like the end of one quoted run and the start of the next, so a cell is a series of runs.
+_CELL = '(?:"[^"]*"?)*+[^,]*'
+_ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+(?:"[^"]*")*+"[^"]*\z'
 
-_CELLS = rf"""
+_UNQUOTED = """
+    if(startswith(cell, '"') and endswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+_CELLS = f"""
     if(contains(text, '"'),
-       transform(regexp_extract_all(concat(',', text), r',({_CELL})', 1), cell ->
-           if(startswith(cell, '"'), replace(regexp_replace(cell, r'\A"({_IN_QUOTES})"?', '$1'), '""', '"'), cell)),
+       transform(regexp_extract_all(concat(',', text), r',({_CELL})', 1), cell -> {_UNQUOTED}),
        split(text, ','))"""
 
 
