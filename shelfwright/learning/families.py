@@ -28,6 +28,7 @@ def cluster_products(feed: DataFrame, families: int = 20, seed: int = 1) -> Data
         k_means = KMeans(featuresCol="vector", weightCol="count", k=families, maxIter=10, seed=seed)
         clustered = k_means.fit(vectorize(points.frame, _DIMENSIONS)).transform(vectorize(products, _DIMENSIONS))
     else:
+        # At most one point per family, which k-means cannot always handle.
         one_each = points.select("tokens", "row_number() over (order by tokens) - 1 as prediction")
         clustered = lookup(products, one_each, "tokens")
     return clustered.selectExpr("id", "size(tokens) as features", "prediction as cluster")

@@ -24,6 +24,7 @@ def mass_delist_guard(history: DataFrame, tolerated: Fraction = Fraction(1, 5))
     """Per feed, the keys added and missing since the feed before it.
 
     ``alarm`` is raised when more than the ``tolerated`` share is missing, which suggests an incomplete feed.
+    The last window has no partitions, but sees only one row per feed.
     """
     calendar = FeedCalendar.of(history)
     keys = history.select(cells.as_integer("productCode").alias("id"), calendar.feed_no().alias("feed_no"))

@@ -1,6 +1,7 @@
 """Typing feed cells and building nested products from them."""
 
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import ArrayType
@@ -162,6 +163,11 @@ def test_options_from_an_ini_file():
     )
 
 
+def test_the_example_configuration_states_the_defaults():
+    example = Path(__file__).parents[1] / "mapping.example.ini"
+    assert MappingOptions.from_ini(example.read_text()) == MappingOptions()
+
+
 def test_profiles_with_unknown_columns_are_refused_and_reported(spark, caplog):
     feed = frame(spark, "product_feed", [feed_row(1)])
     table = frame(spark, "mapping_profiles", [{"profile": "typo", "tags": "sizes, sizes", "materials": "Summary"}])
