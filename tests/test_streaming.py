@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, and survive a crash on either side of a commit."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from shelfwright.sources.tables import Tables
 from shelfwright.sql import statement
 from shelfwright.streaming import catalog, monitors, queries, trends
 from tests.messy_shop import write_messy_shop
-from tests.support import assert_same_rows, day, failing_commit, run_sql, settings, tuples
+from tests.support import arrow_table, assert_same_rows, dated_row, day, failing_commit, run_sql, settings, tuples
 
 STREAMS = {
     "stream_catalog_refresh": catalog.keep_catalog_current,
@@ -74,6 +75,31 @@ def test_whole_feeds_that_come_late_revise_only_what_they_must(spark, shop, tmp_
         assert first_week[0] != first_week[1] == first_week[2]
 
 
+def test_a_running_stream_merges_deliveries_when_a_row_closes_their_gap(spark, tmp_path):
+    landing, store = tmp_path / "feed_history.parquet", Store(spark, str(tmp_path / "store"))
+    landing.mkdir()
+
+    def deliver(minute):
+        row = dated_row(3, minute, line_no=minute)
+        row["received_at"] += timedelta(minutes=minute)
+        pq.write_table(arrow_table("feed_history", [row]), tmp_path / "in-transit")
+        (tmp_path / "in-transit").rename(landing / f"{minute}.parquet")
+
+    deliver(0)
+    deliver(60)
+    stream = monitors.watch_deliveries(Tables(spark, str(tmp_path)).stream("feed_history"), store, every="1 second")
+    try:
+        stream.processAllAvailable()
+        assert tuples(store.read(monitors.DELIVERIES), "delivered_rows") == [(1,), (1,)]
+        deliver(30)
+        # The first call may return for a trigger that had listed the folder before the file landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        assert tuples(store.read(monitors.DELIVERIES), "delivered_rows") == [(3,)]
+    finally:
+        stream.stop()
+
+
 def test_a_stream_joins_a_tree_that_is_too_large_to_broadcast(spark, shop):
     with settings(spark, {BROADCAST_BYTES: "-1"}):
         result = queries.stream_feed_problems(spark, str(shop))
