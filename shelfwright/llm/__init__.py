@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import shelfwright
+
 # Task functions travel with their code, so executors need NumPy and Arrow but no copy of this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(shelfwright)

@@ -108,11 +108,11 @@ class LineIndex:
         )
         return self._with_changes(remaining, recounted)
 
-    def clean(self, docs: DataFrame) -> DataFrame:
+    def clean(self, docs: DataFrame, with_counts: bool = True) -> DataFrame:
         """Drop every line with a repeated key from the ``text``, except in that key's keeper.
 
-        Adds ``n_lines``, counted before dropping, and ``n_dropped``. Lines end at ``\\n``. A null or empty text is
-        one empty line and stays as it is. A text that loses all its lines becomes empty.
+        The counts are ``n_lines``, taken before dropping, and ``n_dropped``. Lines end at ``\\n``. A null or empty
+        text is one empty line and stays as it is. A text that loses all its lines becomes empty.
         """
         suspects = Stored(self._past_filters(_long_lines(docs, self.rule.min_chars))).rows
         repeated = measure(self._repeated(self.counts).select("key", "keeper"))
@@ -122,11 +122,10 @@ class LineIndex:
         lines = unused_name(marked)
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
         rest = F.array_join(F.transform(kept, lambda line: F.col(lines)[line]), "\n")
-        results = {
-            "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(rest),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
-        }
+        results = {"text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(rest)}
+        if with_counts:
+            results["n_lines"] = F.size(lines).cast("long")
+            results["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
         return marked.withColumn(lines, F.split(text_or_empty(), "\n")).withColumns(results).drop(dropped, lines)
 
     def _repeated(self, counts: DataFrame) -> DataFrame:
@@ -162,9 +161,11 @@ class LineIndex:
 
         # Otherwise lines go to their shard. A shard with many lines is served in several lanes, each with a copy.
         placed = Stored(placed).rows
-        lanes = measure(placed.groupBy("shard").agg(F.ceil(F.count("*") / setting(spark, ROWS_PER_TASK)).alias("lanes")))
+        tasks_needed = F.ceil(F.count("*") / setting(spark, ROWS_PER_TASK))
+        lanes = measure(placed.groupBy("shard").agg(tasks_needed.alias("lanes")))
         queued = lookup(placed, lanes, "shard").withColumn("lane", F.expr("pmod(xxhash64(row_key, line), lanes)"))
-        copies = lookup(self.filters, lanes, "shard", "inner").selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
+        copies = lookup(self.filters, lanes, "shard", "inner")
+        copies = copies.selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
         meeting = Stored(copies).rows.groupBy("shard", "lane").cogroup(queued.groupBy("shard", "lane"))
         return meeting.applyInArrow(lambda own, rows: _probe(_by_shard(own), rows), _LINES)
 

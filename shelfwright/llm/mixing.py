@@ -11,10 +11,11 @@ No source is ever gathered in one task: all running totals are taken over range
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.documents import row_key, unused_name, word_count
+from shelfwright.llm.running_totals import running_totals
 from shelfwright.llm.workspace import Stored
 
 # Adds a ``weight`` to a frame with one row per ``source``.
@@ -98,24 +99,6 @@ class Mix:
         return self.queue.join(copies, "ticket", "left").selectExpr(*columns)
 
 
-def running_totals(frame: DataFrame, order: Sequence[Column], **values: Column) -> DataFrame:
-    """Add, under each given name, the sum of a value over all rows up to and including this one in a global order.
-
-    Rows are sorted into ranges and summed within each. The result is stored, because range bounds are sampled
-    and could move if they were drawn again. Then each range is lifted by the totals of those before it, from a
-    table of one row per shuffle partition.
-    """
-    ranged = frame.withColumns(values).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    rows = Stored(ranged).rows
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy("_range").agg(*[F.sum(name).alias(name) for name in values])
-    lifts = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values]
-    lifted = rows.join(F.broadcast(totals.select("_range", F.struct(*lifts).alias("_lift"))), "_range")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(name).over(so_far) + F.col("_lift")[name] for name in values}
-    return Stored(lifted.withColumns(sums).drop("_range", "_lift")).rows
-
-
 def _identity() -> Column:
     return F.concat_ws("/", row_key(), F.col("source").cast("string"))
 

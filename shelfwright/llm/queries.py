@@ -9,15 +9,25 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.decontamination import Benchmark
 from shelfwright.llm.documents import in_fold, read_table, text_or_empty
+from shelfwright.llm.extraction import BlockLabeller
+from shelfwright.llm.jaccard_join import JaccardJoin
+from shelfwright.llm.katz import KatzModel
 from shelfwright.llm.language import LanguageModel
 from shelfwright.llm.line_dedup import LineIndex
 from shelfwright.llm.mixing import Mix, cycling_weights
+from shelfwright.llm.neighbours import NeighbourIndex
 from shelfwright.llm.quality import QualityModel
 from shelfwright.llm.toxicity import ToxicityModel
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    pages = read_table(spark, sf_dir, "pages")
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of the text that it keeps."""
     docs = read_table(spark, sf_dir, "documents")
@@ -44,6 +54,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the corpus. A seventh is held out of training."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
+    model = KatzModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    columns = ["doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return model.score(docs).select(*columns)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, with a digest of their ids."""
     benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"))
@@ -58,6 +77,12 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector by id, the five nearest among all the others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), count=5, skip_own_id=True)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be good text. A fifth of the documents is held out of training."""
     docs = read_table(spark, sf_dir, "documents")
@@ -65,6 +90,12 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies and its number of links, at 80% similarity of five-word shingles."""
+    groups = JaccardJoin().groups(read_table(spark, sf_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def _held_out() -> Column:
     return in_fold(0, 5)
 

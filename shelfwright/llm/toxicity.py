@@ -1,9 +1,11 @@
 """Toxicity scores from a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A feature says that a hashed n-gram occurs somewhere in the lower-cased text. Its value is the log of how much
-more often toxic examples hold that n-gram than clean ones (Wang and Manning, "Baselines and Bigrams", 2012).
-Logistic regression on these values keeps the telling n-grams and unlearns those that only look telling.
-Features are not divided by the text's length, so an insult is not diluted by the text around it.
+A feature is a hashed n-gram of the lower-cased text. Its value is its damped count times the log of how much more
+often toxic examples hold that n-gram than clean ones (Wang and Manning, "Baselines and Bigrams", 2012). Logistic
+regression on these values keeps the telling n-grams and unlearns those that only look telling.
+
+Harmless text must not excuse an insult next to it. So values are not divided by the text's length, and n-grams
+that lean to the clean side are scaled by zero.
 """
 
 from dataclasses import dataclass
@@ -18,10 +20,10 @@ from shelfwright.llm.arrays import run_starts, sigmoid
 from shelfwright.llm.tokens import code_points, gram_buckets, map_texts
 from shelfwright.llm.training import Examples, visiting_order
 
-_GRAM_SIZES = range(3, 6)
+_GRAM_SIZES = range(4, 7)
 _BITS = 20
-_PRIOR_COUNT = 8.0
-_LEARNING_RATE = 0.01
+_PRIOR_COUNT = 32.0
+_LEARNING_RATE = 0.05
 _LEAST_STEPS = 2_000
 _PORTION_BYTES = 4 << 20
 
@@ -41,7 +43,7 @@ class ToxicityModel:
         """
         examples = Examples.sample(docs, labels, max_examples)
         counts = examples.count * examples.average(_class_frequencies, np.zeros(2 << _BITS, np.float32))
-        ratios = log_count_ratios(*counts.reshape(2, -1))
+        ratios = np.maximum(log_count_ratios(*counts.reshape(2, -1)), 0)
         toxic = examples.rows.where("label = 1").count()
         weights = np.zeros(len(ratios) + 1, np.float32)
         weights[-1] = np.log((toxic + 0.5) / (examples.count - toxic + 1))
@@ -59,18 +61,19 @@ class ToxicityModel:
         intercept = float(self.weights[-1])
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            margins = [shared.value[features(text)].sum(dtype=np.float64) for text in texts.to_pylist()]
-            return pa.array(sigmoid(np.array(margins) + intercept))
+            margins = [shared.value.take(buckets) @ counts for buckets, counts in map(features, texts.to_pylist())]
+            return pa.array(sigmoid(np.array(margins, np.float64) + intercept))
 
         scored = docs.withColumn("score", map_texts(F.col("text"), probabilities, "double", _PORTION_BYTES))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def features(text: str) -> np.ndarray:
-    """The distinct buckets of a text's n-grams. Its ends and all control characters count as spaces."""
+def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams, and 1 + the log of their counts. Its ends and controls count as spaces."""
     characters = np.maximum(code_points(f" {text.lower()} "), ord(" "))
     buckets = np.sort(np.concatenate([found for _, found in gram_buckets(characters, _GRAM_SIZES, _BITS)]))
-    return buckets[run_starts(buckets)]
+    starts = np.flatnonzero(np.append(run_starts(buckets), True))
+    return buckets.take(starts[:-1]), 1 + np.log(starts[1:] - starts[:-1], dtype=np.float32)
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -86,7 +89,8 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def _class_frequencies(zeros: np.ndarray, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     counts = zeros.reshape(2, -1).copy()
     for text, label in zip(texts, labels):
-        counts[label, features(text.as_py())] += 1
+        buckets, own = features(text.as_py())
+        counts[label, buckets] += own
     return counts.ravel() / len(labels)
 
 
@@ -94,8 +98,8 @@ def _descend(ratios: np.ndarray, epoch: int, weights: np.ndarray, texts: pa.Arra
     weights = weights.copy()
     rate = _LEARNING_RATE / (1 + epoch)
     for example in visiting_order(len(labels), _LEAST_STEPS, epoch):
-        present = features(texts[example].as_py())
-        values = ratios[present]
+        present, counts = features(texts[example].as_py())
+        values = counts * ratios.take(present)
         error = labels[example] - sigmoid(weights[present] @ values + weights[-1])
         weights[present] += rate * error * values
         weights[-1] += rate * error
