@@ -4,6 +4,10 @@ An n-gram lives in the shard of the word before the predicted one. All that one
 n-grams of every order, and their contexts) is then in one shard, so a token costs one lookup. A frequent word's
 n-grams are spread further by the predicted word, and a frequent pair's by the word before it. Shards that share a
 context exchange their sums for it, so backoff weights are normalised exactly. No n-gram is pruned.
+
+After a frequent word, a token's shard may lack contexts that other shards hold. Such a token makes two lookups. Its
+own shard gives the probability with the weights of all contexts divided out, and a shard that is chosen by the context
+alone, and knows all those weights, multiplies them back in.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +23,7 @@ from shelfwright.llm.documents import text_or_empty, word_count
 from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pack, unpack
 from shelfwright.llm.ngram_table import NGramTable, Smoothing, good_turing, pack_weights, unpack_weights
 from shelfwright.llm.token_blocks import BLOCK_BYTES, TokenBlocks
-from shelfwright.llm.vocabulary import EncodedBlock, Vocabulary
+from shelfwright.llm.vocabulary import NO_WORD, EncodedBlock, Vocabulary
 from shelfwright.llm.workspace import Stored
 
 # A word or pair is spread once it would fill more than this share of an average shard.
@@ -38,12 +42,21 @@ class _Placement:
 
     shards: int
     limit: int
+    hot_words: np.ndarray
     hot_pairs: np.ndarray
 
+    def lookups(self, block: EncodedBlock, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each token's n-gram, then the bare context of each token that follows a hot word; and which tokens do."""
+        word, *history = block.ngrams(order)
+        after_hot = np.flatnonzero((block.counts > self.limit)[history[0]])
+        no_word = np.full(len(after_hot), len(block.ids) - 1, word.dtype)
+        return [np.append(word, no_word), *(np.append(column, column[after_hot]) for column in history)], after_hot
+
     def homes(self, block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         word, previous, *older = ngrams
         draws, lanes = spread(block.ids, 1 << 31), self.lanes(block.counts)
-        homes = draws[previous] + draws[word] % lanes[previous]
+        spread_by = np.where(word == len(block.ids) - 1, older[0], word) if older else word
+        homes = draws[previous] + draws[spread_by] % lanes[previous]
         if older:
             rows = self.among_hot_words(block, ngrams)
             counts, _, *pairs = self.hot_pairs
@@ -89,7 +102,8 @@ class KatzModel:
         limit = max(discounted + 1, int(_LARGEST_SHARE * tokens / max(1, blocks.count)))
         hot_words = np.array([row.id for row in words.rows.where(F.col("count") > limit).collect()], np.int64)
         words.discard()
-        placement = _with_hot_pairs(_Placement(blocks.count, limit, np.zeros((4, 0), np.int64)), encoded.rows)
+        by_words = _Placement(blocks.count, limit, hot_words, hot_pairs=np.zeros((4, 0), np.int64))
+        placement = _with_hot_pairs(by_words, encoded.rows)
 
         records = exchange.send(partial(_block_counts, placement, order), encoded.rows)
         count = partial(_shard_counts, placement, discounted)
@@ -102,8 +116,8 @@ class KatzModel:
         smoothing = Smoothing(discounts, tokens, distinct, float(discounts[0] @ frequencies[0]))
 
         shards = counted.rows.drop("frequencies")
-        sums = Stored(exchange.totals(exchange.send(partial(_shared_sums, smoothing, hot_words, exchange), shards)))
-        weigh = partial(_shard_weights, smoothing, hot_words, exchange)
+        sums = Stored(exchange.totals(exchange.send(partial(_shared_sums, placement, smoothing), shards)))
+        weigh = partial(_shard_weights, placement, smoothing)
         tables = counted.replaced_by(for_parts(weigh, f"{PARTS}, weights binary", shards, sums.rows))
         sums.discard()
         return cls(order, vocabulary, smoothing, placement, tables.rows)
@@ -121,7 +135,7 @@ class KatzModel:
 
         blocks = TokenBlocks.of(_texts(docs), block_bytes)
         exchange = Exchange(max(blocks.count, self.placement.shards))
-        prepare = partial(_prepare, self.smoothing, self.order)
+        prepare = partial(_prepare, self.placement, self.smoothing, self.order)
         prepared = blocks.table.replaced_by(
             self.vocabulary.encode(blocks, prepare, f"{PARTS}, doc_ids array<long>, ledger binary")
         )
@@ -130,7 +144,7 @@ class KatzModel:
             ask = partial(_questions, self.placement, self.order, turn)
             questions = exchange.send(ask, prepared.rows.select("part", "payload"))
             asked = self.tables.where(F.col("part") % _TURNS == turn)
-            answers.append(Stored(exchange.send(partial(_answers, self.smoothing), asked, questions)))
+            answers.append(Stored(exchange.send(partial(_answers, self.placement, self.smoothing), asked, questions)))
         mail = reduce(DataFrame.unionByName, [turn.rows for turn in answers])
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = prepared.replaced_by(for_parts(_settle, schema, prepared.rows.drop("payload"), mail))
@@ -183,7 +197,8 @@ def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
 
 def _block_counts(placement: _Placement, order: int, row: Part) -> tuple[np.ndarray, ...]:
     block = EncodedBlock(*unpack(row.payload))
-    counts, distinct = _counted(block, block.ngrams(order))
+    counts, distinct = _counted(block, placement.lookups(block, order)[0])
+    counts[block.ids[distinct[0]] == NO_WORD] = 0
     return placement.homes(block, distinct), counts, *_records(block, distinct)
 
 
@@ -195,62 +210,66 @@ def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Itera
     yield inbox.part, table.to_bytes(), np.concatenate(frequencies)
 
 
-def _shared_sums(smoothing: Smoothing, hot_words: np.ndarray, exchange: Exchange, row: Part) -> tuple[np.ndarray, ...]:
+def _shared_sums(placement: _Placement, smoothing: Smoothing, row: Part) -> tuple[np.ndarray, ...]:
     """This shard's part of the sums of the contexts that other shards have too."""
     table = NGramTable.from_bytes(row.payload)
     levels = [
         (names, *(column[shared] for column in sums))
-        for (shared, names), sums in zip(table.context_names(hot_words), table.context_sums(smoothing))
+        for (shared, names), sums in zip(table.context_names(placement.hot_words), table.context_sums(smoothing))
     ]
     names, *columns = map(np.concatenate, zip(*levels))
-    return spread(names, exchange.parts), names, *columns
+    return spread(names, placement.shards), names, *columns
 
 
-def _shard_weights(
-    smoothing: Smoothing, hot_words: np.ndarray, exchange: Exchange, row: Part, inbox: Inbox
-) -> Iterator[tuple]:
+def _shard_weights(placement: _Placement, smoothing: Smoothing, row: Part, inbox: Inbox) -> Iterator[tuple]:
     table = NGramTable.from_bytes(row.payload)
     sums = list(table.context_sums(smoothing))
-    shared, names = zip(*table.context_names(hot_words))
+    shared, names = zip(*table.context_names(placement.hot_words))
     level_ends = np.cumsum([len(indexes) for indexes in shared])
-    for own, totals in zip(zip(*sums), inbox.answers_to(spread(np.concatenate(names), exchange.parts))):
+    for own, totals in zip(zip(*sums), inbox.answers_to(spread(np.concatenate(names), placement.shards))):
         for column, indexes, values in zip(own, shared, np.split(totals, level_ends)):
             column[indexes] = values
     yield row.part, row.payload, pack_weights(table.normalise(sums))
 
 
-def _prepare(smoothing: Smoothing, order: int, row: Part, block: EncodedBlock) -> tuple:
-    """Give each token a ticket under which its answer will come back, and note in a ledger what the tickets mean.
+def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part, block: EncodedBlock) -> tuple:
+    """Give each lookup a ticket under which its answer will come back, and note in a ledger what the tickets mean.
 
     An n-gram that the block holds once has its text's number as ticket, so that shards can add up before they
     answer. A repeated n-gram is asked once, under a ticket of its own, which keeps much-copied passages from
-    flooding their shards. Its other tokens have the ticket 0 and are not asked.
+    flooding their shards. Its repeats have the ticket 0 and are not asked.
     """
     text, texts = owners(block.lengths), len(block.lengths)
-    examples, numbers = _distinct(block, block.ngrams(order))
+    ngrams, after_hot = placement.lookups(block, order)
+    examples, numbers = _distinct(block, ngrams)
+    asker = np.append(text, text[after_hot])
     repeated = np.bincount(numbers) > 1
     own_ticket, repeats = texts + np.cumsum(repeated), repeated[numbers]
-    tickets = np.where(repeats, 0, text + 1)
+    tickets = np.where(repeats, 0, asker + 1)
     tickets[examples[repeated]] = own_ticket[repeated]
 
     add_one = np.log10((block.counts + 1) / (smoothing.tokens + smoothing.distinct_words + 1))
     known, base = (sum_by(text, values[block.tokens]) for values in (block.counts > 0, add_one))
-    ledger = pack(block.lengths, known, base, text[repeats], own_ticket[numbers[repeats]])
+    ledger = pack(block.lengths, known, base, asker[repeats], own_ticket[numbers[repeats]])
     return row.part, pack(tickets, *block), [document["doc_id"] for document in row.documents], ledger
 
 
 def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple[np.ndarray, ...]:
     tickets, *arrays = unpack(row.payload)
     block = EncodedBlock(*arrays)
-    ngrams = block.ngrams(order)
+    ngrams, _ = placement.lookups(block, order)
     homes = placement.homes(block, ngrams)
     due = np.flatnonzero((homes % _TURNS == turn) & (tickets > 0))
     return homes[due], tickets[due], *_records(block, [column[due] for column in ngrams])
 
 
-def _answers(smoothing: Smoothing, row: Part, inbox: Inbox) -> tuple[np.ndarray, ...]:
+def _answers(placement: _Placement, smoothing: Smoothing, row: Part, inbox: Inbox) -> tuple[np.ndarray, ...]:
     tickets, *records = inbox.columns
-    probabilities = NGramTable.from_bytes(row.payload).evaluate(unpack_weights(row.weights), smoothing, records)
+    table = NGramTable.from_bytes(row.payload)
+    probabilities, weights = table.evaluate(unpack_weights(row.weights), smoothing, records)
+    _, word, previous, *_ = records
+    probabilities /= np.where(np.isin(previous, placement.hot_words), weights, 1)
+    probabilities = np.where(word == NO_WORD, weights, probabilities)
     examples, numbers = group(inbox.senders << 32 | tickets)
     return inbox.senders[examples], tickets[examples], sum_by(numbers, np.log10(probabilities))
 

@@ -86,7 +86,7 @@ class NGramTable:
         """Add up records of a count, the predicted word's corpus-wide count, and a longest n-gram.
 
         ``shared_pairs`` has the same columns for the word pairs that are spread over several shards. Every shard
-        gets them all, with their corpus-wide counts.
+        gets them all, with their corpus-wide counts. A record with the count 0 only adds its contexts.
         """
         counts, word_counts, words, previous = (np.append(*both) for both in zip(records, shared_pairs))
         examples, _ = group(words)
@@ -100,7 +100,9 @@ class NGramTable:
             own = sum_by(gram[:sent], counts[:sent], len(first_grams))
             everywhere = own.copy()
             everywhere[gram[sent:]] = counts[sent : len(gram)]
-            levels.append(Level(context_keys[first_contexts], gram_keys[first_grams], own, everywhere))
+            seen = everywhere > 0
+            grams = gram_keys[first_grams[seen]]
+            levels.append(Level(context_keys[first_contexts], grams, own[seen], everywhere[seen]))
         return cls(*vocabulary, levels)
 
     @classmethod
@@ -136,7 +138,8 @@ class NGramTable:
             context, word = _halves(level.grams)
             lower = lower_values[find(lower_keys, _keys(level.contexts[context] >> _WORD_BITS, word))]
             freed, share = smoothing.freed(order, level.counts), level.own / level.counts
-            yield ContextSums(*(sum_by(context, values) for values in (level.own, freed * share, lower * share)))
+            terms = level.own, freed * share, lower * share
+            yield ContextSums(*(sum_by(context, values, len(level.contexts)) for values in terms))
             lower_keys, lower_values = level.grams, level.counts - freed
 
     def normalise(self, sums: Sequence[ContextSums]) -> Iterator[Weights]:
@@ -147,20 +150,25 @@ class NGramTable:
             divisor, freed = _with_reserve(own.total, own.freed)
             yield Weights(divisor, freed / divisor / unseen_below)
 
-    def evaluate(self, weights: Sequence[Weights], smoothing: Smoothing, records: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability for each record of the predicted word's corpus-wide count and a longest n-gram.
+    def evaluate(
+        self, weights: Sequence[Weights], smoothing: Smoothing, records: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For records of the predicted word's count and a longest n-gram: the probability, and the contexts' weight.
 
-        That is the n-gram's discounted frequency if it was seen, or else its context's backoff weight times the
-        probability of the next shorter n-gram. An unseen context has the weight 1.
+        The probability is the n-gram's discounted frequency if it was seen, or else its context's backoff weight
+        times the probability of the next shorter n-gram. A context that this shard lacks has the weight 1.
+        The second result is the product of the weights of all the n-gram's contexts, whether they were used or not.
         """
         word_counts, words, *history = records
         probability, context = smoothing.word_probabilities(word_counts), np.zeros(len(words), np.int64)
+        all_weights = np.ones(len(words))
         for order, (level, own, earlier) in enumerate(zip(self.levels, weights, history), 2):
             context = find(level.contexts, _keys(context, earlier))
             counts = pick(level.counts, find(level.grams, _keys(context, words)), 0)
             seen = (counts - smoothing.freed(order, counts)) / pick(own.divisor, context, 1)
-            probability = np.where(counts > 0, seen, pick(own.backoff, context, 1) * probability)
-        return probability
+            weight = pick(own.backoff, context, 1)
+            probability, all_weights = np.where(counts > 0, seen, weight * probability), all_weights * weight
+        return probability, all_weights
 
 
 def pack_weights(weights: Iterator[Weights]) -> bytes:

@@ -14,13 +14,14 @@ from shelfwright.llm.token_blocks import TokenBlocks, Tokens
 from shelfwright.llm.workspace import Stored
 
 # The boundary follows every text as its last token, and stands for whatever precedes its first word.
-UNKNOWN, BOUNDARY, _FIRST_WORD = range(3)
+# ``NO_WORD`` is in no text. It lets a context be written as an n-gram.
+UNKNOWN, BOUNDARY, NO_WORD, _FIRST_WORD = range(4)
 
 
 class EncodedBlock(NamedTuple):
     """Texts of the given ``lengths``, whose ``tokens`` index the block's ``ids`` and their corpus-wide ``counts``.
 
-    Index 0 is the boundary.
+    The first index is that of the boundary, and the last that of ``NO_WORD``.
     """
 
     ids: np.ndarray
@@ -91,7 +92,7 @@ class Vocabulary:
             ids[0], counts[0] = BOUNDARY, texts
             tokens = Tokens(*unpack(block.payload))
             ended = np.insert(tokens.words + 1, np.cumsum(tokens.lengths), 0)
-            yield step(block, EncodedBlock(ids, counts, ended, tokens.lengths + 1))
+            yield step(block, EncodedBlock(np.append(ids, NO_WORD), np.append(counts, 0), ended, tokens.lengths + 1))
 
         answers = exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents")))
         return for_parts(assemble, schema, blocks.rows, answers)
