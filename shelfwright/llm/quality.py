@@ -1,9 +1,9 @@
 """Quality scores from supervised subword embeddings.
 
-Every word contributes one hashed vector for itself and one for each of its character n-grams. A document is the
-average of all these vectors, and a softmax layer classifies it (Joulin et al., "Bag of Tricks for Efficient Text
-Classification", 2017). Vectors and layer are learned together by stochastic gradient descent. Case and
-punctuation are kept, because shouting and stray symbols are marks of poor text.
+Every word contributes one hashed vector for itself, one for each of its character n-grams, and one for the pair that
+it forms with the word before. A document is the average of all these vectors, and a softmax layer classifies it
+(Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). Vectors and layer are learned together by
+stochastic gradient descent. Case and punctuation are kept, because shouting and stray symbols are marks of poor text.
 """
 
 from collections.abc import Iterator
@@ -16,17 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import group, owners, softmax, sum_by
-from shelfwright.llm.tokens import code_points, gram_buckets, hash_strings, map_texts, split_words
+from shelfwright.llm.arrays import group, owners, places, softmax, sum_by
+from shelfwright.llm.tokens import Words, code_points, gram_buckets, hash_strings, map_texts, split_words
 from shelfwright.llm.training import Examples, visiting_order
 
 _GRAM_SIZES = range(2, 5)
 _BITS = 18
 _DIMENSIONS = 8
 _CLASSES = 2
-_LAYER_RATE = 0.05
+_LAYER_RATE = 0.02
 # A vector is one of hundreds in an average, so its gradient is small and its rate must be large.
-_VECTOR_RATE = 20.0
+_VECTOR_RATE = 100.0
 _LEAST_STEPS = 4_000
 _PORTION_BYTES = 2 << 20
 
@@ -70,7 +70,7 @@ class QualityModel:
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's index and a bucket: one for the word, and one per n-gram of the word between ``<`` and ``>``."""
+    """Pairs of a word's index and a bucket: first one per word, then one per n-gram of ``<word>``."""
     characters = code_points(f"<{'><'.join(words.to_numpy(zero_copy_only=False))}>" if len(words) else "")
     word_at = owners(pc.utf8_length(words).to_numpy() + 2)
     indexes, buckets = [np.arange(len(words))], [(hash_strings(words) >> np.uint64(64 - _BITS)).astype(np.uint32)]
@@ -82,6 +82,15 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(indexes), np.concatenate(buckets)
 
 
+def word_pairs(words: Words, word_buckets: np.ndarray) -> np.ndarray:
+    """For each word of the texts, the bucket of its pair with the word before.
+
+    It is the difference of their buckets. So all doubled words share bucket 0, and stuttering is learned once.
+    """
+    own = word_buckets[words.indexes]
+    return (own - np.roll(own, 1) * (places(words.lengths) > 0)) % np.uint32(1 << _BITS)
+
+
 def _views(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors, layer, bias = np.split(parameters, [_DIMENSIONS << _BITS, len(parameters) - _CLASSES])
     return vectors.reshape(-1, _DIMENSIONS), layer.reshape(_DIMENSIONS, _CLASSES), bias
@@ -91,13 +100,10 @@ def _averages(tables: np.ndarray, texts: pa.Array) -> np.ndarray:
     """For each text and each table of bucket values, the mean over its subwords. Each distinct word is hashed once."""
     words = split_words(texts)
     word, bucket = subwords(words.distinct)
-    text_at = owners(words.lengths)
-
-    def per_text(per_word: np.ndarray) -> np.ndarray:
-        return sum_by(text_at, per_word[words.indexes], len(texts))
-
-    sizes = np.maximum(per_text(np.bincount(word)), 1)
-    return np.column_stack([per_text(sum_by(word, table[bucket])) / sizes for table in tables])
+    text_at, pairs = owners(words.lengths), word_pairs(words, bucket)
+    sizes = np.maximum(sum_by(text_at, np.bincount(word)[words.indexes] + 1, len(texts)), 1)
+    per_token = (sum_by(word, table[bucket])[words.indexes] + table[pairs] for table in tables)
+    return np.column_stack([sum_by(text_at, values, len(texts)) / sizes for values in per_token])
 
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,8 +111,9 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for number in range(len(texts)):
         words = split_words(texts[number : number + 1])
         word, bucket = subwords(words.distinct)
+        bucket = np.append(bucket, word_pairs(words, bucket))
         examples, numbers = group(bucket)
-        counts = sum_by(numbers, np.bincount(words.indexes)[word])
+        counts = sum_by(numbers, np.append(np.bincount(words.indexes)[word], np.ones_like(words.indexes)))
         yield bucket[examples], (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
