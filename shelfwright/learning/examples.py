@@ -55,12 +55,13 @@ def vectorize(frame: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
 
 def examples(products: DataFrame, label: str, tokens: Column) -> DataFrame:
-    """Each product's ``id``, ``label``, ``vector`` and whether it is ``held_out``, computed once.
+    """Each product's ``id``, ``label``, hashed ``tokens`` and whether it is ``held_out``, computed once.
 
     A fifth or so of the labelled products is held out. The choice is a hash of the id, so it is the same in
     every run and under any partitioning. If that would leave nothing to train on, none is held out.
     """
     held_out = f"{label} is not null and pmod(xxhash64(id), {_HELD_OUT_ONE_IN}) = 0 as held_out"
-    vectors = vectorize(products.withColumn("tokens", tokens)).selectExpr("id", label, held_out, "vector")
-    kept, counts = keep_observed(vectors, training=f"count_if({label} is not null and not held_out)")
+    hashed = F.transform(tokens, lambda token: F.xxhash64(token)).alias("tokens")
+    rows = products.select("id", label, F.expr(held_out), hashed)
+    kept, counts = keep_observed(rows, training=f"count_if({label} is not null and not held_out)")
     return kept if counts["training"] else kept.withColumn("held_out", F.lit(False))

@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import cells
 from shelfwright.functions.quoting import literal
-from shelfwright.learning.examples import Scored, examples, product_tokens, report
+from shelfwright.learning.examples import Scored, examples, product_tokens, report, vectorize
+from shelfwright.learning.naive_bayes import predict_labels
 from shelfwright.operators.feed import first_listings
 from shelfwright.operators.lookup import Measured, lookup
 from shelfwright.schema import ATTRIBUTE_CELLS
@@ -19,8 +18,6 @@ from shelfwright.sources.scratch import keep_observed
 _TEXT_CELLS = ("summary", "description")
 _DESCRIPTIVE_CELLS = ("prod_categ", *ATTRIBUTE_CELLS)
 
-# A classifier has one row of weights per class. Labels rarer than this many others are never proposed.
-_MAX_CLASSES = 500
 # Ridge penalty, as the number of products without any price effect that are imagined for each token.
 _PRIOR_PRODUCTS = 5
 
@@ -42,22 +39,20 @@ def impute_material(feed: DataFrame) -> Scored:
 def classify(products: DataFrame, label: str) -> Scored:
     """Give every example a ``predicted`` label and a ``confidence``, which ranks predictions but is no probability.
 
-    Complement naive Bayes trains in one pass and, unlike the plain kind, is not drawn to the largest classes.
-    The baseline always guesses the commonest training label.
+    The baseline always guesses the commonest training label, and so does the model for a product of unknown tokens.
     """
-    training = products.where(f"{label} is not null and not held_out")
-    frequent = training.groupBy(label).count().orderBy(F.desc("count"), label).take(_MAX_CLASSES)
-    classes = f"cast(array({', '.join(literal(row[label]) for row in frequent)}) as array<string>)"
-    if len(frequent) > 1:
-        indexed = training.withColumn("label", F.expr(f"array_position({classes}, {label}) - 1")).where("label >= 0")
-        model = NaiveBayes(featuresCol="vector", modelType="complement").fit(indexed)
-        scored = model.transform(products).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
-    else:
-        scored = products.selectExpr("*", "0 as prediction", f"if(size({classes}) = 1, 1d, null) as confidence")
+    training = products.where(f"{label} is not null and not held_out").selectExpr("tokens", f"{label} as label")
+    leader = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    commonest = literal(leader["label"]) if leader else "string(null)"
+    scored = products.drop("tokens").join(predict_labels(training, products), "id", "left")
+    filled = {
+        "predicted": F.expr(f"coalesce(predicted, {commonest})"),
+        "confidence": F.expr(f"coalesce(confidence, nvl2({commonest}, 0d, null))"),
+    }
     predictions, metrics = keep_observed(
-        scored.selectExpr("id", label, "held_out", f"get({classes}, int(prediction)) as predicted", "confidence"),
+        scored.withColumns(filled),
         accuracy=f"avg(if(held_out, int({label} = predicted), null))",
-        baseline=f"avg(if(held_out, int({label} = get({classes}, 0)), null))",
+        baseline=f"avg(if(held_out, int({label} = {commonest}), null))",
     )
     return report(label, predictions, **metrics)
 
@@ -70,7 +65,7 @@ def estimate_list_price(feed: DataFrame) -> Scored:
     """
     products = first_listings(feed, *_TEXT_CELLS, *_DESCRIPTIVE_CELLS, list_price=cells.as_number("listPrice"))
     products = products.withColumn("list_price", F.expr("if(list_price > 0, list_price, null)"))
-    products = examples(products, "list_price", product_tokens(_DESCRIPTIVE_CELLS))
+    products = vectorize(examples(products, "list_price", product_tokens(_DESCRIPTIVE_CELLS)))
     training = products.where("list_price is not null and not held_out").withColumn("label", F.ln("list_price"))
     count, lowest, median, highest = training.selectExpr(
         "count(*)", "min(list_price)", "percentile_approx(list_price, 0.5)", "max(list_price)"

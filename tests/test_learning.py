@@ -56,6 +56,15 @@ def test_materials_are_learned_and_confidence_ranks_them(tables):
     assert sum(right for _, right in outcomes[-half:]) > 1.2 * sum(right for _, right in outcomes[:half])
 
 
+def test_fifteen_hundred_labels_are_all_learned(spark):
+    cells = [{"summary": f"model{n}", "materialMain": f"m{n}", "category": f"d{n}"} for n in range(1500)]
+    feed = frame(spark, "product_feed", [feed_row(key, **cells[key % 1500]) for key in range(7500)])
+    departments = resolve_departments(tree_frame(spark, [(f"d{label}", "name", "1") for label in range(1500)]))
+
+    assert gaps.impute_material(feed).metrics["accuracy"] > 0.98
+    assert gaps.suggest_department(feed, departments).metrics["accuracy"] > 0.98
+
+
 def test_held_out_labels_are_never_trained_on(spark):
     rows = [feed_row(key, materialMain=f"only {key}") for key in range(40)]
     scored = gaps.impute_material(frame(spark, "product_feed", rows))
