@@ -46,6 +46,11 @@ def attributes(options: MappingOptions) -> Column:
         for column in options.attributes
     )
     entries = f"cast(array({flat}) as array<struct<key:string, text:string, searchable:boolean, indexable:boolean>>)"
+    return nested_attributes(entries)
+
+
+def nested_attributes(entries: str) -> Column:
+    """The catalog's form of an SQL array of ``key``, ``text``, ``searchable`` and ``indexable``, less empty texts."""
     return F.expr(f"""transform(filter({entries}, a -> a.text != ''), a -> named_struct(
         'key', a.key,
         'value', named_struct('text', array(a.text), 'numbers', cast(array() as array<double>),

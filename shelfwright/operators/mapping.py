@@ -1,22 +1,15 @@
 """Reshaping flat feed rows into nested products."""
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.errors import CatalogError, UnknownColumns
+from shelfwright.errors import UnknownColumns
 from shelfwright.functions import cells, fields, records
-from shelfwright.operators.feed import TYPED_COLUMNS, first_listings
+from shelfwright.operators.feed import TYPED_COLUMNS
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 
-log = logging.getLogger(__name__)
-
 # Cells that the mapping needs only in their typed or resolved form.
 _SUPERSEDED_CELLS = ("productCode", "category", "categoryGallery", "salePrice", "listPrice", "inventory")
-_MAX_PROFILES = 500
 
 
 def require_cells(feed: DataFrame, options: MappingOptions) -> None:
@@ -79,41 +72,3 @@ def map_products(checked: DataFrame, options: MappingOptions = DEFAULT_OPTIONS)
     """The ``line_no`` and the 32 catalog fields of each good row of a checked feed. Repeated keys stay."""
     require_cells(checked, options)
     return checked.where("good").select("line_no", product(options).alias("product")).select("line_no", "product.*")
-
-
-@dataclass(frozen=True)
-class Profiles:
-    """Named mappings that suit a feed, and for those that do not, the column names at fault."""
-
-    accepted: Mapping[str, MappingOptions]
-    refused: Mapping[str, list[str]]
-
-
-def check_profiles(profiles: DataFrame, feed: DataFrame) -> Profiles:
-    """Read a small table of ``profile`` names with their five column lists, and check each against the feed."""
-    rows = profiles.take(_MAX_PROFILES + 1)
-    if len(rows) > _MAX_PROFILES:
-        raise CatalogError(f"profiles become part of the query plan; pass at most {_MAX_PROFILES} at a time")
-    text_cells = [name for name, kind in feed.dtypes if kind == "string"]
-    accepted, refused = {}, {}
-    for row in rows:
-        options = MappingOptions.from_settings(row.asDict())
-        if unknown := options.unknown_cells(text_cells):
-            log.warning("profile %r is refused: the feed has no columns %s", row["profile"], unknown)
-            refused[row["profile"]] = unknown
-        else:
-            accepted[row["profile"]] = options
-    return Profiles(accepted, refused)
-
-
-def map_under_profiles(feed: DataFrame, profiles: Mapping[str, MappingOptions]) -> DataFrame:
-    """The tags, attributes and materials of every product under each ``profile``, in one pass over the feed."""
-    if not profiles:
-        return map_under_profiles(feed, {"": MappingOptions.from_settings({})}).limit(0)
-    outputs = ("tags", "attributes", "materials")
-    variants, used = [], {}
-    for name, options in profiles.items():
-        chosen = configured_fields(options)
-        variants.append(F.struct(F.lit(name).alias("profile"), *[chosen[field].alias(field) for field in outputs]))
-        used.update(dict.fromkeys((*options.tags, *options.attributes, *options.materials)))
-    return first_listings(feed, *used).select("id", F.inline(F.array(*variants))).select("profile", "id", *outputs)

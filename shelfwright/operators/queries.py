@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions import cells, fields
 from shelfwright.operators import catalog, feed, mapping, merge, taxonomy
 from shelfwright.operators.lookup import lookup
+from shelfwright.operators.profiles import check_profiles, map_under_profiles
 from shelfwright.options import MappingOptions
 from shelfwright.sources.tables import Tables
 
@@ -74,7 +75,7 @@ def custom_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags, attributes and materials under each mapping profile. Profiles naming unknown columns are logged."""
     tables = Tables(spark, data_dir)
     products = tables["product_feed"]
-    return mapping.map_under_profiles(products, mapping.check_profiles(tables["mapping_profiles"], products).accepted)
+    return map_under_profiles(products, check_profiles(tables["mapping_profiles"], products).accepted)
 
 
 def available_time(spark: SparkSession, data_dir: str) -> DataFrame:

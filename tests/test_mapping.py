@@ -10,11 +10,12 @@ from shelfwright.errors import CatalogError, UnknownColumns
 from shelfwright.functions import cells, fields
 from shelfwright.operators.catalog import conform
 from shelfwright.operators.feed import check_feed, type_cells
-from shelfwright.operators.mapping import check_profiles, map_products, map_under_profiles
+from shelfwright.operators.mapping import map_products
+from shelfwright.operators.profiles import check_profiles, map_under_profiles
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import MappingOptions
 from shelfwright.schema import CATALOG_FIELDS, CATALOG_SCHEMA
-from tests.support import feed_row, frame, tree_frame
+from tests.support import feed_row, frame, tree_frame, tuples
 
 UNSET = {field.name: [] if isinstance(field.dataType, ArrayType) else None for field in CATALOG_SCHEMA}
 
@@ -175,11 +176,21 @@ def test_profiles_with_unknown_columns_are_refused_and_reported(spark, caplog):
     with caplog.at_level(logging.WARNING):
         profiles = check_profiles(table, feed)
 
-    assert profiles.refused == {"typo": [" sizes", "Summary"]}
+    assert dict(profiles.refused.collect()) == {"typo": [" sizes", "Summary"]}
     assert "Summary" in caplog.text
     assert map_under_profiles(feed, profiles.accepted).count() == 0
 
 
+def test_any_number_of_profiles_is_mapped(spark, either_join):
+    feed = frame(spark, "product_feed", [feed_row(1, sizes="S"), feed_row(2)])
+    profiles = [{"profile": str(number), "tags": ",".join(["sizes"] * (number % 3))} for number in range(700)]
+
+    mapped = map_under_profiles(feed, check_profiles(frame(spark, "mapping_profiles", profiles), feed).accepted)
+
+    expected = [(str(number), key, ["S"] * (number % 3) * (key == 1)) for number in range(700) for key in (1, 2)]
+    assert tuples(mapped, "profile", "id", "tags") == sorted(expected)
+
+
 def test_conform_fills_in_what_a_frame_lacks(spark):
     partial = spark.sql("select 'x' surplus, 'a' title, '1' id, named_struct('genders', array('f')) audience")
 
