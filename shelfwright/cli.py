@@ -23,7 +23,7 @@ from shelfwright.session import build_session
 from shelfwright.sources.catalog_store import CatalogStore
 from shelfwright.sources.files import Folder
 from shelfwright.sources.json_lines import read_payloads
-from shelfwright.sources.store import Store, Version
+from shelfwright.sources.store import Version
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or refresh the catalog from a complete product feed in CSV files."""
-    safeguards = Safeguards(args.allow_bad_rows, args.max_delisted_share)
+    safeguards = Safeguards(args.allow_bad_rows, args.max_delisted_share, args.allow_no_files)
     options = _mapping_options(spark, args)
     _print(refresh_from_files(spark, args.products, args.categories, args.catalog, options, safeguards, args.feed_date))
 
@@ -68,12 +68,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make an existing Parquet catalog the current version, without copying it."""
-    _print(CatalogStore(spark, args.catalog).adopt(args.table))
+    """Make an existing catalog the current version: Parquet files where they lie, or a copy of a named table."""
+    store = CatalogStore(spark, args.catalog)
+    _print(store.adopt_table(args.table) if args.named else store.adopt(args.table))
 
 
 def _expose(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Point an SQL view at the current catalog, for readers that do not use this library."""
+    """Publish the catalog as an SQL view that follows every commit, for readers that do not use this library."""
     CatalogStore(spark, args.catalog).expose_as(args.view)
 
 
@@ -91,7 +92,7 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _housekeep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact a store, and list the folders that its newest versions do not need. Deletes nothing."""
-    store = Store(spark, args.catalog)
+    store = CatalogStore(spark, args.catalog)
     store.compact()
     for folder in store.unneeded_folders(args.keep_versions):
         print(folder)
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add(_refresh, products="product CSV file, folder or pattern", categories=categories, catalog=catalog)
     refresh.add_argument("--feed-date", type=date.fromisoformat, help="date under which the version can be found")
     refresh.add_argument("--max-delisted-share", type=float, default=1.0, help="refuse a feed that delists more")
+    refresh.add_argument("--allow-no-files", action="store_true", help="take an empty folder for an empty feed")
     catch_up = add(_backfill, history="Parquet archive of feeds", categories=categories, catalog=catalog)
     for command in (refresh, catch_up):
         command.add_argument("--config", metavar="PATH", help="INI file that chooses tags, attributes and materials")
@@ -142,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_upsert, records="file or folder of JSON lines", catalog=catalog)
     add(_export, catalog=catalog, output="folder to create")
-    add(_adopt, table="existing Parquet catalog", catalog=catalog)
+    adopt = add(_adopt, table="existing Parquet catalog", catalog=catalog)
+    adopt.add_argument("--named", action="store_true", help="--table is a name such as shop.products, not a path")
     add(_expose, catalog=catalog).add_argument("--view", required=True, help="such as shop.catalog")
     add(_versions, catalog=catalog)
     add(_housekeep, catalog=catalog).add_argument("--keep-versions", type=int, default=7, help="7 by default")

@@ -19,6 +19,14 @@ class UnknownColumns(CatalogError):
         super().__init__(f"the input has no column {', '.join(map(repr, self.names))}")
 
 
+class NoFiles(UnknownColumns):
+    """A delivery holds no file with a header, so it has none of the columns. It is missing rather than empty."""
+
+    def __init__(self, location: object, names: Iterable[str]):
+        super().__init__(names)
+        self.args = (f"there is no CSV file with a header at {location}",)
+
+
 class FeedRefused(CatalogError):
     """A strict refresh met bad rows. ``report`` is the Parquet folder that lists them."""
 

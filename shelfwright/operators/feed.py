@@ -15,7 +15,7 @@ from shelfwright.functions import cells
 from shelfwright.functions.fields import MALFORMED_SIZES
 from shelfwright.functions.quoting import quote
 from shelfwright.functions.rules import names_that_apply
-from shelfwright.operators.lookup import Measured
+from shelfwright.operators.lookup import Measured, lookup, measure
 from shelfwright.operators.ranking import first_rows
 from shelfwright.operators.taxonomy import with_breadcrumbs
 from shelfwright.schema import FEED_CELLS
@@ -78,12 +78,16 @@ def first_listings(feed: DataFrame, *columns: str, per: Sequence[str] = (), **de
 
 
 def dedupe_products(feed: DataFrame, shown: Sequence[str] = ("summary", "salePrice", "inventory")) -> DataFrame:
-    """The ``shown`` cells of each product's first row, its ``copies``, and the cells in which they conflict."""
+    """The ``shown`` cells of each product's first row, its ``copies``, and the cells in which they conflict.
+
+    Repeated keys are found from the key alone. Only their rows are shuffled and compared cell by cell.
+    """
     disagreements = {cell: f"min({quote(cell)}) != max({quote(cell)})" for cell in FEED_CELLS if cell != "productCode"}
+    keyed = feed.fillna("").withColumn("id", cells.as_integer("productCode")).where("id is not null")
+    repeated = measure(keyed.groupBy("id").count().where("count > 1").select("id"))
+    single = lookup(keyed, repeated, "id", "left_anti")
     return (
-        feed.fillna("")
-        .withColumn("id", cells.as_integer("productCode"))
-        .where("id is not null")
+        lookup(keyed, repeated, "id", "left_semi")
         .groupBy("id")
         .agg(
             F.min_by(F.struct("line_no", *shown), "line_no").alias("kept"),
@@ -91,6 +95,7 @@ def dedupe_products(feed: DataFrame, shown: Sequence[str] = ("summary", "salePri
             names_that_apply(disagreements).alias("conflicts"),
         )
         .select("id", "kept.*", "copies", "conflicts")
+        .union(single.select("id", "line_no", *shown, F.lit(1), F.array()))
     )
 
 

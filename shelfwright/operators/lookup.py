@@ -19,8 +19,6 @@ _BYTES_PER_VALUE = 12
 
 # Keys are counted by hash bucket, so the table of hot buckets has a fixed bound whatever the data.
 _BUCKETS = 1 << 16
-# A stream cannot be counted beforehand, so all its keys are split. Its micro-batches are bounded.
-_STREAM_SPLITS = 32
 
 
 @dataclass(frozen=True)
@@ -81,9 +79,6 @@ def without_keys(reduced: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 def _split_counts(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``_splits`` to a frame: the number of tasks among which its key is shared."""
-    if rows.isStreaming:
-        return lambda frame: frame.withColumn("_splits", F.lit(_STREAM_SPLITS))
-
     bucket = F.expr(f"pmod(xxhash64({quote_all(keys)}), {_BUCKETS})")
     counts = measure(rows.groupBy(bucket.alias("_bucket")).count(), total="coalesce(sum(count), 0)")
     share = max(setting(rows.sparkSession, ROWS_PER_TASK), 4 * counts.metrics["total"] // _BUCKETS)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from shelfwright.functions import cells, records
 from shelfwright.functions.quoting import quote_all
 from shelfwright.operators import mapping
-from shelfwright.operators.catalog import whole_product, with_key
+from shelfwright.operators.catalog import stored_products, whole_product, with_key
+from shelfwright.operators.lookup import lookup, measure
+from shelfwright.operators.ranking import first_rows
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 
 _ACTION = """case when incoming is null then if(mentions > 0, 'held', 'delisted')
@@ -69,25 +71,37 @@ def merge_feed(catalog: DataFrame, checked: DataFrame, options: MappingOptions =
     return merged.withColumn("product", records.delisted("product", when="action = 'delisted'"))
 
 
-def merge_records(catalog: DataFrame, rows: DataFrame) -> DataFrame:
+def merge_records(catalog: DataFrame, rows: DataFrame, tidy: bool = False) -> DataFrame:
     """The catalog after a partial set of nested records, as ``product`` and ``action``.
 
     ``rows`` is as for :func:`align`, with each record as ``product``. Being absent from a partial set means
-    nothing, so all other products are ``kept``.
+    nothing, so all other products are ``kept``. A ``tidy`` catalog has one row per key already, so its products
+    are only tested against the incoming keys, without being sorted or regrouped.
     """
-    return (
-        align(catalog, whole_product(), rows, ["product"])
-        .selectExpr("coalesce(incoming.product, stored) as product", "if(incoming is null, 'kept', action) as action")
-        .withColumn("product", records.normalized("product"))
-    )
+    if tidy:
+        stored = with_key(catalog).select("product_key", whole_product().alias("product"))
+        incoming = rows.where("good").select("product_key", "line_no", "product")
+        keys = measure(incoming.select("product_key").distinct())
+        replaced = lookup(stored, keys, "product_key", "left_semi").selectExpr("product_key", "'replaced' as action")
+        arrivals = first_rows(incoming, ["product_key"], "line_no").join(replaced, "product_key", "left")
+        kept = lookup(stored, keys, "product_key", "left_anti").selectExpr("product", "'kept' as action")
+        merged = kept.unionByName(arrivals.selectExpr("product", "coalesce(action, 'inserted') as action"))
+    else:
+        merged = align(catalog, whole_product(), rows, ["product"]).selectExpr(
+            "coalesce(incoming.product, stored) as product", "if(incoming is null, 'kept', action) as action"
+        )
+    return merged.withColumn("product", records.normalized("product"))
 
 
 def delist_missing(catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """The stored products that no feed row mentions, marked out of stock and otherwise untouched."""
-    mentions = feed.select(cells.as_integer("productCode").alias("product_key"), "line_no", F.expr("false as good"))
+    """The stored products that no feed row mentions, marked out of stock and otherwise untouched.
+
+    The missing keys are found from the key columns alone, so only their wide rows are shuffled.
+    """
+    missing = reconcile_keys(catalog, feed).where("presence = 'stored_only'").selectExpr("id as product_key")
+    rows = lookup(with_key(catalog), measure(missing), "product_key", "left_semi")
     return (
-        align(catalog, whole_product(), mentions, ["good"])
-        .where("action = 'delisted'")
+        stored_products(rows, stored=whole_product())
         .withColumn("product", records.normalized("stored"))
         .withColumn("product", records.delisted("product"))
         .select("product.*")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.errors import CatalogError
 from shelfwright.functions import records
 from shelfwright.functions.quoting import quote_all
 from shelfwright.functions.rules import count_each
@@ -27,7 +28,7 @@ from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.tidy import set_aside_keyless
 from shelfwright.schema import IN_STOCK
-from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
+from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore, feed_marks
 from shelfwright.sources.store import NOTHING_YET, Table, Version
 
 log = logging.getLogger(__name__)
@@ -57,10 +58,14 @@ def backfill(
     """Refresh the catalog with each feed of an archive in turn, starting after the feed that it last saw.
 
     Rows that agree in ``feed_date`` and ``line_no`` are copies and count once. Unless bad rows are allowed,
-    a feed that has any is refused: it gets no version, and its reasons are logged and returned.
+    a feed that has any is refused: it gets no version, and its reasons are logged and returned. If the catalog's last
+    refresh had no date, nothing is loaded and CatalogError is raised, because any feed might be older than it.
     """
     require_cells(history, options)
-    if last_seen := store.latest().notes.get("feed_date"):
+    marks = feed_marks(store.base_for_batch_job())
+    if marks["undated_feed"]:
+        raise CatalogError("the last refresh has no feed date, so a backfill might undo it; repeat it with a date")
+    if last_seen := marks["feed_date"]:
         history = history.where(F.col("feed_date") > date.fromisoformat(last_seen))
     tree = resolve_tree(categories, options)
     runs = []

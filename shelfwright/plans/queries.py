@@ -3,6 +3,7 @@
 Each works on a temporary store, so the inputs are never changed, and returns rows read back from that store.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from shelfwright.plans.refresh import LENIENT, prepare_refresh, refresh, refresh
 from shelfwright.plans.replay import replay
 from shelfwright.plans.rollback import roll_back
 from shelfwright.plans.tidy import tidy
+from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.session import side_by_side
 from shelfwright.sources.catalog_store import CATALOG, CatalogStore
 from shelfwright.sources.file_archive import unpack
@@ -35,7 +37,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _adopting_store(tables)
     files = tables["feed_files"]
     products, categories = side_by_side(spark, lambda: unpack(files, "products"), lambda: unpack(files, "categories"))
-    refresh_from_files(spark, products, categories, store.location, safeguards=LENIENT)
+    refresh_from_files(spark, products, categories, store.location, safeguards=replace(LENIENT, allow_no_files=True))
     return store.overview()
 
 
@@ -90,7 +92,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All catalog fields and the ``action`` of each product after merging the JSON records into the catalog."""
     tables = Tables(spark, data_dir)
     store = _adopting_store(tables)
-    return store.read(CATALOG, exchange.upsert_records(tables["product_json"], store))
+    return store.read(CATALOG, exchange.upsert_records(tables["product_json"], store)).select(*CATALOG_FIELDS, "action")
 
 
 def catalog_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,12 @@ class Safeguards:
     Attributes:
         allow_bad_rows: Set bad rows aside and load the rest. By default one bad row refuses the feed.
         max_delisted_share: Refuse a feed that would delist more than this share of the products in stock.
+        allow_no_files: Take a delivery without any file for an empty feed, which delists every product.
     """
 
     allow_bad_rows: bool = False
     max_delisted_share: float = 1.0
+    allow_no_files: bool = False
 
 
 STRICT = Safeguards()
@@ -71,16 +73,16 @@ def refresh_from_files(
     required = "in some file" if safeguards.allow_bad_rows else "in every file"
     feed, tree = side_by_side(
         spark,
-        lambda: checkpoint(in_source_order(read_csv(spark, products, options.cells, required))),
-        lambda: resolve_tree(read_categories(spark, categories), options),
+        lambda: in_source_order(read_csv(spark, products, options.cells, required, safeguards.allow_no_files)),
+        lambda: resolve_tree(read_categories(spark, categories, safeguards.allow_no_files), options),
     )
     store = CatalogStore(spark, catalog)
     return store.commit(prepare_refresh(feed, tree, store, options, safeguards, feed_date))
 
 
-def read_categories(spark: SparkSession, location: str) -> DataFrame:
+def read_categories(spark: SparkSession, location: str, allow_no_files: bool = False) -> DataFrame:
     """The category records of CSV files, in the form that the jobs take."""
-    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, required="in some file"))
+    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, "in some file", allow_no_files))
 
 
 def refresh(
@@ -93,7 +95,7 @@ def refresh(
 ) -> Version:
     """Refresh the catalog and return the new version, whose notes count what happened.
 
-    ``feed_date`` is only noted, so that the version can later be found by date.
+    ``feed_date`` is only noted, so that the version can later be found by date and a backfill knows where to go on.
     """
     return store.commit(prepare_refresh(feed, resolve_tree(categories, options), store, options, safeguards, feed_date))
 
@@ -108,8 +110,8 @@ def prepare_refresh(
 ) -> Version:
     """Do all of a refresh except the commit. The result can be read and inspected, but nobody else sees it."""
     require_cells(feed, options)
-    base = store.latest()
-    checked = check_feed(feed, tree)
+    base = store.base_for_batch_job()
+    checked = checkpoint(check_feed(feed, tree))
     quarantine, set_aside = _quarantine(checked, store, safeguards)
 
     tally = Observation()
@@ -122,7 +124,8 @@ def prepare_refresh(
     outcome = {"bad_rows": set_aside, **{action: counts[action] for action in _ACTIONS}}
     log.info("refresh of %s: %s", store.location, outcome)
     tables = {CATALOG: catalog, QUARANTINE: quarantine, **set_aside_keyless(store, base)}
-    return base.successor(tables, job="refresh", feed_date=feed_date and feed_date.isoformat(), **outcome)
+    marks = {"feed_date": feed_date.isoformat()} if feed_date else {"feed_date": None, "undated_feed": True}
+    return base.successor(tables, job="refresh", **marks, **outcome)
 
 
 def _quarantine(checked: DataFrame, store: CatalogStore, safeguards: Safeguards) -> tuple[Table, int]:

@@ -7,7 +7,7 @@ loaded. So the catalog remembers the origin of each product, and a late row can
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from shelfwright.errors import CatalogError
 from shelfwright.functions import cells
@@ -21,14 +21,11 @@ from shelfwright.operators.merge import winning_products
 from shelfwright.operators.ranking import first_rows
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
-from shelfwright.schema import CATALOG_SCHEMA, INTEGER, record
-from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
+from shelfwright.schema import CATALOG_SCHEMA
+from shelfwright.sources.catalog_store import CATALOG, ORIGIN, QUARANTINE, CatalogStore
+from shelfwright.sources.scratch import checkpoint
 from shelfwright.sources.store import Table, Version, empty_frame
 
-# Remarks kept beside each product: the first and last feed with a good row for it, and the line and
-# quantity of the row that it was built from. The quantity lets a late row undo a delisting.
-_ORIGIN = record(first_feed=DateType(), last_feed=DateType(), line_no=INTEGER, feed_quantity=INTEGER)
-
 
 def replay(
     history: DataFrame,
@@ -41,8 +38,8 @@ def replay(
 
     Feeds that the store already holds are skipped, so a replay that was stopped resumes at its last commit.
     """
-    current = store.latest()
-    steps = (FeedCalendar.of(history) - _loaded_feeds(current)).in_groups_of(feeds_per_commit)
+    current = store.base_for_batch_job()
+    steps = (FeedCalendar.of(history) - loaded_feeds(current)).in_groups_of(feeds_per_commit)
     if not steps and not current.number:
         # An empty archive still creates the catalog.
         steps = [FeedCalendar(())]
@@ -57,21 +54,22 @@ def absorb(
 ) -> Version:
     """Prepare the version that adds rows of the given ``feeds`` to ``base``. The feeds need not be complete."""
     require_cells(rows, options)
-    calendar = _loaded_feeds(base) | feeds
-    checked = check_feed(rows, tree)
+    calendar = loaded_feeds(base) | feeds
+    checked = checkpoint(check_feed(rows, tree))
     quarantine = _extend_quarantine(checked, feeds, store, base)
-    if base.number:
+    if CATALOG in base.tables:
         catalog = store.read(CATALOG, base)
     else:
-        catalog = empty_frame(store.spark, StructType([*CATALOG_SCHEMA, *_ORIGIN]))
+        catalog = empty_frame(store.spark, StructType([*CATALOG_SCHEMA, *ORIGIN]))
     products = _latest_products(catalog, checked, store.rows(quarantine), calendar, options)
     days = calendar.as_text()
     tables = {CATALOG: store.write_catalog(products), QUARANTINE: quarantine}
     return base.successor(tables, job="replay", feed_dates=days, feed_date=max(days, default=None))
 
 
-def _loaded_feeds(version: Version) -> FeedCalendar:
-    if version.number and "feed_dates" not in version.notes:
+def loaded_feeds(version: Version) -> FeedCalendar:
+    """The feeds of which the version's catalog has absorbed rows."""
+    if CATALOG in version.tables and "feed_dates" not in version.notes:
         raise CatalogError("this catalog does not record which feed each product came from; use backfill instead")
     return FeedCalendar.parse(version.notes.get("feed_dates", []))
 
@@ -94,7 +92,7 @@ def _latest_products(
     whether the product was held or delisted.
     """
     stored = catalog.withColumn("stored", whole_product()).selectExpr(
-        "bigint(id) as product_key", "stored", *_ORIGIN.names
+        "bigint(id) as product_key", "stored", *ORIGIN.names
     )
     incoming = checked.where("good").selectExpr(
         "product_key",
@@ -121,7 +119,7 @@ def _latest_products(
     missed = f"exists({calendar.sql}, day -> day > last_feed and not array_contains(held_on, day))"
     stock = F.col("product").withField("availability", cells.availability("quantity"))
     return (
-        winning_products(latest, options, *_ORIGIN.names, f"if({missed}, 0, feed_quantity) as quantity")
+        winning_products(latest, options, *ORIGIN.names, f"if({missed}, 0, feed_quantity) as quantity")
         .withColumn("product", stock.withField("availableQuantity", F.col("quantity")))
         .drop("quantity")
     )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 BROADCAST_BYTES = "spark.shelfwright.broadcastBytes"
 ROWS_PER_TASK = "spark.shelfwright.rowsPerTask"
 BYTES_PER_TRIGGER = "spark.shelfwright.bytesPerTrigger"
+MAX_CELL_CHARS = "spark.shelfwright.maxCellChars"
 
 _DEFAULTS = {
     # Largest measured, uncompressed size of a lookup table that is sent to every executor.
@@ -19,6 +20,8 @@ _DEFAULTS = {
     ROWS_PER_TASK: 1_000_000,
     # Input that a stream takes up in one micro-batch.
     BYTES_PER_TRIGGER: 256 << 30,
+    # Length at which a CSV cell fails the read, so that an unclosed quote cannot swallow a large file.
+    MAX_CELL_CHARS: 1 << 20,
 }
 
 # Spark settings that suit wide, nested rows. No result depends on them.

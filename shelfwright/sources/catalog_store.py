@@ -1,13 +1,16 @@
 """The store that holds a catalog, together with the rows that were kept out of it."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from shelfwright.errors import IncompleteProducts
+from shelfwright.errors import CatalogError, IncompleteProducts
 from shelfwright.functions.quoting import quote, quote_all
 from shelfwright.functions.records import required_field_rules
 from shelfwright.functions.rules import count_each
-from shelfwright.schema import CATALOG_FIELDS, CATALOG_SCHEMA
+from shelfwright.schema import CATALOG_FIELDS, CATALOG_SCHEMA, INTEGER, TEXT, record
 from shelfwright.sources.files import Folder
 from shelfwright.sources.store import Store, Table, Version, empty_frame
 from shelfwright.sources.tables import TABLE_SCHEMAS
@@ -17,13 +20,18 @@ CATALOG = "catalog"
 QUARANTINE = "quarantine"
 KEYLESS = "keyless"
 
+# What a replay or a stream notes beside each product: the first and last feed with a good row for it, and the line
+# and quantity of the row that it was built from. The quantity lets a late row undo a delisting.
+ORIGIN = record(first_feed=DateType(), last_feed=DateType(), line_no=INTEGER, feed_quantity=INTEGER)
+REMARKS = StructType([*record(action=TEXT, previous_availability=TEXT), *ORIGIN])
+
 _EXPORT_SCHEMA = TABLE_SCHEMAS["stored_catalog"]
 
 
 class CatalogStore(Store):
     """A store with these tables.
 
-    - ``catalog``: the 32 catalog fields, followed by the writing job's remarks on each row, such as ``action``.
+    - ``catalog``: the 32 catalog fields, followed by the ``REMARKS``, which are null where a job has none.
     - ``quarantine``: the incoming rows that could not be loaded, with their ``reasons``.
     - ``keyless``: the rows of an adopted catalog that were dropped because their id is not an integer.
     """
@@ -32,7 +40,27 @@ class CatalogStore(Store):
         """Make an existing Parquet catalog the current version. It is neither copied nor ever changed."""
         table = Table(_EXPORT_SCHEMA.jsonValue(), [Folder(self.spark, location).address])
         self.require_present(table)
-        return self.commit(self.latest().successor({CATALOG: table}, job="adopt"))
+        return self.commit(self.base_for_batch_job().successor({CATALOG: table}, job="adopt"))
+
+    def adopt_table(self, name: str) -> Version:
+        """Make a copy of a table or view of the session's catalog, such as ``shop.products``, the current version."""
+        copy = self.write(CATALOG, self.spark.table(name).to(_EXPORT_SCHEMA))
+        table = Table(_EXPORT_SCHEMA.jsonValue(), copy.folders)
+        return self.commit(self.base_for_batch_job().successor({CATALOG: table}, job="adopt"))
+
+    def base_for_batch_job(self) -> Version:
+        """The latest version, unless a stream keeps this catalog and would be stopped by another job's commit."""
+        base = self.latest()
+        if "batch_id" in base.notes:
+            raise CatalogError(f"a stream keeps {self.location} current; send changes through its feed")
+        return base
+
+    def commit(self, version: Version) -> Version:
+        """Make a version current, and point the store's views at it."""
+        super().commit(version)
+        for view in self._views().names("*.view"):
+            self._point(view.removesuffix(".view"), version)
+        return version
 
     def catalog(self, version: Version | None = None) -> DataFrame:
         """The 32 catalog fields as of a version, by default the current one."""
@@ -44,8 +72,20 @@ class CatalogStore(Store):
         return self.read(CATALOG).selectExpr(*fields, *remarks)
 
     def expose_as(self, view: str) -> None:
-        """Point a permanent SQL view, such as ``shop.catalog``, at the current version. Repeat this after a commit."""
-        folders = [Folder(self.spark, address).address for address in self.addresses(self.current().tables[CATALOG])]
+        """Publish the 32 catalog fields as a permanent SQL view, such as ``shop.catalog``, which follows every commit.
+
+        The name is kept in the store, so jobs in later sessions move the view too.
+        """
+        self._point(view, self.latest())
+        if not self._views().has(f"{view}.view"):
+            self._views().create_text(f"{view}.view", "")
+
+    def _views(self) -> Folder:
+        return Folder(self.spark, f"{self.location}/views")
+
+    def _point(self, view: str, version: Version) -> None:
+        addresses = self.addresses(version.tables[CATALOG]) if CATALOG in version.tables else []
+        folders = [Folder(self.spark, address).address for address in addresses]
         selects = [f"select {quote_all(CATALOG_FIELDS)} from parquet.{quote(folder)}" for folder in folders]
         query = " union all ".join(selects) or f"select inline(cast(array() as array<{CATALOG_SCHEMA.simpleString()}>))"
         self.spark.sql(f"create or replace view {'.'.join(map(quote, view.split('.')))} as {query}")
@@ -69,7 +109,8 @@ class CatalogStore(Store):
         """
         audit = Observation()
         watched = products.observe(audit, *count_each(required_field_rules("product")))
-        rows = watched.selectExpr("product.*", "* except (product)")
+        blank = {one.name: F.lit(None).cast(one.dataType) for one in REMARKS if one.name not in products.columns}
+        rows = watched.withColumns(blank).select("product.*", *REMARKS.names, *([by] if by else []))
         table = self.write_by(CATALOG, rows, by) if by else self.write(CATALOG, rows)
         if problems := {problem: count for problem, count in audit.get.items() if count}:
             raise IncompleteProducts(problems)
@@ -79,3 +120,8 @@ class CatalogStore(Store):
 def is_adopted(version: Version) -> bool:
     """Whether the version's catalog was written by something other than this library."""
     return CATALOG in version.tables and version.tables[CATALOG].schema == _EXPORT_SCHEMA.jsonValue()
+
+
+def feed_marks(version: Version) -> dict[str, Any]:
+    """The notes that say which feed the catalog reflects. Jobs that load no feed hand them on."""
+    return {name: version.notes.get(name) for name in ("feed_date", "undated_feed")}

@@ -1,77 +1,80 @@
 """Reading CSV files whose headers differ and whose cells may hold line breaks.
 
-``spark.read.csv`` does not fit such deliveries. It binds every file by the first file's column order, it
-rewrites line ends inside quoted cells, and with ``multiLine`` it reads each file in a single task however
-large it is. So the files are read as plain lines, which Spark can split anywhere, and put back together
-into records with window functions over each split.
-
 Commas separate cells. A cell that starts with a double quote may hold commas, line breaks and doubled
 quotes; elsewhere a quote is plain text, as a backslash always is. Records end with LF or CRLF, and empty
 lines are skipped. Nothing is trimmed or converted.
+
+Spark's reader does the parsing, one task per file. It would bind all files by one header, so cells are read by
+position, and a survey of the files tells each record where its own header puts the wanted columns. Only the survey's
+one row per file is shuffled.
 """
 
+import csv
+import io
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from shelfwright.errors import UnknownColumns
+from shelfwright.errors import NoFiles, UnknownColumns
 from shelfwright.functions.quoting import literal, quote
 from shelfwright.operators.lookup import Measured, lookup, measure
-from shelfwright.sources.scratch import keep_observed
+from shelfwright.session import MAX_CELL_CHARS, setting
 
 log = logging.getLogger(__name__)
 
 Required = Literal["in no file", "in some file", "in every file"]
+Location = str | list[str]
 
-# A doubled quote looks like the end of one quoted run and the start of the next, so a cell is a series of runs.
-_CELL = '(?:"[^"]*"?)*+[^,]*'
-_ENDS_IN_QUOTES = rf'\A(?:{_CELL},)*+(?:"[^"]*")*+"[^"]*\z'
-
-_UNQUOTED = """
-    if(startswith(cell, '"') and endswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-_CELLS = f"""
-    if(contains(text, '"'),
-       transform(regexp_extract_all(concat(',', text), r',({_CELL})', 1), cell -> {_UNQUOTED}),
-       split(text, ','))"""
+# With LF as the only line end, Spark leaves line breaks inside quotes alone. The CR of a CRLF then stays at the end
+# of a record's last cell, unless that cell is quoted.
+_DIALECT = {"multiLine": True, "lineSep": "\n", "escape": '"', "recursiveFileLookup": True}
+_RECORDS = "file string, place long, cells array<string>"
+_SPARE_CELLS = 8
 
 
 def read_csv(
-    spark: SparkSession, location: str, columns: Sequence[str], required: Required = "in no file"
+    spark: SparkSession,
+    location: Location,
+    columns: Sequence[str],
+    required: Required = "in no file",
+    allow_no_files: bool = False,
 ) -> DataFrame:
-    """The records of a CSV file, or of all files in a folder or matching a pattern. See :func:`parse_lines`."""
-    return parse_lines(text_lines(spark.read, location), columns, required)
-
-
-def text_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """The ``text`` of each line, with its ``file`` and the offset of the ``split`` that it was read in."""
-    lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(location)
-    return lines.selectExpr("_metadata.file_path as file", "_metadata.file_block_start as split", "value as text")
-
-
-def parse_lines(lines: DataFrame, columns: Sequence[str], required: Required = "in no file") -> DataFrame:
     """One row per data record, with ``file``, ``record_no`` from 1 and ``columns``, matched by that file's header.
 
-    Blank and missing cells are ''. Other columns and surplus cells are dropped.
+    Blank and missing cells are ''. Other columns and surplus cells are dropped. A quote that is never closed is
+    logged, and fails the read once its cell outgrows the session's limit on cell length.
 
     Args:
-        lines: The output of :func:`text_lines`, not yet shuffled.
+        spark: The session.
+        location: A file, folder or pattern, or a list of these.
         columns: The header names to read.
         required: Where each of them must be present; otherwise UnknownColumns is raised.
+        allow_no_files: Whether required columns may be absent because there is no file with a header at all.
     """
-    records = _records(_number_lines(lines))
-    positions = ", ".join(f"int(array_position(cells, {literal(column)})) - 1" for column in columns)
-    headers = measure(
-        records.where("record_no = 0").selectExpr("file", f"array({positions}) as positions"),
-        **{f"lacking_{index}": f"count_if(positions[{index}] < 0)" for index in range(len(columns))},
-    )
-    lacking = {column: headers.metrics[f"lacking_{index}"] for index, column in enumerate(columns)}
-    _check_headers(lacking, headers.metrics["rows"], required)
-    bound = [f"coalesce(get(cells, positions[{index}]), '') as {quote(name)}" for index, name in enumerate(columns)]
-    return lookup(records.where("record_no > 0"), headers, "file").selectExpr("file", "record_no", *bound)
+    delicate = _files_with_quoted_cr(spark, location)
+    width = len(columns) + _SPARE_CELLS
+    while (files := _survey(records := _records(spark, location, width, delicate), columns, width)).metrics["wider"]:
+        width *= 4
+    if not files.metrics["rows"] and required != "in no file" and not allow_no_files:
+        raise NoFiles(location, columns)
+    lacking = {column: files.metrics[f"lacking_{index}"] for index, column in enumerate(columns)}
+    _check_headers(lacking, files.metrics["rows"], required)
+
+    # Places depend on how Spark groups files into tasks, which is the same in both passes unless settings change.
+    moved = "raise_error('the files or the settings for reading them changed after their survey')"
+    record_no = f"if(place between header_place and last_place, place - header_place, {moved}) as record_no"
+    bound = [f"coalesce(get(cells, position_{index}), '') as {quote(name)}" for index, name in enumerate(columns)]
+    return lookup(records, files, "file").where("place != header_place").selectExpr("file", record_no, *bound)
+
+
+def text_lines(reader: DataFrameReader, location: Location) -> DataFrame:
+    """The ``text`` of each line, with its ``file`` and the offset of the ``split`` that it was read in."""
+    lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(location)
+    return lines.selectExpr("_metadata.file_path as file", "_metadata.file_block_start as split", "value as text")
 
 
 def in_source_order(records: DataFrame) -> DataFrame:
@@ -82,85 +85,79 @@ def in_source_order(records: DataFrame) -> DataFrame:
 def _check_headers(lacking: Mapping[str, int], files: int, required: Required) -> None:
     """Raise or warn, given for each column how many of the files lack it."""
     gaps = {column: count for column, count in lacking.items() if count}
-    if required == "in every file" and (gaps or not files):
-        raise UnknownColumns(gaps or lacking)
+    if required == "in every file" and gaps:
+        raise UnknownColumns(gaps)
     if required == "in some file" and files in gaps.values():
         raise UnknownColumns(column for column, count in gaps.items() if count == files)
     if gaps:
         log.warning("of %d files, some lack columns, which are read as blank: %s", files, gaps)
 
 
-def _track_quotes(pieces: DataFrame, window: str) -> DataFrame:
-    """Add ``starts_open``: whether each of the consecutive pieces of text begins inside a quoted cell.
-
-    ``ends_open`` says whether a piece ends inside a quoted cell. Both columns hold two answers: the first for
-    a text that began outside quotes, the second for one that began inside. A piece either keeps the state,
-    flips it, or forces it, so the state follows from the last forcing piece and the flips since.
-    """
-    before = f"({window} rows between unbounded preceding and 1 preceding)"
-    forced = "if(ends_open[0] = ends_open[1], flips + int(ends_open[0]), null)"
-    return (
-        pieces.selectExpr("*", f"count(if(ends_open[0] and not ends_open[1], 1, null)) over {before} as flips")
-        .selectExpr("*", f"last({forced}, true) over {before} as forced")
-        .withColumn("starts_open", _both_ways("(flips + coalesce(forced, {start})) % 2 = 1"))
-        .drop("flips", "forced")
+def _files_with_quoted_cr(spark: SparkSession, location: Location) -> list[str]:
+    """The rare files in which a quoted cell may end with a CR of its own. Also logs files with an unpaired quote."""
+    quotes = """octet_length(text) - octet_length(replace(text, '"'))"""
+    unusual = (
+        text_lines(spark.read, location)
+        .where("""contains(text, '"')""")
+        .groupBy("file")
+        .agg(F.expr(r"""bool_or(contains(text, '\r"')) as quoted_cr"""), F.expr(f"sum({quotes}) % 2 = 1 as unpaired"))
+        .where("quoted_cr or unpaired")
+        .collect()
     )
+    if unpaired := sorted(row.file for row in unusual if row.unpaired):
+        log.warning("%d files have an unpaired quote, which may swallow records: %s", len(unpaired), unpaired)
+    return [row.file for row in unusual if row.quoted_cr]
 
 
-def _both_ways(template: str) -> Column:
-    """An SQL expression evaluated for ``{start}`` 0, a beginning outside quotes, and 1, a beginning inside."""
-    return F.expr(f"array({template.format(start=0)}, {template.format(start=1)})")
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, 0 for the header, and tell whether it is a ``whole`` record.
+def _records(spark: SparkSession, location: Location, width: int, delicate: list[str]) -> DataFrame:
+    """The first ``width`` ``cells`` of each record, headers too, with a ``place`` that is consecutive in its ``file``.
 
-    Whether a split begins inside a quoted cell depends on all splits before it. So each split is numbered
-    for both cases on its own, and a pass over one summary row per split then picks the case that is true.
+    A CR at the end of a cell is taken for part of the line end. In the ``delicate`` files it may have been quoted,
+    which Spark's reader does not tell. Each of them is read whole, by Python's ``csv`` module.
     """
-    in_split = "partition by file, split order by line"
-    ends_open = f"""if(contains(text, '"'),
-        array(text rlike r'{_ENDS_IN_QUOTES}', concat('"', text) rlike r'{_ENDS_IN_QUOTES}'), array(false, true))"""
-    pieces = lines.selectExpr("*", "monotonically_increasing_id() as line", f"{ends_open} as ends_open")
-    starts_record = r"if(starts_open[{start}] or text in ('', '\r'), null, 1)"
-    counted = _track_quotes(pieces, in_split).withColumn(
-        "records", _both_ways(f"count({starts_record}) over ({in_split} rows unbounded preceding)")
-    )
-    both_cases, seen = keep_observed(counted, any_file_was_split="bool_or(split > 0)")
-    if seen["any_file_was_split"]:
-        settled = lookup(both_cases, _split_starts(both_cases), ["file", "split"])
-    else:
-        settled = both_cases.selectExpr("*", "0 as start", "0L as records_before")
-    return settled.where(r"starts_open[start] or text not in ('', '\r')").selectExpr(
-        "file",
-        "records_before + records[start] - 1 as record_no",
-        "struct(split, line, text) as piece",
-        "not (starts_open[start] or ends_open[0]) as whole",
-    )
-
-
-def _split_starts(lines: DataFrame) -> Measured:
-    """Per split, its true ``start`` (1 inside a quoted cell) and the number of ``records_before`` it."""
-    in_file = "partition by file order by split"
-    splits = lines.groupBy("file", "split").agg(
-        _both_ways("max_by(ends_open[int(starts_open[{start}])], line)").alias("ends_open"),
-        _both_ways("max(records[{start}])").alias("records"),
-    )
-    before = f"sum(records[start]) over ({in_file}) - records[start] as records_before"
-    started = _track_quotes(splits, in_file).selectExpr("*", "int(starts_open[0]) as start")
-    return measure(started.selectExpr("file", "split", "start", before))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``cells`` of each record. Only the few records that span several lines are shuffled together."""
-    single = lines.where("whole").selectExpr("file", "record_no", "piece.text")
-    joined = (
-        lines.where("not whole")
-        .groupBy("file", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(piece)).text, '\n') as text"))
+    names, limit = [f"cell_{index}" for index in range(width)], setting(spark, MAX_CELL_CHARS)
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    cells = ", ".join(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})" for name in names)
+    records = (
+        reader.csv(location, **_DIALECT, maxCharsPerColumn=limit)
+        .where(~F.col("_metadata.file_path").isin(delicate))
+        .where(r"not cell_0 <=> '\r'")
+        .selectExpr("_metadata.file_path as file", "monotonically_increasing_id() as place", f"array({cells}) as cells")
     )
-    return (
-        single.unionByName(joined)
-        .withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        .selectExpr("file", "record_no", f"{_CELLS} as cells")
+    if not delicate:
+        return records
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(limit)
+        for whole in (row for batch in batches for row in batch.to_pylist()):
+            lines = io.StringIO(whole["text"].removeprefix("\ufeff"), newline="")
+            if rows := [record[:width] for record in csv.reader(lines) if record]:
+                yield pa.record_batch({"file": [whole["file"]] * len(rows), "place": range(len(rows)), "cells": rows})
+
+    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    texts = texts.selectExpr("_metadata.file_path as file", "make_valid_utf8(value) as text")
+    return records.unionByName(texts.where(F.col("file").isin(delicate)).mapInArrow(parse, _RECORDS))
+
+
+def _survey(records: DataFrame, columns: Sequence[str], width: int) -> Measured:
+    """Per file, the places of its header and of its last record, and each column's position, or -1."""
+    names = ", ".join(map(literal, columns))
+    # Every record is a candidate for the header. Positions are worked out only for those that name a column.
+    positions = [
+        F.expr(f"min_by(if(naming, int(array_position(cells, {literal(name)})), 0), place) - 1 as position_{index}")
+        for index, name in enumerate(columns)
+    ]
+    spare = f"slice(cells, {width - _SPARE_CELLS // 2}, {width})"
+    files = (
+        records.selectExpr("*", f"exists(cells, cell -> cell in ({names})) as naming")
+        .groupBy("file")
+        .agg(
+            F.expr("min(place) as header_place"),
+            F.expr("max(place) as last_place"),
+            F.expr(f"min_by(array_max({spare}) is not null, place) as fills_width"),
+            *positions,
+        )
     )
+    found = [f"position_{index}" for index in range(len(columns))]
+    lacking = {f"lacking_{index}": f"count_if({position} < 0)" for index, position in enumerate(found)}
+    return measure(files, wider=f"count_if(fills_width and least(0, {', '.join(found)}) < 0)", **lacking)

@@ -44,6 +44,10 @@ class Table:
         """Of a table from :meth:`Store.write_by`, the rows whose label, as text, is wanted. No data moves."""
         return Table(self.schema, [folder for folder in self.folders if wanted(folder.rpartition("=")[2])])
 
+    def labels(self) -> list[str]:
+        """Of a table from :meth:`Store.write_by`, the distinct labels as text, in order."""
+        return sorted({folder.rpartition("=")[2] for folder in self.folders})
+
     def part(self, label: object) -> Table:
         """As :meth:`parts`, for a single label."""
         return self.parts(lambda found: found == str(label))
@@ -162,10 +166,14 @@ class Store:
         return self.commit(Version(self.latest().number + 1, earlier.tables, notes))
 
     def compact(self) -> Version:
-        """Rewrite each table that has grown by appending into a single folder. Rows and notes stay the same."""
-        base = self.latest()
-        scattered = [name for name, table in base.tables.items() if len(table.folders) > 1]
-        tables = {name: self.write(name, self.read(name, base)) for name in scattered}
+        """Rewrite each table that has grown by appending into one folder, or one per label. Rows and notes stay."""
+        base, tables = self.latest(), {}
+        for name, table in base.tables.items():
+            if len(table.folders) > 1 and "=" not in table.folders[0]:
+                tables[name] = self.write(name, self.rows(table))
+            elif len(table.folders) > len(table.labels()):
+                label = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+                tables[name] = self.write_by(name, self.rows(table).withColumn("label", label), "label")
         return self.commit(base.successor(tables, **base.notes)) if tables else base
 
     def unneeded_folders(self, keep_versions: int) -> list[str]:

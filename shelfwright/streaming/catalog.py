@@ -1,5 +1,8 @@
 """Streams that load products: into a staging table from CSV files, and into the catalog from dated rows."""
 
+import re
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,20 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwright.functions.rules import count_each, names_that_apply
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.feed import TYPED_COLUMNS, TYPING_RULES, type_cells
+from shelfwright.operators.lookup import Measured
 from shelfwright.operators.taxonomy import resolve_tree
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
-from shelfwright.plans.replay import absorb
+from shelfwright.plans.replay import absorb, loaded_feeds
 from shelfwright.schema import FEED_CELLS, INTEGER, TEXT, record
 from shelfwright.session import stream_reader
-from shelfwright.sources.catalog_store import QUARANTINE, CatalogStore
-from shelfwright.sources.csv_files import parse_lines, text_lines
+from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
+from shelfwright.sources.csv_files import read_csv
 from shelfwright.sources.scratch import checkpoint
-from shelfwright.sources.store import Store, Version, empty_frame
+from shelfwright.sources.store import Store, Table, Version, empty_frame
+from shelfwright.sources.tables import TABLE_SCHEMAS
 from shelfwright.streaming.sinks import commit_increments
 
+PENDING = "pending"
 STAGED = "staged"
 FILES = "files"
 
+_NOTHING_PENDING = Table(TABLE_SCHEMAS["feed_history"].jsonValue(), [])
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _ACCOUNT = record(file=TEXT, records=INTEGER, staged=INTEGER, rejected=INTEGER, products=INTEGER, in_stock=INTEGER)
 
 
@@ -33,17 +41,43 @@ def keep_catalog_current(
 ) -> StreamingQuery:
     """Merge a stream of dated feed rows into the catalog, setting bad rows aside.
 
-    No row is too late, and a late row never overwrites a newer one. While the newest feed is still arriving,
-    the products that it has not reached yet show as delisted; they return when their rows come in.
+    A micro-batch only appends its rows to the table ``pending``. A feed is merged, and its absent products are
+    delisted, once a newer feed begins. So the catalog is rewritten once per feed, and never shows half of the newest.
+    No row is too late, and a late row never overwrites a newer one; it is merged along with the next feed.
+    :func:`close_feeds` merges everything at once.
     """
     tree = resolve_tree(categories, options)
 
     def prepare(batch: DataFrame, base: Version) -> Version:
-        return absorb(batch, FeedCalendar.of(batch), tree, store, base, options)
+        arrived = store.write_by(PENDING, batch.withColumn("feed", F.col("feed_date")), "feed")
+        version = base.successor({PENDING: arrived.appended_to(base.tables.get(PENDING))}, **base.notes)
+        waiting, loaded = FeedCalendar.parse(version.tables[PENDING].labels()), loaded_feeds(base)
+        closed = waiting - (FeedCalendar((waiting | loaded).dates[-1:]) - loaded)
+        if closed - loaded:
+            return replace(_merge_pending(closed, tree, store, version, options), number=version.number)
+        return version
 
     return commit_increments(rows, store, prepare, every)
 
 
+def close_feeds(categories: DataFrame, store: CatalogStore, options: MappingOptions = DEFAULT_OPTIONS) -> Version:
+    """Declare all feeds complete and merge whatever is pending. Call this while the stream is stopped."""
+    base = store.latest()
+    waiting = FeedCalendar.parse(base.tables.get(PENDING, _NOTHING_PENDING).labels())
+    if not waiting and CATALOG in base.tables:
+        return base
+    return store.commit(_merge_pending(waiting, resolve_tree(categories, options), store, base, options))
+
+
+def _merge_pending(
+    feeds: FeedCalendar, tree: Measured, store: CatalogStore, base: Version, options: MappingOptions
+) -> Version:
+    pending, days = base.tables.get(PENDING, _NOTHING_PENDING), feeds.as_text()
+    merged = absorb(store.rows(pending.parts(lambda day: day in days)), feeds, tree, store, base, options)
+    tables = {**merged.tables, PENDING: pending.parts(lambda day: day not in days)}
+    return replace(merged, tables=tables, notes={**base.notes, **merged.notes})
+
+
 def ingest_csv(folder: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Load each product CSV file that lands in a folder exactly once. Files must appear whole, as by a rename.
 
@@ -51,18 +85,21 @@ def ingest_csv(folder: str, store: Store, every: str | None = None) -> Streaming
     ``quarantine`` the others with their file and reasons, and ``files`` one row of counts per file.
     """
 
-    def prepare(lines: DataFrame, base: Version) -> Version:
-        typed = type_cells(parse_lines(lines, FEED_CELLS))
+    def prepare(files: DataFrame, base: Version) -> Version:
+        # The stream only lists the files, as Spark does before any read. Their names must not be taken for patterns.
+        paths = [re.sub(r"([][{}*?\\])", r"\\\1", file.path) for file in files.select("path").collect()]
+        typed = type_cells(read_csv(store.spark, paths, FEED_CELLS))
         records = checkpoint(typed.withColumn("reasons", names_that_apply(TYPING_RULES)))
         additions = {
             STAGED: records.where("size(reasons) = 0").drop("reasons"),
             QUARANTINE: records.where("size(reasons) > 0").drop(*TYPED_COLUMNS),
-            FILES: _file_accounts(lines.select("file").distinct(), records),
+            FILES: _file_accounts(files.select("file"), records),
         }
         written = store.write_all(additions)
         return base.successor({name: table.appended_to(base.tables.get(name)) for name, table in written.items()})
 
-    return commit_increments(text_lines(stream_reader(store.spark), folder), store, prepare, every)
+    landed = stream_reader(store.spark).load(folder, "binaryFile", _FILE_LISTING, recursiveFileLookup=True)
+    return commit_increments(landed.selectExpr("path", "_metadata.file_path as file"), store, prepare, every)
 
 
 def ingested_files(store: Store) -> DataFrame:

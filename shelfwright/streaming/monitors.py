@@ -2,53 +2,53 @@
 
 Rows may be delivered twice and may be arbitrarily late, so there is no watermark. Instead of one state entry
 per row, these streams keep bitmaps of the line numbers that they have seen. A copy sets a bit that is
-already set, a row costs about one bit of state, and every task merges its own rows before the shuffle.
+already set, a row costs about one bit of state, and every task merges its own rows before the shuffle. The
+bitmaps are stored by feed, and a micro-batch reads and rewrites only those of the feeds that it has rows of.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.functions import cells
 from shelfwright.functions.rules import names_that_apply
+from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.feed import TYPING_RULES, WARNING_RULES, type_cells
 from shelfwright.operators.lookup import lookup
 from shelfwright.operators.taxonomy import resolve_departments
-from shelfwright.sources.store import Store
-from shelfwright.streaming.sinks import publish_aggregate
+from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.store import Store, Table, Version
+from shelfwright.streaming.sinks import commit_increments
 
 PROBLEM_COUNTS = "problem_counts"
 DELIVERIES = "deliveries"
-
-
-def _seen_lines(rows: DataFrame, group: str | Column, *aggregates: str) -> DataFrame:
-    """Per feed, ``group`` and block of line numbers: the number of distinct ``lines``, and further aggregates."""
-    blocks = rows.groupBy("feed_date", group, F.expr("bitmap_bucket_number(line_no) as block"))
-    lines = "bitmap_count(bitmap_construct_agg(bitmap_bit_position(line_no))) as lines"
-    return blocks.agg(*map(F.expr, (lines, *aggregates)))
+SEEN_LINES = "seen_lines"
+TALLIES = "tallies"
 
 
 def count_problems(rows: DataFrame, categories: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``problem_counts``: per feed and reason, the number of affected rows and the first of them."""
-    placements = type_cells(rows).select(
-        "feed_date",
-        "line_no",
-        names_that_apply({**TYPING_RULES, **WARNING_RULES}).alias("reasons"),
-        F.explode(cells.category_codes()).alias("code"),
-    )
-    reasons = "if(department is null, array_append(reasons, 'unresolved_category'), reasons)"
-    placed = lookup(placements, resolve_departments(categories), "code")
-    problems = placed.selectExpr("feed_date", "line_no", f"explode({reasons}) as reason")
-
-    def totals(blocks: DataFrame) -> DataFrame:
-        return blocks.groupBy("feed_date", "reason").agg(
-            F.expr("sum(lines) as problem_rows"), F.expr("min(first_line_no) as first_line_no")
+    departments = resolve_departments(categories)
+
+    def prepare(batch: DataFrame, base: Version) -> Version:
+        placements = type_cells(batch).select(
+            "feed_date",
+            "line_no",
+            names_that_apply({**TYPING_RULES, **WARNING_RULES}).alias("reasons"),
+            F.explode(cells.category_codes()).alias("code"),
         )
+        reasons = "if(department is null, array_append(reasons, 'unresolved_category'), reasons)"
+        placed = lookup(placements, departments, "code")
+        problems = placed.selectExpr("feed_date", "line_no", f"explode({reasons}) as reason")
+        tables = _tally(problems, "reason", {"first_line_no": ("min", "line_no")}, store, base)
+        counts = store.rows(tables[TALLIES]).withColumnRenamed("lines", "problem_rows")
+        return base.successor({**tables, PROBLEM_COUNTS: store.write(PROBLEM_COUNTS, counts)})
 
-    state = _seen_lines(problems, "reason", "min(line_no) as first_line_no")
-    return publish_aggregate(state, store, PROBLEM_COUNTS, totals, every)
+    checked = ("productCode", "category", "categoryGallery", "salePrice", "listPrice", "inventory", "sizes")
+    return commit_increments(rows.select("feed_date", "line_no", *checked), store, prepare, every)
 
 
 def watch_deliveries(
@@ -69,15 +69,13 @@ def watch_deliveries(
         "last_line_no": ("max", "line_no"),
     }
 
-    def deliveries(blocks: DataFrame) -> DataFrame:
+    def deliveries(slots: DataFrame) -> DataFrame:
         merged = [F.expr(f"{pick}({name}) as {name}") for name, (pick, _) in extremes.items()]
         merged.append(F.expr("sum(lines) as lines"))
         in_order = "over (partition by feed_date order by slot)"
         newer_feeds = "over (order by feed_date range between 1 following and unbounded following)"
         return (
-            blocks.groupBy("feed_date", "slot")
-            .agg(*merged)
-            .selectExpr("*", f"unix_micros(first_received) - lag(unix_micros(last_received)) {in_order} as gap")
+            slots.selectExpr("*", f"unix_micros(first_received) - lag(unix_micros(last_received)) {in_order} as gap")
             .selectExpr("*", f"count_if(gap > {micros}) {in_order} as delivery")
             .groupBy("feed_date", "delivery")
             .agg(*merged)
@@ -92,5 +90,35 @@ def watch_deliveries(
             )
         )
 
-    state = _seen_lines(rows, slot, *[f"{pick}({column}) as {name}" for name, (pick, column) in extremes.items()])
-    return publish_aggregate(state, store, DELIVERIES, deliveries, every)
+    def prepare(batch: DataFrame, base: Version) -> Version:
+        tables = _tally(batch.select("*", slot), "slot", extremes, store, base)
+        return base.successor({**tables, DELIVERIES: store.write(DELIVERIES, deliveries(store.rows(tables[TALLIES])))})
+
+    return commit_increments(rows.select("feed_date", "line_no", "received_at"), store, prepare, every)
+
+
+def _tally(
+    rows: DataFrame, group: str, extremes: Mapping[str, tuple[str, str]], store: Store, base: Version
+) -> dict[str, Table]:
+    """Add rows to the bitmaps of their feeds, and bring ``tallies`` up to date.
+
+    That table has one row per feed and ``group``, with the number of distinct ``lines`` and with the ``extremes``,
+    each of which is named after its result and given as 'min' or 'max' and a column.
+    """
+    per_block = ["feed_date", group, "block"]
+    found = [F.expr(f"{pick}({column}) as {name}") for name, (pick, column) in extremes.items()]
+    merged = [F.expr(f"{pick}({name}) as {name}") for name, (pick, _) in extremes.items()]
+    numbered = rows.withColumn("block", F.expr("bitmap_bucket_number(line_no)")).groupBy(*per_block)
+    blocks = checkpoint(numbered.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(line_no)) as seen"), *found))
+
+    feeds, untouched = FeedCalendar.of(blocks), None
+    if earlier := base.tables.get(SEEN_LINES):
+        untouched = earlier.parts(lambda day: day not in feeds.as_text())
+        both = blocks.unionByName(store.rows(earlier.parts(lambda day: day in feeds.as_text())))
+        blocks = both.groupBy(*per_block).agg(F.expr("bitmap_or_agg(seen) as seen"), *merged)
+    touched = store.write_by(SEEN_LINES, blocks.withColumn("feed", F.col("feed_date")), "feed")
+
+    tallies = store.rows(touched).groupBy("feed_date", group).agg(F.expr("sum(bitmap_count(seen)) as lines"), *merged)
+    if earlier:
+        tallies = tallies.unionByName(store.read(TALLIES, base).where(~feeds.holds_feed()))
+    return {SEEN_LINES: touched.appended_to(untouched), TALLIES: store.write(TALLIES, tallies.hint("rebalance"))}

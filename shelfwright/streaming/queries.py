@@ -18,6 +18,7 @@ def stream_catalog_refresh(spark: SparkSession, data_dir: str, location: str | N
     """The catalog that the stream of feeds builds, with the feed that each product last came from."""
     tables, store = Tables(spark, data_dir), CatalogStore(spark, location or scratch_folder(spark, "catalog"))
     catalog.keep_catalog_current(tables.stream("feed_history"), tables["category_feed"], store).awaitTermination()
+    catalog.close_feeds(tables["category_feed"], store)
     return store.overview("last_feed as feed_date")
 
 

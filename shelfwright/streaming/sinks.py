@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.sources.store import Store, Version
 
@@ -28,20 +28,6 @@ def commit_increments(rows: DataFrame, store: Store, prepare: Increment, every:
             version = prepare(batch, base)
             store.commit(replace(version, notes={**version.notes, "batch_id": batch_id}))
 
-    return _start(rows.writeStream.foreachBatch(commit_once), store, every)
-
-
-def publish_aggregate(
-    state: DataFrame, store: Store, name: str, finish: Callable[[DataFrame], DataFrame], every: str | None
-) -> StreamingQuery:
-    """After each micro-batch, replace a table by what ``finish`` makes of a whole streaming aggregate."""
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        store.publish(name, finish(batch))
-
-    return _start(state.writeStream.outputMode("complete").foreachBatch(publish), store, every)
-
-
-def _start(writer: DataStreamWriter, store: Store, every: str | None) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(commit_once)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{store.location}/stream").start()

@@ -23,9 +23,11 @@ from shelfwright.streaming.sinks import commit_increments
 LISTINGS = "listings"
 WEEKLY_STOCK = "weekly_stock"
 CHANGE_EVENTS = "change_events"
+LAST_SEEN = "last_seen"
 
-# How far back a product's previous listing is looked for first. It affects only the cost, never the result.
-_USUAL_GAP = timedelta(days=4)
+# ``last_seen`` is stored in folders by this hash of the product, and a micro-batch rewrites only those that it touches.
+_BUCKET = "pmod(xxhash64(id), 32)"
+_READABLE = "price is not null and quantity is not null"
 
 
 def track_department_stock(
@@ -60,23 +62,23 @@ def track_department_stock(
 def track_product_changes(rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``change_events``: each time a product's price or availability differs from when it was last seen.
 
-    Rows with an unreadable price or inventory are passed over, and so is absence from a feed. A row can only
-    affect events of its own product, from its own date on. Those are recomputed, so that events which a late
-    row proves wrong are corrected or withdrawn. The events are stored by week, and earlier weeks stay in place.
+    Rows with an unreadable price or inventory are passed over, and so is absence from a feed. ``last_seen`` holds
+    each product's newest listing and its last observation before that. This is all that a row needs unless it is
+    older than that listing. Only such late rows make the stream read the history, to correct or withdraw events.
+    Events are stored by week, and a week is rewritten only if one of its events may no longer hold.
     """
 
     def prepare(batch: DataFrame, base: Version) -> Version:
         firsts = first_listings(
             batch, per=["feed_date"], price=cells.as_number("salePrice"), quantity=cells.as_integer("inventory")
         )
-        fresh = store.write(LISTINGS, firsts)
-        listings = fresh.appended_to(base.tables.get(LISTINGS))
+        written = store.write(LISTINGS, firsts)
+        listings, fresh = written.appended_to(base.tables.get(LISTINGS)), store.rows(written)
         if base.number:
-            events, settled = _revised_events(store, base.tables[CHANGE_EVENTS], listings, fresh)
+            tables = _revise(store, base, fresh)
         else:
-            events, settled = _change_events(_observations(store.rows(listings))), None
-        by_week = store.write_by(CHANGE_EVENTS, events.withColumn("week", F.trunc("feed_date", "week")), "week")
-        return base.successor({LISTINGS: listings, CHANGE_EVENTS: by_week.appended_to(settled)})
+            tables = _write_changes(store, _change_events(_observations(fresh)), _still_needed(fresh))
+        return base.successor({LISTINGS: listings, **tables})
 
     needed = rows.select("feed_date", "line_no", "productCode", "salePrice", "inventory")
     return commit_increments(needed, store, prepare, every)
@@ -95,33 +97,56 @@ def _weekly_stock(listings: DataFrame) -> DataFrame:
     )
 
 
-def _revised_events(store: Store, events: Table, listings: Table, fresh: Table) -> tuple[DataFrame, Table]:
-    """All events of the weeks that the ``fresh`` listings can affect, and the stored weeks that they cannot."""
-    arrivals = store.rows(fresh).groupBy("id").agg(F.expr("min(feed_date) as since"))
-    touched = measure(arrivals, since="min(since)").select("id")
-    since = touched.metrics["since"] or date.max
-    affected = F.col("feed_date") >= since
-    recomputed = _change_events(_observations_around(store.rows(listings), touched, since)).where(affected)
-
-    first_week = (since - timedelta(days=since.weekday())).isoformat()
-    reopened = store.rows(events.parts(lambda week: week >= first_week))
-    unaffected = reopened.where(~affected).unionByName(lookup(reopened.where(affected), touched, "id", "left_anti"))
-    return recomputed.unionByName(unaffected), events.parts(lambda week: week < first_week)
-
-
-def _observations_around(listings: DataFrame, products: Measured, since: date) -> DataFrame:
-    """The products' observations from a date on, and at least the last one before it.
-
-    Nearly all products were seen in the days just before. Only for the others is the older history gathered.
-    """
-    is_recent = F.col("feed_date") >= since - _USUAL_GAP
-    recent = checkpoint(_observations(lookup(listings.where(is_recent), products, "id", "left_semi")))
-    unseen = measure(products.frame.join(recent.where(F.col("feed_date") < since), "id", "left_anti"))
-    return recent.unionByName(_observations(lookup(listings.where(~is_recent), unseen, "id", "left_semi")))
+def _revise(store: Store, base: Version, fresh: DataFrame) -> dict[str, Table]:
+    """The events and ``last_seen`` once the ``fresh`` listings are taken into account."""
+    arrivals = fresh.groupBy("id").agg(F.expr("min(feed_date) as since"))
+    touched = measure(arrivals, buckets=f"array_join(collect_set(string({_BUCKET})), ' ')")
+    buckets = touched.metrics["buckets"].split()
+    seen = store.rows(base.tables[LAST_SEEN].parts(lambda bucket: bucket in buckets))
+    remembered = checkpoint(lookup(seen, touched, "id", "inner"))
+
+    # Products with a fresh listing that is not newer than all their others, so that stored events may be wrong.
+    newest = remembered.groupBy("id", "since").agg(F.expr("max(feed_date) as newest"))
+    reopened = measure(newest.where("since <= newest"), since="min(since)", late="count_if(since < newest)")
+    known = fresh.unionByName(remembered.drop("since"))
+    if reopened.metrics["late"]:
+        late = reopened.where("since < newest")
+        known = known.unionByName(lookup(store.read(LISTINGS, base), late, "id", "left_semi"))
+    known = checkpoint(first_rows(known, ["feed_date", "id"], "line_no"))
+
+    since = reopened.metrics["since"] or date.max
+    first_week, stored = (since - timedelta(days=since.weekday())).isoformat(), base.tables[CHANGE_EVENTS]
+    recomputed = lookup(_change_events(_observations(known)), touched, "id").where("feed_date >= since")
+    standing = lookup(store.rows(stored.parts(lambda week: week >= first_week)), touched, "id")
+    events = recomputed.unionByName(standing.where("since is null or feed_date < since")).drop("since")
+    tables = _write_changes(store, events, _still_needed(known).unionByName(lookup(seen, touched, "id", "left_anti")))
+    return {
+        CHANGE_EVENTS: tables[CHANGE_EVENTS].appended_to(stored.parts(lambda week: week < first_week)),
+        LAST_SEEN: tables[LAST_SEEN].appended_to(base.tables[LAST_SEEN].parts(lambda bucket: bucket not in buckets)),
+    }
+
+
+def _write_changes(store: Store, events: DataFrame, last_seen: DataFrame) -> dict[str, Table]:
+    by_bucket = last_seen.withColumn("bucket", F.expr(_BUCKET)).hint("rebalance", "bucket")
+    return {
+        CHANGE_EVENTS: store.write_by(CHANGE_EVENTS, events.withColumn("week", F.trunc("feed_date", "week")), "week"),
+        LAST_SEEN: store.write_by(LAST_SEEN, by_bucket, "bucket"),
+    }
+
+
+def _still_needed(listings: DataFrame) -> DataFrame:
+    """Of listings with one row per product and feed, each product's newest and its last readable one before that."""
+    earlier = f"if(feed_date < newest and {_READABLE}, feed_date, null)"
+    return (
+        listings.selectExpr("*", "max(feed_date) over (partition by id) as newest")
+        .selectExpr("*", f"max({earlier}) over (partition by id) as previous")
+        .where("feed_date in (newest, previous)")
+        .drop("newest", "previous")
+    )
 
 
 def _observations(listings: DataFrame) -> DataFrame:
-    readable = first_rows(listings, ["feed_date", "id"], "line_no").where("price is not null and quantity is not null")
+    readable = first_rows(listings, ["feed_date", "id"], "line_no").where(_READABLE)
     return readable.select("id", "feed_date", "price", cells.availability("quantity").alias("availability"))
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from shelfwright.errors import UnknownColumns
+from shelfwright.session import MAX_CELL_CHARS
 from shelfwright.sources.csv_files import read_csv, text_lines
 from tests.support import settings, tuples
 
@@ -47,6 +48,17 @@ def test_agrees_with_pythons_csv_module_however_files_are_split(spark, tmp_path,
     assert found == [(name, *record) for name, text in texts.items() for record in parsed_by_python(text)]
 
 
+def test_sparks_reader_alone_agrees_with_pythons_where_no_cell_ends_in_a_quoted_cr(spark, tmp_path):
+    dice = random.Random(6)
+    texts = {f"{index:02}.csv": random_file(dice, 40).replace('\r"', '\r."') for index in range(40)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    found = tuples(read_csv(spark, str(tmp_path), COLUMNS), "substring_index(file, '/', -1)", "record_no", *COLUMNS)
+
+    assert found == [(name, *record) for name, text in texts.items() for record in parsed_by_python(text)]
+
+
 def test_cells_stay_as_written(spark, tmp_path):
     long_text = 'line "quoted"\r\n' * 20_000
     quoted = long_text.replace('"', '""')
@@ -74,3 +86,23 @@ def test_a_missing_column_is_blank_unless_required(spark, tmp_path):
 def test_an_empty_folder_does_not_pass_for_an_empty_feed(spark, tmp_path):
     with pytest.raises(UnknownColumns):
         read_csv(spark, str(tmp_path), COLUMNS, required="in every file")
+
+
+def test_ordinary_files_reach_their_reader_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "crlf.csv").write_bytes(b'\r\nc,a\r\n"two\r\nlines",x\r\n\r\ny,"z"\r\n')
+    (tmp_path / "wide.csv").write_text("other," * 50 + "b\n" + "," * 50 + "far\n")
+
+    records = read_csv(spark, str(tmp_path), COLUMNS)
+
+    expected = [(1, "", "far", ""), (1, "x", "", "two\r\nlines"), (2, "z", "", "y")]
+    assert tuples(records, "record_no", *COLUMNS) == expected
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "hashpartitioning" not in plan
+
+
+def test_an_unclosed_quote_is_reported_instead_of_swallowing_its_file(spark, tmp_path, caplog):
+    (tmp_path / "cut.csv").write_text('a,b,c\n"open,2,3\n' + "1,2,3\n" * 2_000)
+
+    with settings(spark, {MAX_CELL_CHARS: "1000"}), pytest.raises(Exception, match="cut.csv"):
+        read_csv(spark, str(tmp_path), COLUMNS)
+    assert "unpaired quote" in caplog.text

@@ -2,19 +2,30 @@
 
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwright.session import BROADCAST_BYTES
-from shelfwright.sources.catalog_store import QUARANTINE, CatalogStore
+from shelfwright.sources.catalog_store import CATALOG, QUARANTINE, CatalogStore
 from shelfwright.sources.store import Store
 from shelfwright.sources.tables import Tables
 from shelfwright.sql import statement
 from shelfwright.streaming import catalog, monitors, queries, trends
 from tests.messy_shop import write_messy_shop
-from tests.support import arrow_table, assert_same_rows, dated_row, day, failing_commit, run_sql, settings, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    dated_row,
+    day,
+    failing_commit,
+    run_sql,
+    settings,
+    tree_frame,
+    tuples,
+)
 
 STREAMS = {
     "stream_catalog_refresh": catalog.keep_catalog_current,
@@ -75,6 +86,47 @@ def test_whole_feeds_that_come_late_revise_only_what_they_must(spark, shop, tmp_
         assert first_week[0] != first_week[1] == first_week[2]
 
 
+def take_up(spark, folder, name, rows):
+    """Deliver rows to a stream. Returns its store, and the folders from before this delivery that the stream read."""
+    store, landing = CatalogStore(spark, str(folder / "store")), folder / "feed_history.parquet"
+    before = store.latest()
+    landing.mkdir(exist_ok=True)
+    pq.write_table(arrow_table("feed_history", rows), landing / f"{before.number}.parquet")
+    with mock.patch.object(store, "rows", wraps=store.rows) as reading:
+        STREAMS[name](Tables(spark, str(folder)).stream("feed_history"), tree_frame(spark), store).awaitTermination()
+    read = {part for call in reading.call_args_list for part in call.args[0].folders}
+    return store, {table: count for table, own in before.tables.items() if (count := len(read & set(own.folders)))}
+
+
+def long_history():
+    return [dated_row(feed, key, salePrice=str(feed), sizes="?") for feed in (3, 10, 17) for key in range(200)]
+
+
+def test_one_row_of_a_new_feed_rewrites_and_delists_nothing(spark, tmp_path):
+    take_up(spark, tmp_path, "stream_catalog_refresh", long_history())
+    take_up(spark, tmp_path, "stream_catalog_refresh", [dated_row(18, 1)])
+    store, read = take_up(spark, tmp_path, "stream_catalog_refresh", [dated_row(18, 2, line_no=2)])
+
+    assert not read and store.version(3).tables[CATALOG] == store.version(2).tables[CATALOG]
+    assert set(tuples(store.overview(), "price", "availability")) == {(17, "IN_STOCK")}
+    catalog.close_feeds(tree_frame(spark), store)
+    assert tuples(store.overview().where("availability = 'IN_STOCK'"), "id") == [("1",), ("2",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "touched"),
+    [
+        ("stream_feed_problems", {monitors.SEEN_LINES: 1, monitors.TALLIES: 1}),
+        ("stream_feed_arrivals", {monitors.SEEN_LINES: 1, monitors.TALLIES: 1}),
+        ("stream_product_changes", {trends.LAST_SEEN: 1}),
+    ],
+)
+def test_one_row_reads_only_the_folder_that_it_touches(spark, tmp_path, name, touched):
+    take_up(spark, tmp_path, name, long_history())
+    _, read = take_up(spark, tmp_path, name, [dated_row(17, 999, line_no=999, sizes="?")])
+    assert read == touched
+
+
 def test_a_running_stream_merges_deliveries_when_a_row_closes_their_gap(spark, tmp_path):
     landing, store = tmp_path / "feed_history.parquet", Store(spark, str(tmp_path / "store"))
     landing.mkdir()
