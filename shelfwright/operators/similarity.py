@@ -1,29 +1,38 @@
-"""Exact Jaccard joins between sets, without comparing all pairs.
+"""Jaccard joins between sets, with work that grows in step with the number of sets.
 
-Product titles and attribute lists are short and draw on a small vocabulary. Joining them on single elements,
-or on MinHash bands, pairs a fixed share of the range with itself, which is quadratic. Short sets can instead
-be joined on their subsets, so that two sets meet only when they share enough.
+Product titles and attribute lists draw on a small vocabulary, so joining them on single elements pairs a fixed
+share of the range with itself. Here sets meet only on signatures of several elements, or with a fixed number of
+partners. Candidates are then scored exactly: a pair can be missed, but a reported similarity is always right.
 """
 
+import math
 from fractions import Fraction
-from itertools import combinations
-from math import ceil, comb
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.lookup import lookup, measure
 from shelfwright.operators.ranking import top_rows
-from shelfwright.sources.scratch import checkpoint, keep_observed
+from shelfwright.session import ROWS_PER_TASK, setting
+from shelfwright.sources.scratch import checkpoint
 
-_MAX_SUBSETS_PER_PARTNER_SIZE = 64
-_MAX_SHORT_PAIR = 40
-_MAX_TOKENS_FOR_SUBSETS = 10
+# The chance that a pair just at the threshold agrees in one band, roughly, and that it agrees in none.
+_BAND_AGREES = 0.1
+_ALL_BANDS_MISS = 1e-4
+_MOST_HASHES_PER_BAND = 16
+
+# The forest of :func:`most_similar`: its trees and their depth, the beginnings that a left set follows up, and the
+# candidates that are scored per match asked for.
+_TREES = 48
+_DEPTH = 12
+_BEGINNINGS_FOLLOWED = 96
+_SHORTLIST_PER_MATCH = 20
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of a left and a right set whose ``similarity`` reaches the threshold.
+    """The pairs of a left and a right set whose ``similarity`` reaches the threshold.
+
+    A pair just at the threshold is missed once in ten thousand times, and a more similar one far more rarely.
 
     Args:
         sets: ``id``, ``is_left`` and the array ``elements``. Empty and null arrays match nothing.
@@ -34,113 +43,36 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members = checkpoint(_sorted_sets(sets))
     # Equal sets are matched once, under their smallest id.
-    distinct, sizes = keep_observed(
-        members.groupBy("is_left", "elements").agg(F.expr("min(id) as id"), F.expr("size(elements) as size")),
-        largest="coalesce(max(size), 0)",
-    )
-    short_pair = _longest_short_pair(threshold)
-    candidates = _sharing_a_subset(distinct, threshold, short_pair)
-    if 2 * sizes["largest"] > short_pair:
-        candidates = candidates.union(_sharing_a_rare_element(distinct, threshold, short_pair))
-
-    left, right = _sides(distinct, "id", "elements")
-    matches = (
-        candidates.distinct()
-        .join(left, "left_id")
-        .join(right, "right_id")
-        .selectExpr(
-            "left_elements",
-            "right_elements",
-            "size(array_intersect(left_elements, right_elements)) as shared",
-            "size(left_elements) + size(right_elements) - shared as either",
-        )
-        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-    )
+    distinct = checkpoint(members.groupBy("is_left", "elements").agg(F.expr("min(id) as id")))
+    matches = _scored(banded_candidates(distinct, threshold), distinct).drop("left_id", "right_id")
+    matches = matches.where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
     left, right = _sides(members, "id", "elements")
     with_left_ids = lookup(left, measure(matches), "left_elements", "inner").drop("left_elements")
-    pairs = lookup(right, measure(with_left_ids), "right_elements", "inner")
-    return pairs.selectExpr("left_id", "right_id", "shared / either as similarity")
-
-
-def _sorted_sets(sets: DataFrame) -> DataFrame:
-    """The sets that are not empty, written so that equal sets are equal arrays."""
-    # The generator keeps the filter from being pushed down, where it would compute the elements a second time.
-    in_order = F.expr("explode(array(sort_array(array_distinct(elements))))")
-    return sets.withColumn("elements", in_order).where("size(elements) > 0")
-
-
-def _sides(frame: DataFrame, *columns: str, shared: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """The left and the right rows, with the ``shared`` columns and with ``columns`` prefixed by their side."""
-    return (
-        frame.where("is_left").selectExpr(*shared, *[f"{column} as left_{column}" for column in columns]),
-        frame.where("not is_left").selectExpr(*shared, *[f"{column} as right_{column}" for column in columns]),
+    return _pair_up(with_left_ids, right, "right_elements").selectExpr(
+        "left_id", "right_id", "shared / either as similarity"
     )
 
 
-def _needed_overlap(total_size: int, threshold: Fraction) -> int:
-    """How many elements two sets whose sizes add up to ``total_size`` must share."""
-    return ceil(total_size * threshold / (1 + threshold))
-
-
-def _longest_short_pair(threshold: Fraction) -> int:
-    """The total size up to which listing the subsets of the needed size is cheap for both sets of a pair."""
-    for total in range(2, _MAX_SHORT_PAIR + 1):
-        overlap = _needed_overlap(total, threshold)
-        if comb(total - overlap, overlap) > _MAX_SUBSETS_PER_PARTNER_SIZE:
-            return total - 1
-    return _MAX_SHORT_PAIR
-
-
-def _sharing_a_subset(sets: DataFrame, threshold: Fraction, short_pair: int) -> DataFrame:
-    """The short pairs that have a subset of the needed size in common, each of which is a match."""
-    choices = [
-        {"size": size, "partner_size": total - size, "mask": sum(1 << index for index in chosen)}
-        for total in range(2, short_pair + 1)
-        for overlap in [_needed_overlap(total, threshold)]
-        for size in range(overlap, total - overlap + 1)
-        for chosen in combinations(range(size), overlap)
-    ]
-    masks = sets.sparkSession.createDataFrame(pa.Table.from_pylist(choices))
-    subset = "filter(elements, (element, index) -> getbit(mask, index) = 1)"
-    sizes = "if(is_left, array(size, partner_size), array(partner_size, size))"
-    signed = sets.join(masks.hint("broadcast"), "size").withColumn("signature", F.expr(f"xxhash64({sizes}, {subset})"))
-    left, right = _sides(signed, "id", shared=("signature",))
-    return left.join(right, "signature").drop("signature")
-
-
-def _sharing_a_rare_element(sets: DataFrame, threshold: Fraction, short_pair: int) -> DataFrame:
-    """Candidates among the longer pairs, by prefix filtering.
-
-    If a set must share k of its n elements, one of them is among its n - k + 1 rarest, and likewise for its partner.
-    """
-    elements = sets.where(f"size >= {_needed_overlap(short_pair + 1, threshold)}").selectExpr(
-        "is_left", "id", "size", "explode(elements) as element"
-    )
-    share = f"{threshold.numerator} / {threshold.denominator}"
-    rarest = (
-        lookup(elements, measure(elements.groupBy("element").count()), "element")
-        .selectExpr("*", "row_number() over (partition by is_left, id order by count, element) as rarity")
-        .where(f"rarity <= size - ceil(size * {share}) + 1")
-    )
-    left, right = _sides(rarest, "id", "size", shared=("element",))
-    return (
-        left.join(right, "element")
-        .where(f"left_size + right_size > {short_pair}")
-        .where(f"least(left_size, right_size) >= greatest(left_size, right_size) * {share}")
-        .select("left_id", "right_id")
-    )
-
+def banded_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs of ``left_id`` and ``right_id`` that agree in all the MinHash values of some band."""
+    hashes, bands = _MOST_HASHES_PER_BAND, 1
+    if threshold < 1:
+        hashes = min(hashes, max(1, round(math.log(_BAND_AGREES, threshold))))
+        bands = math.ceil(math.log(_ALL_BANDS_MISS, 1 - threshold**hashes))
+    least = [f"array_min(transform(codes, code -> xxhash64(code, band * {hashes} + {row})))" for row in range(hashes)]
+    signed = sets.selectExpr("is_left", "id", "transform(elements, element -> xxhash64(element)) as codes")
+    signed = signed.selectExpr("*", f"explode(sequence(1, {bands})) as band")
+    signed = checkpoint(signed.selectExpr("is_left", "id", f"xxhash64({', '.join(least)}) as signature"))
+    return _pair_up(*_sides(signed, "id", shared=("signature",)), "signature").drop("signature").distinct()
 
-def most_similar(sets: DataFrame, count: int) -> DataFrame:
-    """For each left set, the ``count`` most similar right sets among those that share an element with it.
 
-    Of the right sets that contain a given subset, the smallest are the most similar. So it is enough to keep
-    the ``count`` smallest per subset and to look up each subset of the left set: any right set that this misses
-    is outranked by those that were kept. Sets too large to list their subsets are matched element by element.
+def most_similar(sets: DataFrame, count: int, facet: str = "element") -> DataFrame:
+    """For each left set, about the ``count`` most similar right sets among those that share an element with it.
 
     Args:
         sets: ``id``, ``is_left`` and the array ``elements``.
-        count: The number of matches per left set. Ties go to the smallest id.
+        count: The number of matches per left set. Ties among the sets found go to the smallest id.
+        facet: SQL for the part of an ``element`` that its alternatives have in common, such as an attribute's key.
 
     Returns:
         ``left_id``, ``right_id``, ``similarity`` and ``rank``.
@@ -148,59 +80,83 @@ def most_similar(sets: DataFrame, count: int) -> DataFrame:
     members = checkpoint(_sorted_sets(sets))
     # Equal left sets are matched once, and of equal right sets only the first few can ever be picked.
     needed = checkpoint(top_rows(members, ["is_left", "elements"], "id", count).where("rank = 1 or not is_left"))
-    tokenized, sizes = keep_observed(_as_weighted_tokens(needed), widest="coalesce(max(size(tokens)), 0)")
-    marked = tokenized.withColumn("wide", F.expr(f"size(tokens) > {_MAX_TOKENS_FOR_SUBSETS}"))
-    overlaps = _overlaps_by_subset(marked.where("not wide"), count)
-    if sizes["widest"] > _MAX_TOKENS_FOR_SUBSETS:
-        overlaps = overlaps.unionByName(_overlaps_of_wide_sets(marked))
-
-    scored = overlaps.groupBy("left_id", "right_id").agg(
-        F.expr("max(shared / (left_size + right_size - shared)) as similarity")
+    met = forest_candidates(needed, count, facet)
+    shortlist = top_rows(met, ["left_id"], "at_least desc, meetings desc, right_id", _SHORTLIST_PER_MATCH * count)
+    scored = _scored(shortlist, needed).selectExpr(
+        "left_id", "left_elements as elements", "right_id", "shared / either as similarity"
     )
-    stand_ins, _ = _sides(needed, "id", shared=("elements",))
-    best = top_rows(scored, ["left_id"], "similarity desc, right_id", count).join(stand_ins, "left_id").drop("left_id")
+    best = top_rows(scored, ["left_id"], "similarity desc, right_id", count).drop("left_id")
     left, _ = _sides(members, "id", shared=("elements",))
     return lookup(left, measure(best), "elements", "inner").drop("elements")
 
 
-def _as_weighted_tokens(sets: DataFrame) -> DataFrame:
-    """Each set's ``size`` and its ``tokens``, a shorter description that preserves every overlap.
+def forest_candidates(sets: DataFrame, count: int, facet: str) -> DataFrame:
+    """Pairs of ``left_id`` and ``right_id``, with their number of ``meetings`` and the similarity these prove.
 
-    Elements that only one side has are left out. Elements that occur in exactly the same sets, such as the rows
-    of a pasted specification sheet, become one token whose weight is their number.
+    Each tree of the forest puts the facets in its own random order, and files a set under every beginning of its
+    elements in that order. A set is also filed under each single element. Sets that are filed together share that
+    subset, and of those the smallest are the most similar. So only the ``count`` smallest right sets are kept per
+    subset, and a left set follows only its most promising beginnings. That bounds its partners however many sets
+    there are.
     """
-    postings = sets.selectExpr("is_left", "id", "size(elements) as size", "explode(elements) as element")
-    tokens = (
-        postings.groupBy("element")
-        .agg(F.expr("bit_xor(xxhash64(is_left, id)) as token"), F.expr("min(is_left) != max(is_left) as on_both_sides"))
-        .where("on_both_sides")
+    order = f"sort_array(transform(elements, element -> struct(xxhash64(tree, {facet}), xxhash64(element) as code)))"
+    beginnings = f"""aggregate(slice({order}.code, 1, {_DEPTH}), array(named_struct('subset', 0L, 'shared', 0)),
+        (so_far, code) -> array_append(so_far, named_struct(
+            'subset', element_at(so_far, -1).subset ^ code, 'shared', size(so_far))))"""
+    singles = "transform(elements, element -> named_struct('subset', xxhash64(element), 'shared', 1))"
+    filings = f"concat({singles}, flatten(transform(sequence(1, {_TREES}), tree -> slice({beginnings}, 3, {_DEPTH}))))"
+    filed = checkpoint(sets.selectExpr("is_left", "id", "size(elements) as size", f"inline({filings})").distinct())
+    left, right = _sides(filed, "id", "size", shared=("subset", "shared"))
+    smallest = top_rows(right, ["subset"], "right_size, right_id", count).groupBy("subset")
+    leaves = smallest.agg(F.expr("sort_array(collect_list(struct(right_size, right_id))) as partners"))
+    reached = lookup(left, measure(leaves), "subset", "inner")
+    promise = "shared / (left_size + partners[0].right_size - shared) desc, subset"
+    followed = top_rows(reached.where("shared > 1"), ["left_id"], promise, _BEGINNINGS_FOLLOWED).drop("rank")
+    proven = "greatest(max(shared), count_if(shared = 1))"
+    return (
+        followed.unionByName(reached.where("shared = 1"))
+        .selectExpr("left_id", "left_size", "shared", "inline(partners)")
+        .groupBy("left_id", "right_id")
+        .agg(F.expr(f"{proven} / (max(left_size + right_size) - {proven}) as at_least"), F.expr("count(*) as meetings"))
     )
+
+
+def _sorted_sets(sets: DataFrame) -> DataFrame:
+    """The sets that are not empty, written so that equal sets are equal arrays."""
+    # The generator keeps the filter from being pushed down, where it would compute the elements a second time.
+    in_order = F.expr("explode(array(sort_array(array_distinct(elements))))")
+    return sets.withColumn("elements", in_order).where("size(elements) > 0")
+
+
+def _sides(frame: DataFrame, *columns: str, shared: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The left and the right rows, with the ``shared`` columns and with ``columns`` prefixed by their side."""
     return (
-        lookup(postings, measure(tokens.select("element", "token")), "element", "inner")
-        .repartition("id")
-        .groupBy("is_left", "id", "size", "token")
-        .agg(F.expr("count(*) as weight"))
-        .groupBy("is_left", "id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(token, weight))) as tokens"))
+        frame.where("is_left").selectExpr(*shared, *[f"{column} as left_{column}" for column in columns]),
+        frame.where("not is_left").selectExpr(*shared, *[f"{column} as right_{column}" for column in columns]),
+    )
+
+
+def _scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair of ids with both sets, and the number of elements ``shared`` by them and in ``either``."""
+    left, right = _sides(sets, "id", "elements")
+    both = lookup(checkpoint(pairs.select("left_id", "right_id").join(left, "left_id")), measure(right), "right_id")
+    return both.selectExpr(
+        "*",
+        "size(array_intersect(left_elements, right_elements)) as shared",
+        "size(left_elements) + size(right_elements) - shared as either",
     )
 
 
-def _overlaps_by_subset(sets: DataFrame, count: int) -> DataFrame:
-    """Each left set with the ``count`` smallest right sets that hold each of its subsets, and the subset's weight."""
-    subsets = """aggregate(tokens, array(named_struct('subset', 0L, 'shared', 0L)), (so_far, next) ->
-        concat(so_far, transform(so_far, old ->
-            named_struct('subset', xxhash64(old.subset, next.token), 'shared', old.shared + next.weight))))"""
-    listed = sets.selectExpr("is_left", "id", "size", f"inline({subsets})").where("shared > 0")
-    left, right = _sides(listed, "id", "size", shared=("subset", "shared"))
-    smallest = top_rows(right.drop("shared"), ["subset"], "right_size, right_id", count).drop("rank")
-    return lookup(left, measure(smallest), "subset", "inner").drop("subset")
-
-
-def _overlaps_of_wide_sets(sets: DataFrame) -> DataFrame:
-    """The overlap of every pair that shares a token and in which at least one set is wide."""
-    postings = sets.selectExpr("is_left", "id", "size", "wide", "inline(tokens)")
-    left, right = _sides(postings, "id", "size", "wide", shared=("token", "weight"))
-    wide_left = lookup(right, measure(left.where("left_wide")), ["token", "weight"], "inner")
-    wide_right = lookup(left.where("not left_wide"), measure(right.where("right_wide")), ["token", "weight"], "inner")
-    pair = ("left_id", "left_size", "right_id", "right_size")
-    return wide_left.unionByName(wide_right).groupBy(*pair).agg(F.expr("sum(weight) as shared"))
+def _pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join in which a key that yields very many pairs is shared out as a grid of tasks."""
+    side = math.isqrt(setting(left.sparkSession, ROWS_PER_TASK))
+    tallies = left.selectExpr(key, "true as is_left").union(right.selectExpr(key, "false")).groupBy(key)
+    down, across = (F.expr(f"ceil(count_if({rows}) / {side})") for rows in ("is_left", "not is_left"))
+    grids = measure(tallies.agg(down.alias("down"), across.alias("across")).where("down > 0 and across > 0"))
+
+    def in_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(rows, grids, key, "inner").withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+
+    cell = [key, "down", "across"]
+    return in_grid(left, "down", "across").join(in_grid(right, "across", "down"), cell).drop("down", "across")

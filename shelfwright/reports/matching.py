@@ -52,7 +52,8 @@ def substitutes(catalog: DataFrame, count: int = 5) -> DataFrame:
 
     The breadcrumb is hashed into every (key, text) feature, so products under different ones share nothing.
     """
-    of_attribute = "transform(array_compact(a.value.text), text -> xxhash64(get(categories, 0), a.key, text))"
+    feature = "concat(hash(a.key), ':', xxhash64(get(categories, 0), a.key, text))"
+    of_attribute = f"transform(array_compact(a.value.text), text -> {feature})"
     with_texts = "filter(attributes, a -> a.key is not null and a.value.text is not null)"
     features = f"flatten(transform({with_texts}, a -> {of_attribute}))"
     products = stored_products(
@@ -61,4 +62,5 @@ def substitutes(catalog: DataFrame, count: int = 5) -> DataFrame:
     sets = products.where(f"placed and availability in ('{IN_STOCK}', '{OUT_OF_STOCK}')").selectExpr(
         "product_key as id", f"availability = '{OUT_OF_STOCK}' as is_left", "elements"
     )
-    return most_similar(sets, count).selectExpr("left_id as id", "rank", "right_id as substitute_id", "similarity")
+    matches = most_similar(sets, count, facet="substring_index(element, ':', 1)")
+    return matches.selectExpr("left_id as id", "rank", "right_id as substitute_id", "similarity")

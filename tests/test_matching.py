@@ -3,11 +3,15 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from shelfwright.operators.chains import connected_components
-from shelfwright.operators.similarity import most_similar, similar_pairs
-from tests.support import tuples
+from shelfwright.operators.similarity import banded_candidates, forest_candidates, most_similar, similar_pairs
+from shelfwright.reports.queries import substitute_products
+from shelfwright.sql import statement
+from tests.messy_shop import write_messy_shop
+from tests.support import run_sql, tuples
 
 
 def families_of_sets(seed, sizes, vocabulary):
@@ -52,6 +56,41 @@ def test_most_similar_is_exact_for_narrow_and_wide_sets(spark, either_join):
     assert tuples(found, "left_id", "rank", "right_id", "similarity") == expected
 
 
+def test_title_candidates_grow_in_step_with_the_titles(spark):
+    def candidates(titles):
+        dice = random.Random(titles)
+        left = {index: dice.sample(range(500), 12) for index in range(titles // 2)}
+        right = {index: left[index][1:] if index % 10 == 0 else dice.sample(range(500), 12) for index in left}
+        return banded_candidates(as_frame(spark, left, right), Fraction(3, 4)).count()
+
+    assert 400 <= candidates(8_000) < 2.5 * candidates(4_000) < 600
+
+
+def test_substitutes_among_wide_products_are_near_the_best_at_linear_cost(spark):
+    def products(count):
+        left, right = np.random.default_rng(count).integers(0, 5, (2, count // 2, 11))
+        sides = [{index: 100 + 10 * np.arange(11) + row for index, row in enumerate(side)} for side in (left, right)]
+        return as_frame(spark, *sides), (left[:, None] == right).sum(axis=2)
+
+    (fewer, _), (more, shared), facet = products(2_000), products(4_000), "left(element, 2)"
+    found = most_similar(more, 5, facet).groupBy().sum("similarity").first()[0]
+
+    assert found >= 0.95 * np.sort(shared / (22 - shared))[:, -5:].sum()
+    assert forest_candidates(more, 5, facet).count() < 2.5 * forest_candidates(fewer, 5, facet).count()
+
+
+@pytest.mark.parametrize("messy", [True, False], ids=["messy", "sample"])
+def test_every_product_gets_all_its_ranks_and_nearly_the_best_substitutes(spark, samples, tmp_path, messy):
+    shop = write_messy_shop(tmp_path) if messy else samples / "sf0.01"
+    rows = run_sql(shop, statement("reports", "best_possible_substitutes")).to_pylist()
+    best = {(row["id"], row["rank"]): row["similarity"] for row in rows}
+
+    found = {(row.id, row.rank): row.similarity for row in substitute_products(spark, str(shop)).collect()}
+
+    assert found.keys() == best.keys() and all(found[place] <= best[place] for place in best)
+    assert sum(found.values()) >= 0.999 * sum(best.values())
+
+
 def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(3).sample(range(1000, 1300), 300)
     edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(-5, 40)), (500, 500)]
