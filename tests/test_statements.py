@@ -1,9 +1,12 @@
 """Every query that SQL can state returns exactly what its statement does, through a plan that can scale."""
 
+from collections.abc import Iterator
 from importlib.resources import files
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shelfwright.registry import PACKAGES, queries_of
 from shelfwright.sql import statement
@@ -24,12 +27,25 @@ def shop(request, samples, tmp_path_factory) -> Path:
     return write_messy_shop(tmp_path_factory.mktemp("shop")) if request.param == "messy" else samples / "sf0.01"
 
 
+@pytest.fixture
+def computed(spark) -> Iterator[list[DataFrame]]:
+    """Every frame that is written or checkpointed meanwhile. The result's own plan does not show their work."""
+    kind, frames = type(spark.range(0)), []
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noting(action):
+        return lambda frame: frames.append(frame) or action(frame)
+
+    with mock.patch.multiple(kind, write=property(noting(write)), checkpoint=noting(checkpoint)):
+        yield frames
+
+
 @pytest.mark.parametrize(("package", "name"), STATED)
-def test_query_matches_its_statement(spark, shop, package, name):
+def test_query_matches_its_statement(spark, shop, computed, package, name):
     result = queries_of(package)[name](spark, str(shop))
     expected = run_sql(shop, statement(package, name))
 
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in (*computed, result))
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plans]
