@@ -41,7 +41,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one example of each distinct key, in key order, and the group number of every element."""
-    order = np.argsort(keys)
+    order = _rough_order(keys) if keys.dtype.kind != "f" and not _excess_bits(keys) else np.argsort(keys)
     starts = run_starts(keys[order])
     numbers = np.empty(len(keys), np.int64)
     numbers[order] = np.cumsum(starts) - 1
@@ -57,8 +57,8 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted key among distinct ascending keys, or -1."""
     found = np.full(len(wanted), -1)
     if len(ascending):
-        # Searching in order keeps to the processor's cache, which more than pays for the sort.
-        order = np.argsort(wanted)
+        # Searching roughly in order keeps to the processor's cache, which more than pays for the sort.
+        order = _rough_order(wanted)
         in_order = wanted[order]
         nearest = np.minimum(np.searchsorted(ascending, in_order), len(ascending) - 1)
         found[order] = np.where(ascending[nearest] == in_order, nearest, -1)
@@ -70,6 +70,11 @@ def pick(values: np.ndarray, found: np.ndarray, missing: float) -> np.ndarray:
     return np.append(values, missing)[found]
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest signed type that holds them."""
+    return values.astype(np.min_scalar_type(-1 - int(values.max(initial=0))))
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -79,3 +84,22 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _excess_bits(keys: np.ndarray) -> int:
+    """By how many bits the range of integer keys and an index into them together exceed 64."""
+    span = int(keys.max(initial=0)) - int(keys.min(initial=0))
+    return max(0, span.bit_length() + len(keys).bit_length() - 64)
+
+
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """An argsort that ignores the lowest excess bits. Sorting key and index as one number is several times faster."""
+    index_bits = len(keys).bit_length()
+    both = keys.astype(np.uint64)
+    both -= keys.min(initial=0).astype(np.uint64)
+    both >>= _excess_bits(keys)
+    both <<= index_bits
+    both |= np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    both &= (1 << index_bits) - 1
+    return both.view(np.int64)

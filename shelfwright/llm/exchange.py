@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwright.llm.arrays import group, run_starts, sum_by
+from shelfwright.llm.arrays import group, narrowed, run_starts, sum_by
 
 PARTS = "part long, payload binary"
 _PARCELS = "part long, origin long, payload binary"
@@ -67,9 +67,9 @@ class Exchange:
 
         def post(*inputs: Part | Inbox) -> Iterator[tuple]:
             addresses, *columns = step(*inputs)
-            sender = inputs[0].part
-            records = [addresses.astype(np.int64, copy=False), np.full(len(addresses), sender), *columns]
-            return _parcels(sender, strides[0], np.array([sender]), records)
+            sender = np.array([inputs[0].part])
+            records = [narrowed(addresses), narrowed(sender).repeat(len(addresses)), *columns]
+            return _parcels(inputs[0].part, strides[0], sender, records)
 
         parcels = for_parts(post, _PARCELS, state, mail)
         for stride in strides[1:]:
@@ -157,7 +157,7 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 
 def _parcels(origin: int, stride: int, awaited: np.ndarray, records: Sequence[np.ndarray]) -> Iterator[tuple]:
     """One row per run of ``stride`` addresses that has records, or holds a part that has ``awaited`` mail."""
-    targets = records[0] // stride
+    targets = records[0] // np.int64(stride)
     order = _stable_order(targets)
     ordered = targets[order]
     for target in np.union1d(ordered[run_starts(ordered)], awaited // stride).tolist():
@@ -185,13 +185,13 @@ def _inbox(parcels: pa.Table) -> Inbox:
     if (senders[1:] < senders[:-1]).any():
         order = _stable_order(senders)
         senders, columns = senders[order], [column[order] for column in columns]
-    return Inbox(parcels["part"][0].as_py(), senders, columns)
+    return Inbox(parcels["part"][0].as_py(), senders.astype(np.int64), columns)
 
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
     """NumPy sorts narrow integers by radix, which is several times faster."""
     offsets = numbers - numbers.min() if len(numbers) else numbers
-    return np.argsort(offsets.astype(np.min_scalar_type(offsets.max(initial=0))), kind="stable")
+    return np.argsort(narrowed(offsets), kind="stable")
 
 
 def _part(rows: pa.Table | pa.RecordBatch, number: int) -> Part:

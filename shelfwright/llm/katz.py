@@ -13,12 +13,13 @@ alone, and knows all those weights, multiplies them back in.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import chain_hash, find, group, owners, pick, spread, sum_by
+from shelfwright.llm.arrays import chain_hash, find, group, narrowed, owners, pick, spread, sum_by
 from shelfwright.llm.documents import text_or_empty, word_count
 from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pack, unpack
 from shelfwright.llm.ngram_table import NGramTable, Smoothing, good_turing, pack_weights, unpack_weights
@@ -29,7 +30,7 @@ from shelfwright.llm.workspace import Stored
 # A word or pair is spread once it would fill more than this share of an average shard.
 _LARGEST_SHARE = 0.25
 # Shards are asked in this many turns, so that only a part of all lookups lies in shuffle files at any time.
-_TURNS = 4
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class _Placement:
 
     def homes(self, block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         word, previous, *older = ngrams
-        draws, lanes = spread(block.ids, 1 << 31), self.lanes(block.counts)
+        draws, lanes = spread(block.ids, 1 << 29).astype(np.int32), narrowed(self.lanes(block.counts))
         spread_by = np.where(word == len(block.ids) - 1, older[0], word) if older else word
         homes = draws[previous] + draws[spread_by] % lanes[previous]
         if older:
@@ -65,7 +66,7 @@ class _Placement:
         return homes % self.shards
 
     def lanes(self, counts: np.ndarray) -> np.ndarray:
-        return np.maximum(1, -(-counts // self.limit))
+        return np.maximum(1, -(-counts // np.int64(self.limit)))
 
     def among_hot_words(self, block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         hot = block.counts > self.limit
@@ -87,13 +88,42 @@ class KatzModel:
     tables: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> "KatzModel":
+    def fit(cls, docs: DataFrame, order: int = 3, discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> Self:
         """Count all n-grams of all texts up to ``order`` words, and discount the counts up to ``discounted``."""
+        model, encoded = cls._fit(TokenBlocks.of(_texts(docs, F.lit(True)), block_bytes), order, discounted)
+        encoded.discard()
+        return model
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, training: Column, order: int = 3, discounted: int = 5, block_bytes: int = BLOCK_BYTES
+    ) -> tuple[Self, DataFrame]:
+        """:meth:`fit` on the rows where ``training`` is true and :meth:`score` all rows, reading each text once."""
+        blocks = TokenBlocks.of(_texts(docs, training), block_bytes)
+        model, encoded = cls._fit(blocks, order, discounted)
+        return model, model._score(encoded, blocks.count)
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """One row per row of ``docs``, which need not be those that the model was fitted on.
+
+        The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10
+        probability of the whole text) and ``base_score`` (the same under add-one word frequencies, for comparison).
+        A model fitted on no rows knows only the unknown word, and gives every text the probability 1.
+        """
+        texts = _texts(docs, F.lit(False))
+        if not self.vocabulary.shards:
+            nothing_known = {"n_known": F.lit(0).cast("long"), "base_score": F.lit(0.0), "score": F.lit(0.0)}
+            return texts.select("doc_id", (word_count() + 1).alias("n_tokens")).withColumns(nothing_known)
+        blocks = TokenBlocks.of(texts, block_bytes)
+        return self._score(blocks.table.replaced_by(self.vocabulary.encode(blocks)), blocks.count)
+
+    @classmethod
+    def _fit(cls, blocks: TokenBlocks, order: int, discounted: int) -> tuple[Self, Stored]:
+        """The model, and the blocks in terms of its vocabulary."""
         if order < 2:
             raise ValueError("a backoff model needs an order of at least 2")
-        blocks = TokenBlocks.of(_texts(docs), block_bytes)
         exchange, vocabulary = Exchange(blocks.count), Vocabulary.count(blocks)
-        encoded = blocks.table.replaced_by(vocabulary.encode(blocks, lambda row, own: (row.part, pack(*own)), PARTS))
+        encoded = blocks.table.replaced_by(vocabulary.encode(blocks))
 
         words = Stored(vocabulary.words())
         classes = words.rows.groupBy(F.least("count", F.lit(discounted + 2))).agg(F.count("*"), F.sum("count"))
@@ -107,7 +137,7 @@ class KatzModel:
 
         records = exchange.send(partial(_block_counts, placement, order), encoded.rows)
         count = partial(_shard_counts, placement, discounted)
-        counted = encoded.replaced_by(for_parts(count, f"{PARTS}, frequencies array<long>", mail=records))
+        counted = Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=records))
         added = counted.rows.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
         frequencies = np.zeros((order, discounted + 2), np.int64)
         frequencies[0] = [spectrum.get(count, (0, 0))[0] for count in range(discounted + 2)]
@@ -120,27 +150,14 @@ class KatzModel:
         weigh = partial(_shard_weights, placement, smoothing)
         tables = counted.replaced_by(for_parts(weigh, f"{PARTS}, weights binary", shards, sums.rows))
         sums.discard()
-        return cls(order, vocabulary, smoothing, placement, tables.rows)
+        return cls(order, vocabulary, smoothing, placement, tables.rows), encoded
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """One row per row of ``docs``, which need not be those that the model was fitted on.
-
-        The columns are ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10
-        probability of the whole text) and ``base_score`` (the same under add-one word frequencies, for comparison).
-        A model fitted on no rows knows only the unknown word, and gives every text the probability 1.
-        """
-        if not self.vocabulary.shards:
-            nothing_known = {"n_known": F.lit(0).cast("long"), "base_score": F.lit(0.0), "score": F.lit(0.0)}
-            return _texts(docs).select("doc_id", (word_count() + 1).alias("n_tokens")).withColumns(nothing_known)
-
-        blocks = TokenBlocks.of(_texts(docs), block_bytes)
-        exchange = Exchange(max(blocks.count, self.placement.shards))
+    def _score(self, encoded: Stored, blocks: int) -> DataFrame:
+        exchange = Exchange(max(blocks, self.placement.shards))
         prepare = partial(_prepare, self.placement, self.smoothing, self.order)
-        prepared = blocks.table.replaced_by(
-            self.vocabulary.encode(blocks, prepare, f"{PARTS}, doc_ids array<long>, ledger binary")
-        )
+        prepared = encoded.replaced_by(for_parts(prepare, f"{PARTS}, doc_id array<long>, ledger binary", encoded.rows))
         answers = []
-        for turn in range(min(_TURNS, self.placement.shards)):
+        for turn in range(min(_TURNS, max(1, self.placement.shards))):
             ask = partial(_questions, self.placement, self.order, turn)
             questions = exchange.send(ask, prepared.rows.select("part", "payload"))
             asked = self.tables.where(F.col("part") % _TURNS == turn)
@@ -153,8 +170,13 @@ class KatzModel:
         return scores.rows
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def _texts(docs: DataFrame, training: Column) -> DataFrame:
+    trains = training.eqNullSafe(True).alias("trains")
+    return docs.select(F.col("doc_id").cast("long"), trains, text_or_empty().alias("text"))
+
+
+def _training_texts(row: Part) -> EncodedBlock:
+    return EncodedBlock(*unpack(row.payload)).only(np.array(row.trains))
 
 
 def _distinct(block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +204,7 @@ def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
     """Only pairs of hot words can be hot themselves, so only they are counted here."""
 
     def pairs(row: Part) -> Iterator[tuple]:
-        block = EncodedBlock(*unpack(row.payload))
+        block = _training_texts(row)
         ngrams = block.ngrams(2)
         rows = placement.among_hot_words(block, ngrams)
         counts, distinct = _counted(block, [column[rows] for column in ngrams])
@@ -196,10 +218,10 @@ def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
 
 
 def _block_counts(placement: _Placement, order: int, row: Part) -> tuple[np.ndarray, ...]:
-    block = EncodedBlock(*unpack(row.payload))
+    block = _training_texts(row)
     counts, distinct = _counted(block, placement.lookups(block, order)[0])
     counts[block.ids[distinct[0]] == NO_WORD] = 0
-    return placement.homes(block, distinct), counts, *_records(block, distinct)
+    return placement.homes(block, distinct), narrowed(counts), *_records(block, distinct)
 
 
 def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Iterator[tuple]:
@@ -213,11 +235,10 @@ def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Itera
 def _shared_sums(placement: _Placement, smoothing: Smoothing, row: Part) -> tuple[np.ndarray, ...]:
     """This shard's part of the sums of the contexts that other shards have too."""
     table = NGramTable.from_bytes(row.payload)
-    levels = [
-        (names, *(column[shared] for column in sums))
-        for (shared, names), sums in zip(table.context_names(placement.hot_words), table.context_sums(smoothing))
-    ]
-    names, *columns = map(np.concatenate, zip(*levels))
+    shared, names = zip(*table.context_names(placement.hot_words))
+    sums = table.within(shared).context_sums(smoothing)
+    columns = [np.concatenate([column[mask] for column, mask in zip(own, shared)]) for own in zip(*sums)]
+    names = np.concatenate(names)
     return spread(names, placement.shards), names, *columns
 
 
@@ -225,20 +246,21 @@ def _shard_weights(placement: _Placement, smoothing: Smoothing, row: Part, inbox
     table = NGramTable.from_bytes(row.payload)
     sums = list(table.context_sums(smoothing))
     shared, names = zip(*table.context_names(placement.hot_words))
-    level_ends = np.cumsum([len(indexes) for indexes in shared])
+    level_ends = np.cumsum([len(own) for own in names])
     for own, totals in zip(zip(*sums), inbox.answers_to(spread(np.concatenate(names), placement.shards))):
-        for column, indexes, values in zip(own, shared, np.split(totals, level_ends)):
-            column[indexes] = values
+        for column, mask, values in zip(own, shared, np.split(totals, level_ends)):
+            column[mask] = values
     yield row.part, row.payload, pack_weights(table.normalise(sums))
 
 
-def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part, block: EncodedBlock) -> tuple:
+def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part) -> Iterator[tuple]:
     """Give each lookup a ticket under which its answer will come back, and note in a ledger what the tickets mean.
 
     An n-gram that the block holds once has its text's number as ticket, so that shards can add up before they
     answer. A repeated n-gram is asked once, under a ticket of its own, which keeps much-copied passages from
     flooding their shards. Its repeats have the ticket 0 and are not asked.
     """
+    block = EncodedBlock(*unpack(row.payload))
     text, texts = owners(block.lengths), len(block.lengths)
     ngrams, after_hot = placement.lookups(block, order)
     examples, numbers = _distinct(block, ngrams)
@@ -248,10 +270,10 @@ def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part,
     tickets = np.where(repeats, 0, asker + 1)
     tickets[examples[repeated]] = own_ticket[repeated]
 
-    add_one = np.log10((block.counts + 1) / (smoothing.tokens + smoothing.distinct_words + 1))
+    add_one = np.log10((block.counts + 1.0) / (smoothing.tokens + smoothing.distinct_words + 1))
     known, base = (sum_by(text, values[block.tokens]) for values in (block.counts > 0, add_one))
     ledger = pack(block.lengths, known, base, asker[repeats], own_ticket[numbers[repeats]])
-    return row.part, pack(tickets, *block), [document["doc_id"] for document in row.documents], ledger
+    yield row.part, pack(narrowed(tickets), *block), row.doc_id, ledger
 
 
 def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple[np.ndarray, ...]:
@@ -278,4 +300,4 @@ def _settle(row: Part, inbox: Inbox) -> Iterator[tuple]:
     lengths, known, base, repeating_text, repeated_ticket = unpack(row.ledger)
     answers = sum_by(*inbox.columns, len(lengths) + 1)
     scores = answers[1 : len(lengths) + 1] + sum_by(repeating_text, answers[repeated_ticket], len(lengths))
-    return zip(row.doc_ids, *(column.tolist() for column in (lengths, known, base, scores)))
+    return zip(row.doc_id, *(column.tolist() for column in (lengths, known, base, scores)))

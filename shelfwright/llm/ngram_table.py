@@ -122,14 +122,24 @@ class NGramTable:
             arrays += [*_halves(level.contexts), *_halves(level.grams), level.own, level.counts - level.own]
         return pack(*arrays)
 
-    def context_names(self, wanted_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per level, the indexes of the contexts that end in a wanted word, and hashes that name them in any shard."""
+    def context_names(self, last_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per level, a mask of the contexts that end in one of these words, and hashes that name them in any shard."""
         wanted, names = None, np.zeros(1, np.uint64)
         for level in self.levels:
             shorter, earliest = _halves(level.contexts)
-            wanted = np.isin(earliest, wanted_words) if wanted is None else wanted[shorter]
-            names = chain_hash(names[shorter], earliest)
-            yield np.flatnonzero(wanted), names[wanted]
+            wanted = np.isin(earliest, last_words) if wanted is None else wanted[shorter]
+            found = chain_hash(names[shorter[wanted]], earliest[wanted])
+            yield wanted, found
+            names = np.zeros(len(wanted), np.uint64)
+            names[wanted] = found
+
+    def within(self, contexts: Sequence[np.ndarray]) -> "NGramTable":
+        """The table with only the n-grams of the contexts that :meth:`context_names` has chosen."""
+        levels = []
+        for level, wanted in zip(self.levels, contexts):
+            rows = np.flatnonzero(wanted[level.grams >> _WORD_BITS])
+            levels.append(Level(level.contexts, level.grams[rows], level.own[rows], level.counts[rows]))
+        return NGramTable(self.words, self.word_counts, levels)
 
     def context_sums(self, smoothing: Smoothing) -> Iterator[ContextSums]:
         """Per level, this shard's share of the sums. Below word pairs, ``lower`` adds probabilities, not counts."""

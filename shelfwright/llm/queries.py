@@ -57,10 +57,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of the corpus. A seventh is held out of training."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
-    model = KatzModel.fit(docs.where(~held_out))
+    model, scores = KatzModel.fit_and_score(docs, training=~held_out)
     train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
     columns = ["doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"]
-    return model.score(docs).select(*columns)
+    return scores.select(*columns)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A corpus's distinct words with their counts and integer ids, in a sharded table that is never gathered."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import find, group, pick, places, spread, sum_by
+from shelfwright.llm.arrays import find, group, narrowed, pick, spread, sum_by
 from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pack, unpack
 from shelfwright.llm.token_blocks import TokenBlocks, Tokens
 from shelfwright.llm.workspace import Stored
@@ -31,8 +31,15 @@ class EncodedBlock(NamedTuple):
 
     def ngrams(self, order: int) -> list[np.ndarray]:
         """Columns of indexes: each token, the token before it, and so on."""
-        place = places(self.lengths)
-        return [self.tokens, *(np.where(place >= back, np.roll(self.tokens, back), 0) for back in range(1, order))]
+        columns, starts = [self.tokens], np.cumsum(self.lengths) - self.lengths
+        while len(columns) < order:
+            columns.append(np.roll(columns[-1], 1))
+            columns[-1][starts] = 0
+        return columns
+
+    def only(self, chosen: np.ndarray) -> "EncodedBlock":
+        """The block with just the texts of a mask."""
+        return self._replace(tokens=self.tokens[chosen.repeat(self.lengths)], lengths=self.lengths[chosen])
 
 
 @dataclass(frozen=True)
@@ -45,12 +52,14 @@ class Vocabulary:
 
     @classmethod
     def count(cls, blocks: TokenBlocks) -> "Vocabulary":
-        """Count all words. A block sends each of its words once, however often it holds it."""
+        """Count the words of the documents marked ``trains``. A block sends each word once, with its count."""
         shards = blocks.count
 
         def block_counts(block: Part) -> tuple[np.ndarray, ...]:
             tokens = Tokens(*unpack(block.payload))
-            return spread(tokens.hashes, shards), tokens.hashes, np.bincount(tokens.words)
+            counts = np.bincount(tokens.words[np.repeat(block.trains, tokens.lengths)])
+            hashes = tokens.hashes[np.flatnonzero(counts)]
+            return spread(hashes, shards), hashes, counts[counts > 0]
 
         def add_up(inbox: Inbox) -> Iterator[tuple]:
             hashes, partial_counts = inbox.columns
@@ -60,8 +69,8 @@ class Vocabulary:
             ranks = np.argsort(np.argsort(-counts, kind="stable"))
             yield inbox.part, pack(hashes[examples], _FIRST_WORD + ranks * shards + inbox.part, counts)
 
-        mail = Exchange(shards).send(block_counts, blocks.rows.drop("documents"))
-        texts = blocks.table.rows.agg(F.sum(F.size("documents"))).first()[0] or 0
+        mail = Exchange(shards).send(block_counts, blocks.rows.select("part", "payload", "documents.trains"))
+        texts = blocks.table.rows.selectExpr("explode(documents.trains) as trains").where("trains").count()
         return cls(Stored(for_parts(add_up, PARTS, mail=mail)).rows, shards, texts)
 
     def words(self) -> DataFrame:
@@ -71,8 +80,8 @@ class Vocabulary:
         rows = lists.selectExpr("inline(arrays_zip(id, count))").union(boundary.withColumn("count", F.lit(self.texts)))
         return rows.where("count > 0")
 
-    def encode(self, blocks: TokenBlocks, step: Callable[[Part, EncodedBlock], tuple], schema: str) -> DataFrame:
-        """Look up the words of each block, and return the row that ``step`` makes of the result."""
+    def encode(self, blocks: TokenBlocks) -> DataFrame:
+        """Look up the words of each block. Returns parts of :class:`EncodedBlock`, with ``doc_id`` and ``trains``."""
         exchange, shards, texts = Exchange(max(self.shards, blocks.count)), self.shards, self.texts
 
         def ask(block: Part) -> tuple[np.ndarray, ...]:
@@ -92,7 +101,9 @@ class Vocabulary:
             ids[0], counts[0] = BOUNDARY, texts
             tokens = Tokens(*unpack(block.payload))
             ended = np.insert(tokens.words + 1, np.cumsum(tokens.lengths), 0)
-            yield step(block, EncodedBlock(np.append(ids, NO_WORD), np.append(counts, 0), ended, tokens.lengths + 1))
+            ids, counts = narrowed(np.append(ids, NO_WORD)), narrowed(np.append(counts, 0))
+            yield block.part, pack(*EncodedBlock(ids, counts, ended, tokens.lengths + 1)), block.doc_id, block.trains
 
         answers = exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents")))
-        return for_parts(assemble, schema, blocks.rows, answers)
+        rows = blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains")
+        return for_parts(assemble, f"{PARTS}, doc_id array<long>, trains array<boolean>", rows, answers)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwright.llm.katz import KatzModel
 from tests.llm.corpus import odd_rows, table, words_of
@@ -85,8 +86,21 @@ def test_scores_equal_the_textbook_recursion_when_hot_words_and_pairs_are_spread
         assert sum(probability(history[1 - order :], word) for word in [*counts, UNKNOWN]) == pytest.approx(1)
 
 
+def test_held_out_rows_are_scored_but_not_counted(spark):
+    texts = skewed_texts(3, 30)
+    probability, counts = textbook_model(texts[:20], 3)
+
+    model, scores = KatzModel.fit_and_score(table(spark, enumerate(texts)), F.col("doc_id") < 20, block_bytes=500)
+
+    expected = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in ngrams(text, 3)) for text in texts]
+    assert (model.smoothing.tokens, model.smoothing.distinct_words) == (counts.total(), len(counts))
+    assert [score for _, score in tuples(scores, "doc_id", "score")] == pytest.approx(expected, rel=1e-9)
+
+
 def test_empty_tables_can_be_fitted_and_scored(spark):
     nothing, blank = table(spark, []), table(spark, [(1, None)])
 
     assert tuples(KatzModel.fit(nothing).score(table(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
     assert KatzModel.fit(blank).score(nothing).count() == 0
+    assert KatzModel.fit_and_score(nothing, F.lit(True))[1].count() == 0
+    assert tuples(KatzModel.fit_and_score(blank, F.lit(False))[1]) == [(1, 1, 0, 0.0, 0.0)]
