@@ -166,14 +166,18 @@ class Store:
         return self.commit(Version(self.latest().number + 1, earlier.tables, notes))
 
     def compact(self) -> Version:
-        """Rewrite each table that has grown by appending into one folder, or one per label. Rows and notes stay."""
+        """Rewrite each table that has grown by appending into a single folder. Rows and notes stay the same.
+
+        Tables that the note ``by_label`` names keep one folder per label, because their job reads them that way.
+        """
         base, tables = self.latest(), {}
         for name, table in base.tables.items():
-            if len(table.folders) > 1 and "=" not in table.folders[0]:
+            if name in base.notes.get("by_label", ()):
+                if len(table.folders) > len(table.labels()):
+                    label = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+                    tables[name] = self.write_by(name, self.rows(table).withColumn("label", label), "label")
+            elif len(table.folders) > 1:
                 tables[name] = self.write(name, self.rows(table))
-            elif len(table.folders) > len(table.labels()):
-                label = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
-                tables[name] = self.write_by(name, self.rows(table).withColumn("label", label), "label")
         return self.commit(base.successor(tables, **base.notes)) if tables else base
 
     def unneeded_folders(self, keep_versions: int) -> list[str]:

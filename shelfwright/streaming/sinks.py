@@ -26,7 +26,8 @@ def commit_increments(rows: DataFrame, store: Store, prepare: Increment, every:
         base = store.latest()
         if batch_id > base.notes.get("batch_id", -1):
             version = prepare(batch, base)
-            store.commit(replace(version, notes={**version.notes, "batch_id": batch_id}))
+            by_label = [name for name, table in version.tables.items() if any("=" in one for one in table.folders)]
+            store.commit(replace(version, notes={**version.notes, "batch_id": batch_id, "by_label": by_label}))
 
     writer = rows.writeStream.foreachBatch(commit_once)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

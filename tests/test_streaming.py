@@ -109,6 +109,7 @@ def test_one_row_of_a_new_feed_rewrites_and_delists_nothing(spark, tmp_path):
 
     assert not read and store.version(3).tables[CATALOG] == store.version(2).tables[CATALOG]
     assert set(tuples(store.overview(), "price", "availability")) == {(17, "IN_STOCK")}
+    assert len(store.compact().tables[catalog.PENDING].part(day(18)).folders) == 1
     catalog.close_feeds(tree_frame(spark), store)
     assert tuples(store.overview().where("availability = 'IN_STOCK'"), "id") == [("1",), ("2",)]
 
