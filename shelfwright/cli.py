@@ -17,6 +17,7 @@ from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.plans.backfill import backfill, run_report
 from shelfwright.plans.exchange import export_catalog, upsert_records
 from shelfwright.plans.refresh import Safeguards, read_categories, refresh_from_files
+from shelfwright.plans.reload import reload_quarantine
 from shelfwright.plans.rollback import roll_back
 from shelfwright.registry import all_queries
 from shelfwright.session import build_session
@@ -44,10 +45,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or refresh the catalog from a complete product feed in CSV files."""
     safeguards = Safeguards(args.allow_bad_rows, args.max_delisted_share, args.allow_no_files)
-    options = _mapping_options(spark, args)
+    options = replace(_mapping_options(spark, args), keep_manual_fields=args.keep_manual_fields)
     _print(refresh_from_files(spark, args.products, args.categories, args.catalog, options, safeguards, args.feed_date))
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the rows that the last refresh set aside and that are good under repaired categories."""
+    options = replace(_mapping_options(spark, args), keep_manual_fields=args.keep_manual_fields)
+    _print(reload_quarantine(read_categories(spark, args.categories), CatalogStore(spark, args.catalog), options))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each feed of a Parquet archive that is newer than the catalog, as one version per feed."""
     store, history = CatalogStore(spark, args.catalog), spark.read.parquet(args.history)
@@ -137,9 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--max-delisted-share", type=float, default=1.0, help="refuse a feed that delists more")
     refresh.add_argument("--allow-no-files", action="store_true", help="take an empty folder for an empty feed")
     catch_up = add(_backfill, history="Parquet archive of feeds", categories=categories, catalog=catalog)
-    for command in (refresh, catch_up):
+    reload = add(_reload, categories=categories, catalog=catalog)
+    for command in (refresh, catch_up, reload):
         command.add_argument("--config", metavar="PATH", help="INI file that chooses tags, attributes and materials")
         command.add_argument("--available-time", action="store_true", help="copy date_published to availableTime")
+    for command in (refresh, reload):
+        command.add_argument("--keep-manual-fields", action="store_true", help="keep what no feed supplies")
+    for command in (refresh, catch_up):
         command.add_argument("--allow-bad-rows", action="store_true", help="quarantine bad rows instead of failing")
 
     add(_upsert, records="file or folder of JSON lines", catalog=catalog)

@@ -23,8 +23,8 @@ def assemble(fields: Mapping[str, Column]) -> Column:
     return F.struct(*[column(field.name, field.dataType) for field in CATALOG_SCHEMA])
 
 
-def normalized(product: str, finite: bool = False) -> Column:
-    """The product with null lists, at any depth, made empty. A null struct stays null.
+def normalized(product: str, finite: bool = False, field: str | None = None) -> Column:
+    """The product, or one ``field`` of it, with null lists, at any depth, made empty. A null struct stays null.
 
     With ``finite``, NaN and infinite numbers become null as well, because JSON cannot state them.
     """
@@ -38,14 +38,17 @@ def normalized(product: str, finite: bool = False) -> Column:
         if isinstance(kind, StructType):
             old = {field.name: f"{value}.{quote(field.name)}" for field in kind}
             new = {field.name: rewrite(old[field.name], field.dataType, depth) for field in kind}
-            pairs = ", ".join(f"{literal(name)}, {field}" for name, field in new.items())
+            pairs = ", ".join(f"{literal(name)}, {sql}" for name, sql in new.items())
             return value if new == old else f"if({value} is null, null, named_struct({pairs}))"
         if finite and isinstance(kind, DoubleType):
             return f"if(abs({value}) < double('inf'), {value}, null)"
         return value
 
+    value, kind = quote(product), CATALOG_SCHEMA
+    if field:
+        value, kind = f"{value}.{quote(field)}", kind[field].dataType
     # The cast makes every field nullable again; Arrow rejects a non-nullable list inside a null struct.
-    return F.expr(f"cast({rewrite(quote(product), CATALOG_SCHEMA, 0)} as {CATALOG_SCHEMA.simpleString()})")
+    return F.expr(f"cast({rewrite(value, kind, 0)} as {kind.simpleString()})")
 
 
 def delisted(product: str, when: str = "true") -> Column:

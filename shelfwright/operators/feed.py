@@ -1,14 +1,15 @@
 """Typing, checking and de-duplicating the rows of a product feed.
 
-A feed is a frame of text cells with a ``line_no`` of any sortable type. A null cell means ''. A product's
-*key* is the integer value of its code, so '007' and '7' are one product. A row is *good* if its key and
-inventory are integers, both its prices are numbers and all its category codes resolve.
+A feed is a frame of text cells with a ``line_no``: an integer, or a struct of ``file`` and ``record_no``. A null
+cell means ''. A product's *key* is the integer value of its code, so '007' and '7' are one product. A row is *good*
+if its key and inventory are integers, both its prices are numbers and all its category codes resolve.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwright.errors import CatalogError
 from shelfwright.functions import cells
@@ -65,6 +66,13 @@ def bad_rows(checked: DataFrame) -> DataFrame:
     return explained.drop(*[column for column in _ADDED_BY_CHECK if column != "product_key"])
 
 
+def source_place(feed: DataFrame) -> Column:
+    """A row's place as the catalog notes it: its ``source_file``, if it came from one, and its ``line_no`` there."""
+    if isinstance(feed.schema["line_no"].dataType, StructType):
+        return F.expr("struct(line_no.file as source_file, line_no.record_no as line_no)")
+    return F.expr("struct(string(null) as source_file, bigint(line_no) as line_no)")
+
+
 def first_listings(feed: DataFrame, *columns: str, per: Sequence[str] = (), **derived: Column) -> DataFrame:
     """The first row of each product, as its key ``id``, ``line_no``, the named ``columns`` and the ``derived`` ones.
 

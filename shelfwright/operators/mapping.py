@@ -7,6 +7,7 @@ from shelfwright.errors import UnknownColumns
 from shelfwright.functions import cells, fields, records
 from shelfwright.operators.feed import TYPED_COLUMNS
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
+from shelfwright.schema import CATALOG_FIELDS
 
 # Cells that the mapping needs only in their typed or resolved form.
 _SUPERSEDED_CELLS = ("productCode", "category", "categoryGallery", "salePrice", "listPrice", "inventory")
@@ -63,9 +64,21 @@ def product_fields(options: MappingOptions = DEFAULT_OPTIONS) -> dict[str, Colum
     }
 
 
-def product(options: MappingOptions = DEFAULT_OPTIONS) -> Column:
-    """The whole 32-field product for a good row of a checked feed."""
-    return records.assemble(product_fields(options))
+def manual_fields(options: MappingOptions = DEFAULT_OPTIONS) -> list[str]:
+    """The catalog fields that no feed supplies."""
+    supplied = product_fields(options)
+    return [name for name in CATALOG_FIELDS if name not in supplied]
+
+
+def product(options: MappingOptions = DEFAULT_OPTIONS, replacing: str | None = None) -> Column:
+    """The whole 32-field product for a good row of a checked feed.
+
+    If the options keep manual fields, they come from the struct column ``replacing``, which is null for a new product.
+    """
+    kept = {}
+    if replacing and options.keep_manual_fields:
+        kept = {name: records.normalized(replacing, field=name) for name in manual_fields(options)}
+    return records.assemble(product_fields(options) | kept)
 
 
 def map_products(checked: DataFrame, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfwright.functions import cells, records
 from shelfwright.functions.quoting import quote_all
 from shelfwright.operators import mapping
 from shelfwright.operators.catalog import stored_products, whole_product, with_key
+from shelfwright.operators.feed import source_place
 from shelfwright.operators.lookup import lookup, measure
 from shelfwright.operators.ranking import first_rows
 from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
@@ -60,14 +61,20 @@ def align(catalog: DataFrame, stored: Column, rows: DataFrame, incoming: Sequenc
 def winning_products(aligned: DataFrame, options: MappingOptions, *kept: str) -> DataFrame:
     """The ``product`` built from ``incoming``, or else the ``stored`` one, and the SQL columns ``kept``."""
     sides = aligned.selectExpr("incoming.*", "stored as _stored", f"struct({', '.join(kept)}) as _kept")
-    winner = F.when(F.expr("product_key is null"), records.normalized("_stored")).otherwise(mapping.product(options))
+    built = mapping.product(options, replacing="_stored")
+    winner = F.when(F.expr("product_key is null"), records.normalized("_stored")).otherwise(built)
     return sides.select(winner.alias("product"), "_kept.*")
 
 
 def merge_feed(catalog: DataFrame, checked: DataFrame, options: MappingOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The catalog after a complete, checked feed, as ``product``, ``action`` and ``previous_availability``."""
-    aligned = align(catalog, whole_product(), checked, mapping.mapping_inputs(options))
-    merged = winning_products(aligned, options, "action", "stored.availability as previous_availability")
+    """The catalog after a complete, checked feed.
+
+    The columns are ``product``, ``action``, ``previous_availability`` and the :func:`source_place` of the row loaded.
+    """
+    placed = checked.withColumn("_place", source_place(checked))
+    aligned = align(catalog, whole_product(), placed, [*mapping.mapping_inputs(options), "_place"])
+    place = [f"incoming._place.{name} as {name}" for name in ("source_file", "line_no")]
+    merged = winning_products(aligned, options, "action", "stored.availability as previous_availability", *place)
     return merged.withColumn("product", records.delisted("product", when="action = 'delisted'"))
 
 

@@ -29,6 +29,7 @@ class MappingOptions:
         searchable: Attribute columns whose text is searched.
         materials: Columns whose non-empty cells become materials.
         available_time: Whether ``date_published`` is copied, unparsed, into ``availableTime``.
+        keep_manual_fields: Whether a refresh leaves the stored values of the fields that no feed supplies.
         currency: Currency code of both prices.
         image_size: Height and width of the product picture, in pixels.
         root_code: The parent code that marks a category as a department.
@@ -45,6 +46,7 @@ class MappingOptions:
     image_size: int = 800
     root_code: str = "1"
     separator: str = " > "
+    keep_manual_fields: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, str | None]) -> MappingOptions:

@@ -62,6 +62,8 @@ def backfill(
     refresh had no date, nothing is loaded and CatalogError is raised, because any feed might be older than it.
     """
     require_cells(history, options)
+    if options.keep_manual_fields:
+        raise CatalogError("a backfill cannot keep manual fields; refresh with each feed instead")
     marks = feed_marks(store.base_for_batch_job())
     if marks["undated_feed"]:
         raise CatalogError("the last refresh has no feed date, so a backfill might undo it; repeat it with a date")

@@ -3,13 +3,18 @@
 Each works on a temporary store, so the inputs are never changed, and returns rows read back from that store.
 """
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwright.operators.catalog import with_key
+from shelfwright.operators.mapping import manual_fields
 from shelfwright.operators.taxonomy import resolve_tree
-from shelfwright.plans import exchange
+from shelfwright.options import MappingOptions
+from shelfwright.plans import exchange, fitting, reload
 from shelfwright.plans.backfill import backfill, run_report
 from shelfwright.plans.refresh import LENIENT, prepare_refresh, refresh, refresh_from_files
 from shelfwright.plans.replay import replay
@@ -17,7 +22,7 @@ from shelfwright.plans.rollback import roll_back
 from shelfwright.plans.tidy import tidy
 from shelfwright.schema import CATALOG_FIELDS
 from shelfwright.session import side_by_side
-from shelfwright.sources.catalog_store import CATALOG, CatalogStore
+from shelfwright.sources.catalog_store import CATALOG, OVERVIEW, QUARANTINE, CatalogStore
 from shelfwright.sources.file_archive import unpack
 from shelfwright.sources.json_lines import read_json_lines
 from shelfwright.sources.scratch import scratch_folder
@@ -61,6 +66,25 @@ def refresh_catalog_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.overview("action")
 
 
+def refresh_keeping_manual_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product, its ``action`` and its hand-entered fields after a refresh that leaves those fields alone."""
+    tables, options = Tables(spark, data_dir), MappingOptions(keep_manual_fields=True)
+    store = _adopting_store(tables)
+    refresh(tables["product_feed"], tables["category_feed"], store, options, LENIENT)
+    return store.overview("if(action = 'replaced', 'updated', action) as action", *manual_fields(options))
+
+
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product and its rows still waiting, after a refresh under the earlier tree and a reload under today's."""
+    tables = Tables(spark, data_dir)
+    store = _adopting_store(tables)
+    refresh(tables["product_feed"], tables["prior_categories"], store, safeguards=LENIENT)
+    reload.reload_quarantine(tables["category_feed"], store)
+    products = with_key(store.overview("if(action in ('inserted', 'replaced'), 'loaded', action) as action"))
+    waiting = store.read(QUARANTINE).groupBy("product_key").agg(F.count("*").alias("waiting_rows"))
+    return products.join(waiting, "product_key", "left").fillna(0, ["waiting_rows"]).drop("product_key")
+
+
 def refresh_catalog_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each archived feed in turn, where one bad row refuses its whole feed."""
     tables, store = Tables(spark, data_dir), CatalogStore.temporary(spark, "catalog")
@@ -95,6 +119,37 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CATALOG, exchange.upsert_records(tables["product_json"], store)).select(*CATALOG_FIELDS, "action")
 
 
+def publish_named_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of one table name see after a refresh, after an upsert, and after that upsert is undone."""
+    tables, store = Tables(spark, data_dir), CatalogStore.temporary(spark, "catalog")
+    name = f"catalog_{uuid.uuid4().hex}"
+
+    def seen(stage: str) -> DataFrame:
+        """A view is resolved when it is read, so the frame stays with the version of this moment."""
+        return spark.table(name).selectExpr(f"'{stage}' as stage", *OVERVIEW)
+
+    tables["stored_catalog"].createTempView(name)
+    store.adopt_table(name)
+    spark.catalog.dropTempView(name)
+    store.expose_as(name)
+    refreshed = refresh(tables["product_feed"], tables["category_feed"], store, safeguards=LENIENT)
+    stages = seen("refreshed")
+    exchange.upsert_records(tables["product_json"], store)
+    stages = stages.union(seen("upserted"))
+    store.restore(refreshed)
+    stages = stages.union(seen("restored"))
+    spark.sql(f"drop view {name}")
+    return stages
+
+
+def fit_catalog_to_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's tags, attributes and materials in a copy that keeps the limits, and whether they ``changed``."""
+    store = Store.temporary(spark, "fitted")
+    fitting.fit_to_limits(Tables(spark, data_dir)["stored_catalog"], store)
+    reported = store.read(fitting.FITTED).join(store.read(fitting.BROKEN_RULES), "id", "left")
+    return reported.selectExpr("id", "tags", "attributes", "materials", "rules is not null as changed")
+
+
 def catalog_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that today's refresh adds or changes in any field, so that only they need to be sent on."""
     tables = Tables(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.limits import LIMIT_RULES
 from shelfwright.functions.records import department_name
 from shelfwright.functions.rules import count_each, names_that_apply
 from shelfwright.operators.catalog import stored_products
@@ -11,21 +12,6 @@ from shelfwright.options import DEFAULT_OPTIONS, MappingOptions
 from shelfwright.sources.json_lines import parse_products
 from shelfwright.sources.scratch import checkpoint
 
-# What consumers of the catalog accept at most, in elements or characters, and the form of a filterable key.
-LIMIT_RULES = {
-    "tag_count": "size(tags) > 250",
-    "tag_length": "exists(tags, tag -> length(tag) > 1000)",
-    "attribute_count": "size(attributes) > 200",
-    "attribute_key": r"""exists(attributes, a ->
-        a.value.indexable and coalesce(a.key, '') not rlike r'\A[a-zA-Z0-9][a-zA-Z0-9_]*\z')""",
-    "text_count": "exists(attributes, a -> size(a.value.text) > 400)",
-    "text_empty": "exists(attributes, a -> exists(a.value.text, text -> coalesce(text, '') = ''))",
-    "text_length": "exists(attributes, a -> exists(a.value.text, text -> length(text) > 256))",
-    "number_count": "exists(attributes, a -> size(a.value.numbers) > 400)",
-    "material_count": "size(materials) > 20",
-    "material_length": "exists(materials, material -> length(material) > 128)",
-}
-
 CONTENT_GAPS = {
     "no_title": "coalesce(title, '') = ''",
     "no_description": "coalesce(description, '') = ''",

@@ -23,7 +23,9 @@ KEYLESS = "keyless"
 # What a replay or a stream notes beside each product: the first and last feed with a good row for it, and the line
 # and quantity of the row that it was built from. The quantity lets a late row undo a delisting.
 ORIGIN = record(first_feed=DateType(), last_feed=DateType(), line_no=INTEGER, feed_quantity=INTEGER)
-REMARKS = StructType([*record(action=TEXT, previous_availability=TEXT), *ORIGIN])
+REMARKS = StructType([*record(action=TEXT, previous_availability=TEXT, source_file=TEXT), *ORIGIN])
+
+OVERVIEW = ("id", "title", "categories", "priceInfo.price", "availability", "availableQuantity")
 
 _EXPORT_SCHEMA = TABLE_SCHEMAS["stored_catalog"]
 
@@ -68,15 +70,14 @@ class CatalogStore(Store):
 
     def overview(self, *remarks: str) -> DataFrame:
         """Each current product's title, breadcrumbs, price and stock, followed by the chosen remarks."""
-        fields = ("id", "title", "categories", "priceInfo.price", "availability", "availableQuantity")
-        return self.read(CATALOG).selectExpr(*fields, *remarks)
+        return self.read(CATALOG).selectExpr(*OVERVIEW, *remarks)
 
     def expose_as(self, view: str) -> None:
         """Publish the 32 catalog fields as a permanent SQL view, such as ``shop.catalog``, which follows every commit.
 
         The name is kept in the store, so jobs in later sessions move the view too.
         """
-        self._point(view, self.latest())
+        self._point(view, self.current())
         if not self._views().has(f"{view}.view"):
             self._views().create_text(f"{view}.view", "")
 
