@@ -34,6 +34,7 @@ _NAME_BUCKETS = 32
 _WORD_BUCKETS = 32
 _PATH_WIDTH = len(_SLOTS) + _NAME_BUCKETS
 _SHAPE_WIDTH = 14
+_TELLING_ON_FRAMES = sum(1 << slot for name, slot in _SLOTS.items() if name not in ("form", "named as furniture"))
 
 _EMBEDDED, _HIDDEN = 48, 24
 _LAYOUTS, _STEPS, _PAGES_PER_STEP, _RATE = 3_000, 600, 24, 0.01
@@ -96,11 +97,12 @@ def _paths(page: Page) -> Iterator[tuple[int, int]]:
     path: dict[Element | None, int] = {None: 0}
     for element in page.elements:
         bits = 1 << _SLOTS[element.tag] if element.tag in _SLOTS else 0
-        # Names on the whole page, such as "has-sidebar", say nothing about a block.
         for name in element.names if element.tag not in ("html", "body") else ():
             bits |= (name in FURNITURE_NAMES) << _SLOTS["named as furniture"]
             bits |= (name in ARTICLE_NAMES) << _SLOTS["named as article"]
             bits |= 1 << len(_SLOTS) + zlib.crc32(name.encode()) % _NAME_BUCKETS
+        if page.is_frame(element):
+            bits &= _TELLING_ON_FRAMES
         own[element], path[element] = bits, path[element.parent] | bits
     return ((path[block.element], own[block.element]) for block in page.blocks)
 
@@ -110,21 +112,14 @@ def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
     depth: dict[Element | None, int] = {None: 0}
     for element in page.elements:
         depth[element] = depth[element.parent] + 1
-    chars, linked = dict.fromkeys(depth, 0), dict.fromkeys(depth, 0.0)
-    for block in page.blocks:
-        chars[block.element] += len(block.text)
-        linked[block.element] += len(block.text) * block.linked
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-        linked[element.parent] += linked[element]
 
-    previous, titled = page.elements[0], False
+    previous, titled, total = page.elements[0], False, page.elements[0].chars
     for block in page.blocks:
         element, text = block.element, block.text
         up, down = previous, element
         while up is not down:
             up, down = (up.parent, down) if depth[up] > depth[down] else (up, down.parent)
-        parent = element.parent
+        parent = element.parent or element
         titled = titled or element.tag == "h1"
         yield (
             math.log(len(text)) / 3 - 1,
@@ -136,11 +131,8 @@ def _shapes(page: Page) -> Iterator[tuple[float, ...]]:
             min(depth[previous] - depth[up], 4) / 2,
             min(depth[element] - depth[up], 4) / 2,
             previous.parent is parent,
-            chars[up] / chars[None],
-            chars[element] / chars[None],
-            chars[parent] / chars[None],
-            chars[parent and parent.parent] / chars[None],
-            linked[parent] / chars[parent],
+            *(around.chars / total for around in (up, element, parent, parent.parent or parent)),
+            parent.linked_chars / parent.chars,
         )
         previous = element
 

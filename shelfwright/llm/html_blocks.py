@@ -32,12 +32,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the words of its class, id and role as ``names``."""
+    """An element with the words of its class, id and role as ``names``, and totals over all the text inside it."""
 
     tag: str
     names: tuple[str, ...] = ()
     parent: "Element | None" = None
     hidden: bool = False
+    chars: int = 0
+    linked_chars: float = 0
+    has_title: bool = False
 
 
 class Block(NamedTuple):
@@ -54,6 +57,10 @@ class Page(NamedTuple):
     elements: list[Element]
     blocks: list[Block]
 
+    def is_frame(self, element: Element) -> bool:
+        """Whether an element wraps the page, so that being a form or named "has-sidebar" says nothing of its text."""
+        return element.tag in ("html", "body") or (element.has_title and 2 * element.chars > self.elements[0].chars)
+
 
 def read_page(html: str) -> Page:
     """Any string is a page: stray end tags are ignored, and whatever is still open ends with the text."""
@@ -61,6 +68,13 @@ def read_page(html: str) -> Page:
     # Marked sections are the one construct at which the standard parser may raise. Browsers read them as comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
+    for block in reader.page.blocks:
+        block.element.chars += len(block.text)
+        block.element.linked_chars += len(block.text) * block.linked
+    for element in reader.page.elements[:0:-1]:
+        element.parent.chars += element.chars
+        element.parent.linked_chars += element.linked_chars
+        element.parent.has_title |= element.has_title or element.tag == "h1"
     return reader.page
 
 

@@ -42,10 +42,8 @@ def markup_labels(page: Page) -> list[bool] | None:
         for element in page.elements:
             inside[element] = inside[element.parent] or element.tag == container
             own_heading = inside[element] and "header" in (element.tag, *element.names)
-            named = element.tag not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(element.names)
-            furniture[element] = furniture[element.parent] or (
-                (named or element.tag in _FURNITURE_TAGS) and not own_heading
-            )
+            marked = element.tag in _FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
+            furniture[element] = furniture[element.parent] or (marked and not (own_heading or page.is_frame(element)))
         labels = [inside[block.element] and not furniture[block.element] for block in page.blocks]
         if any(labels):
             return labels

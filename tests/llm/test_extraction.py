@@ -27,6 +27,7 @@ LAYOUTS = {
     "cryptic": f"""<div class="x1">{LINKS}</div><div class="q7"><div class="zz">{ARTICLE}</div>
         <div class="k2"><h3>More</h3>{LINKS}</div></div><div class="p0">© 2020 The Daily. {LINKS}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>© 2020 The Daily</table>",
+    "framed": f"<form><div class='with-sidebar'><div>{ARTICLE}</div><div id='sidebar'>{REMARK}</div></div></form>",
     "bare": ARTICLE,
 }
 
