@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.documents import row_key, unused_name, word_count
 from shelfwright.llm.running_totals import running_totals
 from shelfwright.llm.workspace import Stored
+from shelfwright.operators.lookup import lookup, measure
 
 # Adds a ``weight`` to a frame with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -73,7 +74,9 @@ class Mix:
         sources = running_totals(sources, [F.col("source")], source_end=F.col("source_size"))
         shuffled = [F.col("source"), F.xxhash64("identity", F.lit(seed)), F.col("identity")]
         lined_up = running_totals(sized, shuffled, end=F.col("size"), ticket=F.lit(1))
-        queue = lined_up.join(sources.withColumnRenamed("source", "named"), F.expr("source <=> named"), "left")
+        # Inside a struct, null equals null.
+        by_origin = measure(sources.withColumn("origin", F.struct("source")).drop("source"))
+        queue = lookup(lined_up.withColumn("origin", F.struct("source")), by_origin, "origin")
 
         copies = (
             queue.where("size > 0 and weight > 0")
