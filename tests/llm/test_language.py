@@ -30,7 +30,8 @@ def test_the_automaton_finds_the_longest_matches():
 
         phrases, unknown = CrossParser(pa.array(texts)).count(suffix_automaton(sample.encode()))
 
-        assert list(zip(phrases, unknown)) == [parsed_by_substring_search(one.encode(), sample.encode()) for one in texts]
+        expected = [parsed_by_substring_search(text.encode(), sample.encode()) for text in texts]
+        assert list(zip(phrases, unknown)) == expected
 
 
 def test_held_out_documents_are_identified(spark, samples):

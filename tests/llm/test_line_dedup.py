@@ -28,7 +28,7 @@ def test_a_cuckoo_filter_finds_what_it_holds_and_forgets_what_is_removed():
 
 def test_the_query_matches_its_sql_on_edge_cases(spark, tmp_path):
     spellings = [FOOTER, f" {FOOTER.upper()}\r", f"\x0b{FOOTER}\t", f"{FOOTER}\n{FOOTER}", f"{FOOTER} ", FOOTER]
-    rows = [(doc_id, f"{prose(doc_id, 9)}\n{line}\n\n{'é' * 39}\n{'ü' * 40}\n") for doc_id, line in enumerate(spellings)]
+    rows = [(doc, f"{prose(doc, 9)}\n{line}\n\n{'é' * 39}\n{'ü' * 40}\n") for doc, line in enumerate(spellings)]
     rows += [(doc_id, "x" * 50) for doc_id in (20, 21, 22, 23, 23, None)] + [(-1, FOOTER), (None, FOOTER), *odd_rows()]
     folder = write(tmp_path, documents=arrow(rows))
 
