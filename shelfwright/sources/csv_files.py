@@ -5,7 +5,7 @@ quotes; elsewhere a quote is plain text, as a backslash always is. Records end w
 lines are skipped. Nothing is trimmed or converted.
 
 Spark's reader does the parsing, one task per file. It would bind all files by one header, so cells are read by
-position, and a survey of the files tells each record where its own header puts the wanted columns. Only the survey's
+position, and a first pass tells each record where its own header puts the wanted columns. Only that pass's
 one row per file is shuffled.
 """
 
@@ -57,7 +57,7 @@ def read_csv(
     """
     delicate = _files_with_quoted_cr(spark, location)
     width = len(columns) + _SPARE_CELLS
-    while (files := _survey(records := _records(spark, location, width, delicate), columns, width)).metrics["wider"]:
+    while (files := _outline(records := _records(spark, location, width, delicate), columns, width)).metrics["wider"]:
         width *= 4
     if not files.metrics["rows"] and required != "in no file" and not allow_no_files:
         raise NoFiles(location, columns)
@@ -65,7 +65,7 @@ def read_csv(
     _check_headers(lacking, files.metrics["rows"], required)
 
     # Places depend on how Spark groups files into tasks, which is the same in both passes unless settings change.
-    moved = "raise_error('the files or the settings for reading them changed after their survey')"
+    moved = "raise_error('the files or the settings for reading them changed after the first pass')"
     record_no = f"if(place between header_place and last_place, place - header_place, {moved}) as record_no"
     bound = [f"coalesce(get(cells, position_{index}), '') as {quote(name)}" for index, name in enumerate(columns)]
     return lookup(records, files, "file").where("place != header_place").selectExpr("file", record_no, *bound)
@@ -139,7 +139,7 @@ def _records(spark: SparkSession, location: Location, width: int, delicate: list
     return records.unionByName(texts.where(F.col("file").isin(delicate)).mapInArrow(parse, _RECORDS))
 
 
-def _survey(records: DataFrame, columns: Sequence[str], width: int) -> Measured:
+def _outline(records: DataFrame, columns: Sequence[str], width: int) -> Measured:
     """Per file, the places of its header and of its last record, and each column's position, or -1."""
     names = ", ".join(map(literal, columns))
     # Every record is a candidate for the header. Positions are worked out only for those that name a column.

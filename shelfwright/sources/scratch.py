@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Callable
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise CatalogError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfwright-")
+        folder = Folder(spark, Path(tempfile.gettempdir()).as_uri()).create_temporary("shelfwright")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
