@@ -42,7 +42,7 @@ class NeighbourIndex:
     graph: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, degree: int = 32, max_passes: int = 12, part_values: int = 1 << 18) -> Self:
+    def build(cls, vectors: DataFrame, degree: int = 48, max_passes: int = 12, part_values: int = 1 << 18) -> Self:
         """Link every vector to about its ``degree`` nearest. A part of the graph holds ``part_values`` components."""
         usable = _usable(vectors)
         nodes = _numbered(usable.drop("vec_id").dropDuplicates(["digest"]), "node")
@@ -58,7 +58,7 @@ class NeighbourIndex:
         members = Stored(usable.select("vec_id", "digest").distinct()).rows
         return cls(shape, dimensions, members, nodes, shape.run(first, max_passes) if count else first)
 
-    def search(self, queries: DataFrame, count: int = 5, width: int = 64, skip_own_id: bool = False) -> DataFrame:
+    def search(self, queries: DataFrame, count: int = 5, width: int = 96, skip_own_id: bool = False) -> DataFrame:
         """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         ``queries`` is a table like the indexed one, under the same rules. A wider beam finds more. A query that is in
