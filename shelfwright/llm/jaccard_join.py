@@ -5,7 +5,7 @@ region is divided again until it is small enough to be joined directly (Jacox an
 Joins", 2008). Spark does the dividing while a region is too large for a task, and the task goes on from there.
 
 Pivots alone cannot separate unrelated texts, which are all at distance 1 from each other. So the first regions are
-neighbourhoods that no link can leave: sets that are connected through their rarest shingles. Equal sets enter once.
+neighbourhoods that no link can leave: sets that are connected through their rarest shingles. Copies enter once.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,6 @@ from shelfwright.llm.token_blocks import BLOCK_BYTES
 from shelfwright.llm.voronoi import PIVOTS, Sets, join_region, merge_linked, regions
 from shelfwright.llm.workspace import Stored
 from shelfwright.operators.chains import connected_components
-from shelfwright.operators.ranking import top_rows
 
 _MEMBERS = "region long, node long, copies long, size long, elements binary, resides boolean, visits boolean"
 _SET_COLUMNS = ["node", "copies", "size", "elements"]
@@ -87,26 +86,30 @@ class JaccardJoin:
         return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key).drop(key)
 
     def _divide(self, members: DataFrame) -> DataFrame:
-        """Divide regions until they fit a task or stop shrinking. Adds each final region's number of ``lanes``."""
-        current = Stored(members.withColumn("pairs_before", F.lit(float("inf")))).rows
+        """Divide regions until their residents fit a task, or dividing stops shedding visitors.
+
+        Adds the number of task loads that each final region has of residents (``down``) and visitors (``across``).
+        """
+        current = Stored(members.withColumn("visitors_before", F.lit(float("inf")))).rows
         final = []
         while True:
             loads = current.groupBy("region").agg(
-                F.expr("double(count_if(resides)) * count_if(visits) as pairs"),
-                F.max("pairs_before").alias("pairs_before"),
-                self._lanes().alias("lanes"),
+                F.expr("double(count_if(visits)) as visitors"),
+                F.max("visitors_before").alias("visitors_before"),
+                self._loads("resides").alias("down"),
+                self._loads("visits").alias("across"),
             )
-            worth_dividing = "lanes > 1 and pairs < 0.8 * pairs_before as open"
-            loads = Stored(loads.where("pairs > 0").selectExpr("region", "pairs", "lanes", worth_dividing)).rows
-            sized = current.drop("pairs_before").join(loads, "region")
+            worth_dividing = F.expr("down > 1 and visitors < 0.9 * visitors_before")
+            loads = Stored(loads.where("down > 0").withColumn("open", worth_dividing).drop("visitors_before")).rows
+            sized = current.drop("visitors_before").join(loads, "region")
             final.append(sized.where("not open"))
             if loads.where("open").isEmpty():
                 return reduce(DataFrame.unionByName, final)
-            current = Stored(self._split(sized.where("open"))).rows
+            current = Stored(self._split(Stored(sized.where("open")).rows)).rows
 
-    def _lanes(self) -> Column:
-        by_shingles = F.sum(F.length("elements") / 8) / self.task_shingles
-        return F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / self.task_sets, by_shingles)))
+    def _loads(self, role: str) -> Column:
+        sets, shingles = F.count_if(role), F.sum(F.when(F.col(role), F.length("elements") / 8))
+        return F.least(sets, F.ceil(F.greatest(sets / self.task_sets, shingles / self.task_shingles)))
 
     def _split(self, members: DataFrame) -> DataFrame:
         """One level of division. Each lane of a region gets the same pivots and places its own members."""
@@ -115,24 +118,26 @@ class JaccardJoin:
         def place(pivots: pa.Table, lane: pa.Table) -> pa.Table:
             rows, numbers, resides, visits = [], [], [], []
             if len(lane):
-                candidates = _sets(pivots.sort_by("rank"))
+                candidates = _sets(pivots.sort_by("slot"))
                 for number, own, guests in regions(_sets(lane), *_roles(lane), candidates, percent):
                     present = np.flatnonzero(own | guests)
                     rows += present.tolist()
                     numbers += [number] * len(present)
                     resides += own[present].tolist()
                     visits += guests[present].tolist()
-            placed = lane.select(["region", *_SET_COLUMNS, "pairs"]).take(pa.array(rows, pa.int64()))
+            placed = lane.select(["region", *_SET_COLUMNS, "visitors"]).take(pa.array(rows, pa.int64()))
             placed = placed.append_column("resides", pa.array(resides, pa.bool_()))
             placed = placed.append_column("visits", pa.array(visits, pa.bool_()))
             return placed.append_column("number", pa.array(numbers, pa.int64()))
 
-        candidates = top_rows(members.where("resides"), ["region"], "xxhash64(region, node)", PIVOTS)
-        copies = Stored(candidates).rows.selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
-        lanes = members.selectExpr("*", "pmod(xxhash64(node), lanes) as lane")
+        slot = F.pmod(F.xxhash64("region", "node"), F.lit(PIVOTS)).alias("slot")
+        drawn = F.expr("min_by(struct(size, elements), xxhash64(node, region)) as drawn")
+        candidates = Stored(members.where("resides").groupBy("region", "across", slot).agg(drawn)).rows
+        copies = candidates.selectExpr("region", "slot", "drawn.*", "explode(sequence(0, across - 1)) as lane")
+        lanes = members.selectExpr("*", "pmod(xxhash64(node), across) as lane")
         meeting = copies.groupBy("region", "lane").cogroup(lanes.groupBy("region", "lane"))
-        placed = meeting.applyInArrow(place, f"{_MEMBERS}, pairs double, number long")
-        kept = [*_SET_COLUMNS, "resides", "visits", "pairs as pairs_before"]
+        placed = meeting.applyInArrow(place, f"{_MEMBERS}, visitors double, number long")
+        kept = [*_SET_COLUMNS, "resides", "visits", "visitors as visitors_before"]
         return placed.selectExpr("xxhash64(region, number) as region", *kept)
 
     def _join(self, members: DataFrame) -> DataFrame:
@@ -153,13 +158,14 @@ class JaccardJoin:
                 merge_linked(roots, residents[left], visitors[right])
             return pa.table({"node": nodes, "root": nodes[roots], "links": links})
 
-        across = "if(resides, sequence(lane * lanes, lane * lanes + lanes - 1), array())"
-        down = "if(visits, sequence(lane, lanes * lanes - 1, lanes), array())"
+        whole_row = "if(resides, sequence(own_row * across, own_row * across + across - 1), array())"
+        whole_column = "if(visits, sequence(own_column, down * across - 1, across), array())"
         cells = (
-            members.selectExpr("*", "pmod(xxhash64(node), lanes) as lane")
-            .selectExpr("*", f"explode(array_union({across}, {down})) as cell")
-            .withColumn("resides", F.expr("resides and cell div lanes = lane"))
-            .withColumn("visits", F.expr("visits and cell % lanes = lane"))
+            members.withColumn("own_row", F.expr("pmod(xxhash64(node), down)"))
+            .withColumn("own_column", F.expr("pmod(xxhash64(node), across)"))
+            .selectExpr("*", f"explode(array_union({whole_row}, {whole_column})) as cell")
+            .withColumn("resides", F.expr("resides and cell div across = own_row"))
+            .withColumn("visits", F.expr("visits and cell % across = own_column"))
             .select("region", "cell", *_SET_COLUMNS, "resides", "visits")
         )
         return cells.groupBy("region", "cell").applyInArrow(join, "node long, root long, links long")

@@ -22,9 +22,10 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     """Count in how many rows each shingle occurs, and describe each row's set in the light of these counts.
 
     Every row gets its ``row_key``, ``doc_id`` and set ``size``. A row that shares less than ``percent`` of its
-    shingles with the whole corpus cannot share that much with one partner, and gets nothing else. The others get a
-    ``digest`` of the set, its shared ``elements`` as 64-bit hashes, and the ``rarest`` of these: so many that any
-    two linked sets have one in common. Of equal sets in one block, only the first carries the last two columns.
+    shingles with the whole corpus cannot share that much with one partner, and gets nothing else. The others get their
+    shared ``elements`` as 64-bit hashes, and the ``rarest`` of these: so many that any two linked sets have one in
+    common. Rows with the same ``digest`` are linked to each other and to the same other rows. They are copies, or
+    differ only in a few shingles of their own, such as a time stamp. Only the first in a block carries the elements.
     """
     blocks = TokenBlocks.of(keyed_texts(docs), block_bytes)
     exchange = Exchange(blocks.count)
@@ -65,9 +66,13 @@ def _describe(words: int, percent: int, block: Part, inbox: Inbox) -> Iterator[t
         needed = -(-percent * size // 100)
         if not size or shared < needed:
             yield *head, None, None, None
-        elif (digest := xxhash.xxh3_128_digest(elements)) in described:
+            continue
+        common = elements[counts > 1]
+        links_its_like = 100 * shared >= percent * (2 * size - shared)
+        digest = xxhash.xxh3_128_digest(common if links_its_like else elements, seed=size)
+        if digest in described:
             yield *head, digest, None, None
         else:
             described.add(digest)
             rarest = elements[np.argsort(counts, kind="stable")[size - shared : size - needed + 1]]
-            yield *head, digest, elements[counts > 1].tobytes(), rarest.view(np.int64)
+            yield *head, digest, common.tobytes(), rarest.view(np.int64)

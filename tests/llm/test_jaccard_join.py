@@ -30,7 +30,7 @@ def all_pairs(rows):
 
 
 def related_texts():
-    """A sliding chain, a dense family with copies, texts at and just below the threshold, and short texts."""
+    """A sliding chain, a dense family, texts at and just below the threshold, stamped copies, and short texts."""
     dice, long = random.Random(7), [f"u{number}" for number in range(400)]
     chain = [" ".join(long[start : start + 60]) for start in sorted(dice.sample(range(300), 70))]
     family = []
@@ -40,7 +40,8 @@ def related_texts():
             words[dice.randrange(120)] = f"edit{dice.randrange(3)}"
         family.append(" ".join(words))
     borderline = [" ".join(f"{name}{word}" for word in range(size)) for name, size in zip("aabb", (14, 12, 14, 11))]
-    return [*chain, *family, *borderline, "One two", "one\tTWO ", "one two three", "É", "é", prose(1, 30)]
+    stamped = [f"{prose(size, size)} {size}at{stamp} {size}by{stamp}" for size in (14, 40) for stamp in range(4)]
+    return [*chain, *family, *borderline, *stamped, "One two", "one\tTWO ", "one two three", "É", "é", prose(1, 30)]
 
 
 @pytest.mark.parametrize("limits", [{}, {"task_sets": 25, "block_bytes": 8_000}], ids=["one task", "divided by Spark"])
