@@ -56,11 +56,11 @@ class TokenBlocks:
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Large batches cut and small ones joined, so that a task's blocks hold between half and all of the limit."""
+    """Large batches cut and small ones joined, so that blocks come close to the limit."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
-        if 2 * sum(held.nbytes for held in waiting) >= block_bytes:
+        if sum(held["text"].nbytes for held in waiting) >= 0.85 * block_bytes:
             rows, waiting = pa.concat_batches(waiting), []
             yield from (rows[portion] for portion in portions(rows["text"], block_bytes))
     if waiting:

@@ -65,11 +65,17 @@ def gram_buckets(characters: np.ndarray, sizes: range, bits: int) -> Iterator[tu
 
 
 def portions(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Cut a batch into about equal slices of at most ``limit`` bytes plus one text. No text is ever cut."""
+    """Cut a batch into about equal slices of at most ``limit`` bytes plus one text. No text is ever cut.
+
+    Afterwards Arrow is asked to give back what it no longer uses, which would otherwise be lost to NumPy for as long
+    as the worker lives.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
     total = max(1, int(sizes.sum()))
     numbers = (np.cumsum(sizes) - sizes) * -(-total // limit) // total
-    return (slice(*bounds) for bounds in pairwise([*np.flatnonzero(run_starts(numbers)).tolist(), len(texts)]))
+    for start, end in pairwise([*np.flatnonzero(run_starts(numbers)).tolist(), len(texts)]):
+        yield slice(start, end)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], result_type: str, limit: int) -> Column:

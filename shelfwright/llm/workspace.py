@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.sources.scratch import scratch_folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the JVM's heap, and by default may reach 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+}
 
 # Rows may hold megabytes each. Small row groups, checked after every row, bound the memory of writers and readers.
 _WIDE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
@@ -22,7 +26,7 @@ class Stored:
     def __init__(self, frame: DataFrame):
         self._spark = frame.sparkSession
         self._folder = f"{scratch_folder(self._spark, 'table')}/rows"
-        with _freeing_shuffles(self._spark):
+        with _frugal_settings(self._spark):
             frame.write.options(**_WIDE_ROWS).parquet(self._folder)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
 
@@ -40,10 +44,12 @@ class Stored:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
