@@ -23,7 +23,6 @@ from shelfwright.llm.documents import unused_name, with_fields
 from shelfwright.llm.tokens import as_bytes, map_texts, utf8_bytes
 from shelfwright.llm.workspace import Stored
 from shelfwright.operators.lookup import lookup, measure
-from shelfwright.operators.ranking import top_rows
 from shelfwright.session import BROADCAST_BYTES, setting
 
 UNDETERMINED = "und"
@@ -51,10 +50,11 @@ class LanguageModel:
         """
         labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        # Choosing among distinct hashes keeps a much-copied text from filling the sample.
+        # Each slot takes its smallest hash. That needs no sort, and a much-copied text fills only one slot.
         hashed = usable.withColumn("draw", F.xxhash64("text"))
-        chosen = top_rows(hashed.select("lang", "draw").distinct(), ["lang"], "draw", max_documents)
-        sample = lookup(hashed, measure(chosen.drop("rank")), ["lang", "draw"], "left_semi").distinct()
+        slots = hashed.groupBy("lang", F.pmod("draw", F.lit(max_documents)))
+        chosen = slots.agg(F.min("draw").alias("draw")).select("lang", "draw")
+        sample = lookup(hashed, measure(chosen), ["lang", "draw"], "left_semi").distinct()
         schema = "lang string, length long, edges binary"
         automata = Stored(sample.groupBy("lang").applyInArrow(lambda own: _build(own, sample_bytes), schema)).rows
         size = automata.agg(F.sum(F.length("edges"))).first()[0] or 0
