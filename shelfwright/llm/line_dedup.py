@@ -8,7 +8,7 @@ through are looked up in the exact table. Texts are never changed in place: dele
 brings back the lines that were dropped on their account.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -36,6 +36,8 @@ _TABLES = {
 _LINES = "row_key string, doc_id long, line int, key binary"
 _PORTION_BYTES = 8 << 20
 
+_Lines = pa.Table | pa.RecordBatch
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -114,7 +116,7 @@ class LineIndex:
         The counts are ``n_lines``, taken before dropping, and ``n_dropped``. Lines end at ``\\n``. A null or empty
         text is one empty line and stays as it is. A text that loses all its lines becomes empty.
         """
-        suspects = Stored(self._past_filters(_long_lines(docs, self.rule.min_chars))).rows
+        suspects = Stored(self._suspect_lines(docs)).rows
         repeated = measure(self._repeated(self.counts).select("key", "keeper"))
         doomed = lookup(suspects, repeated, "key", "inner").where("not doc_id <=> keeper")
         dropped = unused_name(docs)
@@ -151,27 +153,26 @@ class LineIndex:
         overflowed = _placed(repeated, self.shards).join(updated.where("slots is null"), "shard", "left_semi")
         return replace(changed, filters=updated.where("slots is not null").unionByName(Stored(_built(overflowed)).rows))
 
-    def _past_filters(self, lines: DataFrame) -> DataFrame:
-        """The lines whose key may be repeated. The filters come to the lines if they are small enough together."""
-        spark = lines.sparkSession
-        placed = _placed(lines, self.shards)
+    def _suspect_lines(self, docs: DataFrame) -> DataFrame:
+        """The lines whose key may be repeated. The filters come to the texts if they are small enough together."""
+        spark, shards = docs.sparkSession, self.shards
         if (self.filters.agg(F.sum(F.length("slots"))).first()[0] or 0) <= setting(spark, BROADCAST_BYTES):
             shared = spark.sparkContext.broadcast(dict(self.filters.collect()))
-            return placed.mapInArrow(lambda batches: (_probe(shared.value, batch) for batch in batches), _LINES)
+            return _long_lines(docs, self.rule.min_chars, lambda lines: _probe(shared.value, shards, lines))
 
         # Otherwise lines go to their shard. A shard with many lines is served in several lanes, each with a copy.
-        placed = Stored(placed).rows
+        placed = Stored(_placed(_long_lines(docs, self.rule.min_chars), shards).drop("hash")).rows
         tasks_needed = F.ceil(F.count("*") / setting(spark, ROWS_PER_TASK))
         lanes = measure(placed.groupBy("shard").agg(tasks_needed.alias("lanes")))
         queued = lookup(placed, lanes, "shard").withColumn("lane", F.expr("pmod(xxhash64(row_key, line), lanes)"))
         copies = lookup(self.filters, lanes, "shard", "inner")
         copies = copies.selectExpr("*", "explode(sequence(0, lanes - 1)) as lane")
         meeting = Stored(copies).rows.groupBy("shard", "lane").cogroup(queued.groupBy("shard", "lane"))
-        return meeting.applyInArrow(lambda own, rows: _probe(_by_shard(own), rows), _LINES)
+        return meeting.applyInArrow(lambda own, rows: _probe(_by_shard(own), shards, rows), _LINES)
 
 
-def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The ``key`` and the number, from 0, of every ``line`` that is long enough to count."""
+def _long_lines(docs: DataFrame, min_chars: int, sieve: Callable[[_Lines], _Lines] = lambda lines: lines) -> DataFrame:
+    """The ``key`` and the number, from 0, of every ``line`` that is long enough to count and passes the sieve."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[portion] for batch in batches for portion in portions(batch["text"], _PORTION_BYTES)):
@@ -181,15 +182,15 @@ def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             numbers = pa.array(places(pc.list_value_length(lists).to_numpy()), pa.int32()).filter(long)
             keys = pa.array(map(xxhash.xxh3_128_digest, as_bytes(lines.filter(long))), pa.binary())
             holders = rows.select(["row_key", "doc_id"]).take(pc.list_parent_indices(lists).filter(long))
-            yield holders.append_column("line", numbers).append_column("key", keys)
+            yield sieve(holders.append_column("line", numbers).append_column("key", keys))
 
     return keyed_texts(docs).mapInArrow(split, _LINES)
 
 
 def _placed(keys: DataFrame, shards: int) -> DataFrame:
-    """Add each key's ``shard`` and the independent ``hash`` by which that shard's filter knows it."""
-    shard = F.pmod(F.xxhash64("key", F.lit("shard")), F.lit(shards))
-    return keys.withColumns({"shard": shard, "hash": F.shiftrightunsigned(F.xxhash64("key"), 1)})
+    """Add each key's ``shard``, and the ``hash`` by which that shard's filter knows it: 60 bits of either half."""
+    first, second = (F.expr(f"bigint(conv(substr(hex(key), {start}, 15), 16, 10))") for start in (1, 17))
+    return keys.withColumns({"shard": first % shards, "hash": second})
 
 
 def _built(placed: DataFrame) -> DataFrame:
@@ -214,8 +215,9 @@ def _by_shard(filters: pa.Table) -> dict[int, bytes]:
     return dict(zip(filters["shard"].to_pylist(), filters["slots"].to_pylist()))
 
 
-def _probe(filters: dict[int, bytes], lines: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
-    shards, hashes = lines["shard"].to_numpy(), lines["hash"].to_numpy()
+def _probe(filters: dict[int, bytes], shard_count: int, lines: _Lines) -> _Lines:
+    halves = (np.frombuffer(b"".join(as_bytes(lines["key"])), ">u8") >> 4).astype(np.int64)
+    shards, hashes = halves[0::2] % shard_count, halves[1::2]
     order = np.argsort(shards)
     passed = np.zeros(len(lines), bool)
     for rows in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
