@@ -23,7 +23,6 @@ from shelfwright.llm.documents import unused_name, with_fields
 from shelfwright.llm.tokens import as_bytes, map_texts, utf8_bytes
 from shelfwright.llm.workspace import Stored
 from shelfwright.operators.lookup import lookup, measure
-from shelfwright.session import BROADCAST_BYTES, setting
 
 UNDETERMINED = "und"
 
@@ -32,6 +31,8 @@ STRETCH = 1024
 
 _LETTER = r"\p{L}"
 _PASSAGE_BYTES = 256
+# A suffix automaton has at most three edges per byte of its text, and an edge is three 32-bit numbers.
+_AUTOMATON_BYTES_PER_BYTE = 36
 _PORTION_BYTES = 4 << 20
 
 
@@ -42,24 +43,26 @@ class LanguageModel:
     automata: list[dict[str, Any]]
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_documents: int = 500, sample_bytes: int = 1 << 16) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, max_documents: int = 500, sample_bytes: int = 1 << 16, model_bytes: int = 128 << 20
+    ) -> "LanguageModel":
         """Build one automaton per ``lang`` from ``sample_bytes`` of text out of at most ``max_documents`` documents.
 
         Documents are chosen by a hash of their text. Rows with a null language or no letter teach nothing, and
-        repeated passages count once. Raises ValueError if the automata together exceed the broadcast limit.
+        repeated passages count once. Every language is learned, however many there are: they share ``model_bytes``,
+        the bound on what is sent to each executor, equally, and a sample is no longer than fits that share.
         """
         labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         # Each slot takes its smallest hash. That needs no sort, and a much-copied text fills only one slot.
         hashed = usable.withColumn("draw", F.xxhash64("text"))
         slots = hashed.groupBy("lang", F.pmod("draw", F.lit(max_documents)))
-        chosen = slots.agg(F.min("draw").alias("draw")).select("lang", "draw")
-        sample = lookup(hashed, measure(chosen), ["lang", "draw"], "left_semi").distinct()
+        chosen = measure(slots.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+        languages = max(1, chosen.frame.select("lang").distinct().count())
+        length = max(1, min(sample_bytes, model_bytes // (languages * _AUTOMATON_BYTES_PER_BYTE)))
+        sample = lookup(hashed, chosen, ["lang", "draw"], "left_semi").distinct()
         schema = "lang string, length long, edges binary"
-        automata = Stored(sample.groupBy("lang").applyInArrow(lambda own: _build(own, sample_bytes), schema)).rows
-        size = automata.agg(F.sum(F.length("edges"))).first()[0] or 0
-        if size > setting(docs.sparkSession, BROADCAST_BYTES):
-            raise ValueError(f"the automata take {size} bytes; lower sample_bytes or raise {BROADCAST_BYTES}")
+        automata = Stored(sample.groupBy("lang").applyInArrow(lambda own: _build(own, length), schema)).rows
         return cls([row.asDict() for row in sorted(automata.collect())])
 
     def identify(self, docs: DataFrame) -> DataFrame:

@@ -55,6 +55,19 @@ def test_odd_rows_ties_and_rejections(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,), (9004,), (9004,), (9004,), (9006,)]
 
 
+def test_hundreds_of_languages_share_the_bound_on_the_models_size(spark):
+    def text(seed, language):
+        # Each language is made up for the test, with three letters of its own.
+        return "".join(chr(0x4E00 + 3 * language + letter) for letter in random.Random(seed).choices(range(3), k=400))
+
+    training, unseen = ([(number, text(seed, number), f"l{number}") for number in range(200)] for seed in (0, 1))
+
+    model = LanguageModel.fit(table(spark, training), model_bytes=1 << 21)
+
+    assert sum(len(automaton["edges"]) for automaton in model.automata) <= 1 << 21
+    assert tuples(model.identify(table(spark, unseen)), "doc_id", "lang_pred") == [row[::2] for row in unseen]
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(table(spark, []))
 
