@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from shelfwright.llm import queries
+from shelfwright.llm.documents import read_table
 from shelfwright.llm.neighbours import NeighbourIndex
 from tests.llm.corpus import table
 from tests.support import tuples
@@ -26,6 +28,19 @@ def test_new_queries_reach_their_neighbours_from_random_entries(spark):
     assert [row[3] for row in found] == pytest.approx([cosines[query, vec_id] for query, _, vec_id, _ in found], 1e-12)
 
 
+def test_the_production_settings_find_nearly_all_true_neighbours_of_the_samples(spark, samples):
+    folder = str(samples / "sf0.1")
+    ids, vectors = map(np.array, zip(*tuples(read_table(spark, folder, "embeddings"), "vec_id", "embedding")))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = ids % 50 == 0
+    cosines = np.where(ids[asked, None] == ids, -np.inf, vectors[asked] @ vectors.T)
+    nearest = {(query, vec_id) for query, own in zip(ids[asked], ids[np.argsort(-cosines)[:, :5]]) for vec_id in own}
+
+    found = tuples(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")
+
+    assert len(found) == len(nearest) and len(nearest.intersection(found)) >= 0.98 * len(nearest)
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable, -10), (None, [1.0, 0.0]), *((vec_id, [1.0, 0.0]) for vec_id in range(10, 300))]

@@ -1,14 +1,22 @@
-"""The five stages together, on a corpus with one planted case for each."""
+"""The five stages together on a corpus with one planted case for each, and one by one on odd rows."""
+
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, arrow, odd_rows, prose, table, write
+from tests.llm.corpus import CLASHING, arrow, odd_rows, prose, table, words_of, write
+from tests.support import tuples
 
 FOOTER = "The rest of this story is for subscribers only"
 
 
+def benchmark():
+    return arrow([(1, prose(99, 20))], "item_id long, text string")
+
+
 def run(spark, folder, rows):
-    benchmark = arrow([(1, prose(99, 20))], "item_id long, text string")
-    return corpus_pipeline.run(spark, write(folder, documents=table(spark, rows).toArrow(), benchmark=benchmark))
+    return corpus_pipeline.run(spark, write(folder, documents=table(spark, rows).toArrow(), benchmark=benchmark()))
 
 
 def test_every_stage_removes_its_case_and_nothing_else(spark, tmp_path):
@@ -25,3 +33,23 @@ def test_every_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert run(spark, tmp_path, []).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_known_languages, [row for row in odd_rows() if words_of(row[1])]),
+        (corpus_pipeline.drop_repeated_lines, odd_rows()),
+        (corpus_pipeline.drop_near_duplicates, set(odd_rows())),
+        (corpus_pipeline.drop_contaminated, odd_rows()),
+        (corpus_pipeline.mix_sources, [row for row in odd_rows() if words_of(row[1])]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path, stage, kept):
+    docs = table(spark, [(*row, "aa" if row[0] == 9004 else None) for row in odd_rows()])
+
+    result = stage(spark, docs, write(tmp_path, benchmark=benchmark()))
+
+    assert Counter(tuples(result, "doc_id", "text")) == Counter(kept)
+    assert result.drop("epoch", "position").dtypes == docs.dtypes
