@@ -21,7 +21,14 @@ from shelfwright.llm import lstm
 from shelfwright.llm.arrays import owners, places
 from shelfwright.llm.exchange import pack, unpack
 from shelfwright.llm.html_blocks import Element, Page, read_page
-from shelfwright.llm.page_labels import ARTICLE_NAMES, FURNITURE_NAMES, Layout, filler_paragraphs, markup_labels
+from shelfwright.llm.page_labels import (
+    ARTICLE_NAMES,
+    FURNITURE_NAMES,
+    Layout,
+    filler_paragraphs,
+    markup_labels,
+    name_words,
+)
 from shelfwright.llm.tokens import hash_strings, map_texts, split_words
 
 # Block-level elements of the HTML standard that have an input of their own.
@@ -97,7 +104,7 @@ def _paths(page: Page) -> Iterator[tuple[int, int]]:
     path: dict[Element | None, int] = {None: 0}
     for element in page.elements:
         bits = 1 << _SLOTS[element.tag] if element.tag in _SLOTS else 0
-        for name in element.names if element.tag not in ("html", "body") else ():
+        for name in name_words(element) if element.tag not in ("html", "body") else ():
             bits |= (name in FURNITURE_NAMES) << _SLOTS["named as furniture"]
             bits |= (name in ARTICLE_NAMES) << _SLOTS["named as article"]
             bits |= 1 << len(_SLOTS) + zlib.crc32(name.encode()) % _NAME_BUCKETS

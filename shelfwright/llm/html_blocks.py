@@ -27,6 +27,8 @@ _IMPLIED_ENDS = {
 }
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-comments" or "category-legal" give an element's state or topic, not its part in the page.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,7 +60,7 @@ class Page(NamedTuple):
     blocks: list[Block]
 
     def is_frame(self, element: Element) -> bool:
-        """Whether an element wraps the page, so that being a form or named "has-sidebar" says nothing of its text."""
+        """Whether an element wraps the page, so being a form or named "sidebar-left" says nothing of its text."""
         return element.tag in ("html", "body") or (element.has_title and 2 * element.chars > self.elements[0].chars)
 
 
@@ -102,8 +104,7 @@ class _Reader(HTMLParser):
         hidden = outer.hidden or tag in _INVISIBLE or (tag not in ("html", "body") and _hides(values))
         element = Element(tag, hidden=hidden)
         if not flows:
-            named = " ".join(values.get(key) or "" for key in ("class", "id", "role")) if values else ""
-            element.names, element.parent = tuple(word.lower() for word in _NAME_WORD.findall(named)), holder
+            element.names, element.parent = _names(values) if values else (), holder
             self.page.elements.append(holder := element)
         self._open.append((element, holder))
         self._open_tags[tag] += 1
@@ -146,5 +147,10 @@ class _Reader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
+def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+    named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    return tuple(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", named)))
+
+
 def _hides(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool("style" in attributes and _HIDING_STYLE.search(attributes["style"] or ""))

@@ -7,12 +7,13 @@ and its neighbours when the markup says nothing.
 """
 
 import random
+import re
 import string
 from collections.abc import Sequence
 from html import escape
 from typing import Any
 
-from shelfwright.llm.html_blocks import Page, read_page
+from shelfwright.llm.html_blocks import Element, Page, read_page
 
 # Kinds of page furniture: the element that HTML has for each, if any, and words that authors commonly name it by.
 _FURNITURE = {
@@ -30,19 +31,32 @@ _FURNITURE_TAGS = frozenset(tag for tag, _ in _FURNITURE.values() if tag)
 FURNITURE_NAMES = frozenset(name for _, names in _FURNITURE.values() for name in names.split())
 ARTICLE_NAMES = ("article", "body", "content", "entry", "main", "post", "story", "text")
 _NEUTRAL_NAMES = ("block", "box", "col", "container", "inner", "item", "page", "row", "site", "wrap", "wrapper")
+_PLACE_NAMES = ("area", "bar", "left", "links", "list", "panel", "right", "section", "slot", "sub", "top", "user")
+_KNOWN_NAME = "|".join([*sorted(FURNITURE_NAMES), *ARTICLE_NAMES, *_NEUTRAL_NAMES, *_PLACE_NAMES])
+_COMPOUND_NAME = re.compile(f"({_KNOWN_NAME})({_KNOWN_NAME})")
 
 # A private-use character that marks the article's blocks in a generated page until it has been read.
 _MARK = ""
 
 
+def name_words(element: Element) -> list[str]:
+    """An element's names. Two known words run together are parted: "commentlist" is, but "commentary" is not."""
+    words: list[str] = []
+    for name in element.names:
+        compound = name not in FURNITURE_NAMES and _COMPOUND_NAME.fullmatch(name)
+        words += compound.groups() if compound else [name]
+    return words
+
+
 def markup_labels(page: Page) -> list[bool] | None:
     """Which blocks lie in an ``article``, or failing that in ``main``, and in no furniture. None if no block does."""
     for container in ("article", "main"):
         inside, furniture = {None: False}, {None: False}
         for element in page.elements:
             inside[element] = inside[element.parent] or element.tag == container
-            own_heading = inside[element] and "header" in (element.tag, *element.names)
-            marked = element.tag in _FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
+            names = name_words(element)
+            own_heading = inside[element] and "header" in (element.tag, *names)
+            marked = element.tag in _FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
             furniture[element] = furniture[element.parent] or (marked and not (own_heading or page.is_frame(element)))
         labels = [inside[block.element] and not furniture[block.element] for block in page.blocks]
         if any(labels):
@@ -59,9 +73,9 @@ class Layout:
         self._semantic, self._telling = chance.choice([(1, 1), (1, 0.3), (0.5, 0.8), (0, 1), (0, 0.5), (0, 0)])
 
     def labelled(self) -> tuple[Page, list[bool]]:
-        """The page, and which of its blocks belong to the article."""
+        """The page, and which of its blocks belong to the article. A few pages are all furniture."""
         above = self._some(notice=0.3, header=0.6, menu=0.8, advert=0.3)
-        column = self._some(menu=0.2, advert=0.15) + self._article()
+        column = self._some(menu=0.2, advert=0.15) + self._article() * self._often(0.93)
         column += self._some(sharing=0.25, form=0.15, sidebar=0.2, advert=0.15) + self._some(comments=0.45)
         middle = self._some(sidebar=0.2) + self._wrapped(column, "main") + self._some(sidebar=0.4, advert=0.15)
         below = self._some(form=0.1, footer=0.85) + self._some(notice=0.2)
@@ -76,8 +90,10 @@ class Layout:
         tag = self._pick("article", "article", "article", "main") if self._often(self._semantic) else ""
         parts = [self._tag("header", title) if tag == "article" and self._often(0.2) else title]
         plain, rich = self._pick("p", "p", "p", "p", "div", "br"), self._often(0.5)
-        for paragraph in self._paragraphs:
-            text = _MARK + escape(paragraph) + (f" {self._link(1, 4)}" if self._often(0.15) else "")
+        paragraphs = [self._words(1, 8)] if self._often(0.08) else map(escape, self._paragraphs)
+        linking = self._pick(0, 0.15, 0.4)
+        for paragraph in paragraphs:
+            text = _MARK + (self._partly_linked(paragraph) if self._often(linking) else paragraph)
             parts.append(f"{text}<br>" if plain == "br" else self._tag(plain, text))
             if rich and self._often(0.3):
                 parts.append(self._feature())
@@ -87,6 +103,12 @@ class Layout:
             parts[1:] = [self._box("section" * self._often(0.3), ARTICLE_NAMES, "".join(parts[1:]))]
         return self._box(tag, ARTICLE_NAMES, "".join(parts) + self._some(sharing=0.1, footer=0.08, comments=0.08))
 
+    def _partly_linked(self, paragraph: str) -> str:
+        words = paragraph.split()
+        length = min(len(words), self._chance.randint(1, self._pick(4, 80)))
+        start = self._chance.randint(0, len(words) - length)
+        return " ".join([*words[:start], "<a>", *words[start : start + length], "</a>", *words[start + length :]])
+
     def _feature(self) -> str:
         """A subheading, quotation, listing, caption, list or table that is part of the article."""
         outer, inner = self._pick(

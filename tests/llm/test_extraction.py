@@ -7,7 +7,7 @@ from shelfwright.llm import lstm
 from shelfwright.llm.documents import read_table
 from shelfwright.llm.extraction import BlockLabeller
 from shelfwright.llm.html_blocks import read_page
-from shelfwright.llm.page_labels import markup_labels
+from shelfwright.llm.page_labels import markup_labels, name_words
 from tests.llm.corpus import prose, table
 from tests.support import tuples
 
@@ -28,6 +28,11 @@ LAYOUTS = {
         <div class="k2"><h3>More</h3>{LINKS}</div></div><div class="p0">© 2020 The Daily. {LINKS}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>© 2020 The Daily</table>",
     "framed": f"<form><div class='with-sidebar'><div>{ARTICLE}</div><div id='sidebar'>{REMARK}</div></div></form>",
+    "run together": f"""<div id="cookiebar">{REMARK}</div><div id="maincontent">{ARTICLE}</div>
+        <div id="commentlist"><p>{REMARK}</p></div><div id="pagefooter">{REMARK}</div>""",
+    "tagged": f"<nav>{LINKS}</nav><article class='post tag-social has-comments'>{ARTICLE}</article>"
+    + f"<div class='comment'><p>{REMARK}</p></div>" * 20,
+    "linked": f"<nav>{LINKS}</nav><article>{ARTICLE.replace(STORY[3], f'<a href=/>{STORY[3]}</a>')}</article>",
     "bare": ARTICLE,
 }
 
@@ -52,6 +57,11 @@ def test_blocks_hold_the_visible_text(html, blocks):
     assert [block.text for block in read_page(html).blocks] == blocks
 
 
+def test_names_leave_out_states_and_topics_and_part_only_known_compounds():
+    page = read_page("<div class='topnav commentary research sidebar has-ads category-legal' id=mainContent>")
+    assert name_words(page.elements[1]) == ["top", "nav", "commentary", "research", "sidebar", "main", "content"]
+
+
 def test_gradients_match_finite_differences():
     generator = np.random.default_rng(0)
     weights = {name: values.astype(float) for name, values in lstm.initial_weights(4, 5, 3, generator).items()}
@@ -81,6 +91,11 @@ def test_the_article_is_found_in_layouts_that_the_corpus_lacks(spark, labeller):
     assert dict(tuples(labeller.extract(pages), "url", "text")) == dict.fromkeys(LAYOUTS, "\n".join(STORY))
 
 
+def test_a_page_of_nothing_but_furniture_has_no_text(spark, labeller):
+    html = f"<div id=topnav>{LINKS}</div><div id=cookiebar>{REMARK}</div><div id=pagefooter><p>{REMARK}</p></div>"
+    assert tuples(labeller.extract(table(spark, [(1, "u", html)], PAGES)), "text", "n_chars") == [("", 0)]
+
+
 def test_odd_and_very_long_pages(spark, labeller):
     long = [prose(seed, 20) + " 😀." for seed in range(3_000)]
     html = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(long)}</article><footer>The Daily</footer>"
