@@ -2,8 +2,9 @@
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case. Every run of
 ``window`` words of a benchmark item is a window; a shorter item is one window. The hashes of all windows are
-broadcast, each document is scanned where it lies, and a matching hash is verified word by word. Only hits are
-shuffled. A benchmark that is measured to be too large to broadcast is joined by shuffle, with the same result.
+broadcast, each document is scanned where it lies, and a matching hash is verified word by word. Only the windows that
+hit are shuffled; they are then joined back to their documents. A benchmark that is measured to be too large to
+broadcast is joined by shuffle, with the same result.
 """
 
 from pyspark.sql import Column, DataFrame
