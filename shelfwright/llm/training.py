@@ -47,8 +47,8 @@ class Examples:
     def average(self, step: LocalStep, parameters: np.ndarray) -> np.ndarray:
         """Run a step on every share of the examples and average the vectors, weighted by the size of the shares.
 
-        Executors add the vectors slice by slice, so one vector comes back however many tasks took part.
-        Without examples the parameters are returned as they are.
+        Executors add the vectors slice by slice, so one vector comes back however many tasks took part. Nothing stays
+        on disk, so further epochs need no further space. Without examples the parameters are returned as they are.
         """
         if not self.count:
             return parameters
@@ -67,16 +67,17 @@ class Examples:
             total = sum(np.frombuffer(values, np.float32) for values in slices.sort_by("share")["values"].to_pylist())
             return pa.table({"start": slices["start"][:1], "values": [total.tobytes()]})
 
-        sums = (
+        sums = Stored(
             self.rows.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(tasks)))
             .groupBy("share")
             .applyInArrow(run, "start long, share long, values binary")
             .groupBy("start")
             .applyInArrow(add, "start long, values binary")
-            .collect()
         )
+        slices = sorted(sums.rows.collect())
+        sums.discard()
         shared.destroy()
-        return np.concatenate([np.frombuffer(values, np.float32) for _, values in sorted(sums)])
+        return np.concatenate([np.frombuffer(values, np.float32) for _, values in slices])
 
 
 def visiting_order(examples: int, least_steps: int, seed: int) -> np.ndarray:
