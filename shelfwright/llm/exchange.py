@@ -9,6 +9,7 @@ rows and cogroups them with the parts for the next step.
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -49,21 +50,26 @@ class Exchange:
 
     If every part wrote directly to every other, rows would shrink to single records as the parts grow in number.
     So a part writes at most ``fan_out`` rows, and with more parts than that, records are regrouped on their way:
-    one more shuffle for each further factor of ``fan_out``.
+    one more shuffle for each further factor of ``fan_out``. A relay merges as many senders as each of them wrote
+    rows, so it holds about as many records as one part sends, however many parts there are.
     """
 
     parts: int
     fan_out: int = 512
 
+    @property
+    def hops(self) -> int:
+        """The number of shuffles that a record passes."""
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.parts)
+
     def send(self, step: Callable, state: DataFrame | None = None, mail: DataFrame | None = None) -> DataFrame:
         """Run a step on each part, as :func:`for_parts` does, and deliver what it returns.
 
         The step returns an array of addresses followed by the columns of the records. A part that sends always
         gets mail itself, even if it holds no record.
         """
-        strides = [1]
-        while strides[0] * self.fan_out < self.parts:
-            strides.insert(0, strides[0] * self.fan_out)
+        width = next(width for width in count(1) if width**self.hops >= self.parts)
+        strides = [width**hop for hop in reversed(range(self.hops))]
 
         def post(*inputs: Part | Inbox) -> Iterator[tuple]:
             addresses, *columns = step(*inputs)
@@ -73,7 +79,7 @@ class Exchange:
 
         parcels = for_parts(post, _PARCELS, state, mail)
         for stride in strides[1:]:
-            parcels = _relay(parcels.withColumn("origin", F.expr(f"origin div {self.fan_out}")), stride)
+            parcels = _relay(parcels, width, stride)
         return parcels
 
     def totals(self, requests: DataFrame) -> DataFrame:
@@ -157,31 +163,33 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 
 def _parcels(origin: int, stride: int, awaited: np.ndarray, records: Sequence[np.ndarray]) -> Iterator[tuple]:
     """One row per run of ``stride`` addresses that has records, or holds a part that has ``awaited`` mail."""
-    targets = records[0] // np.int64(stride)
-    order = _stable_order(targets)
-    ordered = targets[order]
+    # Ascending addresses take next to no room in a parcel.
+    order = _stable_order(records[0])
+    ordered = records[0][order] // np.int64(stride)
     for target in np.union1d(ordered[run_starts(ordered)], awaited // stride).tolist():
         rows = order[slice(*np.searchsorted(ordered, [target, target + 1]))]
         yield target, origin, pack(awaited[awaited // stride == target], *(column[rows] for column in records))
 
 
-def _relay(parcels: DataFrame, stride: int) -> DataFrame:
+def _relay(parcels: DataFrame, width: int, stride: int) -> DataFrame:
+    """Merge the parcels that ``width`` neighbouring origins have for one run of addresses, and divide them further."""
     layout = arrow_schema(_PARCELS)
 
     def forward(bundle: pa.Table) -> pa.Table:
         awaited, *records = _opened(bundle)
-        return _table(_parcels(bundle["origin"][0].as_py(), stride, awaited, records), layout)
+        return _table(_parcels(bundle["relay"][0].as_py(), stride, awaited, records), layout)
 
-    return parcels.groupBy("part", "origin").applyInArrow(forward, _PARCELS)
+    bundles = parcels.withColumn("relay", F.expr(f"origin div {width}")).groupBy("part", "relay")
+    return bundles.applyInArrow(forward, _PARCELS)
 
 
 def _opened(parcels: pa.Table) -> list[np.ndarray]:
-    pieces = list(zip(*(unpack(payload.as_py()) for payload in parcels["payload"])))
+    pieces = list(zip(*(unpack(payload.as_py()) for payload in parcels.sort_by("origin")["payload"])))
     return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
 
 def _inbox(parcels: pa.Table) -> Inbox:
-    _, _, senders, *columns = _opened(parcels.sort_by("origin"))
+    _, _, senders, *columns = _opened(parcels)
     if (senders[1:] < senders[:-1]).any():
         order = _stable_order(senders)
         senders, columns = senders[order], [column[order] for column in columns]

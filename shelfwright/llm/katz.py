@@ -115,7 +115,9 @@ class KatzModel:
             nothing_known = {"n_known": F.lit(0).cast("long"), "base_score": F.lit(0.0), "score": F.lit(0.0)}
             return texts.select("doc_id", (word_count() + 1).alias("n_tokens")).withColumns(nothing_known)
         blocks = TokenBlocks.of(texts, block_bytes)
-        return self._score(blocks.table.replaced_by(self.vocabulary.encode(blocks)), blocks.count)
+        encoded = self.vocabulary.encode(blocks)
+        blocks.table.discard()
+        return self._score(encoded, blocks.count)
 
     @classmethod
     def _fit(cls, blocks: TokenBlocks, order: int, discounted: int) -> tuple[Self, Stored]:
@@ -123,7 +125,8 @@ class KatzModel:
         if order < 2:
             raise ValueError("a backoff model needs an order of at least 2")
         exchange, vocabulary = Exchange(blocks.count), Vocabulary.count(blocks)
-        encoded = blocks.table.replaced_by(vocabulary.encode(blocks))
+        encoded = vocabulary.encode(blocks)
+        blocks.table.discard()
 
         words = Stored(vocabulary.words())
         classes = words.rows.groupBy(F.least("count", F.lit(discounted + 2))).agg(F.count("*"), F.sum("count"))
@@ -135,22 +138,27 @@ class KatzModel:
         by_words = _Placement(blocks.count, limit, hot_words, hot_pairs=np.zeros((4, 0), np.int64))
         placement = _with_hot_pairs(by_words, encoded.rows)
 
-        records = exchange.send(partial(_block_counts, placement, order), encoded.rows)
-        count = partial(_shard_counts, placement, discounted)
-        counted = Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=records))
-        added = counted.rows.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
+        # Each hop keeps a copy of the records in shuffle files. With one turn per hop, they take the room of one copy.
+        count, turns = partial(_shard_counts, placement, discounted), []
+        for turn in range(exchange.hops):
+            records = exchange.send(partial(_block_counts, placement, order, turn, exchange.hops), encoded.rows)
+            turns.append(Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=records)))
+        counted = _together(turns)
+        added = counted.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
         frequencies = np.zeros((order, discounted + 2), np.int64)
         frequencies[0] = [spectrum.get(count, (0, 0))[0] for count in range(discounted + 2)]
         frequencies[1:].flat[[place for place, _ in added]] = [number for _, number in added]
         discounts = [good_turing(own) for own in frequencies]
         smoothing = Smoothing(discounts, tokens, distinct, float(discounts[0] @ frequencies[0]))
 
-        shards = counted.rows.drop("frequencies")
+        shards = counted.drop("frequencies")
         sums = Stored(exchange.totals(exchange.send(partial(_shared_sums, placement, smoothing), shards)))
-        weigh = partial(_shard_weights, placement, smoothing)
-        tables = counted.replaced_by(for_parts(weigh, f"{PARTS}, weights binary", shards, sums.rows))
+        weigh, tables = partial(_shard_weights, placement, smoothing), []
+        for turn, own in enumerate(turns):
+            shards, mail = own.rows.drop("frequencies"), sums.rows.where(F.col("part") % len(turns) == turn)
+            tables.append(own.replaced_by(for_parts(weigh, f"{PARTS}, weights binary", shards, mail)))
         sums.discard()
-        return cls(order, vocabulary, smoothing, placement, tables.rows), encoded
+        return cls(order, vocabulary, smoothing, placement, _together(tables)), encoded
 
     def _score(self, encoded: Stored, blocks: int) -> DataFrame:
         exchange = Exchange(max(blocks, self.placement.shards))
@@ -162,7 +170,7 @@ class KatzModel:
             questions = exchange.send(ask, prepared.rows.select("part", "payload"))
             asked = self.tables.where(F.col("part") % _TURNS == turn)
             answers.append(Stored(exchange.send(partial(_answers, self.placement, self.smoothing), asked, questions)))
-        mail = reduce(DataFrame.unionByName, [turn.rows for turn in answers])
+        mail = _together(answers)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         scores = prepared.replaced_by(for_parts(_settle, schema, prepared.rows.drop("payload"), mail))
         for turn in answers:
@@ -175,6 +183,10 @@ def _texts(docs: DataFrame, training: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), trains, text_or_empty().alias("text"))
 
 
+def _together(turns: Sequence[Stored]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [turn.rows for turn in turns])
+
+
 def _training_texts(row: Part) -> EncodedBlock:
     return EncodedBlock(*unpack(row.payload)).only(np.array(row.trains))
 
@@ -217,11 +229,16 @@ def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
     return replace(placement, hot_pairs=hot[:, np.argsort(chain_hash(*hot[2:]))])
 
 
-def _block_counts(placement: _Placement, order: int, row: Part) -> tuple[np.ndarray, ...]:
+def _block_counts(placement: _Placement, order: int, turn: int, turns: int, row: Part) -> tuple[np.ndarray, ...]:
     block = _training_texts(row)
-    counts, distinct = _counted(block, placement.lookups(block, order)[0])
+    ngrams, _ = placement.lookups(block, order)
+    homes = placement.homes(block, ngrams)
+    due = np.flatnonzero(homes % turns == turn)
+    examples, numbers = _distinct(block, [column[due] for column in ngrams])
+    counts, firsts = np.bincount(numbers), due[examples]
+    distinct = [column[firsts] for column in ngrams]
     counts[block.ids[distinct[0]] == NO_WORD] = 0
-    return placement.homes(block, distinct), narrowed(counts), *_records(block, distinct)
+    return homes[firsts], narrowed(counts), *_records(block, distinct)
 
 
 def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Iterator[tuple]:

@@ -29,8 +29,12 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     """
     blocks = TokenBlocks.of(keyed_texts(docs), block_bytes)
     exchange = Exchange(blocks.count)
-    counts = exchange.totals(exchange.send(partial(_block_counts, words, exchange), blocks.rows.drop("documents")))
-    return blocks.table.replaced_by(for_parts(partial(_describe, words, percent), _SETS, blocks.rows, counts))
+    requests = exchange.send(partial(_block_counts, words, exchange), blocks.rows.drop("documents"))
+    # Storing the small answers frees the requests' shuffle files before the blocks are shuffled.
+    counts = Stored(exchange.totals(requests))
+    sets = blocks.table.replaced_by(for_parts(partial(_describe, words, percent), _SETS, blocks.rows, counts.rows))
+    counts.discard()
+    return sets
 
 
 def _sets(block: Part, words: int) -> list[np.ndarray]:

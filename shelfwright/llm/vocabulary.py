@@ -80,8 +80,8 @@ class Vocabulary:
         rows = lists.selectExpr("inline(arrays_zip(id, count))").union(boundary.withColumn("count", F.lit(self.texts)))
         return rows.where("count > 0")
 
-    def encode(self, blocks: TokenBlocks) -> DataFrame:
-        """Look up the words of each block. Returns parts of :class:`EncodedBlock`, with ``doc_id`` and ``trains``."""
+    def encode(self, blocks: TokenBlocks) -> Stored:
+        """Look up the words of each block. Stores parts of :class:`EncodedBlock`, with ``doc_id`` and ``trains``."""
         exchange, shards, texts = Exchange(max(self.shards, blocks.count)), self.shards, self.texts
 
         def ask(block: Part) -> tuple[np.ndarray, ...]:
@@ -104,6 +104,8 @@ class Vocabulary:
             ids, counts = narrowed(np.append(ids, NO_WORD)), narrowed(np.append(counts, 0))
             yield block.part, pack(*EncodedBlock(ids, counts, ended, tokens.lengths + 1)), block.doc_id, block.trains
 
-        answers = exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents")))
+        # Storing the answers frees the questions' shuffle files before the blocks are shuffled.
+        answers = Stored(exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents"))))
         rows = blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains")
-        return for_parts(assemble, f"{PARTS}, doc_id array<long>, trains array<boolean>", rows, answers)
+        schema = f"{PARTS}, doc_id array<long>, trains array<boolean>"
+        return answers.replaced_by(for_parts(assemble, schema, rows, answers.rows))
