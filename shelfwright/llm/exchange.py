@@ -25,6 +25,8 @@ from shelfwright.llm.arrays import group, narrowed, run_starts, sum_by
 
 PARTS = "part long, payload binary"
 _PARCELS = "part long, origin long, payload binary"
+# The JVM receives a batch outside its heap, in buffers that it keeps for reuse. So results leave in small batches.
+_BATCH_BYTES = 256 << 10
 
 # A row of a table of parts, with one attribute per column.
 Part = SimpleNamespace
@@ -87,7 +89,7 @@ class Exchange:
 
         def answer(inbox: Inbox) -> tuple[np.ndarray, ...]:
             keys, *values = inbox.columns
-            _, numbers = group(keys)
+            numbers = group(keys)[1]
             return inbox.senders, *(sum_by(numbers, column)[numbers] for column in values)
 
         return self.send(answer, mail=requests)
@@ -104,7 +106,7 @@ def for_parts(step: Callable, schema: str, state: DataFrame | None = None, mail:
     def on_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in range(len(batch)):
-                yield from _table(step(_part(batch, number)), layout).to_batches()
+                yield from _batches(step(_part(batch, number)), layout)
 
     def on_mail(parcels: pa.Table) -> pa.Table:
         return _table(step(_inbox(parcels)), layout)
@@ -165,9 +167,11 @@ def _parcels(origin: int, stride: int, awaited: np.ndarray, records: Sequence[np
     """One row per run of ``stride`` addresses that has records, or holds a part that has ``awaited`` mail."""
     # Ascending addresses take next to no room in a parcel.
     order = _stable_order(records[0])
-    ordered = records[0][order] // np.int64(stride)
-    for target in np.union1d(ordered[run_starts(ordered)], awaited // stride).tolist():
-        rows = order[slice(*np.searchsorted(ordered, [target, target + 1]))]
+    ordered = records[0][order]
+    starts = np.flatnonzero(run_starts(ordered))
+    targets, bounds = ordered[starts] // np.int64(stride), np.append(starts, len(order))
+    for target in np.union1d(targets, awaited // stride).tolist():
+        rows = order[slice(*bounds[np.searchsorted(targets, [target, target + 1])])]
         yield target, origin, pack(awaited[awaited // stride == target], *(column[rows] for column in records))
 
 
@@ -207,5 +211,25 @@ def _part(rows: pa.Table | pa.RecordBatch, number: int) -> Part:
 
 
 def _table(rows: Iterable[tuple], layout: pa.Schema) -> pa.Table:
-    columns = list(zip(*rows)) or [()] * len(layout)
-    return pa.Table.from_arrays([pa.array(column, field.type) for column, field in zip(columns, layout)], schema=layout)
+    return pa.Table.from_batches(_batches(rows, layout), layout)
+
+
+def _batches(rows: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at most ``_BATCH_BYTES`` of binary values and arrays, plus one row.
+
+    Before each part, Arrow gives back the memory that it no longer uses, of which NumPy could otherwise make no use.
+    """
+    pa.default_memory_pool().release_unused()
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(memoryview(value).nbytes for value in row if isinstance(value, bytes | np.ndarray))
+        if size >= _BATCH_BYTES:
+            yield _batch(waiting, layout)
+            waiting, size = [], 0
+    if waiting:
+        yield _batch(waiting, layout)
+
+
+def _batch(rows: Sequence[tuple], layout: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), layout)], schema=layout)

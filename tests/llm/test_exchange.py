@@ -1,9 +1,15 @@
 """Packing arrays, and delivering records between parts."""
 
+from unittest import mock
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shelfwright.llm.exchange import Exchange, for_parts, pack, unpack
+from shelfwright.llm.exchange import PARTS, Exchange, for_parts, pack, unpack
+from shelfwright.llm.workspace import Stored
 from tests.support import tuples
 
 
@@ -37,3 +43,26 @@ def test_every_question_gets_its_total_in_order(spark, fan_out):
 
     totals = np.bincount(np.concatenate([keys(part) for part in range(11)]))
     assert tuples(answers) == [(part, totals[keys(part)].tolist()) for part in range(11)]
+
+
+def test_the_results_of_a_part_leave_python_in_small_batches(spark):
+    rows, state = [(number, bytes([number]) * 100_000) for number in range(100)], mock.Mock()
+
+    for_parts(lambda _: rows, PARTS, state)
+    task, _ = state.mapInArrow.call_args.args
+    batches = list(task([pa.record_batch({"part": [0]})]))
+
+    assert max(batch.nbytes for batch in batches) < 1 << 19
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == rows
+
+
+def test_payloads_are_stored_without_statistics_dictionary_or_codec(spark):
+    rows = [(number, pack(np.arange(9))) for number in range(20)]
+
+    stored = Stored(spark.createDataFrame(rows, PARTS).coalesce(1)).rows
+
+    written = pq.read_metadata(urlparse(stored.inputFiles()[0]).path).row_group(0)
+    part, payload = written.column(0), written.column(1)
+    assert (payload.is_stats_set, payload.has_dictionary_page, payload.compression) == (False, False, "UNCOMPRESSED")
+    assert part.statistics.max == 19
+    assert tuples(stored) == rows
