@@ -67,7 +67,10 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def pick(values: np.ndarray, found: np.ndarray, missing: float) -> np.ndarray:
     """The values at the indexes from :func:`find`, with ``missing`` for -1."""
-    return np.append(values, missing)[found]
+    picked = np.full(found.shape, missing, np.result_type(values, np.asarray(missing)))
+    if len(values):
+        np.copyto(picked, values[found], where=found >= 0)
+    return picked
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:

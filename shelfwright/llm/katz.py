@@ -142,7 +142,9 @@ class KatzModel:
         count, turns = partial(_shard_counts, placement, discounted), []
         for turn in range(exchange.hops):
             records = exchange.send(partial(_block_counts, placement, order, turn, exchange.hops), encoded.rows)
-            turns.append(Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=records)))
+            # Every sender gets mail in every turn, but a shard must be counted in its own turn only.
+            due = records.where(F.col("part") % exchange.hops == turn)
+            turns.append(Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=due)))
         counted = _together(turns)
         added = counted.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
         frequencies = np.zeros((order, discounted + 2), np.int64)
@@ -304,13 +306,18 @@ def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple
 
 def _answers(placement: _Placement, smoothing: Smoothing, row: Part, inbox: Inbox) -> tuple[np.ndarray, ...]:
     tickets, *records = inbox.columns
-    table = NGramTable.from_bytes(row.payload)
-    probabilities, weights = table.evaluate(unpack_weights(row.weights), smoothing, records)
-    _, word, previous, *_ = records
-    probabilities /= np.where(np.isin(previous, placement.hot_words), weights, 1)
-    probabilities = np.where(word == NO_WORD, weights, probabilities)
+    terms = _log_probabilities(placement, smoothing, row, records)
     examples, numbers = group(inbox.senders << 32 | tickets)
-    return inbox.senders[examples], tickets[examples], sum_by(numbers, np.log10(probabilities))
+    return inbox.senders[examples], tickets[examples], sum_by(numbers, terms)
+
+
+def _log_probabilities(placement: _Placement, smoothing: Smoothing, row: Part, records: list[np.ndarray]) -> np.ndarray:
+    """What each lookup adds to the score of its text. The shard's table is held only while it is searched."""
+    found, weights = NGramTable.from_bytes(row.payload).evaluate(unpack_weights(row.weights), smoothing, records)
+    _, word, previous, *_ = records
+    np.divide(found, weights, out=found, where=np.isin(previous, placement.hot_words))
+    np.copyto(found, weights, where=word == NO_WORD)
+    return np.log10(found, out=found)
 
 
 def _settle(row: Part, inbox: Inbox) -> Iterator[tuple]:

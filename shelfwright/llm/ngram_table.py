@@ -10,11 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfwright.llm.arrays import chain_hash, find, group, pick, sum_by
+from shelfwright.llm.arrays import chain_hash, find, group, narrowed, pick, run_starts, sum_by
 from shelfwright.llm.exchange import pack, unpack
 
 _WORD_BITS = 38
 _WORD_MASK = (1 << _WORD_BITS) - 1
+# A lookup needs a dozen working arrays as long as its input, so a shard takes up this many n-grams at a time.
+_GRAMS_AT_ONCE = 1 << 17
 
 
 def good_turing(frequencies: Sequence[int]) -> np.ndarray:
@@ -88,21 +90,13 @@ class NGramTable:
         ``shared_pairs`` has the same columns for the word pairs that are spread over several shards. Every shard
         gets them all, with their corpus-wide counts. A record with the count 0 only adds its contexts.
         """
-        counts, word_counts, words, previous = (np.append(*both) for both in zip(records, shared_pairs))
-        examples, _ = group(words)
-        vocabulary = words[examples], word_counts[examples]
-        sent, levels, context = len(records[0]), [], np.zeros(len(words), np.int64)
+        counts, word_counts, words, previous = (narrowed(np.append(*both)) for both in zip(records, shared_pairs))
+        examples = group(words)[0]
+        vocabulary = words[examples].astype(np.int64), word_counts[examples]
+        sent, levels, context = len(records[0]), [], np.zeros(len(words), np.int8)
         for earlier in (previous, *records[4:]):
-            context_keys = _keys(context[: len(earlier)], earlier)
-            first_contexts, context = group(context_keys)
-            gram_keys = _keys(context, words[: len(earlier)])
-            first_grams, gram = group(gram_keys)
-            own = sum_by(gram[:sent], counts[:sent], len(first_grams))
-            everywhere = own.copy()
-            everywhere[gram[sent:]] = counts[sent : len(gram)]
-            seen = everywhere > 0
-            grams = gram_keys[first_grams[seen]]
-            levels.append(Level(context_keys[first_contexts], grams, own[seen], everywhere[seen]))
+            contexts, context = _numbered(context[: len(earlier)], earlier)
+            levels.append(_level(contexts, *_numbered(context, words[: len(earlier)]), counts, sent))
         return cls(*vocabulary, levels)
 
     @classmethod
@@ -112,14 +106,17 @@ class NGramTable:
         levels = []
         while rest:
             shorter, earliest, context, word, own, foreign, *rest = rest
-            levels.append(Level(_keys(shorter, earliest), _keys(context, word), own, own + foreign))
+            counts = narrowed(np.add(own, foreign, dtype=np.int64))
+            levels.append(Level(_keys(shorter, earliest), _keys(context, word), own, counts))
         return cls(words, word_counts, levels)
 
     def to_bytes(self) -> bytes:
         """The table, with the two halves of each key apart because they compress better so."""
         arrays = [self.words, self.word_counts]
         for level in self.levels:
-            arrays += [*_halves(level.contexts), *_halves(level.grams), level.own, level.counts - level.own]
+            for keys in (level.contexts, level.grams):
+                arrays += map(narrowed, _halves(keys))
+            arrays += [level.own, level.counts - level.own]
         return pack(*arrays)
 
     def context_names(self, last_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -145,12 +142,15 @@ class NGramTable:
         """Per level, this shard's share of the sums. Below word pairs, ``lower`` adds probabilities, not counts."""
         lower_keys, lower_values = self.words, smoothing.word_probabilities(self.word_counts)
         for order, level in enumerate(self.levels, 2):
-            context, word = _halves(level.grams)
-            lower = lower_values[find(lower_keys, _keys(level.contexts[context] >> _WORD_BITS, word))]
-            freed, share = smoothing.freed(order, level.counts), level.own / level.counts
-            terms = level.own, freed * share, lower * share
-            yield ContextSums(*(sum_by(context, values, len(level.contexts)) for values in terms))
-            lower_keys, lower_values = level.grams, level.counts - freed
+            sums = ContextSums(*(np.zeros(len(level.contexts), kind) for kind in (np.int64, np.float64, np.float64)))
+            for rows in _stretches(len(level.grams)):
+                (context, word), own, counts = _halves(level.grams[rows]), level.own[rows], level.counts[rows]
+                lower = lower_values[find(lower_keys, _keys(level.contexts[context] >> _WORD_BITS, word))]
+                freed, share = smoothing.freed(order, counts), own / counts
+                for column, values in zip(sums, (own.astype(np.int64), freed * share, lower * share)):
+                    np.add.at(column, context, values)
+            yield sums
+            lower_keys, lower_values = level.grams, level.counts - smoothing.freed(order, level.counts)
 
     def normalise(self, sums: Sequence[ContextSums]) -> Iterator[Weights]:
         """Per level, given corpus-wide sums, the weights under which each context's probabilities add up to 1."""
@@ -169,6 +169,14 @@ class NGramTable:
         times the probability of the next shorter n-gram. A context that this shard lacks has the weight 1.
         The second result is the product of the weights of all the n-gram's contexts, whether they were used or not.
         """
+        probability, all_weights = np.empty(len(records[0])), np.empty(len(records[0]))
+        for rows in _stretches(len(records[0])):
+            probability[rows], all_weights[rows] = self._back_off(weights, smoothing, [own[rows] for own in records])
+        return probability, all_weights
+
+    def _back_off(
+        self, weights: Sequence[Weights], smoothing: Smoothing, records: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         word_counts, words, *history = records
         probability, context = smoothing.word_probabilities(word_counts), np.zeros(len(words), np.int64)
         all_weights = np.ones(len(words))
@@ -186,7 +194,7 @@ def pack_weights(weights: Iterator[Weights]) -> bytes:
     arrays = []
     for own in weights:
         examples, numbers = group(own.backoff)
-        arrays += [own.divisor, own.backoff[examples], numbers]
+        arrays += [narrowed(own.divisor), own.backoff[examples], narrowed(numbers)]
     return pack(*arrays)
 
 
@@ -201,8 +209,34 @@ def _with_reserve(total: np.ndarray | int, freed: np.ndarray | float) -> tuple[n
     return total + (freed == 0), freed + (freed == 0)
 
 
+def _level(contexts: np.ndarray, grams: np.ndarray, gram: np.ndarray, counts: np.ndarray, sent: int) -> Level:
+    """Add up the ``counts`` by each record's ``gram``. Records beyond those ``sent`` hold corpus-wide counts."""
+    everywhere = sum_by(gram[:sent], counts[:sent], len(grams))
+    own = narrowed(everywhere)
+    everywhere[gram[sent:]] = counts[sent : len(gram)]
+    seen = everywhere > 0
+    return Level(contexts, grams[seen], own[seen], narrowed(everywhere)[seen])
+
+
+def _numbered(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct :func:`_keys`, ascending, and the index of each pair's key among them."""
+    keys = _keys(parents, words)
+    order = narrowed(np.argsort(keys))
+    keys = keys[order]
+    starts = run_starts(keys)
+    numbers = np.zeros(len(keys), order.dtype)
+    numbers[order[1:]] = np.cumsum(starts[1:], dtype=order.dtype)
+    return keys[starts], numbers
+
+
+def _stretches(length: int) -> Iterator[slice]:
+    return (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, length, _GRAMS_AT_ONCE))
+
+
 def _keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return parents << _WORD_BITS | words
+    keys = np.left_shift(parents, _WORD_BITS, dtype=np.int64)
+    keys |= words
+    return keys
 
 
 def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,14 +3,17 @@
 import math
 import random
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.llm.exchange import Exchange
 from shelfwright.llm.katz import KatzModel
+from shelfwright.llm.ngram_table import NGramTable, Smoothing
 from tests.llm.corpus import odd_rows, table, words_of
-from tests.support import tuples
+from tests.support import peak_bytes, tuples
 
 END, UNKNOWN = " end", " unknown"
 
@@ -104,3 +107,29 @@ def test_empty_tables_can_be_fitted_and_scored(spark):
     assert KatzModel.fit(blank).score(nothing).count() == 0
     assert KatzModel.fit_and_score(nothing, F.lit(True))[1].count() == 0
     assert tuples(KatzModel.fit_and_score(blank, F.lit(False))[1]) == [(1, 1, 0, 0.0, 0.0)]
+
+
+def test_scores_are_right_when_the_corpus_is_counted_in_turns(spark, monkeypatch):
+    texts, relayed = skewed_texts(4, 120), partial(Exchange, fan_out=4)
+    probability, _ = textbook_model(texts[:100], 3)
+    monkeypatch.setattr("shelfwright.llm.katz.Exchange", relayed)
+
+    model, scores = KatzModel.fit_and_score(table(spark, enumerate(texts)), F.col("doc_id") < 100, block_bytes=1_500)
+
+    expected = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in ngrams(text, 3)) for text in texts]
+    assert relayed(model.placement.shards).hops > 1
+    assert [score for _, score in tuples(scores, "doc_id", "score")] == pytest.approx(expected, rel=1e-9)
+    assert tuples(model.tables, "part") == [(part,) for part in range(model.placement.shards)]
+
+
+def test_a_large_shard_is_counted_and_searched_in_little_working_memory():
+    size, words = 1_000_000, 50_000
+    columns = np.random.default_rng(5).integers(3, words, (3, size), np.int32)
+    records = [np.bincount(columns[0]).astype(np.int32)[columns[0]], *columns]
+    count = partial(NGramTable.count, [np.ones(size, np.int8), *records], np.zeros((4, 0), np.int64))
+    shard, smoothing = count(), Smoothing([np.array([0, 0.5, 0])] * 3, size, words, 0.0)
+    search = partial(shard.evaluate, list(shard.normalise(list(shard.context_sums(smoothing)))), smoothing)
+
+    assert peak_bytes(count) < 100 * size
+    assert peak_bytes(lambda: search(records)) < 40 * size
+    assert search(records)[0][::997].tolist() == search([column[::997] for column in records])[0].tolist()

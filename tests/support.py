@@ -1,8 +1,9 @@
 """Building small inputs and comparing results. All products, categories and addresses in the tests are made up."""
 
 import math
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -162,3 +163,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name in values:
             spark.conf.unset(name)
+
+
+def peak_bytes(work: Callable[[], Any]) -> int:
+    """The most memory that Python and NumPy hold at once for a piece of work, its result included."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
