@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from shelfwright.llm.arrays import chain_hash, group, owners, places, run_starts, scramble
+from shelfwright.llm.arrays import chain_hash, narrowed, owners, places, run_starts, scramble
 from shelfwright.llm.documents import keyed_texts
 from shelfwright.llm.exchange import Exchange, Inbox, Part, for_parts, unpack
 from shelfwright.llm.token_blocks import TokenBlocks, Tokens
@@ -15,6 +16,8 @@ from shelfwright.llm.workspace import Stored
 
 # Shingles are counted by the upper 48 bits of their hash. A collision overstates a count, which costs work but no link.
 _DROPPED_BITS = np.uint64(16)
+# Hashing needs several arrays as long as its input, so a block's texts are hashed about this many words at a time.
+_WORDS_AT_ONCE = 1 << 16
 _SETS = "row_key string, doc_id long, size long, digest binary, elements binary, rarest array<long>"
 
 
@@ -37,9 +40,20 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) ->
     return sets
 
 
-def _sets(block: Part, words: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending. A text shorter than a shingle is one shingle."""
+def _sets(block: Part, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`_shingles` of a block's texts, end to end, and where those of each text end."""
     tokens = Tokens(*unpack(block.payload))
+    bounds = np.append(0, np.cumsum(tokens.lengths))
+    firsts = np.flatnonzero(run_starts(bounds[:-1] // _WORDS_AT_ONCE))
+    sets = []
+    for first, last in pairwise([*firsts.tolist(), len(tokens.lengths)]):
+        some = Tokens(tokens.hashes, tokens.words[bounds[first] : bounds[last]], tokens.lengths[first:last])
+        sets += _shingles(some, words)
+    return np.concatenate(sets), np.cumsum([len(own) for own in sets])
+
+
+def _shingles(tokens: Tokens, words: int) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes, ascending. A text shorter than a shingle is one shingle."""
     # Zeros after each text fill up the shingle of a short one, and keep texts apart.
     padded = np.zeros(len(tokens.words) + (len(tokens.lengths) + 1) * words, np.uint64)
     starts = np.cumsum(tokens.lengths + words) - tokens.lengths - words
@@ -55,16 +69,29 @@ def _sets(block: Part, words: int) -> list[np.ndarray]:
 
 def _block_counts(words: int, exchange: Exchange, block: Part) -> tuple[np.ndarray, ...]:
     """Shards are ranges of keys, so answers come back in the ascending order of the questions."""
-    keys, counts = np.unique(np.concatenate(_sets(block, words)) >> _DROPPED_BITS, return_counts=True)
-    return keys // ((~np.uint64(0) >> _DROPPED_BITS) // np.uint64(exchange.parts) + np.uint64(1)), keys, counts
+    keys, _ = _sets(block, words)
+    keys >>= _DROPPED_BITS
+    keys.sort()
+    starts = np.flatnonzero(np.append(run_starts(keys), True))
+    keys = keys[starts[:-1]]
+    shards = narrowed(keys // ((~np.uint64(0) >> _DROPPED_BITS) // np.uint64(exchange.parts) + np.uint64(1)))
+    return shards, keys, narrowed(np.diff(starts))
+
+
+def _holders(shingles: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The count of each shingle, given the counts of the distinct keys in ascending order."""
+    order = np.argsort(shingles)
+    starts = np.flatnonzero(np.append(run_starts(shingles[order] >> _DROPPED_BITS), True))
+    holders = np.empty(len(shingles), totals.dtype)
+    holders[order] = totals.repeat(np.diff(starts))
+    return holders
 
 
 def _describe(words: int, percent: int, block: Part, inbox: Inbox) -> Iterator[tuple]:
-    sets = _sets(block, words)
-    _, numbers = group(np.concatenate(sets) >> _DROPPED_BITS)
-    holders = np.split(inbox.columns[0][numbers], np.cumsum([len(own) for own in sets]))
+    shingles, ends = _sets(block, words)
+    holders = _holders(shingles, narrowed(inbox.columns[0]))
     described = set()
-    for document, elements, counts in zip(block.documents, sets, holders):
+    for document, elements, counts in zip(block.documents, np.split(shingles, ends), np.split(holders, ends)):
         size, shared = len(elements), np.count_nonzero(counts > 1)
         head = document["row_key"], document["doc_id"], size
         needed = -(-percent * size // 100)

@@ -6,10 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfwright.llm import shingles
+from shelfwright.llm.exchange import Exchange, Inbox, Part, pack
 from shelfwright.llm.jaccard_join import JaccardJoin
 from shelfwright.llm.voronoi import Sets, join_region
 from tests.llm.corpus import odd_rows, prose, table, words_of
-from tests.support import bag, tuples
+from tests.support import bag, peak_bytes, tuples
 
 
 def all_pairs(rows):
@@ -79,3 +81,20 @@ def test_recursive_regions_lose_no_link_and_find_none_twice(percent):
 
     assert (found == expected).all()
     assert percent == 50 or compared < 600 * 600 / 4
+
+
+def test_a_large_block_is_shingled_in_little_working_memory():
+    dice, texts, length = np.random.default_rng(6), 2_000, 500
+    words = dice.integers(0, 50_000, texts * length, np.int32)
+    words[-length:] = words[:length]
+    payload = pack(dice.integers(1, 1 << 63, 50_000, np.uint64), words, np.full(texts, length))
+    block = Part(part=0, payload=payload, documents=[{"row_key": str(key), "doc_id": key} for key in range(texts)])
+    senders, _, counts = shingles._block_counts(5, Exchange(1), block)
+
+    def described():
+        return list(shingles._describe(5, 80, block, Inbox(0, senders, [counts])))
+
+    assert peak_bytes(lambda: shingles._block_counts(5, Exchange(1), block)) < 36 * len(words)
+    assert peak_bytes(described) < 40 * len(words)
+    assert {size for _, _, size, *_ in described()} == {length - 4}
+    assert [doc_id for _, doc_id, _, digest, *_ in described() if digest] == [0, texts - 1]
