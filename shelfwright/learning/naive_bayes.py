@@ -4,11 +4,14 @@ A label scores well if a product's tokens are rare among the products of all oth
 this is not drawn to the largest classes. The model is a table with one row per token and label that occur together.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.learning.examples import DIMENSIONS
-from shelfwright.operators.lookup import lookup, measure
+from shelfwright.operators.lookup import Measured, lookup, measure
+from shelfwright.session import ROWS_PER_TASK, setting
 from shelfwright.sources.scratch import keep_observed
 
 
@@ -20,7 +23,10 @@ def predict_labels(training: DataFrame, products: DataFrame) -> DataFrame:
     """
     together = training.selectExpr("explode(tokens) as token", "label").groupBy("token", "label").count()
     counts, totals = keep_observed(together, tokens="coalesce(sum(count), 0)")
-    per_token = measure(counts.groupBy("token").agg(F.sum("count").alias("of_token")))
+    per_token = measure(
+        counts.groupBy("token").agg(F.sum("count").alias("of_token"), F.count("*").alias("labels")),
+        labels_per_token="coalesce(sum(double(of_token) * labels) / sum(of_token), 0)",
+    )
     per_label = measure(counts.groupBy("label").agg(F.sum("count").alias("of_label")))
     weights = lookup(lookup(counts, per_token, "token"), per_label, "label").selectExpr(
         "token",
@@ -29,14 +35,26 @@ def predict_labels(training: DataFrame, products: DataFrame) -> DataFrame:
         f"ln({totals['tokens']} - of_label + {DIMENSIONS}) as per_token",
     )
 
-    # With the model broadcast, this one shuffle of the products serves all the steps that follow.
-    tokens = products.select("id", "tokens").repartition("id")
-    tokens = tokens.selectExpr("id", "size(tokens) as size", "explode(tokens) as token")
     return (
-        lookup(tokens, measure(weights), "token", "inner")
+        _weighed(products, measure(weights), per_label.metrics["rows"], per_token.metrics["labels_per_token"])
         .groupBy("id", "label")
         .agg(F.expr("round(sum(weight) + max(size * per_token), 9) as score"))
         .selectExpr("*", "exp(score - max(score) over (partition by id)) as odds")
         .groupBy("id")
         .agg(F.expr("max(struct(score, label)).label as predicted"), F.expr("1 / sum(odds) as confidence"))
     )
+
+
+def _weighed(products: DataFrame, model: Measured, labels: int, labels_per_token: float) -> DataFrame:
+    """Each product's tokens with their rows of the model, shared out by ``id`` for all the steps that follow.
+
+    A task holds one score per product and label, which Spark cannot tell from the size of the products. So the number
+    of tasks follows from the number of scores to expect.
+    """
+    count, size = products.selectExpr("count(*)", "coalesce(sum(size(tokens)), 0)").first()
+    spark, scores = products.sparkSession, min(count * labels, size * labels_per_token)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(scores / setting(spark, ROWS_PER_TASK)))
+    rows, each_token = products.select("id", "tokens"), ("id", "size(tokens) as size", "explode(tokens) as token")
+    if model.fits_broadcast:
+        return lookup(rows.repartition(tasks, "id").selectExpr(*each_token), model, "token", "inner")
+    return lookup(rows.selectExpr(*each_token), model, "token", "inner").repartition(tasks, "id")

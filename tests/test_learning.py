@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfwright.learning import gaps
 from shelfwright.learning.families import cluster_products
+from shelfwright.learning.naive_bayes import predict_labels
 from shelfwright.learning.stockout import predict_stockout
 from shelfwright.learning.tree_repair import apply_proposals, propose_parents
 from shelfwright.operators.taxonomy import resolve_departments, resolve_tree
 from shelfwright.reports.taxonomy import unresolved_categories
 from shelfwright.schema import ATTRIBUTE_CELLS
+from shelfwright.session import BROADCAST_BYTES, ROWS_PER_TASK
 from shelfwright.sources.tables import Tables
 from shelfwright.sql import with_terms
-from tests.support import TREE, dated_row, feed_row, frame, run_sql, tree_frame, tuples
+from tests.support import TREE, assert_same_rows, dated_row, feed_row, frame, run_sql, settings, tree_frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,17 @@ def test_fifteen_hundred_labels_are_all_learned(spark):
     assert gaps.suggest_department(feed, departments).metrics["accuracy"] > 0.98
 
 
+@pytest.mark.parametrize("model_size", [{}, {BROADCAST_BYTES: "-1"}], ids=["broadcast", "shuffled"])
+def test_a_task_holds_a_bounded_number_of_label_scores(spark, model_size):
+    products = spark.range(4_000).selectExpr("id", "array(-1, id % 20) as tokens", "string(id % 20) as label")
+
+    with settings(spark, {ROWS_PER_TASK: "2000", **model_size}):
+        scored = predict_labels(products, products).withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert 20 * max(Counter(scored["task"].to_pylist()).values()) < 2 * 2_000
+    assert_same_rows(scored.select(["id", "predicted"]), products.selectExpr("id", "label as predicted"))
+
+
 def test_held_out_labels_are_never_trained_on(spark):
     rows = [feed_row(key, materialMain=f"only {key}") for key in range(40)]
     scored = gaps.impute_material(frame(spark, "product_feed", rows))
