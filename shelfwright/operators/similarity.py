@@ -97,7 +97,8 @@ def forest_candidates(sets: DataFrame, count: int, facet: str) -> DataFrame:
     elements in that order. A set is also filed under each single element. Sets that are filed together share that
     subset, and of those the smallest are the most similar. So only the ``count`` smallest right sets are kept per
     subset, and a left set follows only its most promising beginnings. That bounds its partners however many sets
-    there are.
+    there are. An element whose right sets all fit one shortlist keeps them all, the wide ones too. So the similarities
+    of a left set that has only such elements are proven in full, and no better match is missed.
     """
     order = f"sort_array(transform(elements, element -> struct(xxhash64(tree, {facet}), xxhash64(element) as code)))"
     beginnings = f"""aggregate(slice({order}.code, 1, {_DEPTH}), array(named_struct('subset', 0L, 'shared', 0)),
@@ -107,8 +108,11 @@ def forest_candidates(sets: DataFrame, count: int, facet: str) -> DataFrame:
     filings = f"concat({singles}, flatten(transform(sequence(1, {_TREES}), tree -> slice({beginnings}, 3, {_DEPTH}))))"
     filed = checkpoint(sets.selectExpr("is_left", "id", "size(elements) as size", f"inline({filings})").distinct())
     left, right = _sides(filed, "id", "size", shared=("subset", "shared"))
-    smallest = top_rows(right, ["subset"], "right_size, right_id", count).groupBy("subset")
-    leaves = smallest.agg(F.expr("sort_array(collect_list(struct(right_size, right_id))) as partners"))
+    smallest = top_rows(right, ["subset"], "right_size, right_id", count).drop("rank")
+    holders = right.where("shared = 1")
+    rare = holders.groupBy("subset").count().where(f"count <= {_SHORTLIST_PER_MATCH * count}").select("subset")
+    kept = smallest.unionByName(lookup(holders, measure(rare), "subset", "left_semi")).groupBy("subset")
+    leaves = kept.agg(F.expr("sort_array(collect_set(struct(right_size, right_id))) as partners"))
     reached = lookup(left, measure(leaves), "subset", "inner")
     promise = "shared / (left_size + partners[0].right_size - shared) desc, subset"
     followed = top_rows(reached.where("shared > 1"), ["left_id"], promise, _BEGINNINGS_FOLLOWED).drop("rank")
