@@ -39,13 +39,37 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """An argsort of integers that ignores their lowest bits where they are very wide."""
+    both = _sorted_with_index(keys, _excess_bits(keys))
+    both &= (1 << len(keys).bit_length()) - 1
+    return both.view(np.int64)
+
+
+def sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and their :func:`run_starts` in that order."""
+    if keys.dtype.kind == "f" or _excess_bits(keys):
+        order = np.argsort(keys)
+        return order, run_starts(keys[order])
+    both, index_bits = _sorted_with_index(keys, 0), len(keys).bit_length()
+    starts = run_starts(both >> index_bits)
+    both &= (1 << index_bits) - 1
+    return both.view(np.int64), starts
+
+
+def run_numbers(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Given :func:`sorted_runs`, the number of each key's run, in a narrow type."""
+    ascending = starts.astype(np.min_scalar_type(-1 - len(starts)))
+    ascending[:1] = 0
+    numbers = np.empty_like(ascending)
+    numbers[order] = np.cumsum(ascending, out=ascending)
+    return numbers
+
+
 def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one example of each distinct key, in key order, and the group number of every element."""
-    order = _rough_order(keys) if keys.dtype.kind != "f" and not _excess_bits(keys) else np.argsort(keys)
-    starts = run_starts(keys[order])
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(starts) - 1
-    return order[starts], numbers
+    order, starts = sorted_runs(keys)
+    return order.compress(starts), run_numbers(order, starts).astype(np.int64)
 
 
 def sum_by(numbers: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarray:
@@ -56,20 +80,26 @@ def sum_by(numbers: np.ndarray, values: np.ndarray, groups: int = 0) -> np.ndarr
 def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted key among distinct ascending keys, or -1."""
     found = np.full(len(wanted), -1)
-    if len(ascending):
+    if len(ascending) and len(wanted):
         # Searching roughly in order keeps to the processor's cache, which more than pays for the sort.
-        order = _rough_order(wanted)
+        scattered = 4 * np.count_nonzero(wanted[1:] < wanted[:-1]) > np.count_nonzero(wanted[1:] != wanted[:-1])
+        order = rough_order(wanted) if scattered else slice(None)
         in_order = wanted[order]
-        nearest = np.minimum(np.searchsorted(ascending, in_order), len(ascending) - 1)
-        found[order] = np.where(ascending[nearest] == in_order, nearest, -1)
+        low, high = np.searchsorted(ascending[:-1], [in_order.min(), in_order.max()])
+        nearest = np.searchsorted(ascending[low:high], in_order)
+        nearest += low
+        nearest[ascending[nearest] != in_order] = -1
+        found[order] = nearest
     return found
 
 
 def pick(values: np.ndarray, found: np.ndarray, missing: float) -> np.ndarray:
     """The values at the indexes from :func:`find`, with ``missing`` for -1."""
-    picked = np.full(found.shape, missing, np.result_type(values, np.asarray(missing)))
-    if len(values):
-        np.copyto(picked, values[found], where=found >= 0)
+    kind = np.result_type(values, np.asarray(missing))
+    if not len(values):
+        return np.full(found.shape, missing, kind)
+    picked = values[found].astype(kind, copy=False)
+    picked[found < 0] = missing
     return picked
 
 
@@ -95,14 +125,14 @@ def _excess_bits(keys: np.ndarray) -> int:
     return max(0, span.bit_length() + len(keys).bit_length() - 64)
 
 
-def _rough_order(keys: np.ndarray) -> np.ndarray:
-    """An argsort that ignores the lowest excess bits. Sorting key and index as one number is several times faster."""
-    index_bits = len(keys).bit_length()
+def _sorted_with_index(keys: np.ndarray, ignored_bits: int) -> np.ndarray:
+    """Each key and its index as one number, ascending. Sorting these is several times faster than an argsort."""
     both = keys.astype(np.uint64)
-    both -= keys.min(initial=0).astype(np.uint64)
-    both >>= _excess_bits(keys)
-    both <<= index_bits
-    both |= np.arange(len(keys), dtype=np.uint64)
+    if lowest := keys.min(initial=0):
+        both -= lowest.astype(np.uint64)
+    if ignored_bits:
+        both >>= ignored_bits
+    both <<= len(keys).bit_length()
+    both |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
     both.sort()
-    both &= (1 << index_bits) - 1
-    return both.view(np.int64)
+    return both

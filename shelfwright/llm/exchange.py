@@ -9,7 +9,8 @@ rows and cogroups them with the parts for the next step.
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
+from math import prod
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ PARTS = "part long, payload binary"
 _PARCELS = "part long, origin long, payload binary"
 # The JVM receives a batch outside its heap, in buffers that it keeps for reuse. So results leave in small batches.
 _BATCH_BYTES = 256 << 10
+# Parcels get smaller as parts get more. They are packed together, about this many bytes of records at a time.
+_PACKED_AT_ONCE = 2 << 20
 
 # A row of a table of parts, with one attribute per column.
 Part = SimpleNamespace
@@ -130,35 +133,59 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays of numbers. Ascending integers are stored as steps, and bytes of equal weight together."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    layout, pieces = [], []
-    for array in arrays:
-        values = np.ascontiguousarray(array).reshape(-1).view(f"u{array.itemsize}")
-        ascending = bool((values[1:] >= values[:-1]).all())
-        first = int(values[0]) if ascending and len(values) else None
-        if first is not None:
-            values = np.diff(values, prepend=values[:1])
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        for weight in range(width):
-            pieces.append(stream.compress(values.view(np.uint8)[weight :: array.itemsize].tobytes()))
-            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        layout.append([array.dtype.str, array.shape, first, width])
-    return b"".join([json.dumps(layout).encode(), b"\n", *pieces, stream.flush()])
+    whole = (next(_planes(array, [0, len(np.atleast_1d(array))])) for array in arrays)
+    return _compressed(zstandard.ZstdCompressor(level=1), whole)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
     """The arrays that :func:`pack` was given."""
-    layout, _, body = payload.partition(b"\n")
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(body), np.uint8)
-    arrays = []
-    for kind, shape, first, width in json.loads(layout):
+    return _unpacked(zstandard.ZstdDecompressor(), payload)
+
+
+def _planes(array: np.ndarray, bounds: list[int]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """For the rows between each two neighbouring bounds: how they are laid out, and their bytes of each weight."""
+    values = np.ascontiguousarray(array).reshape(-1).view(f"u{array.itemsize}")
+    kind, row_shape, row_size = array.dtype.str, array.shape[1:], prod(array.shape[1:])
+    starts = [start * row_size for start, end in pairwise(bounds) if start < end and row_size]
+    falls = np.zeros(len(values), bool)
+    np.less(values[1:], values[:-1], out=falls[1:])
+    falls[starts] = False
+    firsts = {} if falls.any() else dict(zip(starts, values[starts].tolist()))
+    if firsts:
+        values = np.ediff1d(values, to_begin=values[:1])
+        values[starts] = 0
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = [values.view(np.uint8)[weight :: array.itemsize].copy() for weight in range(width)]
+    for start, end in pairwise(bounds):
+        own = slice(start * row_size, end * row_size)
+        first = firsts.get(own.start) if start < end else None
+        yield [kind, (end - start, *row_shape)[: array.ndim], first, width], [plane[own] for plane in planes]
+
+
+def _compressed(compressor: zstandard.ZstdCompressor, arrays: Iterable[tuple[list, list[np.ndarray]]]) -> bytes:
+    stream, layouts, pieces = compressor.compressobj(), [], []
+    for layout, planes in arrays:
+        layouts.append(layout)
+        for plane in planes:
+            pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([json.dumps(layouts).encode(), b"\n", *pieces, stream.flush()])
+
+
+def _unpacked(decompressor: zstandard.ZstdDecompressor, payload: bytes) -> list[np.ndarray]:
+    body = payload.index(b"\n") + 1
+    stream, arrays = decompressor.stream_reader(memoryview(payload)[body:]), []
+    for kind, shape, first, width in json.loads(payload[:body]):
         array = np.zeros(shape, kind)
-        values = array.reshape(-1).view(f"u{array.itemsize}")
+        octets = array.reshape(-1).view(np.uint8)
         for weight in range(width):
-            values.view(np.uint8)[weight :: array.itemsize], data = data[: array.size], data[array.size :]
+            octets[weight :: array.itemsize] = np.frombuffer(stream.read(array.size), np.uint8)
         if first is not None:
-            values[0] = first
-            np.cumsum(values, out=values)
+            values = octets.view(f"u{array.itemsize}")
+            if width:
+                values[0] = first
+                values.cumsum(out=values)
+            else:
+                values.fill(first)
         arrays.append(array)
     return arrays
 
@@ -166,13 +193,20 @@ def unpack(payload: bytes) -> list[np.ndarray]:
 def _parcels(origin: int, stride: int, awaited: np.ndarray, records: Sequence[np.ndarray]) -> Iterator[tuple]:
     """One row per run of ``stride`` addresses that has records, or holds a part that has ``awaited`` mail."""
     # Ascending addresses take next to no room in a parcel.
-    order = _stable_order(records[0])
+    order, awaited = _stable_order(records[0]), np.sort(awaited)
     ordered = records[0][order]
     starts = np.flatnonzero(run_starts(ordered))
-    targets, bounds = ordered[starts] // np.int64(stride), np.append(starts, len(order))
-    for target in np.union1d(targets, awaited // stride).tolist():
-        rows = order[slice(*bounds[np.searchsorted(targets, [target, target + 1])])]
-        yield target, origin, pack(awaited[awaited // stride == target], *(column[rows] for column in records))
+    addressed = ordered[starts] // np.int64(stride)
+    targets = np.union1d(addressed, awaited // stride)
+    bounds = np.append(starts, len(order))[np.append(np.searchsorted(addressed, targets), -1)]
+    waiting = _planes(awaited, [*np.searchsorted(awaited // stride, targets).tolist(), len(awaited)])
+    lots = bounds[:-1] * sum(column[:1].nbytes for column in records) // _PACKED_AT_ONCE
+    compressor = zstandard.ZstdCompressor(level=1)
+    for first, last in pairwise([*np.flatnonzero(run_starts(lots)), len(targets)]):
+        rows, cuts = order[bounds[first] : bounds[last]], (bounds[first : last + 1] - bounds[first]).tolist()
+        columns = [_planes(column[rows], cuts) for column in records]
+        for target, *arrays in zip(targets[first:last].tolist(), waiting, *columns):
+            yield target, origin, _compressed(compressor, arrays)
 
 
 def _relay(parcels: DataFrame, width: int, stride: int) -> DataFrame:
@@ -188,7 +222,9 @@ def _relay(parcels: DataFrame, width: int, stride: int) -> DataFrame:
 
 
 def _opened(parcels: pa.Table) -> list[np.ndarray]:
-    pieces = list(zip(*(unpack(payload.as_py()) for payload in parcels.sort_by("origin")["payload"])))
+    decompressor, payloads = zstandard.ZstdDecompressor(), parcels["payload"]
+    by_origin = np.argsort(parcels["origin"].to_numpy(), kind="stable").tolist()
+    pieces = list(zip(*(_unpacked(decompressor, payloads[row].as_py()) for row in by_origin)))
     return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
 
 

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import chain_hash, find, group, narrowed, owners, pick, spread, sum_by
+from shelfwright.llm.arrays import chain_hash, find, group, narrowed, pick, run_starts, sorted_runs, spread, sum_by
 from shelfwright.llm.documents import text_or_empty, word_count
 from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pack, unpack
 from shelfwright.llm.ngram_table import NGramTable, Smoothing, good_turing, pack_weights, unpack_weights
@@ -49,28 +49,37 @@ class _Placement:
     def lookups(self, block: EncodedBlock, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """Each token's n-gram, then the bare context of each token that follows a hot word; and which tokens do."""
         word, *history = block.ngrams(order)
-        after_hot = np.flatnonzero((block.counts > self.limit)[history[0]])
+        after_hot = self.where_hot(block, history[0])
         no_word = np.full(len(after_hot), len(block.ids) - 1, word.dtype)
         return [np.append(word, no_word), *(np.append(column, column[after_hot]) for column in history)], after_hot
 
     def homes(self, block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
-        word, previous, *older = ngrams
         draws, lanes = spread(block.ids, 1 << 29).astype(np.int32), narrowed(self.lanes(block.counts))
+        homes, after_hot = (draws % self.shards).take(ngrams[1]), self.where_hot(block, ngrams[1])
+        word, previous, *older = (column[after_hot] for column in ngrams)
         spread_by = np.where(word == len(block.ids) - 1, older[0], word) if older else word
-        homes = draws[previous] + draws[spread_by] % lanes[previous]
+        moved = draws.take(previous) + draws.take(spread_by) % lanes.take(previous)
         if older:
-            rows = self.among_hot_words(block, ngrams)
+            rows = self.where_hot(block, word)
             counts, _, *pairs = self.hot_pairs
-            found = find(chain_hash(*pairs), chain_hash(block.ids[word[rows]], block.ids[previous[rows]]))
-            homes[rows] += draws[older[0][rows]] % self.lanes(pick(counts, found, 0))
-        return homes % self.shards
+            found = find(chain_hash(*pairs), chain_hash(block.ids.take(word[rows]), block.ids.take(previous[rows])))
+            moved[rows] += draws.take(older[0][rows]) % pick(self.lanes(counts), found, 1)
+        homes[after_hot] = moved % self.shards
+        return homes
 
     def lanes(self, counts: np.ndarray) -> np.ndarray:
         return np.maximum(1, -(-counts // np.int64(self.limit)))
 
+    def is_hot(self, ids: np.ndarray) -> np.ndarray:
+        """Frequent words have small ids, so a table up to the largest hot one is short."""
+        return np.append(np.bincount(self.hot_words) > 0, False).take(ids, mode="clip")
+
+    def where_hot(self, block: EncodedBlock, words: np.ndarray) -> np.ndarray:
+        return np.flatnonzero((block.counts > self.limit).take(words))
+
     def among_hot_words(self, block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
-        hot = block.counts > self.limit
-        return np.flatnonzero(hot[ngrams[0]] & hot[ngrams[1]])
+        after_hot = self.where_hot(block, ngrams[1])
+        return after_hot[self.where_hot(block, ngrams[0][after_hot])]
 
 
 @dataclass(frozen=True)
@@ -193,25 +202,35 @@ def _training_texts(row: Part) -> EncodedBlock:
     return EncodedBlock(*unpack(row.payload)).only(np.array(row.trains))
 
 
-def _distinct(block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`group` for n-grams, which come out in the order of their previous word."""
-    size = len(block.ids)
+def _gram_keys(block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> np.ndarray:
+    """One number per n-gram: its previous word, predicted word and older words side by side, if they fit in it."""
+    bits = len(block.ids).bit_length()
     keys = ngrams[1].astype(np.int64)
     for column in (ngrams[0], *ngrams[2:]):
-        if (int(keys.max(initial=0)) + 1) * size >= 1 << 63:
+        if int(keys.max(initial=0)).bit_length() + bits > 63:
             _, keys = group(keys)
-        keys = keys * size + column
-    return group(keys)
+        keys <<= bits
+        keys |= column
+    return keys
 
 
 def _counted(block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    examples, numbers = _distinct(block, ngrams)
-    return np.bincount(numbers), [column[examples] for column in ngrams]
+    """How often each distinct n-gram occurs, and these n-grams, in the order of their previous word."""
+    keys, bits = _gram_keys(block, ngrams), len(block.ids).bit_length()
+    if bits * len(ngrams) > 63:
+        examples, numbers = group(keys)
+        return np.bincount(numbers), [column[examples] for column in ngrams]
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    counts, keys = np.diff(starts, append=len(keys)), keys[starts]
+    shifts = reversed(range(0, bits * len(ngrams), bits))
+    previous, word, *older = ((keys >> shift).astype(np.int32) & ((1 << bits) - 1) for shift in shifts)
+    return counts, [word, previous, *older]
 
 
 def _records(block: EncodedBlock, ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:
     """What a shard needs to know of n-grams: the predicted word's corpus-wide count, and the ids."""
-    return [block.counts[ngrams[0]], *(block.ids[column] for column in ngrams)]
+    return [block.counts.take(ngrams[0]), *(block.ids.take(column) for column in ngrams)]
 
 
 def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
@@ -233,14 +252,11 @@ def _with_hot_pairs(placement: _Placement, encoded: DataFrame) -> _Placement:
 
 def _block_counts(placement: _Placement, order: int, turn: int, turns: int, row: Part) -> tuple[np.ndarray, ...]:
     block = _training_texts(row)
-    ngrams, _ = placement.lookups(block, order)
-    homes = placement.homes(block, ngrams)
-    due = np.flatnonzero(homes % turns == turn)
-    examples, numbers = _distinct(block, [column[due] for column in ngrams])
-    counts, firsts = np.bincount(numbers), due[examples]
-    distinct = [column[firsts] for column in ngrams]
-    counts[block.ids[distinct[0]] == NO_WORD] = 0
-    return homes[firsts], narrowed(counts), *_records(block, distinct)
+    counts, distinct = _counted(block, placement.lookups(block, order)[0])
+    counts[(block.ids == NO_WORD).take(distinct[0])] = 0
+    homes = placement.homes(block, distinct)
+    due = np.flatnonzero(homes % turns == turn) if turns > 1 else slice(None)
+    return homes[due], narrowed(counts[due]), *_records(block, [column[due] for column in distinct])
 
 
 def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Iterator[tuple]:
@@ -277,31 +293,34 @@ def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part)
 
     An n-gram that the block holds once has its text's number as ticket, so that shards can add up before they
     answer. A repeated n-gram is asked once, under a ticket of its own, which keeps much-copied passages from
-    flooding their shards. Its repeats have the ticket 0 and are not asked.
+    flooding their shards. Each lookup is marked with the turn of its shard, and a repeat with a turn that never comes.
     """
     block = EncodedBlock(*unpack(row.payload))
-    text, texts = owners(block.lengths), len(block.lengths)
+    texts, text_starts = len(block.lengths), np.cumsum(block.lengths) - block.lengths
+    text = np.arange(texts, dtype=np.int32).repeat(block.lengths)
     ngrams, after_hot = placement.lookups(block, order)
-    examples, numbers = _distinct(block, ngrams)
-    asker = np.append(text, text[after_hot])
-    repeated = np.bincount(numbers) > 1
-    own_ticket, repeats = texts + np.cumsum(repeated), repeated[numbers]
-    tickets = np.where(repeats, 0, asker + 1)
-    tickets[examples[repeated]] = own_ticket[repeated]
+    by_gram, starts = sorted_runs(_gram_keys(block, ngrams))
+    repeated = np.flatnonzero(~(starts & np.roll(starts, -1)))
+    repeats, asks = by_gram[repeated], starts[repeated]
+    asker, own_ticket = np.append(text, text[after_hot]), texts + np.cumsum(asks)
+    tickets, turns = asker + 1, narrowed(placement.homes(block, ngrams) % _TURNS)
+    tickets[repeats.compress(asks)] = own_ticket.compress(asks)
+    turns[repeats.compress(~asks)] = _TURNS
 
     add_one = np.log10((block.counts + 1.0) / (smoothing.tokens + smoothing.distinct_words + 1))
-    known, base = (sum_by(text, values[block.tokens]) for values in (block.counts > 0, add_one))
-    ledger = pack(block.lengths, known, base, asker[repeats], own_ticket[numbers[repeats]])
-    yield row.part, pack(narrowed(tickets), *block), row.doc_id, ledger
+    known, base = (np.add.reduceat(values.take(block.tokens), text_starts) for values in (block.counts > 0, add_one))
+    ledger = pack(block.lengths, known, base, asker[repeats], own_ticket)
+    yield row.part, pack(narrowed(tickets), turns, np.array(row.trains), *block), row.doc_id, ledger
 
 
 def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple[np.ndarray, ...]:
-    tickets, *arrays = unpack(row.payload)
-    block = EncodedBlock(*arrays)
-    ngrams, _ = placement.lookups(block, order)
-    homes = placement.homes(block, ngrams)
-    due = np.flatnonzero((homes % _TURNS == turn) & (tickets > 0))
-    return homes[due], tickets[due], *_records(block, [column[due] for column in ngrams])
+    tickets, turns, trains, *arrays = unpack(row.payload)
+    block, due = EncodedBlock(*arrays), np.flatnonzero(turns == turn)
+    ngrams = [column[due] for column in placement.lookups(block, order)[0]]
+    word_counts, *words = _records(block, ngrams)
+    # An n-gram of a training text was seen, so its word's count is never needed. Zeros travel at next to no cost.
+    word_counts[np.append(trains.repeat(block.lengths), False).take(due, mode="clip")] = 0
+    return placement.homes(block, ngrams), tickets[due], word_counts, *words
 
 
 def _answers(placement: _Placement, smoothing: Smoothing, row: Part, inbox: Inbox) -> tuple[np.ndarray, ...]:
@@ -315,7 +334,8 @@ def _log_probabilities(placement: _Placement, smoothing: Smoothing, row: Part, r
     """What each lookup adds to the score of its text. The shard's table is held only while it is searched."""
     found, weights = NGramTable.from_bytes(row.payload).evaluate(unpack_weights(row.weights), smoothing, records)
     _, word, previous, *_ = records
-    np.divide(found, weights, out=found, where=np.isin(previous, placement.hot_words))
+    after_hot = np.flatnonzero(placement.is_hot(previous))
+    found[after_hot] /= weights[after_hot]
     np.copyto(found, weights, where=word == NO_WORD)
     return np.log10(found, out=found)
 

@@ -6,11 +6,13 @@ A context is filed under its next shorter one and an n-gram under its context, s
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from shelfwright.llm.arrays import chain_hash, find, group, narrowed, pick, run_starts, sum_by
+from shelfwright.llm.arrays import chain_hash, find, narrowed, pick, rough_order, run_numbers, sorted_runs, sum_by
 from shelfwright.llm.exchange import pack, unpack
 
 _WORD_BITS = 38
@@ -91,12 +93,13 @@ class NGramTable:
         gets them all, with their corpus-wide counts. A record with the count 0 only adds its contexts.
         """
         counts, word_counts, words, previous = (narrowed(np.append(*both)) for both in zip(records, shared_pairs))
-        examples = group(words)[0]
+        examples, ranks = _distinct(words)
         vocabulary = words[examples].astype(np.int64), word_counts[examples]
         sent, levels, context = len(records[0]), [], np.zeros(len(words), np.int8)
         for earlier in (previous, *records[4:]):
-            contexts, context = _numbered(context[: len(earlier)], earlier)
-            levels.append(_level(contexts, *_numbered(context, words[: len(earlier)]), counts, sent))
+            rows = slice(len(earlier))
+            contexts, context = _numbered(context[rows], earlier, earlier)
+            levels.append(_level(contexts, *_numbered(context, words[rows], ranks[rows]), counts, sent))
         return cls(*vocabulary, levels)
 
     @classmethod
@@ -147,8 +150,8 @@ class NGramTable:
                 (context, word), own, counts = _halves(level.grams[rows]), level.own[rows], level.counts[rows]
                 lower = lower_values[find(lower_keys, _keys(level.contexts[context] >> _WORD_BITS, word))]
                 freed, share = smoothing.freed(order, counts), own / counts
-                for column, values in zip(sums, (own.astype(np.int64), freed * share, lower * share)):
-                    np.add.at(column, context, values)
+                for column, values in zip(sums, (own, freed * share, lower * share)):
+                    column[context[0] : context[-1] + 1] += sum_by(context - context[0], values)
             yield sums
             lower_keys, lower_values = level.grams, level.counts - smoothing.freed(order, level.counts)
 
@@ -169,39 +172,52 @@ class NGramTable:
         times the probability of the next shorter n-gram. A context that this shard lacks has the weight 1.
         The second result is the product of the weights of all the n-gram's contexts, whether they were used or not.
         """
-        probability, all_weights = np.empty(len(records[0])), np.empty(len(records[0]))
-        for rows in _stretches(len(records[0])):
-            probability[rows], all_weights[rows] = self._back_off(weights, smoothing, [own[rows] for own in records])
+        # Taken in the order of their contexts, the records of one stretch concern only a small part of the table.
+        order = narrowed(rough_order(_short_keys(*records[2:4]) if len(records) > 3 else records[2]))
+        probability, all_weights = np.empty(len(order)), np.empty(len(order))
+        for stretch in _stretches(len(order)):
+            rows = order[stretch].astype(np.intp)
+            word_counts, words, *history = (column[rows] for column in records)
+            contexts = list(self._contexts(history))
+            probability[rows] = self._back_off(weights, smoothing, [word_counts, words, *contexts])
+            all_weights[rows] = prod(pick(own.backoff, context, 1) for own, context in zip(weights, contexts))
         return probability, all_weights
 
-    def _back_off(
-        self, weights: Sequence[Weights], smoothing: Smoothing, records: Sequence[np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        word_counts, words, *history = records
-        probability, context = smoothing.word_probabilities(word_counts), np.zeros(len(words), np.int64)
-        all_weights = np.ones(len(words))
-        for order, (level, own, earlier) in enumerate(zip(self.levels, weights, history), 2):
+    def _contexts(self, history: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Per level, the index of the context that these words form, or -1."""
+        context = np.zeros(len(history[0]), np.int8)
+        for level, earlier in zip(self.levels, history):
             context = find(level.contexts, _keys(context, earlier))
-            counts = pick(level.counts, find(level.grams, _keys(context, words)), 0)
-            seen = (counts - smoothing.freed(order, counts)) / pick(own.divisor, context, 1)
-            weight = pick(own.backoff, context, 1)
-            probability, all_weights = np.where(counts > 0, seen, weight * probability), all_weights * weight
-        return probability, all_weights
+            yield context
+
+    def _back_off(self, weights: Sequence[Weights], smoothing: Smoothing, lookups: Sequence[np.ndarray]) -> np.ndarray:
+        """The probabilities of words in their contexts. Only an unseen n-gram is looked up again, one order lower."""
+        word_counts, words, *contexts = lookups
+        if not contexts:
+            return smoothing.word_probabilities(word_counts)
+        order, context = len(contexts) + 1, contexts[-1]
+        level, own = self.levels[order - 2], weights[order - 2]
+        counts = pick(level.counts, find(level.grams, _keys(context, words)), 0)
+        probability = (counts - smoothing.freed(order, counts)) / pick(own.divisor, context, 1)
+        unseen = np.flatnonzero(counts == 0)
+        lower = self._back_off(weights, smoothing, [column[unseen] for column in lookups[:-1]])
+        probability[unseen] = pick(own.backoff, context[unseen], 1) * lower
+        return probability
 
 
 def pack_weights(weights: Iterator[Weights]) -> bytes:
     """The weights of all levels. Many contexts have equal backoff weights, so each value is stored once."""
     arrays = []
     for own in weights:
-        examples, numbers = group(own.backoff)
-        arrays += [narrowed(own.divisor), own.backoff[examples], narrowed(numbers)]
+        backoff = pa.array(own.backoff).dictionary_encode()
+        arrays += [narrowed(own.divisor), backoff.dictionary.to_numpy(), narrowed(backoff.indices.to_numpy())]
     return pack(*arrays)
 
 
 def unpack_weights(payload: bytes) -> list[Weights]:
     """The inverse of :func:`pack_weights`."""
     arrays = iter(unpack(payload))
-    return [Weights(divisor, values[numbers]) for divisor, values, numbers in zip(arrays, arrays, arrays)]
+    return [Weights(divisor, values.take(numbers)) for divisor, values, numbers in zip(arrays, arrays, arrays)]
 
 
 def _with_reserve(total: np.ndarray | int, freed: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
@@ -218,23 +234,28 @@ def _level(contexts: np.ndarray, grams: np.ndarray, gram: np.ndarray, counts: np
     return Level(contexts, grams[seen], own[seen], narrowed(everywhere)[seen])
 
 
-def _numbered(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct :func:`_keys`, ascending, and the index of each pair's key among them."""
-    keys = _keys(parents, words)
-    order = narrowed(np.argsort(keys))
-    keys = keys[order]
-    starts = run_starts(keys)
-    numbers = np.zeros(len(keys), order.dtype)
-    numbers[order[1:]] = np.cumsum(starts[1:], dtype=order.dtype)
-    return keys[starts], numbers
+def _numbered(parents: np.ndarray, words: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct :func:`_keys`, ascending, and the index of each pair's key. ``ranks`` sort as the words do."""
+    examples, numbers = _distinct(_short_keys(parents, ranks))
+    return _keys(parents[examples], words[examples]), numbers
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order, starts = sorted_runs(keys)
+    return order.compress(starts), run_numbers(order, starts)
+
+
+def _short_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the :func:`_keys` but without their unused bits, which lets them be sorted faster."""
+    return _keys(parents, words, int(words.max(initial=0)).bit_length())
 
 
 def _stretches(length: int) -> Iterator[slice]:
     return (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, length, _GRAMS_AT_ONCE))
 
 
-def _keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-    keys = np.left_shift(parents, _WORD_BITS, dtype=np.int64)
+def _keys(parents: np.ndarray, words: np.ndarray, word_bits: int = _WORD_BITS) -> np.ndarray:
+    keys = np.left_shift(parents, word_bits, dtype=np.int64)
     keys |= words
     return keys
 

@@ -1,5 +1,6 @@
 """Packing arrays, and delivering records between parts."""
 
+import cProfile
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -45,6 +46,40 @@ def test_every_question_gets_its_total_in_order(spark, fan_out):
     assert tuples(answers) == [(part, totals[keys(part)].tolist()) for part in range(11)]
 
 
+def posted(parts, sender, records):
+    """The payload for each address when one part sends these records."""
+    state = mock.Mock()
+    Exchange(parts).send(lambda _: records, state)
+    task, _ = state.mapInArrow.call_args.args
+    parcels = pa.Table.from_batches(task([pa.record_batch({"part": [sender]})]))
+    return dict(zip(parcels["part"].to_pylist(), parcels["payload"].to_pylist()))
+
+
+@pytest.mark.parametrize("size", [0, 5, 200_000])
+def test_each_parcel_holds_the_records_of_its_address_in_order(spark, size):
+    dice = np.random.default_rng(size)
+    addresses = dice.choice([0, 1, 2, 4, 8], size)
+    columns = [np.arange(size), dice.integers(-9, 9, size), dice.random((size, 3)), np.zeros((size, 0)), addresses > 1]
+
+    parcels = posted(9, 3, [addresses, *columns])
+
+    assert list(parcels) == sorted({3, *addresses.tolist()})
+    for address, payload in parcels.items():
+        for column, returned in zip(columns, unpack(payload)[3:], strict=True):
+            np.testing.assert_array_equal(returned, column[addresses == address], strict=True)
+
+
+def test_a_further_parcel_costs_few_calls(spark):
+    columns = np.random.default_rng(1).integers(0, 100, (5, 10_000))
+
+    def calls(parts):
+        with cProfile.Profile() as profile:
+            assert len(posted(parts, 0, [np.arange(10_000) % parts, *columns])) == parts
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert calls(500) - calls(100) < 400 * 90
+
+
 def test_the_results_of_a_part_leave_python_in_small_batches(spark):
     rows, state = [(number, bytes([number]) * 100_000) for number in range(100)], mock.Mock()
 

@@ -4,14 +4,17 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache, partial
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.llm.arrays import find
 from shelfwright.llm.exchange import Exchange
-from shelfwright.llm.katz import KatzModel
+from shelfwright.llm.katz import KatzModel, _counted
 from shelfwright.llm.ngram_table import NGramTable, Smoothing
+from shelfwright.llm.vocabulary import EncodedBlock
 from tests.llm.corpus import odd_rows, table, words_of
 from tests.support import peak_bytes, tuples
 
@@ -133,3 +136,27 @@ def test_a_large_shard_is_counted_and_searched_in_little_working_memory():
     assert peak_bytes(count) < 100 * size
     assert peak_bytes(lambda: search(records)) < 40 * size
     assert search(records)[0][::997].tolist() == search([column[::997] for column in records])[0].tolist()
+
+
+def test_only_unseen_ngrams_are_looked_up_at_a_lower_order():
+    word, previous, older = np.random.default_rng(6).integers(3, 500, (3, 1_000))
+    word_counts, smoothing = np.bincount(word)[word], Smoothing([np.array([0, 0.5, 0])] * 3, 1_000, 500, 0.0)
+    shard = NGramTable.count([np.ones(1_000, np.int8), word_counts, word, previous, older], np.zeros((4, 0), np.int64))
+    weights = list(shard.normalise(list(shard.context_sums(smoothing))))
+    older[:10] = 500
+
+    with mock.patch("shelfwright.llm.ngram_table.find", wraps=find) as search:
+        shard.evaluate(weights, smoothing, [word_counts, word, previous, older])
+
+    assert sum(len(wanted) for (keys, wanted), _ in search.call_args_list if keys is shard.levels[0].grams) == 10
+
+
+@pytest.mark.parametrize("order", [2, 3, 4, 7])
+def test_ngrams_are_counted_exactly_whether_or_not_they_fit_in_one_number(order):
+    ids = np.arange(1 << 20)
+    tokens = np.random.default_rng(order).choice(ids[[0, 1, -2, -1]], 2_000).astype(np.int32)
+    block = EncodedBlock(ids, np.ones_like(ids), tokens, np.array([1_500, 500]))
+
+    counts, distinct = _counted(block, block.ngrams(order))
+
+    assert sorted(zip(zip(*distinct), counts)) == sorted(Counter(zip(*block.ngrams(order))).items())
