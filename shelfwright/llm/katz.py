@@ -13,6 +13,7 @@ alone, and knows all those weights, multiplies them back in.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -25,11 +26,11 @@ from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pa
 from shelfwright.llm.ngram_table import NGramTable, Smoothing, good_turing, pack_weights, unpack_weights
 from shelfwright.llm.token_blocks import BLOCK_BYTES, TokenBlocks
 from shelfwright.llm.vocabulary import NO_WORD, EncodedBlock, Vocabulary
-from shelfwright.llm.workspace import Stored
+from shelfwright.llm.workspace import Bucketed, Stored, by_bucket
 
 # A word or pair is spread once it would fill more than this share of an average shard.
 _LARGEST_SHARE = 0.25
-# Shards are asked in this many turns, so that only a part of all lookups lies in shuffle files at any time.
+# Shards are asked in at least this many turns, so that only a part of all lookups lies in shuffle files at any time.
 _TURNS = 3
 
 
@@ -84,7 +85,7 @@ class _Placement:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. ``tables`` has one row per shard, with its counts as ``payload`` and its ``weights``.
+    """A fitted model. Its shards are dealt in turn to the bucketed ``shard_tables``, and are never shuffled.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text. A null or
     empty text is just its end mark. Repeated rows are counted, and scored, as often as they come.
@@ -94,7 +95,12 @@ class KatzModel:
     vocabulary: Vocabulary
     smoothing: Smoothing
     placement: _Placement
-    tables: DataFrame
+    shard_tables: Sequence[Stored]
+
+    @property
+    def tables(self) -> DataFrame:
+        """One row per shard, with its counts as ``payload`` and its ``weights``."""
+        return _together(self.shard_tables)
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> Self:
@@ -152,8 +158,8 @@ class KatzModel:
         for turn in range(exchange.hops):
             records = exchange.send(partial(_block_counts, placement, order, turn, exchange.hops), encoded.rows)
             # Every sender gets mail in every turn, but a shard must be counted in its own turn only.
-            due = records.where(F.col("part") % exchange.hops == turn)
-            turns.append(Stored(for_parts(count, f"{PARTS}, frequencies array<long>", mail=due)))
+            due = by_bucket(records.where(F.col("part") % exchange.hops == turn), placement.shards)
+            turns.append(Bucketed(for_parts(count, f"{PARTS}, frequencies array<long>", mail=due), placement.shards))
         counted = _together(turns)
         added = counted.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
         frequencies = np.zeros((order, discounted + 2), np.int64)
@@ -167,19 +173,22 @@ class KatzModel:
         weigh, tables = partial(_shard_weights, placement, smoothing), []
         for turn, own in enumerate(turns):
             shards, mail = own.rows.drop("frequencies"), sums.rows.where(F.col("part") % len(turns) == turn)
-            tables.append(own.replaced_by(for_parts(weigh, f"{PARTS}, weights binary", shards, mail)))
+            tables.append(Bucketed(for_parts(weigh, f"{PARTS}, weights binary", shards, mail), placement.shards))
+            own.discard()
         sums.discard()
-        return cls(order, vocabulary, smoothing, placement, _together(tables)), encoded
+        return cls(order, vocabulary, smoothing, placement, tables), encoded
 
     def _score(self, encoded: Stored, blocks: int) -> DataFrame:
         exchange = Exchange(max(blocks, self.placement.shards))
-        prepare = partial(_prepare, self.placement, self.smoothing, self.order)
+        # A union of tables would lose their buckets, so the shards of one turn all lie in the same table.
+        turns = len(self.shard_tables) * ceil(_TURNS / len(self.shard_tables))
+        prepare = partial(_prepare, self.placement, self.smoothing, self.order, turns)
         prepared = encoded.replaced_by(for_parts(prepare, f"{PARTS}, doc_id array<long>, ledger binary", encoded.rows))
         answers = []
-        for turn in range(min(_TURNS, max(1, self.placement.shards))):
+        for turn in range(min(turns, max(1, self.placement.shards))):
             ask = partial(_questions, self.placement, self.order, turn)
             questions = exchange.send(ask, prepared.rows.select("part", "payload"))
-            asked = self.tables.where(F.col("part") % _TURNS == turn)
+            asked = self.shard_tables[turn % len(self.shard_tables)].rows.where(F.col("part") % turns == turn)
             answers.append(Stored(exchange.send(partial(_answers, self.placement, self.smoothing), asked, questions)))
         mail = _together(answers)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -288,7 +297,7 @@ def _shard_weights(placement: _Placement, smoothing: Smoothing, row: Part, inbox
     yield row.part, row.payload, pack_weights(table.normalise(sums))
 
 
-def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part) -> Iterator[tuple]:
+def _prepare(placement: _Placement, smoothing: Smoothing, order: int, turns: int, row: Part) -> Iterator[tuple]:
     """Give each lookup a ticket under which its answer will come back, and note in a ledger what the tickets mean.
 
     An n-gram that the block holds once has its text's number as ticket, so that shards can add up before they
@@ -303,14 +312,14 @@ def _prepare(placement: _Placement, smoothing: Smoothing, order: int, row: Part)
     repeated = np.flatnonzero(~(starts & np.roll(starts, -1)))
     repeats, asks = by_gram[repeated], starts[repeated]
     asker, own_ticket = np.append(text, text[after_hot]), texts + np.cumsum(asks)
-    tickets, turns = asker + 1, narrowed(placement.homes(block, ngrams) % _TURNS)
+    tickets, turn = asker + 1, narrowed(placement.homes(block, ngrams) % turns)
     tickets[repeats.compress(asks)] = own_ticket.compress(asks)
-    turns[repeats.compress(~asks)] = _TURNS
+    turn[repeats.compress(~asks)] = turns
 
     add_one = np.log10((block.counts + 1.0) / (smoothing.tokens + smoothing.distinct_words + 1))
     known, base = (np.add.reduceat(values.take(block.tokens), text_starts) for values in (block.counts > 0, add_one))
     ledger = pack(block.lengths, known, base, asker[repeats], own_ticket)
-    yield row.part, pack(narrowed(tickets), turns, np.array(row.trains), *block), row.doc_id, ledger
+    yield row.part, pack(narrowed(tickets), turn, np.array(row.trains), *block), row.doc_id, ledger
 
 
 def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple[np.ndarray, ...]:

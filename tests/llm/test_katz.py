@@ -16,7 +16,7 @@ from shelfwright.llm.katz import KatzModel, _counted
 from shelfwright.llm.ngram_table import NGramTable, Smoothing
 from shelfwright.llm.vocabulary import EncodedBlock
 from tests.llm.corpus import odd_rows, table, words_of
-from tests.support import peak_bytes, tuples
+from tests.support import peak_bytes, shuffled_columns, tuples, written_frames
 
 END, UNKNOWN = " end", " unknown"
 
@@ -125,6 +125,20 @@ def test_scores_are_right_when_the_corpus_is_counted_in_turns(spark, monkeypatch
     assert tuples(model.tables, "part") == [(part,) for part in range(model.placement.shards)]
 
 
+@pytest.mark.parametrize("fan_out", [512, 3], ids=["direct", "relayed"])
+def test_shards_are_never_shuffled_and_leave_no_table_behind(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("shelfwright.llm.katz.Exchange", partial(Exchange, fan_out=fan_out))
+    docs, tables = table(spark, [*enumerate(skewed_texts(7, 60)), *odd_rows()]), spark.catalog.listTables()
+
+    with written_frames(spark) as frames:
+        KatzModel.fit_and_score(docs, F.col("doc_id") < 50, block_bytes=1_500)
+
+    weighing = shuffled_columns(frame for frame in frames if "weights" in frame.columns)
+    assert weighing and all("origin" in columns for columns in weighing)
+    assert not [columns for columns in shuffled_columns(frames) if "weights" in columns]
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_large_shard_is_counted_and_searched_in_little_working_memory():
     size, words = 1_000_000, 50_000
     columns = np.random.default_rng(5).integers(3, words, (3, size), np.int32)

@@ -165,6 +165,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def written_frames(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Every frame that is written or checkpointed during the block."""
+    kind, frames = type(spark.range(0)), []
+    write, checkpoint = kind.write.fget, kind.checkpoint
+
+    def noting(action: Callable) -> Callable:
+        return lambda frame: frames.append(frame) or action(frame)
+
+    with mock.patch.multiple(kind, write=property(noting(write)), checkpoint=noting(checkpoint)):
+        yield frames
+
+
+def shuffled_columns(frames: Iterable[DataFrame]) -> list[dict[str, str]]:
+    """For each shuffle in the plans of these frames, the names and types of the columns that it moves."""
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan() for frame in frames]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            found.append({field.name(): field.dataType().catalogString() for field in node.schema().fields()})
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return found
+
+
 def peak_bytes(work: Callable[[], Any]) -> int:
     """The most memory that Python and NumPy hold at once for a piece of work, its result included."""
     tracemalloc.start()
