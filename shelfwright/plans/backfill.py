Shuffle the feed rows of rollback_catalog once

Symptom: rollback_catalog shuffled 311 MB for 0.04 GB of input, nearly all in its backfill.
Evidence: The wide rows were shuffled by product and feed (175 MB), and then again by product for two windows (126 MB).
Fix: One aggregation by product picks each feed's first good row, and a listing's span is read from that row without windows. Tasks still reduce a key before the shuffle. The writer's sort now shares a task with the aggregation, so it runs on the flat rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 609 s, shuffle 3.45 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 663 -> 629 MB; at 6 GB of input CPU 3620 -> 2893 s, shuffle 44.08 -> 25.51 GB, spill 0.36 -> 1.15 GB, read 6.13 -> 6.10 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 640 -> 683 s, shuffle 3.38 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 663 -> 562 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.errors import CatalogError
 from shelfwright.functions import records
-from shelfwright.functions.quoting import quote_all
+from shelfwright.functions.quoting import quote, quote_all
 from shelfwright.functions.rules import count_each
 from shelfwright.operators.calendar import FeedCalendar
 from shelfwright.operators.catalog import stored_products, whole_product
@@ -145,35 +145,52 @@ def _catalog_after_each_feed(
 ) -> DataFrame:
     """Every ``product`` as it stands after each ``feed`` date of the calendar. The stored catalog acts as feed 0.
 
-    A product is its latest good row, delisted if any feed since then has not mentioned it. A key is first
-    reduced to one row per feed, so the windows hold at most one row per feed date. The feed number then
-    outruns the row number exactly where the key was absent.
+    A product is its latest good row, delisted if any feed since then has not mentioned it. The rows are put in the
+    order of their feed, which the writer needs, while they are still flat and several times smaller.
     """
-    stored = stored_products(catalog, stored=whole_product()).withColumn("feed_no", F.lit(0))
-    first_good = f"min_by(struct({quote_all(mapping_inputs(options))}), if(good, line_no, null)) as incoming"
-    mentions = (
-        checked.where(calendar.holds_feed())
-        .where("product_key is not null")
-        .groupBy("product_key", calendar.feed_no().alias("feed_no"))
-        .agg(F.expr(first_good))
-    )
-    in_order = "partition by product_key order by feed_no"
-    source = "if(stored is null and incoming is null, null, struct(stored, incoming, absences))"
-    carried_forward = (
-        stored.unionByName(mentions, allowMissingColumns=True)
+    feeds, never = f"sequence(0, {len(calendar)})", len(calendar) + 1
+    states = (
+        _listings_by_feed(catalog, checked, calendar, options)
+        .withColumn("supplied_by", F.expr(f"filter({feeds}, feed -> not listings[feed].bad)"))
+        .withColumn("absent_from", F.expr(f"filter({feeds}, feed -> listings[feed] is null)"))
+        .selectExpr("stored", "supplied_by", "absent_from", "posexplode(listings) as (feed_no, listing)")
+        .where("not listing.bad")
         .selectExpr(
-            "*",
-            f"feed_no - row_number() over ({in_order}) as absences",
-            f"lead(feed_no, 1, {len(calendar) + 1}) over ({in_order}) as next_mention",
+            "if(feed_no = 0, stored, null) as stored",
+            "listing.incoming",
+            "feed_no",
+            f"coalesce(array_min(filter(supplied_by, feed -> feed > feed_no)), {never}) as replaced_at",
+            f"coalesce(array_min(filter(absent_from, feed -> feed > feed_no)), {never}) as missed_at",
         )
-        .selectExpr(f"last({source}, true) over ({in_order}) as source", "absences", "feed_no", "next_mention")
-        .where("source is not null")
-        .selectExpr("*", "source.stored", "source.incoming", "absences > source.absences as missed")
+        .withColumn("feed", F.expr("explode(sequence(feed_no, replaced_at - 1))"))
+        .where("feed > 0")
+        .select("stored", "incoming", F.expr("feed >= missed_at as missed"), calendar.date_of("feed").alias("feed"))
+        .sortWithinPartitions("feed")
+    )
+    products = winning_products(states, options, "missed", "feed")
+    return products.select(records.delisted("product", when="missed").alias("product"), "feed")
+
+
+def _listings_by_feed(
+    catalog: DataFrame, checked: DataFrame, calendar: FeedCalendar, options: MappingOptions
+) -> DataFrame:
+    """One row per key, with its ``stored`` product and its ``listings``, one for each feed number from 0.
+
+    A listing holds the key's first good row in that feed as ``incoming``. It is ``bad`` if the feed has only bad rows
+    for the key, and null if it has none. This takes a single shuffle, before which each task has already reduced
+    every key to one row, however often the key is repeated.
+    """
+    inputs = mapping_inputs(options)
+    mentions = checked.where(calendar.holds_feed()).select(
+        *map(quote, inputs), calendar.feed_no().alias("_feed"), F.expr("if(good, line_no, null) as _line")
     )
+    stored = stored_products(catalog, _stored=whole_product()).withColumn("_feed", F.lit(0))
+    incoming = f"if(_line is null, null, struct({quote_all(inputs)})) as incoming"
+    listing = f"struct(_line is null and _feed > 0 as bad, _line, {incoming})"
+    firsts = ", ".join(f"min({listing}) filter (where _feed = {number})" for number in range(len(calendar) + 1))
     return (
-        winning_products(carried_forward, options, "missed", "feed_no", "next_mention")
-        .withColumn("feed", F.expr("explode(sequence(feed_no, next_mention - 1))"))
-        .where("feed > 0")
-        .select(records.delisted("product", when="missed or feed > feed_no").alias("product"), "feed")
-        .withColumn("feed", calendar.date_of("feed"))
+        mentions.where("product_key is not null")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("product_key")
+        .agg(F.expr("any_value(_stored, true) as stored"), F.expr(f"array({firsts}) as listings"))
     )

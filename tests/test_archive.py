@@ -18,9 +18,11 @@ from tests.support import (
     day,
     failing_commit,
     frame,
+    shuffled_columns,
     stored_row,
     tree_frame,
     tuples,
+    written_frames,
 )
 
 DAYS = (3, 4, 7, 10)
@@ -84,6 +86,42 @@ def test_a_strict_backfill_skips_feeds_with_bad_rows(spark, tmp_path):
     assert roll_back(store, day(3)).tables == store.version(1).tables
 
 
+def test_a_backfill_shuffles_the_listings_once_and_only_after_reducing_them(spark, history, tmp_path):
+    store = adopting_store(spark, tmp_path, [stored_row(1)])
+
+    with written_frames(spark) as frames:
+        backfill(history, tree_frame(spark), store, allow_bad_rows=True)
+
+    shuffles = shuffled_columns(written for written in frames if {"title", "feed"} <= {*written.columns})
+    wide = [columns for columns in shuffles if "summary" in str(columns)]
+    assert len(wide) == 1
+    assert not [name for name in wide[0] if "feed" in name or "line" in name]
+
+
+def test_a_backfill_takes_each_feeds_first_good_row_among_repeated_and_blank_ones(spark, tmp_path):
+    store = adopting_store(spark, tmp_path, [stored_row("01"), stored_row(1, title="second"), stored_row(2)])
+    rows = [
+        dated_row(3, 1, salePrice=None),
+        dated_row(3, 7, summary="bad", inventory="x"),
+        dated_row(3, "007", summary="z"),
+        *[dated_row(3, 7, summary="a")] * 50,
+        dated_row(3, 8, line_no=None),
+        dated_row(4, None),
+        dated_row(5, 1, category=None),
+        dated_row(5, 2, summary=None),
+        dated_row(5, 7, summary="unplaced", line_no=None),
+        dated_row(5, 7, summary="back"),
+    ]
+
+    runs = backfill(frame(spark, "feed_history", rows), tree_frame(spark), store, allow_bad_rows=True)
+
+    assert [tuples(store.catalog(run.version), "id", "title", "availableQuantity") for run in runs] == [
+        [("01", "old", 9), ("2", "old", 0), ("7", "z", 5)],
+        [("01", "old", 0), ("2", "old", 0), ("7", "z", 0)],
+        [("01", "old", 0), ("2", "", 5), ("7", "back", 5)],
+    ]
+
+
 def test_a_backfill_that_accepts_nothing_creates_nothing(spark, store):
     runs = backfill(frame(spark, "feed_history", [dated_row(3, "x")]), tree_frame(spark), store)
 
