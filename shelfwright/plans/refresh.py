Parse the CSV files of refresh_catalog once

Symptom: refresh_catalog parsed the product files three times and the category files twice.
Evidence: Finding the headers, listing the category codes and checking the rows each parsed all 177,582 product records (58 MB) again.
Fix: read_csv can checkpoint the parsed records, and a refresh asks for that, so the later steps share one parse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 1020 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.86 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 528 -> 528 MB; at 6 GB of input CPU 4134 -> 3518 s, shuffle 15.52 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 25.47 -> 11.34 GB, longest task 96 -> 97 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1088 -> 1062 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.86 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 528 -> 528 MB.

@@ -73,7 +73,9 @@ def refresh_from_files(
     required = "in some file" if safeguards.allow_bad_rows else "in every file"
     feed, tree = side_by_side(
         spark,
-        lambda: in_source_order(read_csv(spark, products, options.cells, required, safeguards.allow_no_files)),
+        lambda: in_source_order(
+            read_csv(spark, products, options.cells, required, safeguards.allow_no_files, parse_once=True)
+        ),
         lambda: resolve_tree(read_categories(spark, categories, safeguards.allow_no_files), options),
     )
     store = CatalogStore(spark, catalog)
@@ -82,7 +84,7 @@ def refresh_from_files(
 
 def read_categories(spark: SparkSession, location: str, allow_no_files: bool = False) -> DataFrame:
     """The category records of CSV files, in the form that the jobs take."""
-    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, "in some file", allow_no_files))
+    return in_source_order(read_csv(spark, location, CATEGORY_CELLS, "in some file", allow_no_files, parse_once=True))
 
 
 def refresh(

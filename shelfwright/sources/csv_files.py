@@ -23,6 +23,7 @@ from shelfwright.errors import NoFiles, UnknownColumns
 from shelfwright.functions.quoting import literal, quote
 from shelfwright.operators.lookup import Measured, lookup, measure
 from shelfwright.session import MAX_CELL_CHARS, setting
+from shelfwright.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ def read_csv(
     columns: Sequence[str],
     required: Required = "in no file",
     allow_no_files: bool = False,
+    parse_once: bool = False,
 ) -> DataFrame:
     """One row per data record, with ``file``, ``record_no`` from 1 and ``columns``, matched by that file's header.
 
@@ -54,10 +56,17 @@ def read_csv(
         columns: The header names to read.
         required: Where each of them must be present; otherwise UnknownColumns is raised.
         allow_no_files: Whether required columns may be absent because there is no file with a header at all.
+        parse_once: Checkpoint the parsed records. Otherwise the files are parsed again for each use of the result.
     """
     delicate = _files_with_quoted_cr(spark, location)
     width = len(columns) + _SPARE_CELLS
-    while (files := _outline(records := _records(spark, location, width, delicate), columns, width)).metrics["wider"]:
+    while True:
+        records = _records(spark, location, width, delicate)
+        if parse_once:
+            records = checkpoint(records)
+        files = _outline(records, columns, width)
+        if not files.metrics["wider"]:
+            break
         width *= 4
     if not files.metrics["rows"] and required != "in no file" and not allow_no_files:
         raise NoFiles(location, columns)

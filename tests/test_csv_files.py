@@ -59,6 +59,20 @@ def test_sparks_reader_alone_agrees_with_pythons_where_no_cell_ends_in_a_quoted_
     assert found == [(name, *record) for name, text in texts.items() for record in parsed_by_python(text)]
 
 
+def test_records_parsed_once_are_the_same_and_need_their_files_no_more(spark, tmp_path, either_join):
+    dice = random.Random(7)
+    texts = {f"{index}.csv": random_file(dice, records) for index, records in enumerate([0, 1, 8, 60])}
+    texts["wide.csv"] = "other," * 50 + "b\n" + ("," * 50 + "far\n") * 2
+    for name, text in {**texts, "empty.csv": ""}.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    records = read_csv(spark, str(tmp_path), COLUMNS, parse_once=True)
+
+    found = tuples(records, "substring_index(file, '/', -1)", "record_no", *COLUMNS)
+    assert found == [(name, *record) for name, text in texts.items() for record in parsed_by_python(text)]
+    assert not records.inputFiles()
+
+
 def test_cells_stay_as_written(spark, tmp_path):
     long_text = 'line "quoted"\r\n' * 20_000
     quoted = long_text.replace('"', '""')

@@ -3,8 +3,8 @@
 import pytest
 
 from shelfwright.errors import FeedRefused, IncompleteProducts, MassDelisting
-from shelfwright.plans.refresh import LENIENT, Safeguards, refresh
-from shelfwright.schema import CATALOG_SCHEMA
+from shelfwright.plans.refresh import LENIENT, Safeguards, refresh, refresh_from_files
+from shelfwright.schema import CATALOG_SCHEMA, FEED_CELLS
 from shelfwright.sources.catalog_store import CATALOG, KEYLESS, QUARANTINE, CatalogStore
 from tests.support import (
     adopting_store,
@@ -15,6 +15,7 @@ from tests.support import (
     stored_row,
     tree_frame,
     tuples,
+    written_frames,
 )
 
 
@@ -77,6 +78,23 @@ def test_each_key_gets_one_action_and_a_second_run_changes_nothing(spark, tmp_pa
     ]
 
 
+def test_a_refresh_parses_each_delivery_once(spark, tmp_path):
+    rows = [feed_row(1, salePrice=""), feed_row(1, summary=""), feed_row("01"), feed_row(""), {}]
+    lines = [FEED_CELLS, *([row.get(cell, "") for cell in FEED_CELLS] for row in rows)]
+    products, categories, catalog = (tmp_path / name for name in ("products.csv", "categories.csv", "catalog"))
+    products.write_text("".join(",".join(line) + "\n" for line in lines))
+    categories.write_text("code,name,super_category\n11,Shoes,1\n11,Boots,1\n,,\n")
+
+    with written_frames(spark) as frames:
+        version = refresh_from_files(spark, str(products), str(categories), str(catalog), safeguards=LENIENT)
+
+    parsed = sorted(path.rpartition("/")[2] for written in frames for path in written.inputFiles())
+    assert parsed == ["categories.csv", "products.csv"]
+    loaded = CatalogStore(spark, str(catalog)).read(CATALOG)
+    assert tuples(loaded, "id", "title", "categories", "line_no") == [("1", "", ["Shoes"], 2)]
+    assert version.notes["bad_rows"] == 3
+
+
 def test_by_default_one_bad_row_refuses_the_feed(spark, tmp_path):
     store = adopting_store(spark, tmp_path, [stored_row(1)])
 
