@@ -8,6 +8,9 @@ context exchange their sums for it, so backoff weights are normalised exactly. N
 After a frequent word, a token's shard may lack contexts that other shards hold. Such a token makes two lookups. Its
 own shard gives the probability with the weights of all contexts divided out, and a shard that is chosen by the context
 alone, and knows all those weights, multiplies them back in.
+
+Texts that are both counted and scored need no lookups. Their n-grams were all seen, so a shard replies to each record
+that it counted with the n-gram's corpus-wide count and the divisor of its context.
 """
 
 from collections.abc import Iterator, Sequence
@@ -105,7 +108,8 @@ class KatzModel:
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 3, discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> Self:
         """Count all n-grams of all texts up to ``order`` words, and discount the counts up to ``discounted``."""
-        model, encoded = cls._fit(TokenBlocks.of(_texts(docs, F.lit(True)), block_bytes), order, discounted)
+        blocks = TokenBlocks.of(_texts(docs, F.lit(True)), block_bytes)
+        model, encoded = cls._fit(blocks, order, discounted, replying=False)
         encoded.discard()
         return model
 
@@ -115,8 +119,9 @@ class KatzModel:
     ) -> tuple[Self, DataFrame]:
         """:meth:`fit` on the rows where ``training`` is true and :meth:`score` all rows, reading each text once."""
         blocks = TokenBlocks.of(_texts(docs, training), block_bytes)
-        model, encoded = cls._fit(blocks, order, discounted)
-        return model, model._score(encoded, blocks.count)
+        model, encoded = cls._fit(blocks, order, discounted, replying=True)
+        replies = Exchange(blocks.count).send(lambda row: unpack(row.replies), model.tables.select("part", "replies"))
+        return model, model._score(encoded, blocks.count, replies)
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row per row of ``docs``, which need not be those that the model was fitted on.
@@ -135,8 +140,8 @@ class KatzModel:
         return self._score(encoded, blocks.count)
 
     @classmethod
-    def _fit(cls, blocks: TokenBlocks, order: int, discounted: int) -> tuple[Self, Stored]:
-        """The model, and the blocks in terms of its vocabulary."""
+    def _fit(cls, blocks: TokenBlocks, order: int, discounted: int, replying: bool) -> tuple[Self, Stored]:
+        """The model, and the blocks in terms of its vocabulary. If ``replying``, the shards also hold ``replies``."""
         if order < 2:
             raise ValueError("a backoff model needs an order of at least 2")
         exchange, vocabulary = Exchange(blocks.count), Vocabulary.count(blocks)
@@ -154,12 +159,13 @@ class KatzModel:
         placement = _with_hot_pairs(by_words, encoded.rows)
 
         # Each hop keeps a copy of the records in shuffle files. With one turn per hop, they take the room of one copy.
-        count, turns = partial(_shard_counts, placement, discounted), []
+        count, turns = partial(_shard_counts, placement, discounted, replying), []
+        schema = f"{PARTS}, receipts binary, frequencies array<long>"
         for turn in range(exchange.hops):
             records = exchange.send(partial(_block_counts, placement, order, turn, exchange.hops), encoded.rows)
             # Every sender gets mail in every turn, but a shard must be counted in its own turn only.
             due = by_bucket(records.where(F.col("part") % exchange.hops == turn), placement.shards)
-            turns.append(Bucketed(for_parts(count, f"{PARTS}, frequencies array<long>", mail=due), placement.shards))
+            turns.append(Bucketed(for_parts(count, schema, mail=due), placement.shards))
         counted = _together(turns)
         added = counted.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect()
         frequencies = np.zeros((order, discounted + 2), np.int64)
@@ -168,27 +174,30 @@ class KatzModel:
         discounts = [good_turing(own) for own in frequencies]
         smoothing = Smoothing(discounts, tokens, distinct, float(discounts[0] @ frequencies[0]))
 
-        shards = counted.drop("frequencies")
+        shards = counted.select("part", "payload")
         sums = Stored(exchange.totals(exchange.send(partial(_shared_sums, placement, smoothing), shards)))
         weigh, tables = partial(_shard_weights, placement, smoothing), []
+        schema = f"{PARTS}, weights binary, replies binary"
         for turn, own in enumerate(turns):
             shards, mail = own.rows.drop("frequencies"), sums.rows.where(F.col("part") % len(turns) == turn)
-            tables.append(Bucketed(for_parts(weigh, f"{PARTS}, weights binary", shards, mail), placement.shards))
+            tables.append(Bucketed(for_parts(weigh, schema, shards, mail), placement.shards))
             own.discard()
         sums.discard()
         return cls(order, vocabulary, smoothing, placement, tables), encoded
 
-    def _score(self, encoded: Stored, blocks: int) -> DataFrame:
+    def _score(self, encoded: Stored, blocks: int, replies: DataFrame | None = None) -> DataFrame:
         exchange = Exchange(max(blocks, self.placement.shards))
         # A union of tables would lose their buckets, so the shards of one turn all lie in the same table.
         turns = len(self.shard_tables) * ceil(_TURNS / len(self.shard_tables))
         prepare = partial(_prepare, self.placement, self.smoothing, self.order, turns)
-        prepared = encoded.replaced_by(for_parts(prepare, f"{PARTS}, doc_id array<long>, ledger binary", encoded.rows))
+        schema = f"{PARTS}, doc_id array<long>, ledger binary"
+        prepared = encoded.replaced_by(for_parts(prepare, schema, encoded.rows, replies))
         answers = []
         for turn in range(min(turns, max(1, self.placement.shards))):
             ask = partial(_questions, self.placement, self.order, turn)
             questions = exchange.send(ask, prepared.rows.select("part", "payload"))
-            asked = self.shard_tables[turn % len(self.shard_tables)].rows.where(F.col("part") % turns == turn)
+            table = self.shard_tables[turn % len(self.shard_tables)]
+            asked = table.rows.drop("replies").where(F.col("part") % turns == turn)
             answers.append(Stored(exchange.send(partial(_answers, self.placement, self.smoothing), asked, questions)))
         mail = _together(answers)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -268,12 +277,16 @@ def _block_counts(placement: _Placement, order: int, turn: int, turns: int, row:
     return homes[due], narrowed(counts[due]), *_records(block, [column[due] for column in distinct])
 
 
-def _shard_counts(placement: _Placement, discounted: int, inbox: Inbox) -> Iterator[tuple]:
-    """A shard's table, and for each order how many of its n-grams have each count that Good-Turing looks at."""
+def _shard_counts(placement: _Placement, discounted: int, replying: bool, inbox: Inbox) -> Iterator[tuple]:
+    """A shard's table, and for each order how many of its n-grams have each count that Good-Turing looks at.
+
+    Its receipts note who sent each counted record, and where the table holds it.
+    """
     table = NGramTable.count(inbox.columns, placement.hot_pairs)
     size = discounted + 2
     frequencies = [np.bincount(level.counts[level.counts < size], minlength=size) for level in table.levels]
-    yield inbox.part, table.to_bytes(), np.concatenate(frequencies)
+    receipts = pack(narrowed(inbox.senders)[inbox.columns[0] > 0], table.places) if replying else None
+    yield inbox.part, table.to_bytes(), receipts, np.concatenate(frequencies)
 
 
 def _shared_sums(placement: _Placement, smoothing: Smoothing, row: Part) -> tuple[np.ndarray, ...]:
@@ -294,19 +307,40 @@ def _shard_weights(placement: _Placement, smoothing: Smoothing, row: Part, inbox
     for own, totals in zip(zip(*sums), inbox.answers_to(spread(np.concatenate(names), placement.shards))):
         for column, mask, values in zip(own, shared, np.split(totals, level_ends)):
             column[mask] = values
-    yield row.part, row.payload, pack_weights(table.normalise(sums))
+    weights, replies = list(table.normalise(sums)), None
+    if row.receipts:
+        senders, places = unpack(row.receipts)
+        replies = pack(senders, *table.fractions(weights, places))
+    yield row.part, row.payload, pack_weights(weights), replies
+
+
+def _training_scores(placement: _Placement, smoothing: Smoothing, order: int, row: Part, replies: Inbox) -> np.ndarray:
+    """The scores of a block's training texts, from the replies to the records of :func:`_block_counts`."""
+    block = _training_texts(row)
+    ngrams = block.ngrams(order)
+    examples, numbers = group(_gram_keys(block, ngrams))
+    counts, divisors = replies.answers_to(placement.homes(block, [column[examples] for column in ngrams]))
+    terms = np.log10((counts - smoothing.freed(order, counts)) / divisors)
+    return np.add.reduceat(terms[numbers], np.cumsum(block.lengths) - block.lengths)
 
 
-def _prepare(placement: _Placement, smoothing: Smoothing, order: int, turns: int, row: Part) -> Iterator[tuple]:
+def _prepare(
+    placement: _Placement, smoothing: Smoothing, order: int, turns: int, row: Part, replies: Inbox | None = None
+) -> Iterator[tuple]:
     """Give each lookup a ticket under which its answer will come back, and note in a ledger what the tickets mean.
 
     An n-gram that the block holds once has its text's number as ticket, so that shards can add up before they
     answer. A repeated n-gram is asked once, under a ticket of its own, which keeps much-copied passages from
     flooding their shards. Each lookup is marked with the turn of its shard, and a repeat with a turn that never comes.
+    Training texts make no lookups: their scores follow from the ``replies``, and go straight into the ledger.
     """
-    block = EncodedBlock(*unpack(row.payload))
-    texts, text_starts = len(block.lengths), np.cumsum(block.lengths) - block.lengths
-    text = np.arange(texts, dtype=np.int32).repeat(block.lengths)
+    trains, scores = np.array(row.trains), np.zeros(len(row.trains))
+    if trains.any():
+        scores[trains] = _training_scores(placement, smoothing, order, row, replies)
+    whole = EncodedBlock(*unpack(row.payload))
+    block = whole.only(~trains)
+    texts, text_starts = len(whole.lengths), np.cumsum(whole.lengths) - whole.lengths
+    text = np.arange(texts, dtype=np.int32)[~trains].repeat(block.lengths)
     ngrams, after_hot = placement.lookups(block, order)
     by_gram, starts = sorted_runs(_gram_keys(block, ngrams))
     repeated = np.flatnonzero(~(starts & np.roll(starts, -1)))
@@ -317,19 +351,16 @@ def _prepare(placement: _Placement, smoothing: Smoothing, order: int, turns: int
     turn[repeats.compress(~asks)] = turns
 
     add_one = np.log10((block.counts + 1.0) / (smoothing.tokens + smoothing.distinct_words + 1))
-    known, base = (np.add.reduceat(values.take(block.tokens), text_starts) for values in (block.counts > 0, add_one))
-    ledger = pack(block.lengths, known, base, asker[repeats], own_ticket)
-    yield row.part, pack(narrowed(tickets), turn, np.array(row.trains), *block), row.doc_id, ledger
+    known, base = (np.add.reduceat(values.take(whole.tokens), text_starts) for values in (block.counts > 0, add_one))
+    ledger = pack(whole.lengths, known, base, scores, asker[repeats], own_ticket)
+    yield row.part, pack(narrowed(tickets), turn, *block), row.doc_id, ledger
 
 
 def _questions(placement: _Placement, order: int, turn: int, row: Part) -> tuple[np.ndarray, ...]:
-    tickets, turns, trains, *arrays = unpack(row.payload)
+    tickets, turns, *arrays = unpack(row.payload)
     block, due = EncodedBlock(*arrays), np.flatnonzero(turns == turn)
     ngrams = [column[due] for column in placement.lookups(block, order)[0]]
-    word_counts, *words = _records(block, ngrams)
-    # An n-gram of a training text was seen, so its word's count is never needed. Zeros travel at next to no cost.
-    word_counts[np.append(trains.repeat(block.lengths), False).take(due, mode="clip")] = 0
-    return placement.homes(block, ngrams), tickets[due], word_counts, *words
+    return placement.homes(block, ngrams), tickets[due], *_records(block, ngrams)
 
 
 def _answers(placement: _Placement, smoothing: Smoothing, row: Part, inbox: Inbox) -> tuple[np.ndarray, ...]:
@@ -350,7 +381,7 @@ def _log_probabilities(placement: _Placement, smoothing: Smoothing, row: Part, r
 
 
 def _settle(row: Part, inbox: Inbox) -> Iterator[tuple]:
-    lengths, known, base, repeating_text, repeated_ticket = unpack(row.ledger)
+    lengths, known, base, scores, repeating_text, repeated_ticket = unpack(row.ledger)
     answers = sum_by(*inbox.columns, len(lengths) + 1)
-    scores = answers[1 : len(lengths) + 1] + sum_by(repeating_text, answers[repeated_ticket], len(lengths))
+    scores += answers[1 : len(lengths) + 1] + sum_by(repeating_text, answers[repeated_ticket], len(lengths))
     return zip(row.doc_id, *(column.tolist() for column in (lengths, known, base, scores)))

@@ -79,11 +79,15 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class NGramTable:
-    """The predicted ``words`` with their corpus-wide ``word_counts``, and one :class:`Level` per order from 2."""
+    """The predicted ``words`` with their corpus-wide ``word_counts``, and one :class:`Level` per order from 2.
+
+    A table that was just counted also has ``places``: where the last level holds each record that had a count.
+    """
 
     words: np.ndarray
     word_counts: np.ndarray
     levels: list[Level]
+    places: np.ndarray | None = None
 
     @classmethod
     def count(cls, records: Sequence[np.ndarray], shared_pairs: np.ndarray) -> "NGramTable":
@@ -99,8 +103,9 @@ class NGramTable:
         for earlier in (previous, *records[4:]):
             rows = slice(len(earlier))
             contexts, context = _numbered(context[rows], earlier, earlier)
-            levels.append(_level(contexts, *_numbered(context, words[rows], ranks[rows]), counts, sent))
-        return cls(*vocabulary, levels)
+            level, places = _level(contexts, *_numbered(context, words[rows], ranks[rows]), counts, sent)
+            levels.append(level)
+        return cls(*vocabulary, levels, places)
 
     @classmethod
     def from_bytes(cls, payload: bytes) -> "NGramTable":
@@ -183,6 +188,11 @@ class NGramTable:
             all_weights[rows] = prod(pick(own.backoff, context, 1) for own, context in zip(weights, contexts))
         return probability, all_weights
 
+    def fractions(self, weights: Sequence[Weights], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For these places in the last level, the n-gram's count and its context's divisor."""
+        level = self.levels[-1]
+        return level.counts[places], narrowed(weights[-1].divisor)[level.grams >> _WORD_BITS][places]
+
     def _contexts(self, history: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """Per level, the index of the context that these words form, or -1."""
         context = np.zeros(len(history[0]), np.int8)
@@ -205,7 +215,7 @@ class NGramTable:
         return probability
 
 
-def pack_weights(weights: Iterator[Weights]) -> bytes:
+def pack_weights(weights: Sequence[Weights]) -> bytes:
     """The weights of all levels. Many contexts have equal backoff weights, so each value is stored once."""
     arrays = []
     for own in weights:
@@ -225,13 +235,19 @@ def _with_reserve(total: np.ndarray | int, freed: np.ndarray | float) -> tuple[n
     return total + (freed == 0), freed + (freed == 0)
 
 
-def _level(contexts: np.ndarray, grams: np.ndarray, gram: np.ndarray, counts: np.ndarray, sent: int) -> Level:
-    """Add up the ``counts`` by each record's ``gram``. Records beyond those ``sent`` hold corpus-wide counts."""
+def _level(
+    contexts: np.ndarray, grams: np.ndarray, gram: np.ndarray, counts: np.ndarray, sent: int
+) -> tuple[Level, np.ndarray]:
+    """Add up the ``counts`` by each record's ``gram``. Records beyond those ``sent`` hold corpus-wide counts.
+
+    Also returns the place in the level of each record that was sent with a count.
+    """
     everywhere = sum_by(gram[:sent], counts[:sent], len(grams))
     own = narrowed(everywhere)
     everywhere[gram[sent:]] = counts[sent : len(gram)]
     seen = everywhere > 0
-    return Level(contexts, grams[seen], own[seen], narrowed(everywhere)[seen])
+    places = np.cumsum(seen, dtype=gram.dtype)[gram[:sent][counts[:sent] > 0]] - 1
+    return Level(contexts, grams[seen], own[seen], narrowed(everywhere)[seen]), places
 
 
 def _numbered(parents: np.ndarray, words: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

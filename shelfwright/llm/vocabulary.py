@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import find, group, narrowed, pick, spread, sum_by
 from shelfwright.llm.exchange import PARTS, Exchange, Inbox, Part, for_parts, pack, unpack
 from shelfwright.llm.token_blocks import TokenBlocks, Tokens
-from shelfwright.llm.workspace import Stored
+from shelfwright.llm.workspace import Bucketed, Stored, by_bucket
 
 # The boundary follows every text as its last token, and stands for whatever precedes its first word.
 # ``NO_WORD`` is in no text. It lets a context be written as an n-gram.
@@ -106,6 +106,8 @@ class Vocabulary:
 
         # Storing the answers frees the questions' shuffle files before the blocks are shuffled.
         answers = Stored(exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents"))))
-        rows = blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains")
+        rows = by_bucket(blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains"), blocks.count)
         schema = f"{PARTS}, doc_id array<long>, trains array<boolean>"
-        return answers.replaced_by(for_parts(assemble, schema, rows, answers.rows))
+        encoded = Bucketed(for_parts(assemble, schema, rows, by_bucket(answers.rows, blocks.count)), blocks.count)
+        answers.discard()
+        return encoded

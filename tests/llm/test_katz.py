@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import find
-from shelfwright.llm.exchange import Exchange
+from shelfwright.llm.exchange import Exchange, unpack
 from shelfwright.llm.katz import KatzModel, _counted
 from shelfwright.llm.ngram_table import NGramTable, Smoothing
 from shelfwright.llm.vocabulary import EncodedBlock
+from shelfwright.llm.workspace import Stored
 from tests.llm.corpus import odd_rows, table, words_of
 from tests.support import peak_bytes, shuffled_columns, tuples, written_frames
 
@@ -139,6 +140,22 @@ def test_shards_are_never_shuffled_and_leave_no_table_behind(spark, monkeypatch,
     assert spark.catalog.listTables() == tables
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_training_texts_are_scored_without_lookups(spark, monkeypatch, order):
+    rows = [*enumerate(skewed_texts(8, 150)), *odd_rows()[:-1]]
+    probability, _ = textbook_model([text for _, text in rows], order)
+    monkeypatch.setattr(Stored, "discard", lambda _: None)
+
+    with written_frames(spark) as frames:
+        model, scores = KatzModel.fit_and_score(table(spark, rows), F.lit(True), order, block_bytes=2_000)
+
+    expected = [sum(math.log10(probability(gram[:-1], gram[-1])) for gram in ngrams(text, order)) for _, text in rows]
+    last_answers = [frame for frame in frames if "origin" in frame.columns][-1]
+    assert model.placement.hot_pairs.size
+    assert sorted(row.score for row in scores.collect()) == pytest.approx(sorted(expected), rel=1e-9)
+    assert {len(unpack(bytes(row.payload))[-1]) for row in last_answers.collect()} == {0}
+
+
 def test_a_large_shard_is_counted_and_searched_in_little_working_memory():
     size, words = 1_000_000, 50_000
     columns = np.random.default_rng(5).integers(3, words, (3, size), np.int32)
