@@ -95,19 +95,25 @@ class Vocabulary:
             found = find(hashes, wanted)
             return inbox.senders, indexes, pick(ids, found, UNKNOWN), pick(counts, found, 0)
 
+        def without_hashes(block: Part) -> Iterator[tuple]:
+            # Hashes do not compress, and a block has no use for them once it has asked.
+            tokens = Tokens(*unpack(block.payload))
+            yield block.part, pack(tokens.words, tokens.lengths), block.doc_id, block.trains
+
         def assemble(block: Part, inbox: Inbox) -> Iterator[tuple]:
             order = np.argsort(inbox.columns[0])
             ids, counts = (column[order] for column in inbox.columns[1:])
             ids[0], counts[0] = BOUNDARY, texts
-            tokens = Tokens(*unpack(block.payload))
-            ended = np.insert(tokens.words + 1, np.cumsum(tokens.lengths), 0)
+            words, lengths = unpack(block.payload)
+            ended = np.insert(words + 1, np.cumsum(lengths), 0)
             ids, counts = narrowed(np.append(ids, NO_WORD)), narrowed(np.append(counts, 0))
-            yield block.part, pack(*EncodedBlock(ids, counts, ended, tokens.lengths + 1)), block.doc_id, block.trains
+            yield block.part, pack(*EncodedBlock(ids, counts, ended, lengths + 1)), block.doc_id, block.trains
 
         # Storing the answers frees the questions' shuffle files before the blocks are shuffled.
         answers = Stored(exchange.send(answer, self.table, exchange.send(ask, blocks.rows.drop("documents"))))
-        rows = by_bucket(blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains"), blocks.count)
+        rows = blocks.rows.select("part", "payload", "documents.doc_id", "documents.trains")
         schema = f"{PARTS}, doc_id array<long>, trains array<boolean>"
+        rows = by_bucket(for_parts(without_hashes, schema, rows), blocks.count)
         encoded = Bucketed(for_parts(assemble, schema, rows, by_bucket(answers.rows, blocks.count)), blocks.count)
         answers.discard()
         return encoded

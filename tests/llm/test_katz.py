@@ -14,8 +14,9 @@ from shelfwright.llm.arrays import find
 from shelfwright.llm.exchange import Exchange, unpack
 from shelfwright.llm.katz import KatzModel, _counted
 from shelfwright.llm.ngram_table import NGramTable, Smoothing
-from shelfwright.llm.vocabulary import EncodedBlock
-from shelfwright.llm.workspace import Stored
+from shelfwright.llm.token_blocks import TokenBlocks
+from shelfwright.llm.vocabulary import EncodedBlock, Vocabulary
+from shelfwright.llm.workspace import Stored, by_bucket
 from tests.llm.corpus import odd_rows, table, words_of
 from tests.support import peak_bytes, shuffled_columns, tuples, written_frames
 
@@ -156,6 +157,18 @@ def test_training_texts_are_scored_without_lookups(spark, monkeypatch, order):
     assert {len(unpack(bytes(row.payload))[-1]) for row in last_answers.collect()} == {0}
 
 
+def test_blocks_are_shuffled_without_their_word_hashes(spark):
+    words = 5_000
+    docs = table(spark, [(1, " ".join(f"w{number}" for number in range(words))), (None, "")])
+    blocks = TokenBlocks.of(docs.select("doc_id", F.lit(True).alias("trains"), "text"))
+
+    with mock.patch("shelfwright.llm.vocabulary.by_bucket", wraps=by_bucket) as shuffle:
+        Vocabulary.count(blocks).encode(blocks)
+
+    (shuffled,) = [frame for (frame, _), _ in shuffle.call_args_list if "doc_id" in frame.columns]
+    assert sum(len(row.payload) for row in shuffled.collect()) < 8 * words
+
+
 def test_a_large_shard_is_counted_and_searched_in_little_working_memory():
     size, words = 1_000_000, 50_000
     columns = np.random.default_rng(5).integers(3, words, (3, size), np.int32)
